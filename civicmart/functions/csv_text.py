@@ -1,0 +1,44 @@
+"""Splitting CSV text that lies in a column.
+
+``from_csv`` needs one fixed column order and one record per row, and hides a record's length. A
+landed file has many records and an order of its own, so it is split by pattern instead.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The quantifiers are possessive, so that matching is linear and needs no stack on long fields.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+_RECORD = rf"(?!\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+
+def decode_lossy(content: Column) -> Column:
+    """Bytes as UTF-8 text, with U+FFFD in place of those that aren't."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a CSV text. Empty lines are skipped; quoted line breaks stay in their record."""
+    return F.regexp_extract_all(_plain_lines(text), F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, without splitting the rest; null for a text without any."""
+    return F.nullif(F.regexp_extract(_plain_lines(text), _RECORD, 0), F.lit(""))
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+
+
+def _plain_lines(text: Column) -> Column:
+    """The text without a byte order mark, and with LF for CRLF."""
+    return F.replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), F.lit("\r\n"), F.lit("\n"))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
