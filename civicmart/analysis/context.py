@@ -12,7 +12,7 @@ from civicmart.functions.survey import (
     trust_figures,
     trust_tallies,
 )
-from civicmart.operators.frames import union_labelled
+from civicmart.operators.frames import single_row, union_labelled
 from civicmart.operators.indicators import (
     Histories,
     attach_as_of,
@@ -60,7 +60,7 @@ def respondent_context(
 def trust_by_county_income(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compare trust across tenths of each wave's respondents, by their county's household income."""
+    """Compare trust across tenths of each wave's respondents, by their county's median income."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return income_deciles(warehouse.read("survey_responses"), warehouse.read("census_history"))
 
@@ -70,7 +70,7 @@ def trust_indicator_correlation(
 ) -> DataFrame:
     """Measure how closely mean trust follows each metric, across states and across counties.
 
-    A higher mean is less trust, so a negative correlation means more trust where the metric is high.
+    A higher mean is less trust, so a negative correlation means more trust where a metric is high.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     survey = warehouse.read("survey_responses")
@@ -87,7 +87,7 @@ def trust_indicator_correlation(
         .where(F.col("value") >= 0)
     )
     every_row = (
-        spark.range(1, numPartitions=1)
+        single_row(spark)
         .select(F.explode(F.lit(list(_PLACE_COLUMNS))).alias("geo_level"))
         .withColumn("metric", F.explode(F.lit(list(METRICS))))
     )
@@ -115,7 +115,7 @@ def with_context(survey: DataFrame, geo: DataFrame, histories: Histories) -> Dat
 
 
 def income_deciles(survey: DataFrame, census: DataFrame) -> DataFrame:
-    """Exact deciles of respondents, ranked as one tally per wave and income. Ties share a decile."""
+    """Exact deciles of respondents, ranked as one tally per wave and income. Ties share one."""
     by_county = survey.where(is_eligible()).groupBy("wave", "county_id").agg(*trust_tallies())
     by_income = (
         with_county_income(by_county, census)
@@ -135,7 +135,7 @@ def income_deciles(survey: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def correlate(points: DataFrame, group: list[str]) -> DataFrame:
-    """Each group's ``geographies``, ``pearson`` and ``spearman`` between ``trust`` and ``value``."""
+    """Each group's ``geographies``, ``pearson`` and ``spearman`` of ``trust`` and ``value``."""
     points = checkpoint(points)
     # Trust has two decimals from 1 to 5, so a plain window ranks its few hundred distinct values.
     up_to_here = Window.partitionBy(*group).orderBy("trust")

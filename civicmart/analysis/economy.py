@@ -1,4 +1,4 @@
-"""The GDP and price series over time. A geography has one row per year, so its windows are short."""
+"""The GDP and price series over time. A geography has one row per year, so windows are short."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +56,10 @@ def fill_gaps(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
         "geofips", "bigint(timeperiod) AS base_year", "double(datavalue) AS base_value"
     )
     spans = known.withColumns(
-        {"next_year": F.lead("base_year").over(by_year), "next_value": F.lead("base_value").over(by_year)}
+        {
+            "next_year": F.lead("base_year").over(by_year),
+            "next_value": F.lead("base_value").over(by_year),
+        }
     )
     start = F.greatest("base_year", F.lit(first_year))
     end = F.least(F.col("next_year") - 1, F.lit(last_year))

@@ -1,6 +1,6 @@
 """Comparing places: totals up the hierarchy, leaders, spread and map classes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.defaults import SURVEY_WAVE
@@ -25,9 +25,9 @@ _QUANTILE_ACCURACY = 2_000
 def geography_rollup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Roll county figures up to states, divisions, regions and the country, with ratios of the sums.
+    """Roll county figures up to states, divisions, regions and the country, with ratios of sums.
 
-    A county counts in a year only with all four figures, so that every ratio compares like with like.
+    A county counts in a year only with all four figures, so that ratios compare like with like.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return roll_up(_county_output(warehouse), warehouse.read("dim_state"))
@@ -91,7 +91,7 @@ def map_layer_classes(
     wave: int = SURVEY_WAVE,
     classes: int = 5,
 ) -> DataFrame:
-    """Rebuild the map layers: each published figure in one of several equally filled colour classes.
+    """Rebuild the map layers, which put each published figure into equally filled colour classes.
 
     A layer is one figure at one geographic level in one census year.
     """
@@ -150,7 +150,7 @@ def inequality(county_figures: DataFrame) -> DataFrame:
     mean = F.col("output_total") / F.col("people_total")
     output_share = F.col("output") / F.col("output_total")
     below_minus_above = 2 * F.col("people_below") + F.col("people") - F.col("people_total")
-    varies = F.count("*") > 1
+    theil = F.sum(output_share * F.log(F.col("x") / mean))
     return (
         with_running_totals(levels, group, "x", ["people", "output"])
         .groupBy(*group)
@@ -158,7 +158,7 @@ def inequality(county_figures: DataFrame) -> DataFrame:
             F.sum("counties").alias("counties"),
             F.max(mean).alias("mean_gdp_per_capita"),
             F.sum(output_share * below_minus_above / F.col("people_total")).alias("gini"),
-            F.when(varies, F.sum(output_share * F.log(F.col("x") / mean))).otherwise(0.0).alias("theil"),
+            F.when(F.count("*") > 1, theil).otherwise(0.0).alias("theil"),
         )
         .where(F.col("counties") >= 2)
     )
@@ -172,20 +172,18 @@ def colour_classes(final: DataFrame, classes: int) -> DataFrame:
     """
     layer = ["geo_level", "acs_timeperiod", "metric"]
     identity = ["geo_id", "geo_level", "acs_timeperiod"]
-    figures = checkpoint(final.select(*identity, *(F.col(n).cast("double") for n in MAPPED_FIGURES)))
+    figures = checkpoint(final.select(*identity, *MAPPED_FIGURES))
     values = figures.unpivot(identity, list(MAPPED_FIGURES), "metric", "value").where("value >= 0")
 
+    def lowest_value(number: int) -> Column:
+        return F.min(F.when(F.col("colour_class") >= number, F.col("value")))
+
     upper_classes = range(classes, 1, -1)
     breaks = (
         value_counts(values, layer, "value")
         .withColumn("colour_class", quantile_class("count", classes))
         .groupBy(*layer)
-        .agg(
-            *(
-                F.min(F.when(F.col("colour_class") >= number, F.col("value"))).alias(f"from_{number}")
-                for number in upper_classes
-            )
-        )
+        .agg(*(lowest_value(number).alias(f"from_{number}") for number in upper_classes))
     )
     reached = (F.when(F.col("value") >= F.col(f"from_{n}"), n) for n in upper_classes)
     return lookup(values, breaks, layer, match_nulls=True).select(

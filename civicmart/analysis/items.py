@@ -91,6 +91,7 @@ def association(counts: DataFrame) -> DataFrame:
         expected = F.col("rows").cast("double") * margin[code] / F.col("respondents")
         return F.when(margin[code] > 0, (observed[code] - expected) ** 2 / expected).otherwise(0.0)
 
+    trust_codes = add_up((total > 0).cast("int") for total in margin.values())
     degrees = (F.col("item_codes") - 1) * (F.col("trust_codes") - 1)
     chi_square = F.when(degrees > 0, F.col("chi_square"))
     largest = F.col("respondents") * (F.least("item_codes", "trust_codes") - 1)
@@ -98,7 +99,7 @@ def association(counts: DataFrame) -> DataFrame:
         table_rows.groupBy("wave", "item", "respondents")
         .agg(
             F.count("*").alias("item_codes"),
-            F.max(add_up((total > 0).cast("int") for total in margin.values())).alias("trust_codes"),
+            F.max(trust_codes).alias("trust_codes"),
             F.sum(add_up(map(contribution, TRUST_CODES))).alias("chi_square"),
         )
         .select(

@@ -1,7 +1,9 @@
 WITH known AS (
-    SELECT geofips, timeperiod AS year, datavalue::DOUBLE AS value FROM rpp_history WHERE datavalue > 0
+    SELECT geofips, timeperiod AS year, datavalue::DOUBLE AS value
+    FROM rpp_history WHERE datavalue > 0
 ), grid AS (
-    SELECT DISTINCT geofips, timeperiod::INT AS timeperiod FROM known, range(2014, 2025) AS years(timeperiod)
+    SELECT DISTINCT geofips, timeperiod::INT AS timeperiod
+    FROM known, range(2014, 2025) AS years(timeperiod)
 )
 SELECT
     grid.*,

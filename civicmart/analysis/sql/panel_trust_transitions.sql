@@ -1,6 +1,8 @@
 WITH answers AS (
     SELECT case_id, wave, v201233 AS answer FROM {{eligible_responses}}
-    QUALIFY row_number() OVER (PARTITION BY case_id, wave ORDER BY received_at DESC, v201233 DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY case_id, wave ORDER BY received_at DESC, v201233 DESC
+    ) = 1
 )
 SELECT
     earlier.wave AS from_wave, later.wave AS to_wave,

@@ -13,6 +13,7 @@ SELECT
     rpp.timeperiod AS rpp_timeperiod, rpp.datavalue AS rpp_value
 FROM placed
 LEFT JOIN dim_geo USING (geo_id)
-ASOF LEFT JOIN census_history AS census ON census.geo_id = placed.geo_id AND census.timeperiod <= wave
+ASOF LEFT JOIN census_history AS census
+    ON census.geo_id = placed.geo_id AND census.timeperiod <= wave
 ASOF LEFT JOIN gdp_history AS gdp ON gdp.geofips = geo_fips AND gdp.timeperiod <= wave
 ASOF LEFT JOIN rpp_history AS rpp ON rpp.geofips = geo_fips AND rpp.timeperiod <= wave

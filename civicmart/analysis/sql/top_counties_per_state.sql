@@ -6,7 +6,9 @@ WITH figures AS (
 )
 SELECT
     state_id, timeperiod,
-    row_number() OVER (PARTITION BY state_id, timeperiod ORDER BY gdp_per_capita_at_rpp DESC, geo_id)::INT
+    row_number() OVER (
+        PARTITION BY state_id, timeperiod ORDER BY gdp_per_capita_at_rpp DESC, geo_id
+    )::INT
         AS place,
     geo_id, geo_name, gdp_per_capita_at_rpp
 FROM {{with_metrics}} WHERE gdp_per_capita_at_rpp IS NOT NULL

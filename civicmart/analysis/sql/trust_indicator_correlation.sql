@@ -24,7 +24,8 @@ WITH points AS (
 )
 SELECT
     geo_level, metric, count(value) AS geographies,
-    if(count(DISTINCT trust) > 1 AND count(DISTINCT value) > 1, corr(trust, value), NULL) AS pearson,
+    if(count(DISTINCT trust) > 1 AND count(DISTINCT value) > 1, corr(trust, value), NULL)
+        AS pearson,
     if(pearson IS NULL, NULL, corr(trust_rank, value_rank)) AS spearman
 FROM wanted LEFT JOIN ranked USING (geo_level, metric)
 GROUP BY geo_level, metric

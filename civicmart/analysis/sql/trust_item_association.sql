@@ -5,7 +5,9 @@ WITH answers AS (
         wave, item, code, trust, coalesce(observed, 0) AS observed,
         by_code * by_trust / sum(observed) OVER (PARTITION BY wave, item) AS expected
     FROM (SELECT wave, item, code, count(*) AS by_code FROM answers GROUP BY ALL)
-    JOIN (SELECT wave, item, trust, count(*) AS by_trust FROM answers GROUP BY ALL) USING (wave, item)
+    JOIN (
+        SELECT wave, item, trust, count(*) AS by_trust FROM answers GROUP BY ALL) USING (wave, item
+    )
     LEFT JOIN (SELECT wave, item, code, trust, count(*) AS observed FROM answers GROUP BY ALL)
         USING (wave, item, code, trust)
 )
@@ -13,5 +15,6 @@ SELECT
     wave, item, sum(observed)::BIGINT AS respondents,
     ((count(DISTINCT code) - 1) * (count(DISTINCT trust) - 1))::INT AS degrees,
     if(degrees > 0, sum((observed - expected) ^ 2 / expected), NULL) AS chi_square,
-    sqrt(chi_square / respondents / (least(count(DISTINCT code), count(DISTINCT trust)) - 1)) AS cramers_v
+    sqrt(chi_square / respondents / (least(count(DISTINCT code), count(DISTINCT trust)) - 1))
+        AS cramers_v
 FROM cells GROUP BY wave, item

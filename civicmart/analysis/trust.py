@@ -46,7 +46,7 @@ def survey_wave_change(
 def weighted_trust_estimates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate trust by wave and state with survey weights, effective sample size and standard error."""
+    """Estimate trust by wave and state with survey weights, and say how precise each figure is."""
     return weighted_estimates(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
 
 
@@ -115,7 +115,8 @@ def demographic_cube(survey: DataFrame) -> DataFrame:
         "sex": scale_answer(SEX),
         "age_band": age_band(),
     }
-    subsets = [["wave", *some] for size in range(len(traits) + 1) for some in combinations(traits, size)]
+    sizes = range(len(traits) + 1)
+    subsets = [["wave", *some] for size in sizes for some in combinations(traits, size)]
     labels = {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in traits}
     return (
         survey.where(is_eligible())
@@ -130,7 +131,7 @@ def demographic_cube(survey: DataFrame) -> DataFrame:
 
 
 def transitions(survey: DataFrame) -> DataFrame:
-    """``cases`` for each pair of answers in successive waves, and their ``share`` of the first answer."""
+    """``cases`` for each two answers in successive waves, and their ``share`` of the first one."""
     eligible = survey.where(is_eligible()).select("case_id", "wave", "received_at", TRUST)
     answers = last_per_key(eligible, ["case_id", "wave"], ["received_at", TRUST])
     next_wave = (

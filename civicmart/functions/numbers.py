@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from civicmart.schemas import FIGURE_TYPE
 
 # Spark's casts also take tabs, exponents and surplus decimals, so the text is checked first.
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]{1,6})? *\z"
+INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
+DECIMAL_PATTERN = r" *[+-]?[0-9]+(?:\.[0-9]{1,6})? *"
 
 _BIGINT_LIMIT = 2.0**63
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """A signed run of digits between spaces; null for other text or if it doesn't fit."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast(data_type))
 
 
 def parse_decimal(text: Column) -> Column:
     """A figure with at most six decimals; null for text such as ``(NA)`` or ``1,234.5``."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(FIGURE_TYPE))
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text.try_cast(FIGURE_TYPE))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

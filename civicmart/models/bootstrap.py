@@ -33,8 +33,8 @@ def bootstrap_means(survey: DataFrame, resamples: int) -> DataFrame:
     def interval(counts: pd.Series, seeds: pd.Series) -> pd.Series:
         def bounds() -> Iterator[np.ndarray]:
             for tally, seed in zip(counts, seeds, strict=True):
-                size = tally.sum()
-                draws = np.random.default_rng(seed % 2**63).multinomial(size, tally / size, resamples)
+                size, random = tally.sum(), np.random.default_rng(seed % 2**63)
+                draws = random.multinomial(size, tally / size, resamples)
                 yield np.quantile(draws @ TRUST_CODES / size, _LEVELS)
 
         return pd.Series(bounds())

@@ -1,20 +1,31 @@
-"""Predicting who trusts the government from their other answers."""
+"""Predicting who trusts the government from their other answers.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+A linear model first places each person on the trust scale, and a logistic curve then turns that
+place into a probability (Platt scaling). That takes two passes over the rows, where a logistic
+regression on all items would take one for each of its dozens of iterations.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.codebook import ANSWER_RANGE, ITEMS, TRUST
+from civicmart.codebook import TRUST
 from civicmart.functions.numbers import clamp
 from civicmart.functions.survey import is_eligible, is_trusting
-from civicmart.runtime.folder import SUCCESS_MARKER, Folder
+from civicmart.models.item_model import ItemModel, fit_item
+from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 
-_PREDICTORS = tuple(item for item in ITEMS if item != TRUST)
+_MODEL_SCHEMA = "level double, items array<string>, means array<double>, slopes array<double>"
+
+# The curve is fitted to counts of places, in steps of 0.01 and at most five points from the mean.
+_STEPS_PER_POINT = 100
+_FARTHEST_PLACE = 5.0
+_NEWTON_STEPS = 50
 
-# Probabilities are rounded, since their last digits depend on the order in which tasks finish.
-_PLACES = 6
+# Log odds are held within this bound, so that a probability is never exactly 0 or 1.
+_LOG_ODDS_LIMIT = 12.0
 
 
 def trust_classifier(
@@ -22,47 +33,55 @@ def trust_classifier(
 ) -> DataFrame:
     """Learn from earlier waves who answers the trust question favourably, and score one wave.
 
-    The model is saved in the warehouse under ``trust_model``, and scoring uses the saved copy.
+    The model is saved in the warehouse as ``trust_model``, and scoring uses the saved copy.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     eligible = warehouse.read("survey_responses").where(is_eligible())
-    models = Folder(spark, warehouse.path("trust_model"))
-    save_model(train(eligible.where(F.col("wave") < wave)), models)
-    return score(load_model(models), eligible.where(F.col("wave") == wave))
-
-
-def train(eligible: DataFrame) -> LogisticRegressionModel:
-    """A ridge logistic regression of trusting on every other item."""
-    examples = eligible.select(is_trusting().cast("double").alias("label"), _features())
-    # One blank example of each class keeps the fit finite, even without any example of a class.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), 2 * len(_PREDICTORS)))
-    prior = eligible.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
-    return LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(prior.toDF(*examples.columns).union(examples))
-
-
-def score(model: LogisticRegressionModel, eligible: DataFrame) -> DataFrame:
-    """Each row's actual ``trusting`` and its predicted ``probability``, strictly between 0 and 1."""
-    least = 10.0**-_PLACES
-    chance = F.round(vector_to_array(F.col("probability"))[1], _PLACES)
-    scored = model.transform(eligible.select("case_id", is_trusting().alias("trusting"), _features()))
-    return scored.select("case_id", "trusting", clamp(chance, least, 1 - least).alias("probability"))
-
-
-def save_model(model: LogisticRegressionModel, models: Folder) -> None:
-    """Save a new version beside the earlier ones."""
-    version = models.next_write("model")
-    model.save(models.path(version))
-    models.write_text(f"{version}/{SUCCESS_MARKER}", "")
-
-
-def load_model(models: Folder) -> LogisticRegressionModel:
-    """The newest version that was saved completely."""
-    return LogisticRegressionModel.load(models.path(models.last_finished_write()))
-
-
-def _features() -> Column:
-    """Each item's answer, or 0, and a flag for its absence, so the model learns what a gap means."""
-    lowest, highest = ANSWER_RANGE
-    answers = ", ".join(f"if({n} >= {lowest} AND {n} <= {highest}, {n}, 0)" for n in _PREDICTORS)
-    flags = ", ".join(f"if({n} >= {lowest} AND {n} <= {highest}, 0, 1)" for n in _PREDICTORS)
-    return array_to_vector(F.expr(f"CAST(array({answers}, {flags}) AS array<double>)")).alias("features")
+    table = warehouse.table("trust_model")
+    save_model(train(eligible.where(F.col("wave") < wave)), table)
+    return score(load_model(table), eligible.where(F.col("wave") == wave))
+
+
+def train(eligible: DataFrame) -> ItemModel:
+    """A model of the log odds of trusting, from every item but the trust question."""
+    on_scale = fit_item(eligible, TRUST)._replace(level=0.0)
+    place = clamp(on_scale.prediction(), -_FARTHEST_PLACE, _FARTHEST_PLACE)
+    counts = (
+        eligible.withColumn("place", F.rint(place * _STEPS_PER_POINT) / _STEPS_PER_POINT)
+        .groupBy("place")
+        .agg(F.count("*"), F.count_if(is_trusting()))
+    )
+    places, people, trusting = np.reshape(sorted(counts.collect()), (-1, 3)).T
+    return on_scale.rescaled(*_logistic_curve(places, people, trusting))
+
+
+def score(model: ItemModel, eligible: DataFrame) -> DataFrame:
+    """Each row's actual ``trusting`` and the ``probability`` that the model gives it."""
+    log_odds = clamp(model.prediction(), -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
+    probability = 1 / (1 + F.exp(-log_odds))
+    return eligible.select(
+        "case_id", is_trusting().alias("trusting"), probability.alias("probability")
+    )
+
+
+def save_model(model: ItemModel, table: Table) -> None:
+    """Store the model as the table's only row."""
+    row = pa.Table.from_pylist([model._asdict()])
+    table.replace(table.spark.createDataFrame(row, _MODEL_SCHEMA))
+
+
+def load_model(table: Table) -> ItemModel:
+    """The model that was last saved in the table."""
+    return ItemModel(**table.read().first().asDict())
+
+
+def _logistic_curve(places: np.ndarray, people: np.ndarray, trusting: np.ndarray) -> list[float]:
+    """Offset and slope by Newton's method. A unit ridge keeps them finite if a class is absent."""
+    design = np.stack([np.ones_like(places), places])
+    curve = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(curve @ design / 2)) / 2
+        gradient = design @ (trusting - people * chance) - curve
+        curvature = (design * people * chance * (1 - chance)) @ design.T + np.eye(2)
+        curve += np.linalg.solve(curvature, gradient)
+    return curve.tolist()

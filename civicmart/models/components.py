@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.codebook import ITEMS
 from civicmart.functions.survey import is_credible
-from civicmart.models.features import ItemScatter, item_scatter
+from civicmart.models.item_model import ItemScatter, item_scatter
 from civicmart.storage.warehouse import Warehouse
 
 # Loadings that agree to this many places are equally large when a component's sign is chosen.
@@ -26,7 +26,7 @@ def attitude_components(
 
 
 def principal_loadings(scatter: ItemScatter, components: int) -> pa.Table:
-    """The leading unit eigenvectors of the correlation matrix, each with its largest entry positive."""
+    """The leading unit eigenvectors of the correlations, each with its largest entry positive."""
     spreads = np.sqrt(scatter.products.diagonal())
     values, vectors = np.linalg.eigh(scatter.products / np.outer(spreads, spreads))
     values, vectors = values[::-1][:components], vectors.T[::-1][:components]

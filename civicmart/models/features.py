@@ -2,27 +2,16 @@
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.logic import all_positive
 from civicmart.operators.indicators import Histories, attach_histories, counties
-from civicmart.operators.items import pair_moments
 
 ECONOMIC_FEATURES = ("log_output", "log_income", "price_index", "employment")
 
 
-class ItemScatter(NamedTuple):
-    """The means of the items that vary, and their sums of centred products, in order of name."""
-
-    items: list[str]
-    means: np.ndarray
-    products: np.ndarray
-
-
 def county_features(geo: DataFrame, histories: Histories) -> DataFrame:
     """Each county's newest ``ECONOMIC_FEATURES``; one is null unless its inputs are above zero."""
 
@@ -40,7 +29,7 @@ def county_features(geo: DataFrame, histories: Histories) -> DataFrame:
 
 
 def standardise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give each feature mean 0 and deviation 1; a missing or constant one is 0. Reads rows twice."""
+    """Give each feature mean 0 and deviation 1, or 0 if missing or constant. Reads rows twice."""
 
     def scaling(name: str) -> Column:
         deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
@@ -64,29 +53,3 @@ def product_sums(columns: Sequence[str]) -> list[Column]:
         F.expr(f"sum({first} * {second}) AS {product_name(first, second)}")
         for first, second in combinations_with_replacement(columns, 2)
     ]
-
-
-def item_scatter(survey: DataFrame, items: Sequence[str]) -> ItemScatter:
-    """The scatter of the items when each gap is filled with the item's mean answer.
-
-    A filled cell is zero once centred, so ``pair_moments`` is enough and one pass does it. Only its
-    fixed number of sums leaves the cluster.
-    """
-    names = sorted(items)
-    moments = pair_moments(survey, names).toArrow().to_pydict()
-    a, b = (np.searchsorted(names, moments[side]) for side in ("item_a", "item_b"))
-
-    def matrix(upper: str, lower: str) -> np.ndarray:
-        filled = np.zeros((len(names), len(names)), dtype=object)
-        filled[a, b], filled[b, a] = moments[upper], moments[lower]
-        return filled
-
-    counts, sums = matrix("respondents", "respondents"), matrix("sum_a", "sum_b")
-    products = matrix("products", "products")
-    varying = np.flatnonzero((counts * products - sums**2).diagonal() > 0)
-    counts, sums, products = (
-        exact[np.ix_(varying, varying)].astype(float) for exact in (counts, sums, products)
-    )
-    means = sums.diagonal() / counts.diagonal()
-    centred = products - sums * means - (sums * means).T + counts * np.outer(means, means)
-    return ItemScatter([names[at] for at in varying], means, centred)

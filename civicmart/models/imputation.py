@@ -1,21 +1,17 @@
 """Filling in the income band of people who didn't give it."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.codebook import ANSWER_RANGE, INCOME_BAND, ITEMS, SCALES
+from civicmart.codebook import INCOME_BAND, SCALES
 from civicmart.functions.numbers import clamp
 from civicmart.functions.survey import is_on_scale, scale_answer
-from civicmart.models.features import item_scatter
+from civicmart.models.item_model import fit_item
 from civicmart.storage.warehouse import Warehouse
 
 # One person in this many is kept out of training, so that the output shows its own accuracy.
 HOLD_OUT_EVERY = 5
 
-# The ridge penalty, as a share of each item's variance. It keeps duplicate items from mattering.
-_RIDGE = 0.01
-
 
 def impute_income_band(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -30,8 +26,8 @@ def impute_income_band(
 def impute(survey: DataFrame) -> DataFrame:
     """One row per survey row, with its reported, predicted and filled band."""
     held_out = F.col("case_id") % HOLD_OUT_EVERY == 0
-    estimate = _fit(survey.where(is_on_scale(INCOME_BAND) & ~held_out))
-    predicted = clamp(F.rint(estimate), *SCALES[INCOME_BAND])
+    model = fit_item(survey.where(is_on_scale(INCOME_BAND) & ~held_out), INCOME_BAND)
+    predicted = clamp(F.rint(model.prediction()), *SCALES[INCOME_BAND])
     return survey.select(
         "case_id",
         "wave",
@@ -39,23 +35,3 @@ def impute(survey: DataFrame) -> DataFrame:
         held_out.alias("held_out"),
         predicted.cast("int").alias("predicted_band"),
     ).withColumn("filled_band", F.coalesce("reported_band", "predicted_band"))
-
-
-def _fit(training: DataFrame) -> Column:
-    """A ridge regression of the band on the other items, as an expression. A gap adds nothing."""
-    items, means, products = item_scatter(training, ITEMS)
-    if INCOME_BAND not in items:
-        only_band = training.select(F.min(INCOME_BAND)).scalar()
-        return F.coalesce(only_band, F.lit(sum(SCALES[INCOME_BAND]) / 2))
-
-    band = items.index(INCOME_BAND)
-    others = [at for at in range(len(items)) if at != band]
-    gram = products[np.ix_(others, others)]
-    slopes = np.linalg.solve(gram + _RIDGE * np.diag(gram.diagonal()), products[others, band])
-    lowest, highest = ANSWER_RANGE
-    terms = [
-        f"if({items[at]} >= {lowest} AND {items[at]} <= {highest}, "
-        f"({items[at]} - {means[at]:.12e}) * {slope:.12e}, 0)"
-        for at, slope in zip(others, slopes, strict=True)
-    ]
-    return F.expr(" + ".join([f"{means[band]:.12e}", *terms]))

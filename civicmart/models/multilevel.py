@@ -22,7 +22,7 @@ from civicmart.models.features import (
     product_sums,
     standardise,
 )
-from civicmart.models.pooling import CountySums, PooledModel
+from civicmart.models.pooling import CountySums, PooledModel, fit_pooled
 from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.warehouse import Warehouse
 
@@ -80,7 +80,7 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
         )
     )
     sums = _class_sums(inputs, state_count=len(state_ids) + 1)
-    models = {part: PooledModel.fit(sums[part], noises[part]) for part in _PARTS}
+    models = {part: fit_pooled(sums[part], noises[part]) for part in _PARTS}
 
     estimate, margin = _midpoint(TRUST) + F.col("fit.offset"), _Z_95 * F.col("fit.std_error")
     raw_mean = _midpoint(TRUST) + F.col(TRUST)
@@ -122,7 +122,7 @@ def _answer_sums(survey: DataFrame) -> DataFrame:
 
 
 def _fit_traits(county_rows: DataFrame) -> tuple[list[float], dict[str, float]]:
-    """The slopes of trust on traits inside counties, and each part's variance between neighbours."""
+    """The slopes of trust on traits inside counties, and each part's variance there."""
     within = [
         f"sum({product_name(first, second)} - respondents * {first} * {second})"
         for first in _ANSWERS

@@ -6,6 +6,7 @@ This is the two-fold small-area model of Torabi and Rao (2014). Counties of one
 the same, so it is fitted from one small matrix of product sums per state and size.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ _PRIOR_PRECISION = 1.0
 
 @dataclass(frozen=True)
 class CountySums:
-    """For each class of counties: its state, their size and number, and their product sums.
+    """For each class of counties: the number of its state, their size and their product sums.
 
     The sums are over the predictors, of which the first is 1, followed by the county mean.
     """
@@ -45,45 +46,58 @@ class PooledModel:
     state_effects: np.ndarray
     state_uncertainty: np.ndarray
     state_predictors: np.ndarray
-    log_likelihood: float
+    deviance: float
 
-    @classmethod
-    def fit(cls, sums: CountySums, noise: float) -> "PooledModel":
-        """Fit with both variances at their posterior mean, under flat priors on their square roots.
-
-        The most likely variance is often exactly zero in thin data, and intervals from it too short.
-        """
-        grid = noise * _VARIANCE_RATIOS
-        likelihood = np.array(
-            [[cls._solve(sums, noise, county, state).log_likelihood for state in grid] for county in grid]
+    def predict(
+        self, states: np.ndarray, predictors: np.ndarray, sizes: np.ndarray, means: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each county's estimate and its variance. The mean of a county of size 0 is ignored."""
+        borrowed = self.noise / (self.noise + sizes * self.county_variance)
+        expected = predictors @ self.coefficients + self.state_effects[states]
+        lever = predictors - self.state_predictors[states]
+        expected_variance = self.state_uncertainty[states] + np.einsum(
+            "ij,jk,ik->i", lever, self.coefficient_covariance, lever
         )
-        posterior = np.exp(likelihood - likelihood.max()) * np.sqrt(np.outer(grid, grid))
-        posterior /= posterior.sum()
-        return cls._solve(sums, noise, posterior.sum(axis=1) @ grid, posterior.sum(axis=0) @ grid)
-
-    @classmethod
-    def _solve(
-        cls, sums: CountySums, noise: float, county_variance: float, state_variance: float
-    ) -> "PooledModel":
-        """Generalised least squares for given variances."""
-        weights = 1 / (county_variance + noise / sums.sizes)
-        in_state = sums.states == np.arange(sums.state_count)[:, None]
-        state_sums = (in_state * weights) @ sums.products[:, 0]
+        return (
+            borrowed * expected + (1 - borrowed) * means,
+            borrowed * self.county_variance + borrowed**2 * expected_variance,
+        )
+
+
+def fit_pooled(sums: CountySums, noise: float) -> PooledModel:
+    """Fit with both variances at their posterior mean, under flat priors on their square roots.
+
+    In thin data the most likely variance is often exactly zero, which makes intervals too short.
+    """
+    grid = noise * _VARIANCE_RATIOS
+    deviance = np.array(
+        [[model.deviance for model in _solve(sums, noise, county, grid)] for county in grid]
+    )
+    posterior = np.exp((deviance.min() - deviance) / 2) * np.sqrt(np.outer(grid, grid))
+    posterior /= posterior.sum()
+    return next(_solve(sums, noise, posterior.sum(axis=1) @ grid, [posterior.sum(axis=0) @ grid]))
+
+
+def _solve(
+    sums: CountySums, noise: float, county_variance: float, state_variances: Iterable[float]
+) -> Iterator[PooledModel]:
+    """Generalised least squares for one county variance and each of the state variances."""
+    weights = 1 / (county_variance + noise / sums.sizes)
+    weighted_products = np.tensordot(weights, sums.products, 1)
+    in_state = sums.states == np.arange(sums.state_count)[:, None]
+    state_sums = (in_state * weights) @ sums.products[:, 0]
+    county_deviance = -sums.products[:, 0, 0] @ np.log(weights)
+
+    for state_variance in state_variances:
         uncertainty = state_variance / (1 + state_variance * state_sums[:, 0])
         pulled = state_sums * uncertainty[:, None]
-        products = np.tensordot(weights, sums.products, 1) - pulled.T @ state_sums
-
+        products = weighted_products - pulled.T @ state_sums
         precision = products[:-1, :-1] + _PRIOR_PRECISION * np.eye(len(products) - 1)
         covariance = np.linalg.inv(precision)
         coefficients = covariance @ products[:-1, -1]
-        deviance = (
-            products[-1, -1]
-            - coefficients @ products[:-1, -1]
-            - sums.products[:, 0, 0] @ np.log(weights)
-            + np.log1p(state_variance * state_sums[:, 0]).sum()
-            + np.linalg.slogdet(precision)[1]
-        )
-        return cls(
+        misfit = products[-1, -1] - coefficients @ products[:-1, -1]
+        state_deviance = np.log1p(state_variance * state_sums[:, 0]).sum()
+        yield PooledModel(
             noise=noise,
             county_variance=county_variance,
             coefficients=coefficients,
@@ -91,20 +105,5 @@ class PooledModel:
             state_effects=pulled[:, -1] - pulled[:, :-1] @ coefficients,
             state_uncertainty=uncertainty,
             state_predictors=pulled[:, :-1],
-            log_likelihood=-deviance / 2,
-        )
-
-    def predict(
-        self, states: np.ndarray, predictors: np.ndarray, sizes: np.ndarray, means: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each county's estimate and its variance. The mean of a county of size 0 doesn't matter."""
-        borrowed = self.noise / (self.noise + sizes * self.county_variance)
-        expected = predictors @ self.coefficients + self.state_effects[states]
-        lever = predictors - self.state_predictors[states]
-        expected_variance = self.state_uncertainty[states] + np.einsum(
-            "ij,jk,ik->i", lever, self.coefficient_covariance, lever
-        )
-        return (
-            borrowed * expected + (1 - borrowed) * means,
-            borrowed * self.county_variance + borrowed**2 * expected_variance,
+            deviance=misfit + county_deviance + state_deviance + np.linalg.slogdet(precision)[1],
         )

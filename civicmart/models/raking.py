@@ -1,15 +1,17 @@
 """Raking: scaling survey weights until they match known totals by state, sex and age.
 
-A row's final weight is its starting weight times a factor for its state and one for its sex and
-age. The state factors follow from the six others, so rounds work on one row per state, and the
-survey itself is read only to sum the starting weights and to apply the result.
+A row's final weight is its starting weight times a factor for its state and one for its cell of sex
+and age. The state factors follow from the six others, so the fit works on one row per state, and
+the survey itself is read only to sum the starting weights and to apply the result.
+
+Factors are kept as logarithms, because they drift without bound if the targets can't all be met.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.codebook import SEX
@@ -25,14 +27,14 @@ SEX_SHARES = {1: 0.49, 2: 0.51}
 AGE_SHARES = {"18-34": 0.3, "35-64": 0.5, "65+": 0.2}
 
 TOLERANCE = 1e-9
-MAX_ROUNDS = 200
+MAX_ITERATIONS = 200
 
-# Up to this many states, rounds run on a local copy of their sums; beyond, each is a Spark job.
+# Up to this many states, the fit iterates on a local copy of their sums; beyond, with Spark jobs.
 LOCAL_STATES = 10_000
 
 _CELLS = tuple(product(SEX_SHARES, AGE_SHARES))
 
-# From the factor of each sex and age cell to the cell totals once every state meets its target.
+# From the log factor of each cell to the cells' totals once every state meets its target.
 StateStep = Callable[[np.ndarray], np.ndarray]
 
 
@@ -68,59 +70,65 @@ def rake(survey: DataFrame, targets: DataFrame, local_states: int = LOCAL_STATES
         .select("case_id", "wave", "received_at", res_state(), "sex", "age_band", "sample_weight")
     )
     in_cell = [(F.col("sex") == sex) & (F.col("age_band") == band) for sex, band in _CELLS]
-    cell_weights = [F.sum(F.when(inside, F.col("sample_weight")).otherwise(0.0)) for inside in in_cell]
+    cell_weights = (F.sum(F.when(inside, F.col("sample_weight"))) for inside in in_cell)
+    log_weights = F.array(*(F.coalesce(F.log(total), F.lit(-np.inf)) for total in cell_weights))
     states = checkpoint(
-        kept.groupBy("res_state").agg(F.array(*cell_weights).alias("weights")).join(targets, "res_state")
+        kept.groupBy("res_state").agg(log_weights.alias("log_weights")).join(targets, "res_state")
     )
     at_last_state_step, final = _fit(_state_step(states, local_states))
 
-    state_factors = states.select("res_state", _state_factor(at_last_state_step).alias("factor"))
+    state_factors = _scale_states(states, at_last_state_step).select("res_state", "log_factor")
     cell_factor = F.coalesce(*map(F.when, in_cell, final.tolist()))
     return (
         lookup(kept, state_factors, ["res_state"], "inner")
-        .withColumn("factor", F.col("factor") * cell_factor)
+        .select(*kept.columns, F.exp(F.col("log_factor") + cell_factor).alias("factor"))
         .withColumn("raked_weight", F.col("sample_weight") * F.col("factor"))
     )
 
 
 def _fit(state_step: StateStep) -> tuple[np.ndarray, np.ndarray]:
-    """The cell factors before and after the last round of scaling to state, sex and age."""
-    factors = np.ones(len(_CELLS))
-    for _ in range(MAX_ROUNDS):
-        before = factors
+    """The cells' log factors before and after the last scaling to state, sex and age."""
+    log_factors = np.zeros(len(_CELLS))
+    for _ in range(MAX_ITERATIONS):
+        before = log_factors
         totals = state_step(before).reshape(len(SEX_SHARES), len(AGE_SHARES))
-        by_sex = _to_shares(totals.sum(axis=1), totals.sum(), SEX_SHARES)
-        by_age = _to_shares(by_sex @ totals, totals.sum(), AGE_SHARES)
+        by_sex = _to_shares(totals.sum(axis=1), totals.sum(), SEX_SHARES.values())
+        by_age = _to_shares(by_sex @ totals, totals.sum(), AGE_SHARES.values())
         change = np.outer(by_sex, by_age)
-        factors = before * change.ravel()
-        # Every target held at some point of the round, so it still does if nothing moved since.
+        log_factors = before + np.log(change).ravel()
+        # Each target held right after its own scaling, so it still does if nothing moved since.
         if np.abs(np.concatenate([change[totals > 0], by_age]) - 1).max() <= TOLERANCE:
             break
-    return before, factors
+    return before, log_factors
 
 
-def _to_shares(totals: np.ndarray, population: float, shares: dict) -> np.ndarray:
+def _to_shares(totals: np.ndarray, population: float, shares: Iterable[float]) -> np.ndarray:
     """What each category is multiplied by to get its share. An empty one is skipped."""
-    targets = population * np.array(list(shares.values()))
+    targets = population * np.fromiter(shares, float)
     return np.divide(targets, totals, out=np.ones_like(totals), where=totals > 0)
 
 
-def _state_factor(cell_factors: np.ndarray) -> Column:
-    scaled = (F.col("weights")[at] * factor for at, factor in enumerate(cell_factors.tolist()))
-    return F.col("target") / add_up(scaled)
+def _scale_states(states: DataFrame, log_factors: np.ndarray) -> DataFrame:
+    """Add each state's ``log_cells`` under these factors, and the ``log_factor`` to its target."""
+    log_cells = F.zip_with("log_weights", F.lit(log_factors.tolist()), lambda own, cell: own + cell)
+    largest = F.array_max("log_cells")
+    relative_total = add_up(F.exp(F.col("log_cells")[at] - largest) for at in range(len(_CELLS)))
+    return states.withColumn("log_cells", log_cells).withColumn(
+        "log_factor", F.log(F.col("target") / relative_total) - largest
+    )
 
 
 def _state_step(states: DataFrame, local_states: int) -> StateStep:
-    few = states.select("target", "weights").take(local_states + 1)
+    few = states.select("target", "log_weights").take(local_states + 1)
     targets = np.array([state.target for state in few], dtype=float)
-    weights = np.array([state.weights for state in few]).reshape(-1, len(_CELLS))
+    log_weights = np.reshape([state.log_weights for state in few], (-1, len(_CELLS)))
 
-    def locally(factors: np.ndarray) -> np.ndarray:
-        return (targets / (weights @ factors)) @ weights * factors
+    def locally(log_factors: np.ndarray) -> np.ndarray:
+        log_cells = log_weights + log_factors
+        return targets @ np.exp(log_cells - np.logaddexp.reduce(log_cells, axis=1, keepdims=True))
 
-    def on_cluster(factors: np.ndarray) -> np.ndarray:
-        scaled = states.withColumn("factor", _state_factor(factors))
-        sums = (F.sum(F.col("factor") * F.col("weights")[at]) for at in range(len(_CELLS)))
-        return np.array(scaled.agg(*sums).first()) * factors
+    def on_cluster(log_factors: np.ndarray) -> np.ndarray:
+        sums = (f"sum(exp(log_cells[{at}] + log_factor))" for at in range(len(_CELLS)))
+        return np.array(_scale_states(states, log_factors).selectExpr(*sums).first())
 
     return locally if len(few) <= local_states else on_cluster

@@ -25,7 +25,8 @@ _TERMS = ("intercept", *_OWN_TERMS, _COUNTY_TERM)
 _COLLINEAR = 1e-12
 
 _FIT_SCHEMA = (
-    "wave int, term string, coefficient double, std_error double, respondents bigint, r_squared double"
+    "wave int, term string, coefficient double, std_error double, "
+    "respondents bigint, r_squared double"
 )
 
 
@@ -54,9 +55,10 @@ def regress_trust(survey: DataFrame, census: DataFrame) -> DataFrame:
     wave's equations are solved from a single row.
     """
     complete = survey.where(is_eligible() & all_of(map(is_on_scale, _OWN_TERMS.values())))
-    columns = {"intercept": "1L", **_OWN_TERMS, "trust": TRUST}
+    own_terms = {term: F.col(name) for term, name in _OWN_TERMS.items()}
+    columns = {"intercept": F.lit(1), **own_terms, "trust": F.col(TRUST)}
     by_county = (
-        complete.selectExpr("wave", "county_id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+        complete.withColumns(columns)
         .groupBy("wave", "county_id")
         .agg(*product_sums(list(columns)))
     )
@@ -79,7 +81,9 @@ def regress_trust(survey: DataFrame, census: DataFrame) -> DataFrame:
 def project_trends(history: DataFrame, year: int) -> DataFrame:
     """A straight line through each geography's log GDP of earlier years, extended to ``year``."""
     points = history.where((F.col("datavalue") > 0) & (F.col("timeperiod") < year)).select(
-        "geofips", (F.col("timeperiod").cast("double") - year).alias("x"), F.log("datavalue").alias("y")
+        "geofips",
+        (F.col("timeperiod").cast("double") - year).alias("x"),
+        F.log("datavalue").alias("y"),
     )
     geography = Window.partitionBy("geofips")
     line = {
@@ -109,7 +113,7 @@ def _solve_waves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _solve(products: np.ndarray) -> pd.DataFrame | None:
-    """The fit from the product sums of the terms and, last, the outcome; none if it isn't unique."""
+    """The fit from the product sums of the terms and, last, the outcome; none unless unique."""
     gram, with_outcome, outcome_squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     count, outcome_sum = int(gram[0, 0]), int(with_outcome[0])
     total_squares = (count * int(outcome_squares) - outcome_sum**2) / count

@@ -1,7 +1,7 @@
 """Pulling each county's mean trust toward its state's, as far as the data warrant.
 
 An answer is modelled as its state's mean, plus a county effect with variance t, plus noise with
-variance s. A county of n respondents keeps the share n t / (n t + s) of its distance from the state.
+variance s. A county of n respondents keeps the share n t / (n t + s) of its gap to the state.
 """
 
 from itertools import pairwise
@@ -32,7 +32,7 @@ def county_trust_shrinkage(
 
 
 def shrink(survey: DataFrame) -> DataFrame:
-    """The raw, state and shrunk mean of each state and county, with t and s of maximum likelihood."""
+    """The raw, state and shrunk mean of each county, with t and s of maximum likelihood."""
     county_sums = checkpoint(
         survey.where(is_eligible() & all_present("county_id", HOME_STATE))
         .groupBy(res_state(), "county_id")
@@ -51,7 +51,9 @@ def shrink(survey: DataFrame) -> DataFrame:
     raw, state = F.col("raw_mean"), F.col("state_mean")
 
     # The likelihood sees a county only through its size, and N rows have under sqrt(2N) sizes.
-    by_size = means.groupBy("respondents").agg(F.count("*"), F.sum((raw - state) ** 2), F.sum("within"))
+    by_size = means.groupBy("respondents").agg(
+        F.count("*"), F.sum((raw - state) ** 2), F.sum("within")
+    )
     sizes, counties, gaps, within = np.array(sorted(by_size.collect()), float).reshape(-1, 4).T
     shrunk = raw
     if within.any():

@@ -1,9 +1,9 @@
-"""Small helpers that shape a plan without changing its rows."""
+"""Small helpers for putting plans together."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # With fewer stored bytes per core than this, a scan has too few row groups to occupy every core.
@@ -19,15 +19,19 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_if_small(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small scan out to all cores before heavy parsing. A large one isn't shuffled."""
-    if scan.isStreaming:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if int(str(stored_bytes)) < cores * _SMALL_BYTES_PER_CORE:
-        return scan.repartition(cores, unique_column)
-    return scan
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Deal the rows of a small input out to all cores before heavy work. A large one stays put."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+    return rows.repartition(cores, by) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row to select constants from. Unlike ``createDataFrame``, it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select()
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -78,19 +78,18 @@ def attach(geo: DataFrame, source: str, table: DataFrame) -> DataFrame:
 
 
 def attach_as_of(places: DataFrame, source: str, history: DataFrame, year: str) -> DataFrame:
-    """Every row with one source's figures of the newest year that isn't after the row's ``year``."""
+    """Every row with one source's figures of the newest year not after the row's ``year``."""
     _, geo_key = SOURCE_KEYS[source]
-    (period,) = (name for name, origin in COMBINED_COLUMNS.items() if origin == (source, "timeperiod"))
+    period = {origin: name for name, origin in COMBINED_COLUMNS.items()}[source, "timeperiod"]
     return lookup_as_of(places, figures_of(source, history), geo_key, year=year, period=period)
 
 
 def with_county_income(rows: DataFrame, census: DataFrame) -> DataFrame:
-    """The rows whose ``county_id`` had a known household income by their ``wave``, with the latest."""
+    """Add the latest ``county_income`` known by a row's ``wave``, and drop rows without one."""
     incomes = census.where(F.col("median_household_income") > 0).selectExpr(
         "geo_id AS county_id", "timeperiod", "median_household_income AS county_income"
     )
-    matched = lookup_as_of(rows, incomes, "county_id", year="wave", period="timeperiod", how="inner")
-    return matched.drop("timeperiod")
+    return lookup_as_of(rows, incomes, "county_id", year="wave", period="timeperiod", how="inner")
 
 
 def attach_histories(geo: DataFrame, histories: Histories) -> DataFrame:
@@ -124,7 +123,7 @@ def yearly_values(history: DataFrame, series: str) -> DataFrame:
 
 
 def county_years(geo: DataFrame, census: DataFrame, regional: DataFrame) -> DataFrame:
-    """Counties of a known state, in each year that has both census figures and ``yearly_values``."""
+    """Counties of a known state, in each year with both census figures and ``yearly_values``."""
     placed = counties(geo).where(F.col("state_id").isNotNull())
     with_census = placed.join(census.select("geo_id", "timeperiod", *CENSUS_MEASURES), "geo_id")
     return lookup(with_census, regional, ["geo_fips", "timeperiod"], "inner")

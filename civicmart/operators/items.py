@@ -1,13 +1,18 @@
-"""Statistics over many survey columns at once, each in a single pass over the rows."""
+"""Working on many survey columns at once, each time in a single pass over the rows.
+
+The columns travel as one array. An expression for each of them would make Spark generate a method
+too long for the JVM to compile, which is several times slower.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.codebook import ANSWER_RANGE
+from civicmart.operators.frames import single_row
 from civicmart.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,9 +25,14 @@ def code_counts(survey: DataFrame, groups: Sequence[str], items: Sequence[str])
 
     Each task counts its own cells before the shuffle, by the item's position; names come after.
     """
-    cells = survey.selectExpr(*groups, f"posexplode(array({', '.join(items)})) AS (item, code)")
-    counts = cells.groupBy(*groups, "item", "code").agg(F.count("*").alias("rows"))
-    return counts.withColumn("item", F.get(F.split(F.lit(",".join(items)), ","), F.col("item")))
+    names = F.split(F.lit(",".join(items)), ",")
+    return (
+        survey.select(*groups, _codes(items))
+        .select(*groups, F.posexplode("codes").alias("item", "code"))
+        .groupBy(*groups, "item", "code")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("item", F.get(names, F.col("item")))
+    )
 
 
 def pair_moments(survey: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -33,32 +43,50 @@ def pair_moments(survey: DataFrame, items: Sequence[str]) -> DataFrame:
     the shuffle doesn't grow with the number of respondents.
     """
     names = sorted(items)
-    lowest, highest = ANSWER_RANGE
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sums, squares, products = totals = np.zeros((4, len(names), len(names)), np.int64)
+        totals = np.zeros((4, len(names), len(names)), np.int64)
         for batch in batches:
-            codes = np.stack([column.to_numpy() for column in batch.columns]).astype(np.float64)
-            answered = (codes > 0).astype(np.float64)
+            answers = _answers(batch["codes"], len(names))
+            given = np.sign(answers)
             # One batch's sums are whole numbers far below 2**53, so doubles hold them exactly.
-            factors = ((answered, answered), (codes, answered), (codes**2, answered), (codes, codes))
-            totals += np.stack([left @ right.T for left, right in factors]).astype(np.int64)
-        a, b = np.triu_indices(len(names))
-        moments = [counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
-        labels = pa.array(names)
-        yield pa.record_batch(
-            [labels.take(a), labels.take(b), *moments], names=["item_a", "item_b", *_MOMENTS]
-        )
-
-    answers = survey.selectExpr(
-        *(f"tinyint(if({n} >= {lowest} AND {n} <= {highest}, {n}, 0)) AS {n}" for n in names)
-    )
-    schema = f"item_a string, item_b string, {', '.join(f'{name} bigint' for name in _MOMENTS)}"
+            factors = ((given, given), (answers, given), (answers**2, given), (answers, answers))
+            totals += np.stack([left.T @ right for left, right in factors]).astype(np.int64)
+        counts, sums, squares, products = totals
+        pairs = np.triu_indices(len(names))
+        labels = [pa.array(names).take(side) for side in pairs]
+        moments = [total[pairs] for total in (counts, sums, sums.T, squares, squares.T, products)]
+        yield pa.record_batch([*labels, *moments], names=["item_a", "item_b", *_MOMENTS])
+
     # A row without answers adds nothing, but makes sure of every pair even if there is no other.
-    blank = survey.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0Y AS {n}" for n in names))
+    blank = single_row(survey.sparkSession).select(F.array_repeat(F.lit(0), len(names)))
+    schema = f"item_a string, item_b string, {', '.join(f'{name} bigint' for name in _MOMENTS)}"
     return (
-        answers.union(blank)
+        survey.select(_codes(names))
+        .union(blank)
         .mapInArrow(accumulate, schema)
         .groupBy("item_a", "item_b")
         .agg(*(F.sum(name).alias(name) for name in _MOMENTS))
     )
+
+
+def centred_sum(items: Sequence[str], means: Sequence[float], slopes: Sequence[float]) -> Column:
+    """The sum of each answer's distance from its item's mean times its slope. Gaps add nothing."""
+
+    @F.arrow_udf("double")
+    def total(codes: pa.Array) -> pa.Array:
+        answers = _answers(codes, len(items))
+        return pa.array(((answers - means) * slopes * np.sign(answers)).sum(axis=1))
+
+    return total(_codes(items)) if items else F.lit(0.0)
+
+
+def _codes(items: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(items)})").alias("codes")
+
+
+def _answers(codes: pa.ListArray, width: int) -> np.ndarray:
+    """A batch of code arrays as a matrix, with 0 in place of everything that isn't an answer."""
+    cells = codes.flatten().fill_null(0).to_numpy().reshape(-1, width)
+    lowest, highest = ANSWER_RANGE
+    return np.where((cells >= lowest) & (cells <= highest), cells, 0.0)

@@ -1,4 +1,4 @@
-"""Choosing among rows that share a key. Each task chooses before the shuffle, so keys may be hot."""
+"""Choosing among rows that share a key. Tasks choose before the shuffle, so keys may be hot."""
 
 from collections.abc import Callable, Sequence
 

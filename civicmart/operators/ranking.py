@@ -21,7 +21,8 @@ def with_slices(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
     The cuts come from a sample, so they are checkpointed: every reader must see the same ones.
     """
-    return checkpoint(rows.repartitionByRange(*key, order).withColumn(SLICE, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*key, order)
+    return checkpoint(in_order.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_totals(

@@ -4,7 +4,8 @@ SELECT
     unnest(grouped),
     respondents,
     ((200 * total + respondents) // (2 * respondents) * 0.01)::DECIMAL(12, 2) AS avg_trust_in_gov,
-    ((200 * trusting + respondents) // (2 * respondents) * 0.01)::DECIMAL(12, 2) AS perct_trust_in_gov
+    ((200 * trusting + respondents) // (2 * respondents) * 0.01)::DECIMAL(12, 2)
+        AS perct_trust_in_gov
 FROM (
     SELECT
         grouped, count(*) AS respondents, sum(v201233)::BIGINT AS total,

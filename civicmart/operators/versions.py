@@ -20,7 +20,8 @@ def value_versions(sightings: DataFrame, key: Sequence[str], time: str, value: s
     """
     in_slice = Window.partitionBy(*key, SLICE).orderBy("valid_from")
     runs = (
-        with_slices(sightings.select(*key, value, F.col(time).alias("valid_from")), key, "valid_from")
+        with_slices(sightings.select(*key, value, time), key, time)
+        .withColumnRenamed(time, "valid_from")
         .withColumn("previous_value", F.lag(value).over(in_slice))
         .where(~F.col(value).eqNullSafe(F.col("previous_value")))
         .withColumns(
@@ -46,8 +47,8 @@ def value_versions(sightings: DataFrame, key: Sequence[str], time: str, value: s
 def _seams(runs: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """What each slice of a key needs to know about the slices before and after it."""
     forward = Window.partitionBy(*key).orderBy(SLICE)
-    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(*key).orderBy(F.desc(SLICE))
+    earlier, later = (way.rowsBetween(Window.unboundedPreceding, -1) for way in (forward, backward))
 
     continues = F.col("first_value").eqNullSafe(F.col("value_before"))
     new_versions = F.col("runs") - continues.cast("int")

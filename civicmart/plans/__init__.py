@@ -33,6 +33,7 @@ from civicmart.plans.tables import (
     materialize_query,
     replace_table,
     scan_table,
+    superseded_folders,
 )
 
 __all__ = [
@@ -66,6 +67,7 @@ __all__ = [
     "resume_stopped_run",
     "run_history",
     "scan_table",
+    "superseded_folders",
     "survey_state_summary",
     "upsert_regional_revisions",
 ]

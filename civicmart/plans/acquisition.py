@@ -12,6 +12,8 @@ from civicmart.operators.frames import union_all
 from civicmart.sources import responses
 from civicmart.sources.endpoints import Endpoints, with_attempts, with_sources
 from civicmart.sources.fetching import fetch
+from civicmart.storage.keyed import append_new
+from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 
 
@@ -45,7 +47,8 @@ def fetch_sources(
 ) -> DataFrame:
     """Ask both APIs for every geography's newest figures, and land all answers in the warehouse.
 
-    Each geography is one page. Returns one row per attempt, like ``fetch_pages``.
+    Each geography is one page. The answers join the warehouse's payload tables, where the loads
+    find them. Returns one row per attempt, like ``fetch_pages``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     pages = with_sources(warehouse.read("dim_geo")).select(
@@ -53,6 +56,12 @@ def fetch_sources(
     )
     url = Endpoints(regional_api, census_api).url()
     attempts = fetch_pages(warehouse, pages, url, run_time, connections, pause_seconds)
+    is_census = F.col("source") == responses.CENSUS
+    _archive(warehouse.take_over("census_payloads"), attempts.where(is_census))
+    _archive(
+        warehouse.take_over("regional_payloads"),
+        attempts.where(~is_census).withColumnRenamed("source", "series"),
+    )
     return attempts.drop("geo_id", "geo_fips", "geo_level")
 
 
@@ -69,23 +78,23 @@ def fetch_pages(
     ``pages`` has a ``source`` and whatever else ``url`` needs beside ``request_year``; a page
     without an address is skipped. The result has one row per attempt made, failed ones included.
 
-    Each round of attempts is written to a table before it is looked at, and the next round asks
-    only for its failures. A restart reads finished rounds back instead of fetching them again.
+    Each year's answers are written to a table before they are used, and the next year is asked
+    only for the failures. A restart reads finished years back instead of fetching them again.
     """
-    rounds: list[DataFrame] = []
+    landed: list[DataFrame] = []
     waiting = pages
     for attempt, year in enumerate(candidate_years(run_time), start=1):
         table = warehouse.table(f"fetches/{as_utc(run_time):%Y%m%dT%H%M%S}/attempt_{attempt}")
         if not table.exists():
-            if rounds:
+            if landed:
                 time.sleep(pause_seconds)
             requests = waiting.withColumns({"attempt": F.lit(attempt), "request_year": F.lit(year)})
             table.replace(_attempt(requests, url, run_time, connections))
-        rounds.append(table.read())
-        waiting = rounds[-1].where(~F.col("succeeded")).select(*pages.columns)
+        landed.append(table.read())
+        waiting = landed[-1].where(~F.col("succeeded")).select(*pages.columns)
         if waiting.isEmpty():
             break
-    return union_all(rounds)
+    return union_all(landed)
 
 
 def _attempt(requests: DataFrame, url: Column, run_time: datetime, connections: int) -> DataFrame:
@@ -97,3 +106,11 @@ def _attempt(requests: DataFrame, url: Column, run_time: datetime, connections:
             "fetched_at": F.current_timestamp(),
         }
     )
+
+
+def _archive(payloads: Table, attempts: DataFrame) -> None:
+    """Add the attempts to a payload table once, with ids above all earlier ones."""
+    stored = payloads.read()
+    last_id = F.coalesce(stored.select(F.max("payload_id")).scalar(), F.lit(0))
+    numbered = attempts.withColumn("payload_id", last_id + 1 + F.monotonically_increasing_id())
+    append_new(payloads, numbered, stored.drop("payload_id", "http_status", "body").columns)

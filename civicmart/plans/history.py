@@ -6,19 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.runtime.concurrency import side_by_side
 from civicmart.defaults import RUN_TIME
 from civicmart.functions.dates import attempt_number, load_stamp
 from civicmart.functions.logic import all_present, first_label
-from civicmart.operators.frames import union_labelled
+from civicmart.operators.frames import single_row, union_labelled
 from civicmart.operators.joins import lookup
 from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.operators.versions import value_versions
 from civicmart.plans.loads import set_aside
+from civicmart.runtime.concurrency import side_by_side
+from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import CENSUS_HISTORY, CENSUS_KEY, REGIONAL_KEY, SERIES
 from civicmart.sources import census, regional
 from civicmart.storage.keyed import append_new, upsert
-from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.warehouse import Warehouse
 
 # The fields that describe a figure. A revision that omits one keeps the stored one.
@@ -46,7 +46,7 @@ def replay_scheduled_runs(
     while runs := _next_runs(payloads, replayed.read(), runs_per_commit):
         times = [F.timestamp_micros(F.lit(run)) for run in runs]
         append_new(table, replayed_rows(payloads.where(F.col("run_at").isin(times))), CENSUS_KEY)
-        replayed.append(spark.range(1, numPartitions=1).select(F.explode(F.array(times)).alias("run_at")))
+        replayed.append(single_row(spark).select(F.explode(F.array(times)).alias("run_at")))
         if len(runs) < runs_per_commit:
             break
     return table.read()
@@ -91,7 +91,7 @@ def regional_value_versions(
 
 
 def replayed_rows(payloads: DataFrame) -> DataFrame:
-    """The census rows that the payloads' runs add to an empty table, stamped by the first to do so."""
+    """The census rows that these payloads' runs add to an empty table, each stamped by its run."""
     attempt = attempt_number(F.col("request_year"), F.col("run_at"))
     screened = checkpoint(census.screen(payloads.where(attempt.isNotNull())))
     settled = (
@@ -140,7 +140,8 @@ def figure_versions(figures: DataFrame) -> DataFrame:
 def _next_runs(payloads: DataFrame, replayed: DataFrame, count: int) -> list[int]:
     """The earliest runs still to replay, in microseconds, which no time zone can shift."""
     waiting = payloads.select("run_at").distinct().join(replayed, "run_at", "left_anti")
-    return [run for (run,) in waiting.select(F.unix_micros("run_at").alias("run")).sort("run").take(count)]
+    earliest = waiting.select(F.unix_micros("run_at").alias("run")).sort("run").take(count)
+    return [run for (run,) in earliest]
 
 
 def _series_payloads(warehouse: Warehouse, series: str) -> DataFrame:
@@ -156,12 +157,12 @@ def _backfill(warehouse: Warehouse, series: str, run_time: datetime) -> DataFram
         )
     )
     has_key = all_present(*REGIONAL_KEY)
-    keyless = records.where(~has_key).select(*regional.LANDING_ORDER, F.lit("no_key").alias("reason"))
+    keyless = records.where(~has_key).selectExpr(*regional.LANDING_ORDER, "'no_key' AS reason")
     set_aside(warehouse, f"{series}_record", keyless, list(regional.LANDING_ORDER), run_time)
 
     first = first_per_key(records.where(has_key), REGIONAL_KEY, regional.LANDING_ORDER)
     added = append_new(table, first, REGIONAL_KEY)
-    return before.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+    return before.selectExpr("*", "false AS added").union(added.selectExpr("*", "true AS added"))
 
 
 def _merge_revisions(warehouse: Warehouse, series: str) -> DataFrame:

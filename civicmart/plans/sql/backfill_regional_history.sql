@@ -5,4 +5,6 @@ SELECT
     TIMESTAMPTZ '2025-12-28 00:00:00+00', true
 FROM {{regional_records}} ANTI JOIN {{regional_history}} USING (series, geofips, timeperiod)
 WHERE series IN ('gdp', 'rpp') AND geofips IS NOT NULL AND timeperiod IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY series, geofips, timeperiod ORDER BY payload_id, record_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY series, geofips, timeperiod ORDER BY payload_id, record_no
+) = 1

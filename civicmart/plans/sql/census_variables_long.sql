@@ -1,7 +1,9 @@
 WITH placed AS (
     SELECT
         *,
-        TRY_CAST(digits[least(list_position(header, 'state'), list_position(header, 'county'))] AS BIGINT)
+        TRY_CAST(
+            digits[least(list_position(header, 'state'), list_position(header, 'county'))] AS BIGINT
+        )
             AS place
     FROM {{census_rows}}
 ), long AS (
@@ -11,7 +13,8 @@ WITH placed AS (
     SELECT
         *,
         TRY_CAST(
-            regexp_extract(cells[column_no], '^ *([+-]?[0-9]+(\.[0-9]{1,6})?) *$', 1) AS DECIMAL(24, 6)
+            regexp_extract(cells[column_no], '^ *([+-]?[0-9]+(\.[0-9]{1,6})?) *$', 1)
+                AS DECIMAL(24, 6)
         ) AS figure
     FROM long WHERE variable NOT IN ('NAME', 'state', 'county')
 )

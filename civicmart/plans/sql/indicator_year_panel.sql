@@ -13,5 +13,6 @@ WITH years AS (
 )
 SELECT
     geo_id, timeperiod, total_population, median_household_income, gdp_value, rpp_value,
-    gdp_per_capita, employment_rate, gdp_at_rpp, gdp_per_capita_at_rpp, median_household_income_at_rpp
+    gdp_per_capita, employment_rate, gdp_at_rpp, gdp_per_capita_at_rpp,
+    median_household_income_at_rpp
 FROM {{with_metrics}}

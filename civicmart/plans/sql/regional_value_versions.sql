@@ -1,7 +1,8 @@
 WITH sightings AS (
     FROM {{regional_figures}}
     QUALIFY row_number() OVER (
-        PARTITION BY series, geofips, timeperiod, fetched_at ORDER BY payload_id DESC, record_no DESC
+        PARTITION BY series, geofips, timeperiod, fetched_at ORDER BY payload_id DESC,
+        record_no DESC
     ) = 1
 ), changes AS (
     FROM sightings

@@ -13,6 +13,7 @@ from civicmart.operators.frames import union_labelled
 from civicmart.operators.indicators import Histories
 from civicmart.operators.picking import first_per_key
 from civicmart.runtime.concurrency import side_by_side
+from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import CENSUS_KEY, REGIONAL_HISTORY, REGIONAL_KEY
 from civicmart.sources import census
 from civicmart.storage.keyed import append_new, append_unique
@@ -25,7 +26,11 @@ _GDP_COVERAGE = """
 
 
 def scan_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, name: str = "gdp_history"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    name: str = "gdp_history",
 ) -> DataFrame:
     """Read a whole table: the warehouse's own if it has one, else the input's."""
     return Warehouse(spark, data_dir, warehouse_dir).read(name)
@@ -41,21 +46,21 @@ def create_table_if_absent(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     names = [f"{source}_history" for source in Histories._fields]
     side_by_side(spark, [partial(warehouse.take_over, name) for name in names])
-    row_count = F.count("*").alias("row_count")
-    return union_labelled("table_name", {name: warehouse.read(name).agg(row_count) for name in names})
+    counts = {name: warehouse.read(name).agg(F.count("*").alias("row_count")) for name in names}
+    return union_labelled("table_name", counts)
 
 
 def append_unique_gdp(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Import the input's GDP history: all of it, or nothing if a key is missing, repeated or stored."""
+    """Import the input's GDP history whole, or not at all if a key is null, repeated or stored."""
     return _import_history(Warehouse(spark, data_dir, warehouse_dir), "gdp_history")
 
 
 def append_unique_rpp(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Import the input's price history: all of it, or nothing if a key is missing, repeated or stored."""
+    """Import the input's prices whole, or not at all if a key is null, repeated or stored."""
     return _import_history(Warehouse(spark, data_dir, warehouse_dir), "rpp_history")
 
 
@@ -70,14 +75,14 @@ def append_skip_existing(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     rows = census.readable_rows(warehouse.read("census_payloads"))
     first = first_per_key(rows, CENSUS_KEY, census.LANDING_ORDER)
-    stamped = first.select(*census.history_columns(load_stamp(run_time)))
+    stamped = checkpoint(first.select(*census.history_columns(load_stamp(run_time))))
     return append_new(warehouse.take_over("census_history"), stamped, CENSUS_KEY)
 
 
 def replace_table(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, name: str = "dim_geo"
 ) -> DataFrame:
-    """Replace the warehouse's copy of a table with the input's, such as a new list of geographies."""
+    """Replace the warehouse's copy of a table with the input's, such as new geographies."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return warehouse.rebuild(name, warehouse.read_input(name))
 
@@ -96,6 +101,14 @@ def materialize_query(
     return warehouse.rebuild(name, spark.sql(query, **read))
 
 
+def superseded_folders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, *, name: str
+) -> DataFrame:
+    """List the folders that a table no longer reads, for a retention policy to expire."""
+    folders = Warehouse(spark, data_dir, warehouse_dir).table(name).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _import_history(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.table(name)
     table.create_if_absent(REGIONAL_HISTORY)

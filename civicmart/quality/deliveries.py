@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.functions.csv_text import split_fields
 from civicmart.functions.dates import ATTEMPTS, attempt_number
 from civicmart.functions.logic import all_present, first_label
 from civicmart.functions.strict_json import is_json
@@ -34,7 +33,7 @@ def latest_available_period(
 def strict_append_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each regional payload whether its history table's key would accept it, and why not."""
+    """Tell for each regional payload whether its history table's key would accept it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stored = {name: warehouse.read(f"{name}_history").select(*REGIONAL_KEY) for name in SERIES}
     payloads = warehouse.read("regional_payloads").where(F.col("series").isin(*SERIES))
@@ -44,7 +43,7 @@ def strict_append_check(
 def quarantine_regional_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of regional records that would stop a strict load, with place and reason."""
+    """Rebuild the table of regional records that would stop a strict load, each with its reason."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     faulty = faulty_records(warehouse.read("regional_payloads"))
     return warehouse.rebuild("regional_quarantine", faulty)
@@ -53,7 +52,7 @@ def quarantine_regional_records(
 def survey_file_audit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check each landed survey file's encoding, columns and record shape, and whether it is a copy."""
+    """Check each landed survey file's encoding, columns and record shape, and spot copies."""
     return audit_files(Warehouse(spark, data_dir, warehouse_dir).read("survey_files"))
 
 
@@ -131,53 +130,40 @@ def key_conflicts(payloads: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 
 def faulty_records(payloads: DataFrame) -> DataFrame:
-    """Each faulty record's first fault: ``missing_field``, ``bad_number`` or ``repeated_key``.
-
-    Repeats are found by sorting each payload's own list, so records are never shuffled.
-    """
-
-    def keyed(record: Column, at: Column) -> Column:
-        geofips = regional.NUMBER_READERS["GeoFips"](record["GeoFips"])
-        return F.struct(geofips.alias("geofips"), (at + 1).alias("record_no"), record.alias("record"))
+    """Each faulty record's first fault: ``missing_field``, ``bad_number`` or ``repeated_key``."""
+    text = {field: F.col("record")[field] for field in regional.FIELDS}
 
     def fault(reason: str, field: str, applies: Column) -> Column:
         details = {"reason": F.lit(reason), "field": F.lit(field), "raw_value": text[field]}
         return F.when(applies, F.struct(*(value.alias(name) for name, value in details.items())))
 
-    text = {field: F.col("entry")["record"][field] for field in regional.FIELDS}
-    repeats = F.col("entry.geofips") == F.get("by_geofips", F.col("at") - 1)["geofips"]
     first_fault = F.coalesce(
         *(fault("missing_field", field, text[field].isNull()) for field in regional.FIELDS),
         *(
             fault("bad_number", field, read(text[field]).isNull())
             for field, read in regional.NUMBER_READERS.items()
         ),
-        fault("repeated_key", "GeoFips", repeats),
+        fault("repeated_key", "GeoFips", F.col("repeats")),
     )
-    by_geofips = F.sort_array(F.transform("entries", keyed))
     return (
-        with_column_once(_with_entries(payloads), "by_geofips", by_geofips)
-        .select("*", F.posexplode("by_geofips").alias("at", "entry"))
-        .select("payload_id", "series", "entry.record_no", first_fault.alias("fault"))
+        _records_with_repeats(payloads)
+        .withColumn("fault", first_fault)
         .where(F.col("fault").isNotNull())
         .select("payload_id", "series", "record_no", "fault.*")
     )
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """One row per file. ``copy_of`` names the first file with the same SHA-256, if that is another."""
+    """One row per file. ``copy_of`` names the first earlier file with the same SHA-256."""
     content = F.col("content")
-    lengths = F.transform(
-        survey_files.data_records(content), lambda record: F.size(split_fields(record))
-    )
-    ragged = F.filter("lengths", lambda length: length != F.size("header"))
-    shapes = with_column_once(survey_files.with_header(files), "lengths", lengths).select(
+    measured = spread_if_small(files, "file_id").withColumn("shape", survey_files.file_shape())
+    shapes = measured.select(
         "file_id",
         F.is_valid_utf8(content.cast("string")).alias("valid_utf8"),
-        F.size("header").alias("header_columns"),
-        "missing_columns",
-        F.size("lengths").cast("bigint").alias("records"),
-        F.size(ragged).cast("bigint").alias("ragged_records"),
+        F.size("shape.header").alias("header_columns"),
+        survey_files.missing_columns(F.col("shape.header")).alias("missing_columns"),
+        "shape.records",
+        F.col("shape.ragged").alias("ragged_records"),
         F.sha2(content, 256).alias("digest"),
     )
     originals = (
@@ -200,3 +186,22 @@ def _responses(warehouse: Warehouse) -> DataFrame:
 
 def _with_entries(payloads: DataFrame) -> DataFrame:
     return regional.with_entries(payloads).where(F.col("entries").isNotNull())
+
+
+def _records_with_repeats(payloads: DataFrame) -> DataFrame:
+    """Each ``record``, and whether it ``repeats`` the geography of an earlier one in its payload.
+
+    Sorting each payload's own list puts repeats side by side, so records are never shuffled.
+    """
+
+    def keyed(record: Column, at: Column) -> Column:
+        geofips = regional.NUMBER_READERS["GeoFips"](record["GeoFips"]).alias("geofips")
+        return F.struct(geofips, (at + 1).alias("record_no"), record.alias("record"))
+
+    def marked(entry: Column, at: Column) -> Column:
+        return entry.withField("repeats", entry["geofips"] == F.get("ordered", at - 1)["geofips"])
+
+    ordered = F.sort_array(F.transform("entries", keyed))
+    return with_column_once(_with_entries(payloads), "ordered", ordered).select(
+        "payload_id", "series", F.inline(F.transform("ordered", marked))
+    )

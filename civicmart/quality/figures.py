@@ -118,7 +118,7 @@ def refresh_change_report(
 
 
 def broken_rules(histories: Histories) -> DataFrame:
-    """``source``, ``geo_key``, ``timeperiod`` and ``rule``. A comparison with null breaks no rule."""
+    """One row per stored row and ``rule`` that it breaks. A comparison with null breaks none."""
     value = F.col("datavalue")
     regional_rules = {"missing_value": value.isNull(), "not_positive": value <= 0}
     gdp_rules = {
@@ -152,7 +152,7 @@ def broken_rules(histories: Histories) -> DataFrame:
 
 
 def coverage_gaps(facts: DataFrame, places: DataFrame) -> DataFrame:
-    """The problems between facts (``geo_key``, ``timeperiod``) and places (``geo_key``, ``expected``).
+    """Mismatches of facts (``geo_key``, ``timeperiod``) and places (``geo_key``, ``expected``).
 
     Each key's set of years is compared with the source's, so places are never paired with years
     that they have.

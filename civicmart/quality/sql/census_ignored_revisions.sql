@@ -7,7 +7,9 @@ WITH newest AS (
     FROM newest UNPIVOT (source_value FOR measure IN (COLUMNS('^(civ|armed|median|total|over16)_')))
 ), stored AS (
     FROM census_history
-    UNPIVOT INCLUDE NULLS (stored_value FOR measure IN (COLUMNS('^(civ|armed|median|total|over16)_')))
+    UNPIVOT INCLUDE NULLS (
+        stored_value FOR measure IN (COLUMNS('^(civ|armed|median|total|over16)_'))
+    )
 )
 SELECT geo_id, timeperiod, measure, stored_value, source_value, payload_id
 FROM delivered JOIN stored USING (geo_id, timeperiod, measure)

@@ -11,7 +11,8 @@ WITH figures AS (
 )
 SELECT
     state.geo_id AS state_id, state.timeperiod, state.measure, state.value AS state_value,
-    (SELECT count(*) FROM dim_geo WHERE geo_level = 'county' AND state_id = state.geo_id) AS counties,
+    (SELECT count(*) FROM dim_geo WHERE geo_level = 'county' AND state_id = state.geo_id)
+        AS counties,
     count(county.value) AS counties_reported,
     coalesce(sum(county.value), 0) AS county_sum,
     state.value - county_sum AS gap

@@ -23,8 +23,14 @@ WITH census AS (
             if(list_count(measures) < 6, 'missing_value', NULL),
             if(list_min(measures) < 0, 'negative_code', NULL),
             if(0 IN (total_population, civ_labor_force_total), 'zero_divisor', NULL),
-            if(civ_labor_force_total BETWEEN 0 AND civ_employed::BIGINT - 1, 'employed_over_force', NULL),
-            if(total_population BETWEEN 0 AND over16_population::BIGINT - 1, 'adults_over_population', NULL)
+            if(
+                civ_labor_force_total BETWEEN 0 AND civ_employed::BIGINT - 1,
+                'employed_over_force', NULL
+            ),
+            if(
+                total_population BETWEEN 0 AND over16_population::BIGINT - 1,
+                'adults_over_population', NULL
+            )
         ])
     FROM census
 )

@@ -14,5 +14,7 @@ SELECT
     rpp.timeperiod AS rpp_timeperiod, rpp.datavalue AS rpp_value
 FROM (FROM dim_geo, cut_offs) AS geo
 LEFT JOIN census USING (geo_id, known_at)
-LEFT JOIN regional AS gdp ON gdp.series = 'gdp' AND gdp.geofips = geo_fips AND gdp.known_at = geo.known_at
-LEFT JOIN regional AS rpp ON rpp.series = 'rpp' AND rpp.geofips = geo_fips AND rpp.known_at = geo.known_at
+LEFT JOIN regional AS gdp
+    ON gdp.series = 'gdp' AND gdp.geofips = geo_fips AND gdp.known_at = geo.known_at
+LEFT JOIN regional AS rpp
+    ON rpp.series = 'rpp' AND rpp.geofips = geo_fips AND rpp.known_at = geo.known_at

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT
         *, year(run_at AT TIME ZONE 'UTC') AS run_year,
-        if(entries IS NOT NULL AND run_year - request_year BETWEEN 1 AND 6, request_year, NULL) AS answered
+        if(entries IS NOT NULL AND run_year - request_year BETWEEN 1 AND 6, request_year, NULL)
+            AS answered
     FROM {{responses}}
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH both_states AS (
-    SELECT geo_id, 'before' AS state, COLUMNS('capita|_rate|_at_rpp')::DOUBLE FROM {{latest_metrics}}
+    SELECT geo_id, 'before' AS state, COLUMNS('capita|_rate|_at_rpp')::DOUBLE
+    FROM {{latest_metrics}}
     UNION ALL
     SELECT geo_id, 'after', COLUMNS('capita|_rate|_at_rpp')::DOUBLE FROM {{quarterly_refresh}}
 ), paired AS (
@@ -12,5 +13,6 @@ WITH both_states AS (
 )
 SELECT
     *,
-    CASE WHEN old_value IS NULL THEN 'gained' WHEN new_value IS NULL THEN 'lost' ELSE 'changed' END AS kind
+    CASE WHEN old_value IS NULL THEN 'gained' WHEN new_value IS NULL THEN 'lost' ELSE 'changed' END
+        AS kind
 FROM paired WHERE old_value IS DISTINCT FROM new_value

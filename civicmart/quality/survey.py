@@ -38,19 +38,19 @@ def survey_filter_funnel(
 def survey_column_profile(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Profile every coded column per wave: missing cells, non-answers, range and most common answer.
+    """Profile every coded column per wave: missing cells, non-answers, range and top answer.
 
     Here any code from 0 up is an answer. Of equally common answers the smallest is named.
     """
     survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
     code, rows = F.col("code"), F.col("rows")
     answer = F.when(code >= 0, code)
-    cell_kinds = {"null_cells": code.isNull(), "non_answers": code < 0, "answers": code >= 0}
+    kinds = {"null_cells": code.isNull(), "non_answers": code < 0, "answers": code >= 0}
     return (
         code_counts(survey, ["wave"], CODED_COLUMNS)
         .groupBy("wave", "item")
         .agg(
-            *(F.sum(F.when(fits, rows).otherwise(0)).alias(kind) for kind, fits in cell_kinds.items()),
+            *(F.sum(F.when(fits, rows).otherwise(0)).alias(kind) for kind, fits in kinds.items()),
             F.count(answer).alias("distinct_answers"),
             F.min(answer).alias("min_answer"),
             F.max(answer).alias("max_answer"),
@@ -62,7 +62,7 @@ def survey_column_profile(
 def approx_survey_reach(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many different people and counties were reached, by wave, state, both and overall.
+    """Estimate how many different people and counties were reached, by wave, state and overall.
 
     The rows are sketched once per wave and state, and the coarser levels merge those sketches.
     """

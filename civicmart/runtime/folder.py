@@ -14,9 +14,10 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = location.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._new_path(location)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
 
     def path(self, name: str) -> str:
         """The full path of an entry, as Spark's readers and writers take it."""
@@ -44,6 +45,13 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text_at_once(self, name: str, text: str) -> None:
+        """Create a small file of a unique name, so that nobody ever sees it without its content."""
+        draft = f"_{name}.draft"
+        self.write_text(draft, text)
+        if not self._fs.rename(self._new_path(self.path(draft)), self._new_path(self.path(name))):
+            raise OSError(f"Could not create {self.path(name)}.")
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed again when this application ends."""
         path = self._new_path(self.path(name))
@@ -51,7 +59,7 @@ class Folder:
             raise FileExistsError(self.path(name))
         self._fs.mkdirs(path)
         self._fs.deleteOnExit(path)
-        return self._fs.makeQualified(path).toString()
+        return self.path(name)
 
     def next_write(self, kind: str) -> str:
         """The name of an unused subfolder that sorts after every earlier write, finished or not."""

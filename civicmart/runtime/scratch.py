@@ -2,17 +2,19 @@
 
 import tempfile
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.errors import ConfigurationError
 from civicmart.runtime.folder import Folder
+from civicmart.runtime.session import is_local
 
 
 def scratch_location(spark: SparkSession) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
-    return f"{_application_folder(spark)}/{uuid4().hex}"
+    return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -23,12 +25,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not is_local(spark):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that executors share.")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
 @cache
-def _application_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that executors share.")
-        shared = f"file://{tempfile.gettempdir()}"
+def _own_folder(spark: SparkSession, shared: str) -> str:
     return Folder(spark, shared).make_temporary(f"civicmart-{uuid4().hex}")

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.app.name": "civicmart",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +21,8 @@ _SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; master and resources come from ``spark-submit``."""
-    conf = SparkConf().setAll([*_SETTINGS.items(), *(settings or {}).items()])
-    return SparkSession.builder.appName("civicmart").config(conf=conf).getOrCreate()
+    defaults = {} if SparkSession.getActiveSession() else _SETTINGS
+    return SparkSession.Builder().config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,3 +34,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -38,7 +38,9 @@ INPUT_TABLES = {
     "dim_geo": "geo_id bigint, geo_fips bigint, geo_name string, geo_level string, state_id bigint",
     "regional_payloads": f"payload_id bigint, series string, {_RESPONSE}",
     "census_payloads": f"payload_id bigint, {_RESPONSE}",
-    "survey_files": "file_id bigint, file_name string, wave int, landed_at timestamp, content binary",
+    "survey_files": (
+        "file_id bigint, file_name string, wave int, landed_at timestamp, content binary"
+    ),
     "survey_responses": (
         "case_id bigint, wave int, county_id bigint, sample_weight double, "
         "interviewed_at timestamp, received_at timestamp, "

@@ -58,7 +58,7 @@ def raw_rows(payloads: DataFrame) -> DataFrame:
 
 
 def typed_rows(payloads: DataFrame) -> DataFrame:
-    """``raw_rows`` with typed cells. The body has no year, so ``timeperiod`` is the requested one."""
+    """``raw_rows`` with typed cells. A body has no year, so ``timeperiod`` is the one asked for."""
     year = F.col("request_year").alias("timeperiod")
     return raw_rows(payloads).select("*", *typed_cells(F.col("cells")), year).drop("cells")
 
@@ -93,7 +93,8 @@ def split(screened: DataFrame) -> Delivery:
         .withColumn("row_no", F.col("row_no") + 1)
         .drop("rows", "row", "reason")
     )
-    return Delivery(rows, screened.where(F.col("reason").isNotNull()).select("payload_id", "reason"))
+    rejects = screened.where(F.col("reason").isNotNull()).select("payload_id", "reason")
+    return Delivery(rows, rejects)
 
 
 def history_columns(stamp: Column) -> list[Column | str]:
@@ -116,7 +117,7 @@ def deliver(payloads: DataFrame, run_time: datetime) -> Delivery:
 def variable_cells(payloads: DataFrame) -> DataFrame:
     """One row per geography and variable of each payload, found by header name, not by position.
 
-    ``value`` is null where the cell is absent, unreadable or negative, which marks a missing figure.
+    ``value`` is null where the cell is absent, unreadable or negative, the mark of a missing one.
     """
     parsed = with_column_once(
         spread_if_small(payloads, "payload_id"), "matrix", matrix(F.col("body"))
@@ -130,7 +131,8 @@ def variable_cells(payloads: DataFrame) -> DataFrame:
     )
     figure = parse_decimal(F.get("cells", F.col("position")))
     return (
-        parsed.withColumns({"geo_position": F.get(geography, 0)["position"], "variables": variables})
+        parsed.withColumn("geo_position", F.get(geography, 0)["position"])
+        .withColumn("variables", variables)
         .select("*", F.posexplode(without_header(F.col("matrix"))).alias("row_no", "cells"))
         .withColumn("geo_id", parse_integer(F.get("cells", F.col("geo_position"))))
         .where(F.col("geo_id").isNotNull())

@@ -34,7 +34,7 @@ Answer = tuple[int | None, str | None, str | None]
 
 
 def fetch(requests: DataFrame, connections: int, timeout_seconds: float = 60.0) -> DataFrame:
-    """Request each row's ``url`` for its ``source``, adding ``http_status``, ``body`` and ``error``.
+    """Request each row's ``url`` for its ``source``; add ``http_status``, ``body`` and ``error``.
 
     A failed request gives a row like any other, so it never stops the rest. Every action on the
     result repeats the requests: write it to a table before any other use.

@@ -7,7 +7,8 @@ WITH numbered AS (
 ), typed AS (
     SELECT
         *,
-        list_transform(cells, lambda cell: regexp_extract(cell, '^ *([+-]?[0-9]+) *$', 1)) AS digits,
+        list_transform(cells, lambda cell: regexp_extract(cell, '^ *([+-]?[0-9]+) *$', 1))
+            AS digits,
         cells[1] AS geoname,
         TRY_CAST(digits[2] AS INT) AS civ_labor_force_total,
         TRY_CAST(digits[3] AS INT) AS armed_forces,

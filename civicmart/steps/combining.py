@@ -94,4 +94,5 @@ def truncate_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
-    return latest_metrics(warehouse.read("dim_geo"), warehouse.histories()).select("geo_id", *columns)
+    metrics = latest_metrics(warehouse.read("dim_geo"), warehouse.histories())
+    return metrics.select("geo_id", *columns)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.defaults import RUN_TIME
-from civicmart.functions.csv_text import decode_lossy
 from civicmart.functions.dates import ATTEMPTS, load_stamp, utc_date, utc_quarter
 from civicmart.sources import census, regional, survey_files
 from civicmart.sources.endpoints import Endpoints, with_attempts, with_sources
@@ -105,7 +104,7 @@ def load_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_utf8_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed survey file as the text that the load sees."""
     files = Warehouse(spark, data_dir).read("survey_files")
-    return files.select("file_id", decode_lossy(F.col("content")).alias("text"))
+    return files.select("file_id", survey_files.file_text().alias("text"))
 
 
 def select_survey_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,8 @@ def select_survey_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_records(warehouse: Warehouse, series: str, run_time: datetime) -> DataFrame:
-    return _record_texts(regional.newest_payloads(warehouse.read("regional_payloads"), series, run_time))
+    payloads = warehouse.read("regional_payloads")
+    return _record_texts(regional.newest_payloads(payloads, series, run_time))
 
 
 def _record_texts(payloads: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def filter_valid_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts behind each state's figures: respondents, their summed answers and the trusting."""
+    """The counts behind each state's figures: respondents, summed answers and the trusting."""
     eligible = _responses(spark, data_dir).where(survey.is_eligible())
     return eligible.groupBy("wave", survey.res_state()).agg(*survey.trust_tallies())
 

@@ -31,7 +31,7 @@ class Layer:
         catalog, qualified = self.spark.catalog, self.qualified(name)
         # Dropping a managed table would delete files that belong to someone else.
         if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise ConfigurationError(f"{qualified} exists and wasn't published as an external table.")
+            raise ConfigurationError(f"{qualified} exists and isn't an external table.")
         folder = Table(self.spark, f"{self.location}/{name}").replace(rows)
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         catalog.createTable(qualified, folder, "parquet", rows.schema.toNullable())

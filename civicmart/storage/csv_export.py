@@ -22,7 +22,7 @@ _DIALECT = {
 
 
 def as_labelled_text(rows: DataFrame, decimal_places: Mapping[str, int]) -> DataFrame:
-    """Every cell as text, with ``MISSING_LABEL`` for null and fixed decimals where they are named."""
+    """Every cell as text, with ``MISSING_LABEL`` for null and fixed decimals in named columns."""
 
     def text(name: str) -> Column:
         value = F.col(name)

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.errors import ConfigurationError
+from civicmart.runtime.session import is_local
 
 SETTINGS_PREFIX = "spark.civicmart.jdbc"
 
@@ -25,7 +26,7 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """The database in ``spark.civicmart.jdbc.{url,user,password,driver,connections}``, if any."""
+        """The database that the session's ``spark.civicmart.jdbc.*`` settings name, if any."""
         names = ("url", "user", "password", "driver", "connections")
         settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names}
         url, connections = settings.pop("url"), settings.pop("connections")
@@ -63,9 +64,9 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
     if configured is not None:
         yield configured
         return
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise ConfigurationError(
-            f"Set {SETTINGS_PREFIX}.url: executors in other processes can't see an embedded database."
+            f"Set {SETTINGS_PREFIX}.url: other processes can't see an embedded database."
         )
     java = spark._jvm.java
     java.lang.System.getProperties().putIfAbsent(

@@ -1,8 +1,13 @@
-"""Writes that keep a table's key unique, which Parquet can't enforce by itself."""
+"""Writes that keep a table's key unique, which Parquet can't enforce by itself.
+
+In a partitioned table the key must determine the partition, except for ``append_unique``. Then only
+the partitions that new rows fall into are read, and the cost follows the delivery, not the history.
+The new rows are read more than once, so they should come from a checkpoint or a table.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.errors import KeyViolationError
@@ -36,25 +41,28 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The rows must be unique on the key. Repeating the call adds nothing, so it is safe after a stop.
     """
-    table.create_if_absent(rows.schema)
-    return table.append(rows.join(table.read().select(*key), list(key), "left_anti"))
+    if not table.exists():
+        table.replace(rows)
+        return table.read()
+    return table.append(rows.join(stored_beside(table, rows).select(*key), list(key), "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put the rows in place of those stored under the same keys, and add the others.
 
-    The rows must be unique on the key, which must determine the partition; null keys are equal.
-    They are read several times, so they should be checkpointed. Only the partitions that they fall
-    into are read and rewritten. Returns all rows of those partitions.
+    The rows must be unique on the key; null keys are equal. The partitions that they fall into are
+    rewritten, and all rows of those are returned.
     """
     table.create_if_absent(rows.schema)
-    stored = table.read().where(touched_partitions(table, rows))
-    kept = lookup(stored, rows.select(*key), key, "anti", match_nulls=True)
+    kept = lookup(stored_beside(table, rows), rows.select(*key), key, "anti", match_nulls=True)
     return table.overwrite_partitions(kept.unionByName(rows))
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> Column:
-    """A filter that prunes a scan of the table to the partitions that the rows fall into."""
+def stored_beside(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's rows in the partitions that the given rows fall into."""
+    stored = table.read()
+    if table.partition_by is None or not table.has_files():
+        return stored
     values = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
     partition = F.col(table.partition_by)
-    return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+    return stored.where(partition.isin(values) | (partition.isNull() & (None in values)))

@@ -36,7 +36,7 @@ class RunLog:
             "detail": detail,
             "recorded_at": datetime.now(UTC).isoformat(),
         }
-        self._folder.write_text(f"{step}.{status}.{uuid4().hex}.json", json.dumps(event))
+        self._folder.write_text_at_once(f"{step}.{status}.{uuid4().hex}.json", json.dumps(event))
 
     def completed_steps(self) -> set[str]:
         """The steps that any attempt at this run has completed."""

@@ -30,14 +30,18 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None) -> None:
         self.spark = spark
-        self.location = location
         self.partition_by = partition_by
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._folder.finished_writes())
 
+    def has_files(self) -> bool:
+        """Whether reading the table would scan anything. This needs no Spark job."""
+        return bool(_current(self._data_folders(self._finished_writes())))
+
     def read(self) -> DataFrame:
         """The rows as of now."""
         writes = self._finished_writes()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicmart.errors import ConfigurationError
 from civicmart.operators.indicators import Histories
-from civicmart.schemas import INPUT_TABLES
 from civicmart.runtime.folder import Folder
 from civicmart.runtime.scratch import scratch_location
+from civicmart.schemas import INPUT_TABLES
 from civicmart.storage.table import Table
 
 # The column by which each partitioned table is divided.
@@ -59,6 +60,8 @@ class Warehouse:
 
     def read_input(self, name: str) -> DataFrame:
         """A table of the input folder, whether or not the warehouse has one of its own."""
+        if name not in INPUT_TABLES:
+            raise ConfigurationError(f"'{name}' is none of the inputs: {', '.join(INPUT_TABLES)}.")
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def histories(self) -> Histories:
@@ -67,6 +70,8 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the Parquet files that land in it."""
+        if not self._has_input(name):
+            raise ConfigurationError(f"There is no {name}.parquet in {self.data_dir}.")
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -82,7 +87,10 @@ class Warehouse:
     def take_over(self, name: str) -> Table:
         """A writable table that starts, on first use, with the input's rows or else with none."""
         table = self.table(name)
-        if not table.exists() and Folder(self.spark, self.data_dir).find(f"{name}.parquet"):
+        if not table.exists() and self._has_input(name):
             table.replace(self.read_input(name))
         table.create_if_absent(INPUT_TABLES[name])
         return table
+
+    def _has_input(self, name: str) -> bool:
+        return bool(Folder(self.spark, self.data_dir).find(f"{name}.parquet"))

@@ -16,7 +16,7 @@ from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, SERIES
 from civicmart.sources import census, regional
 from civicmart.sources.responses import CENSUS
-from civicmart.storage.keyed import append_new, touched_partitions, upsert
+from civicmart.storage.keyed import append_new, stored_beside, upsert
 from civicmart.storage.warehouse import Warehouse
 from civicmart.streaming.runner import run_stream
 
@@ -85,7 +85,7 @@ def stream_census_load(
     def apply_changes(screened: DataFrame) -> None:
         rows, rejects = census.split(screened)
         arrived = rows.select(*census.history_columns(F.col("fetched_at")), *census.LANDING_ORDER)
-        rivals = table.read().where(touched_partitions(table, arrived)).unionByName(arrived)
+        rivals = stored_beside(table, arrived).unionByName(arrived)
         table.overwrite_partitions(first_per_key(rivals, CENSUS_KEY, census.LANDING_ORDER))
         append_new(set_aside, rejects, ["payload_id"])
 
@@ -159,13 +159,14 @@ def stream_fetch_alerts(
 
 
 def newest_figures(regional_payloads: DataFrame, census_payloads: DataFrame) -> DataFrame:
-    """For each ``source`` and ``geo_key``, the last fetched figures of the newest requested year."""
+    """For each ``source`` and ``geo_key``, the last fetched figures of the newest year asked."""
     recency = ["timeperiod", "fetched_at", "payload_id", "position"]
     records = (
         regional.records(regional_payloads.where(F.col("series").isin(*SERIES)))
         .where(all_present("geofips", "datavalue"))
         .withColumns({"timeperiod": F.col("request_year"), "position": F.col("record_no")})
-        .selectExpr("series AS source", "geofips AS geo_key", *recency, "cl_unit", "unit_mult", "datavalue")
+        .withColumnsRenamed({"series": "source", "geofips": "geo_key"})
+        .select("source", "geo_key", *recency, "cl_unit", "unit_mult", "datavalue")
     )
     rows = (
         census.readable_rows(census_payloads)
@@ -189,16 +190,16 @@ def live_metrics(geo: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def page_progress(payloads: DataFrame) -> DataFrame:
-    """Per series, run and page: the newest candidate year that answered, and how many were tried."""
+    """Per series, run and page: the newest candidate year that answered, and the years tried."""
     attempt = attempt_number(F.col("request_year"), F.col("run_at"))
     answered_year = F.when(regional.answers(F.col("body")), F.col("request_year"))
     # A stream can't count distinct values, so each attempt sets a bit of its own.
-    attempts_made = F.bit_or(F.expr("shiftleft(1, attempt)"))
+    years_tried = F.bit_count(F.bit_or(F.expr("shiftleft(1, attempt)")))
     return (
         payloads.where(attempt.isNotNull())
         .select(*_PAGE, attempt.alias("attempt"), answered_year.alias("answered_year"))
         .groupBy(*_PAGE)
-        .agg(F.max("answered_year").alias("page_year"), F.bit_count(attempts_made).alias("years_tried"))
+        .agg(F.max("answered_year").alias("page_year"), years_tried.alias("years_tried"))
         .withColumn("run_day", utc_date(F.col("run_at")))
     )
 

@@ -27,7 +27,7 @@ def run_stream(
     apply_changes: Callable[[DataFrame], object],
     interval: str | None = None,
 ) -> None:
-    """Pass each batch's new or changed rows to ``apply_changes``, from where the stream last stopped.
+    """Pass each batch's new or changed rows to ``apply_changes``, from where the stream left off.
 
     The call returns when everything that has landed is processed. With an ``interval``, such as
     ``"5 minutes"``, it keeps looking for arrivals until the query is stopped.

@@ -24,5 +24,6 @@ WITH regional AS (
 )
 SELECT
     geo_id, acs_timeperiod, gdp_timeperiod, rpp_timeperiod,
-    gdp_per_capita, employment_rate, gdp_at_rpp, gdp_per_capita_at_rpp, median_household_income_at_rpp
+    gdp_per_capita, employment_rate, gdp_at_rpp, gdp_per_capita_at_rpp,
+    median_household_income_at_rpp
 FROM {{with_metrics}}

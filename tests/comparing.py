@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,6 +24,24 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table in pandas, with decimals as doubles."""
+    table = run_sql(f"FROM {name}", data_dir)
+    decimals = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(decimals, float)).copy()
+
+
+def credible_rows(data_dir: str) -> pd.DataFrame:
+    """The survey rows without a concern that were answered seriously."""
+    survey = read_pandas(data_dir, "survey_responses")
+    return survey.query("v200005 == 0 and v201650 in (-9, -5, 4, 5)")
+
+
+def eligible_rows(data_dir: str) -> pd.DataFrame:
+    """The ``credible_rows`` that answer the trust question."""
+    return credible_rows(data_dir).query("1 <= v201233 <= 5")
+
+
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     """The result equals that of the SQL statement of this name."""
     assert_same_rows(result, run_sql(definition(name), data_dir))
