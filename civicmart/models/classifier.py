@@ -1,31 +1,28 @@
 """Predicting who trusts the government from their other answers.
 
-A linear model first places each person on the trust scale, and a logistic curve then turns that
-place into a probability (Platt scaling). That takes two passes over the rows, where a logistic
-regression on all items would take one for each of its dozens of iterations.
+The model is Fisher's linear discriminant. It takes one pass over the rows, where a logistic
+regression would take one for each of its dozens of iterations.
 """
 
-import numpy as np
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.codebook import TRUST
+from civicmart.codebook import SCALES, TRUST
 from civicmart.functions.numbers import clamp
 from civicmart.functions.survey import is_eligible, is_trusting
 from civicmart.models.item_model import ItemModel, fit_item
 from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 
-_MODEL_SCHEMA = "level double, items array<string>, means array<double>, slopes array<double>"
-
-# The curve is fitted to counts of places, in steps of 0.01 and at most five points from the mean.
-_STEPS_PER_POINT = 100
-_FARTHEST_PLACE = 5.0
-_NEWTON_STEPS = 50
+_MODEL_SCHEMA = (
+    "level double, items array<string>, means array<double>, slopes array<double>, r_squared double"
+)
 
-# Log odds are held within this bound, so that a probability is never exactly 0 or 1.
-_LOG_ODDS_LIMIT = 12.0
+# No probability is nearer to 0 or 1 than this.
+_LEAST_CHANCE = 1e-5
 
 
 def trust_classifier(
@@ -43,22 +40,25 @@ def trust_classifier(
 
 
 def train(eligible: DataFrame) -> ItemModel:
-    """A model of the log odds of trusting, from every item but the trust question."""
-    on_scale = fit_item(eligible, TRUST)._replace(level=0.0)
-    place = clamp(on_scale.prediction(), -_FARTHEST_PLACE, _FARTHEST_PLACE)
-    counts = (
-        eligible.withColumn("place", F.rint(place * _STEPS_PER_POINT) / _STEPS_PER_POINT)
-        .groupBy("place")
-        .agg(F.count("*"), F.count_if(is_trusting()))
-    )
-    places, people, trusting = np.reshape(sorted(counts.collect()), (-1, 3)).T
-    return on_scale.rescaled(*_logistic_curve(places, people, trusting))
+    """A model of the log odds of trusting, from every item but the trust question.
+
+    Regressing the class on the items gives the discriminant's direction. Its scale follows from how
+    far that regression sets the two classes apart, compared with the spread inside them.
+    """
+    lowest, highest = SCALES[TRUST]
+    classes = eligible.withColumn(TRUST, F.when(is_trusting(), highest).otherwise(lowest))
+    span = highest - lowest
+    linear = fit_item(classes, TRUST).rescaled(-lowest / span, 1 / span)
+
+    share = min(max(linear.level, _LEAST_CHANCE), 1 - _LEAST_CHANCE)
+    halfway = share + linear.r_squared * (0.5 - share)
+    steepness = 1 / (share * (1 - share) * (1 - linear.r_squared))
+    return linear.rescaled(math.log(share / (1 - share)) - steepness * halfway, steepness)
 
 
 def score(model: ItemModel, eligible: DataFrame) -> DataFrame:
     """Each row's actual ``trusting`` and the ``probability`` that the model gives it."""
-    log_odds = clamp(model.prediction(), -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
-    probability = 1 / (1 + F.exp(-log_odds))
+    probability = clamp(1 / (1 + F.exp(-model.prediction())), _LEAST_CHANCE, 1 - _LEAST_CHANCE)
     return eligible.select(
         "case_id", is_trusting().alias("trusting"), probability.alias("probability")
     )
@@ -73,15 +73,3 @@ def save_model(model: ItemModel, table: Table) -> None:
 def load_model(table: Table) -> ItemModel:
     """The model that was last saved in the table."""
     return ItemModel(**table.read().first().asDict())
-
-
-def _logistic_curve(places: np.ndarray, people: np.ndarray, trusting: np.ndarray) -> list[float]:
-    """Offset and slope by Newton's method. A unit ridge keeps them finite if a class is absent."""
-    design = np.stack([np.ones_like(places), places])
-    curve = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(curve @ design / 2)) / 2
-        gradient = design @ (trusting - people * chance) - curve
-        curvature = (design * people * chance * (1 - chance)) @ design.T + np.eye(2)
-        curve += np.linalg.solve(curvature, gradient)
-    return curve.tolist()

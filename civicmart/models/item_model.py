@@ -27,12 +27,16 @@ class ItemScatter(NamedTuple):
 
 
 class ItemModel(NamedTuple):
-    """A level, plus a slope for each answer's distance from its item's mean."""
+    """A level, plus a slope for each answer's distance from its item's mean.
+
+    ``r_squared`` is the share of the target's variance that it explained in training.
+    """
 
     level: float
     items: list[str]
     means: list[float]
     slopes: list[float]
+    r_squared: float
 
     def prediction(self) -> Column:
         """The model's value for a survey row, which is never null."""
@@ -49,14 +53,19 @@ def fit_item(training: DataFrame, target: str) -> ItemModel:
     items, means, products = item_scatter(training, ITEMS)
     if target not in items:
         (only_answer,) = training.agg(F.min(target)).first()
-        return ItemModel(float(only_answer or np.mean(SCALES[target])), [], [], [])
+        return ItemModel(float(only_answer or np.mean(SCALES[target])), [], [], [], 0.0)
 
     at = items.index(target)
     others = np.arange(len(items)) != at
     gram = products[np.ix_(others, others)]
     slopes = np.linalg.solve(gram + _RIDGE * np.diag(gram.diagonal()), products[others, at])
-    predictors = [item for item in items if item != target]
-    return ItemModel(float(means[at]), predictors, means[others].tolist(), slopes.tolist())
+    return ItemModel(
+        level=float(means[at]),
+        items=[item for item in items if item != target],
+        means=means[others].tolist(),
+        slopes=slopes.tolist(),
+        r_squared=float(slopes @ products[others, at] / products[at, at]),
+    )
 
 
 def item_scatter(survey: DataFrame, items: Sequence[str]) -> ItemScatter:

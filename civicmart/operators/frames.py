@@ -20,13 +20,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Deal the rows of a small input out to all cores before heavy work. A large one stays put."""
+    """Deal the rows of a few small files out to all cores before heavy work; others stay put."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
-    return rows.repartition(cores, by) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    if stored_bytes < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, by)
+    return rows
 
 
 def single_row(spark: SparkSession) -> DataFrame:

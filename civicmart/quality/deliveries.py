@@ -46,7 +46,7 @@ def quarantine_regional_records(
     """Rebuild the table of regional records that would stop a strict load, each with its reason."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     faulty = faulty_records(warehouse.read("regional_payloads"))
-    return warehouse.rebuild("regional_quarantine", faulty)
+    return warehouse.rebuild("regional_quarantine", faulty.hint("rebalance"))
 
 
 def survey_file_audit(

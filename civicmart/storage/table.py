@@ -112,11 +112,10 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame) -> str:
         write = self._begin(kind, rows.schema)
-        writer = rows.write
-        if self.partition_by is not None:
-            # Rebalancing gathers a small partition into one file and splits a hot one over tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.options(**MARK_SUCCESS).mode("append").parquet(self._folder.path(write))
+        # Partition columns have few values, so each task writes its own rows where they belong.
+        # Shuffling by the column first would give a hot year or wave to one task.
+        writer = rows.write.options(**MARK_SUCCESS).mode("append")
+        writer.parquet(self._folder.path(write), partitionBy=self.partition_by)
         return write
 
 

@@ -32,10 +32,15 @@ def run_stream(
     The call returns when everything that has landed is processed. With an ``interval``, such as
     ``"5 minutes"``, it keeps looking for arrivals until the query is stopped.
     """
+
+    def sink(batch: DataFrame, _batch_id: int) -> None:
+        # A batch has one part per state partition, however few rows changed; files shouldn't.
+        apply_changes(checkpoint(batch.hint("rebalance")))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply_changes(checkpoint(batch)))
+        .foreachBatch(sink)
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(**trigger)
     )

@@ -51,6 +51,8 @@ def test_the_classifier_beats_one_item_and_the_base_rate_on_the_unseen_wave(spar
     assert area_under_curve(scored.probability, scored.trusting) > max(one_item, 1 - one_item)
     base_rate = log_loss((earlier[TRUST] <= 2).mean(), scored.trusting)
     assert log_loss(scored.probability, scored.trusting) < 0.8 * base_rate
+    by_fifth = scored.groupby(pd.qcut(scored.probability, 5), observed=True)
+    assert_allclose(by_fifth.probability.mean(), by_fifth.trusting.mean(), atol=0.06)
 
 
 def test_the_saved_model_depends_only_on_earlier_waves(spark, awkward_dir, warehouse_dir):
