@@ -10,6 +10,7 @@ from civicmart.analysis.geography import (
     approx_income_quantiles,
     geography_rollup,
     map_layer_classes,
+    purchasing_power,
     regional_inequality,
     top_counties_per_state,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "geography_rollup",
     "map_layer_classes",
     "panel_trust_transitions",
+    "purchasing_power",
     "regional_inequality",
     "respondent_context",
     "survey_item_correlations",

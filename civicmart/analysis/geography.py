@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from civicmart.defaults import SURVEY_WAVE
 from civicmart.functions.logic import all_of, all_positive, first_label
 from civicmart.functions.metrics import GDP_UNIT, METRICS, at_local_prices, per_capita
-from civicmart.operators.indicators import counties, county_years, finalise, yearly_values
+from civicmart.operators.indicators import (
+    attach_histories,
+    counties,
+    county_years,
+    finalise,
+    yearly_values,
+)
 from civicmart.operators.joins import lookup
 from civicmart.operators.picking import top_per_key
 from civicmart.operators.ranking import quantile_class, value_counts, with_running_totals
@@ -54,6 +60,32 @@ def top_counties_per_state(
     )
 
 
+def purchasing_power(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show what each geography's newest GDP per person and household income buy at national prices.
+
+    These divide by the price index, where the published ``*_at_rpp`` metrics multiply by it. A
+    figure is null unless all its inputs are above zero.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+
+    def deflated(amount: Column, *inputs: str) -> Column:
+        at_national_prices = F.try_divide(amount.cast("double") * 100, "rpp_value")
+        return F.when(all_positive(*inputs, "rpp_value"), at_national_prices)
+
+    output = F.try_divide(F.col("gdp_value").cast("double") * GDP_UNIT, "total_population")
+    income = F.col("median_household_income")
+    return attach_histories(warehouse.read("dim_geo"), warehouse.histories().latest()).select(
+        "geo_id",
+        "geo_name",
+        "geo_level",
+        "rpp_value",
+        deflated(output, "gdp_value", "total_population").alias("real_gdp_per_capita"),
+        deflated(income, "median_household_income").alias("real_household_income"),
+    )
+
+
 def regional_inequality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

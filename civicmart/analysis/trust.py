@@ -17,8 +17,7 @@ from civicmart.functions.survey import (
     trust_figures,
     trust_tallies,
 )
-from civicmart.operators.picking import last_per_key
-from civicmart.operators.trust import trust_by_state_and_wave
+from civicmart.operators.trust import latest_answers, trust_by_state_and_wave
 from civicmart.storage.warehouse import Warehouse
 
 YEARS_BETWEEN_WAVES = 4
@@ -132,8 +131,6 @@ def demographic_cube(survey: DataFrame) -> DataFrame:
 
 def transitions(survey: DataFrame) -> DataFrame:
     """``cases`` for each two answers in successive waves, and their ``share`` of the first one."""
-    eligible = survey.where(is_eligible()).select("case_id", "wave", "received_at", TRUST)
-    answers = last_per_key(eligible, ["case_id", "wave"], ["received_at", TRUST])
     next_wave = (
         Window.partitionBy("case_id")
         .orderBy(F.col("wave").cast("bigint"))
@@ -141,7 +138,8 @@ def transitions(survey: DataFrame) -> DataFrame:
     )
     same_start = Window.partitionBy("from_wave", "from_answer")
     return (
-        answers.withColumn("to_answer", F.max(TRUST).over(next_wave))
+        latest_answers(survey)
+        .withColumn("to_answer", F.max(TRUST).over(next_wave))
         .where(F.col("to_answer").isNotNull())
         .groupBy(
             F.col("wave").alias("from_wave"),

@@ -44,10 +44,12 @@ def county_trust_multilevel(
 ) -> DataFrame:
     """Estimate mean trust with a 95% interval for every county, also those without respondents."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    # The list of states is fixed and short, whatever the size of the other tables.
+    states = warehouse.read("dim_state").select("state_id").collect()
     return estimate_counties(
         warehouse.read("survey_responses").where(F.col("wave") == wave),
         county_features(warehouse.read("dim_geo"), warehouse.histories()),
-        sorted(state for (state,) in warehouse.read("dim_state").select("state_id").collect()),
+        sorted(state.state_id for state in states),
     )
 
 

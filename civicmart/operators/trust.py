@@ -1,10 +1,11 @@
-"""Trust figures by place."""
+"""Trust by place and by person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.codebook import HOME_STATE
+from civicmart.codebook import HOME_STATE, TRUST
 from civicmart.functions.survey import is_eligible, res_state, trust_figures, trust_tallies
+from civicmart.operators.picking import last_per_key
 
 
 def trust_by_place(survey: DataFrame, wave: int, place: str) -> DataFrame:
@@ -32,3 +33,10 @@ def trust_by_state_and_wave(survey: DataFrame) -> DataFrame:
         .agg(*trust_tallies())
         .select("res_state", "timeperiod", "respondents", *trust_figures())
     )
+
+
+def latest_answers(survey: DataFrame) -> DataFrame:
+    """Each person's last received eligible record of a wave; on a tie, the highest answer."""
+    recency = ["received_at", TRUST, HOME_STATE]
+    eligible = survey.where(is_eligible()).select("case_id", "wave", *recency)
+    return last_per_key(eligible, ["case_id", "wave"], recency)

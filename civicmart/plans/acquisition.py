@@ -113,4 +113,5 @@ def _archive(payloads: Table, attempts: DataFrame) -> None:
     stored = payloads.read()
     last_id = F.coalesce(stored.select(F.max("payload_id")).scalar(), F.lit(0))
     numbered = attempts.withColumn("payload_id", last_id + 1 + F.monotonically_increasing_id())
-    append_new(payloads, numbered, stored.drop("payload_id", "http_status", "body").columns)
+    request = stored.drop("payload_id", "fetched_at", "http_status", "body").columns
+    append_new(payloads, numbered, request)

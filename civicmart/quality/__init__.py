@@ -4,6 +4,7 @@ from civicmart.quality.deliveries import (
     latest_available_period,
     payload_health,
     quarantine_regional_records,
+    rejected_inputs,
     strict_append_check,
     survey_file_audit,
 )
@@ -14,11 +15,13 @@ from civicmart.quality.figures import (
     indicators_as_known_at,
     join_coverage_audit,
     refresh_change_report,
+    revision_sizes,
 )
 from civicmart.quality.survey import (
     approx_survey_reach,
     survey_column_profile,
     survey_filter_funnel,
+    survey_resend_effect,
 )
 
 __all__ = [
@@ -32,8 +35,11 @@ __all__ = [
     "payload_health",
     "quarantine_regional_records",
     "refresh_change_report",
+    "rejected_inputs",
+    "revision_sizes",
     "strict_append_check",
     "survey_column_profile",
     "survey_file_audit",
     "survey_filter_funnel",
+    "survey_resend_effect",
 ]

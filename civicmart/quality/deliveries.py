@@ -1,8 +1,11 @@
 """Checks on landed responses and files, before anything is loaded from them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmart.defaults import RUN_TIME
 from civicmart.functions.dates import ATTEMPTS, attempt_number
 from civicmart.functions.logic import all_present, first_label
 from civicmart.functions.strict_json import is_json
@@ -40,6 +43,27 @@ def strict_append_check(
     return key_conflicts(payloads, union_labelled("series", stored))
 
 
+def rejected_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """List the payloads and files that a run would set aside, and why, without loading anything."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    deliveries = responses.deliver_all(
+        warehouse.read("regional_payloads"), warehouse.read("census_payloads"), run_time
+    )
+    rejects = {
+        source: delivery.rejects.selectExpr("payload_id AS input_id", "reason")
+        for source, delivery in deliveries.items()
+    }
+    files = survey_files.deliver(warehouse.read("survey_files")).rejects
+    rejects["survey"] = files.selectExpr("file_id AS input_id", "reason")
+    return union_labelled("source", rejects)
+
+
 def quarantine_regional_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Checks on the stored GDP, price and census figures."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ from civicmart.operators.frames import union_labelled
 from civicmart.operators.indicators import Histories, counties, latest_metrics, yearly_values
 from civicmart.operators.joins import lookup
 from civicmart.operators.picking import last_per_key
-from civicmart.runtime.concurrency import side_by_side
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, FIGURE_TYPE, REGIONAL_KEY, SERIES
-from civicmart.sources import census, regional
+from civicmart.sources import census, regional, responses
 from civicmart.storage.warehouse import Warehouse
 
 _MILLIONS = 6
@@ -101,22 +99,49 @@ def refresh_change_report(
 ) -> DataFrame:
     """Report which metrics a quarterly refresh would change, gain or lose, without running it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    payloads, before = warehouse.read("regional_payloads"), warehouse.histories()
-    deliveries = side_by_side(
-        spark,
-        [
-            *(partial(regional.deliver, payloads, series, run_time) for series in SERIES),
-            partial(census.deliver, warehouse.read("census_payloads"), run_time),
-        ],
-    )
-    keys = (REGIONAL_KEY, REGIONAL_KEY, CENSUS_KEY)
-    after = Histories._make(
-        stored.unionByName(delivery.rows.join(stored, list(key), "left_anti"))
-        for stored, delivery, key in zip(before, deliveries, keys, strict=True)
+    deliveries = responses.deliver_all(
+        warehouse.read("regional_payloads"), warehouse.read("census_payloads"), run_time
     )
+
+    def extended(source: str, stored: DataFrame) -> DataFrame:
+        key = REGIONAL_KEY if source in SERIES else CENSUS_KEY
+        return stored.unionByName(deliveries[source].rows.join(stored, list(key), "left_anti"))
+
+    before = warehouse.histories()
+    after = Histories(*map(extended, Histories._fields, before))
     return metric_changes(warehouse.read("dim_geo"), before, after)
 
 
+def revision_sizes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show per series and year how many figures now differ from their first value, and by how much.
+
+    Changes are relative to the first fetched value, so only figures that began above zero count.
+    That tells how far the loads, which keep a figure as first stored, drift from the source.
+    """
+    figures = regional.figures(Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads"))
+    fetched = F.struct(*regional.FETCH_ORDER)
+    first, last = F.col("first"), F.col("last")
+    change = F.when(last != first, (last - first).cast("double") / first.cast("double"))
+    return (
+        figures.groupBy(*regional.FIGURE_KEY)
+        .agg(
+            F.min_by("datavalue", fetched).alias("first"),
+            F.max_by("datavalue", fetched).alias("last"),
+        )
+        .where(first > 0)
+        .groupBy("series", "timeperiod")
+        .agg(
+            F.count("*").alias("figures"),
+            F.count(change).alias("revised"),
+            F.avg(change).alias("mean_change"),
+            F.avg(F.abs(change)).alias("mean_absolute_change"),
+            F.max(F.abs(change)).alias("largest_change"),
+        )
+    )
+
+
 def broken_rules(histories: Histories) -> DataFrame:
     """One row per stored row and ``rule`` that it breaks. A comparison with null breaks none."""
     value = F.col("datavalue")

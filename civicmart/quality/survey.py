@@ -1,4 +1,4 @@
-"""Checks on the stored survey. Every row counts here, repeats included."""
+"""Checks on the stored survey, which has one row per record received, repeats included."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,13 @@ from civicmart.functions.survey import (
     is_credible,
     is_eligible,
     is_trusting,
+    mean_trust,
     res_state,
+    trust_tallies,
 )
 from civicmart.operators.items import code_counts
+from civicmart.operators.joins import lookup
+from civicmart.operators.trust import latest_answers
 from civicmart.storage.warehouse import Warehouse
 
 # 2**14 registers give a standard error of 0.8%, and small sets are counted all but exactly.
@@ -59,6 +63,26 @@ def survey_column_profile(
     )
 
 
+def survey_resend_effect(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare each state's published mean trust with the mean if every person counted once.
+
+    The summary counts resent records each time. ``avg_trust_once`` takes only a person's most
+    recently received eligible record of the wave, and so also applies corrections.
+    """
+    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+
+    def by_state(rows: DataFrame, count: str, mean: str) -> DataFrame:
+        figures = [F.col("respondents").alias(count), mean_trust().alias(mean)]
+        tallies = rows.groupBy("wave", res_state()).agg(*trust_tallies())
+        return tallies.select("wave", "res_state", *figures)
+
+    as_published = by_state(survey.where(is_eligible()), "records", "avg_trust_in_gov")
+    once = by_state(latest_answers(survey), "people", "avg_trust_once")
+    return lookup(as_published, once, ["wave", "res_state"], match_nulls=True).fillna(0, ["people"])
+
+
 def approx_survey_reach(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,16 @@
-"""The responses of both APIs side by side, for jobs that look at deliveries, not at figures."""
+"""The responses of both APIs together, for jobs that treat all three sources alike."""
+
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.operators.frames import spread_if_small
+from civicmart.runtime.concurrency import side_by_side
+from civicmart.schemas import SERIES
 from civicmart.sources import census, regional
+from civicmart.sources.delivery import Delivery
 
 CENSUS = "census"
 
@@ -26,3 +32,13 @@ def entry_count(source: Column, body: Column) -> Column:
 def answers(source: Column, body: Column) -> Column:
     """Whether a response has the shape that its source delivers, with or without entries."""
     return entry_count(source, body).isNotNull()
+
+
+def deliver_all(
+    regional_payloads: DataFrame, census_payloads: DataFrame, run_time: datetime
+) -> dict[str, Delivery]:
+    """What each source delivers to a run, each for the year on which it settles."""
+    loads = {name: partial(regional.deliver, regional_payloads, name, run_time) for name in SERIES}
+    loads[CENSUS] = partial(census.deliver, census_payloads, run_time)
+    deliveries = side_by_side(regional_payloads.sparkSession, loads.values())
+    return dict(zip(loads, deliveries, strict=True))

@@ -14,85 +14,106 @@ from civicmart.storage.csv_export import as_labelled_text
 from civicmart.storage.warehouse import Warehouse
 
 
-def join_survey(spark: SparkSession, data_dir: str, *, wave: int = SURVEY_WAVE) -> DataFrame:
+def join_survey(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
+) -> DataFrame:
     """Every geography with its trust figures. Unknown state codes disappear here."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     summary = state_summary(warehouse.read("survey_responses"), wave)
     return attach(warehouse.read("dim_geo"), "summary", summary)
 
 
-def join_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_census(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every geography with its census figures, once for each stored year."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return attach(warehouse.read("dim_geo"), "census", warehouse.read("census_history"))
 
 
-def join_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_gdp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every geography with its GDP of the newest stored year."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return attach(warehouse.read("dim_geo"), "gdp", latest_period(warehouse.read("gdp_history")))
 
 
-def join_rpp(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_rpp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every geography with its price index of the newest stored year."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return attach(warehouse.read("dim_geo"), "rpp", latest_period(warehouse.read("rpp_history")))
 
 
-def project_combined(spark: SparkSession, data_dir: str, *, wave: int = SURVEY_WAVE) -> DataFrame:
+def project_combined(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
+) -> DataFrame:
     """The rows that the combined table would get, without storing them."""
-    return combined_rows(Warehouse(spark, data_dir), wave)
+    return combined_rows(Warehouse(spark, data_dir, warehouse_dir), wave)
 
 
-def fill_missing_label(spark: SparkSession, data_dir: str, *, wave: int = SURVEY_WAVE) -> DataFrame:
+def fill_missing_label(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
+) -> DataFrame:
     """The combined rows as text, with the export's label in every missing cell."""
-    return as_labelled_text(project_combined(spark, data_dir, wave=wave), decimal_places={})
+    combined = project_combined(spark, data_dir, warehouse_dir, wave=wave)
+    return as_labelled_text(combined, decimal_places={})
 
 
-def gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdp_per_capita(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each geography's newest GDP per person, beside its inputs."""
-    return _newest(spark, data_dir, "gdp_value", "total_population", "gdp_per_capita")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _newest(warehouse, "gdp_value", "total_population", "gdp_per_capita")
 
 
-def employment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def employment_rate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each geography's newest employment rate, beside its inputs."""
-    return _newest(spark, data_dir, "civ_employed", "civ_labor_force_total", "employment_rate")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _newest(warehouse, "civ_employed", "civ_labor_force_total", "employment_rate")
 
 
-def gdp_at_rpp(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdp_at_rpp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each geography's newest GDP at local prices, beside its inputs."""
-    return _newest(spark, data_dir, "gdp_value", "rpp_value", "gdp_at_rpp")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _newest(warehouse, "gdp_value", "rpp_value", "gdp_at_rpp")
 
 
-def gdp_per_capita_at_rpp(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdp_per_capita_at_rpp(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each geography's newest GDP per person at local prices, beside its inputs."""
-    return _newest(spark, data_dir, "gdp_per_capita", "rpp_value", "gdp_per_capita_at_rpp")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _newest(warehouse, "gdp_per_capita", "rpp_value", "gdp_per_capita_at_rpp")
 
 
-def median_household_income_at_rpp(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_household_income_at_rpp(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each geography's newest household income at local prices, beside its inputs."""
     columns = ("median_household_income", "rpp_value", "median_household_income_at_rpp")
-    return _newest(spark, data_dir, *columns)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return _newest(warehouse, *columns)
 
 
-def round_float(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_float(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every stored census row's employment rate before and after it is rounded."""
     rate = F.try_divide("civ_employed", "civ_labor_force_total") * 100
-    census = Warehouse(spark, data_dir).read("census_history")
+    census = Warehouse(spark, data_dir, warehouse_dir).read("census_history")
     return census.select(
         "geo_id", "timeperiod", rate.alias("unrounded"), round_half_even(rate).alias("rounded")
     )
 
 
-def truncate_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncate_to_int(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each geography's newest GDP per person before and after it is cut to a whole number."""
     exact = F.try_divide(F.col("gdp_value").cast("double") * GDP_UNIT, "total_population")
-    return gdp_per_capita(spark, data_dir).select(
+    return gdp_per_capita(spark, data_dir, warehouse_dir).select(
         "geo_id", exact.alias("untruncated"), truncate(exact).alias("truncated")
     )
 
 
-def _newest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    warehouse = Warehouse(spark, data_dir)
+def _newest(warehouse: Warehouse, *columns: str) -> DataFrame:
     metrics = latest_metrics(warehouse.read("dim_geo"), warehouse.histories())
     return metrics.select("geo_id", *columns)

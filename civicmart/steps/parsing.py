@@ -12,9 +12,11 @@ from civicmart.sources.endpoints import Endpoints, with_attempts, with_sources
 from civicmart.storage.warehouse import Warehouse
 
 
-def candidate_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_years(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The years that each regional page could be asked for in each archived run, by attempt."""
-    payloads = Warehouse(spark, data_dir).read("regional_payloads")
+    payloads = Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads")
     return (
         payloads.select("series", "run_at", "page_id")
         .distinct()
@@ -24,92 +26,133 @@ def candidate_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_request_urls(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """The address with which a run first asks each source about each geography."""
-    requests = with_attempts(with_sources(Warehouse(spark, data_dir).read("dim_geo")), run_time)
+    geo = Warehouse(spark, data_dir, warehouse_dir).read("dim_geo")
+    requests = with_attempts(with_sources(geo), run_time)
     return requests.where("attempt = 1").select("geo_id", "source", Endpoints().url().alias("url"))
 
 
-def scan_bea_gdp(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def scan_bea_gdp(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """The GDP records of the year on which a run settles, as text and before any check."""
-    return _newest_records(Warehouse(spark, data_dir), "gdp", run_time)
+    return _newest_records(Warehouse(spark, data_dir, warehouse_dir), "gdp", run_time)
 
 
-def scan_bea_rpp(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def scan_bea_rpp(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """The price records of the year on which a run settles, as text and before any check."""
-    return _newest_records(Warehouse(spark, data_dir), "rpp", run_time)
+    return _newest_records(Warehouse(spark, data_dir, warehouse_dir), "rpp", run_time)
 
 
 def scan_acs_profile(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """The census rows of the year on which a run settles, as text and before any check."""
-    newest = census.newest_payloads(Warehouse(spark, data_dir).read("census_payloads"), run_time)
+    payloads = Warehouse(spark, data_dir, warehouse_dir).read("census_payloads")
+    newest = census.newest_payloads(payloads, run_time)
     return census.raw_rows(newest).select(*census.LANDING_ORDER, "request_year", "cells")
 
 
-def json_path_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_path_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every record of every regional response, taken out of its envelope but still text."""
-    return _record_texts(Warehouse(spark, data_dir).read("regional_payloads"))
+    return _record_texts(Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads"))
 
 
-def drop_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_header_row(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The cells of every census row after its response's header."""
-    payloads = Warehouse(spark, data_dir).read("census_payloads")
+    payloads = Warehouse(spark, data_dir, warehouse_dir).read("census_payloads")
     return census.raw_rows(payloads).select(*census.LANDING_ORDER, "cells")
 
 
-def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_numbers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each regional record's value as it was delivered, beside the number read from it, if any."""
-    records = regional.raw_records(Warehouse(spark, data_dir).read("regional_payloads"))
+    payloads = Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads")
+    records = regional.raw_records(payloads)
     text = F.col("record.DataValue")
     number = regional.NUMBER_READERS["DataValue"](text)
     return records.select(*regional.LANDING_ORDER, text.alias("text"), number.alias("number"))
 
 
-def type_named_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_named_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every regional record as typed columns, with null for what can't be read."""
-    records = regional.records(Warehouse(spark, data_dir).read("regional_payloads"))
+    records = regional.records(Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads"))
     return records.select(*regional.LANDING_ORDER, *(field.lower() for field in regional.FIELDS))
 
 
-def type_positional_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_positional_records(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every census row as typed columns, with null for what can't be read."""
-    rows = census.raw_rows(Warehouse(spark, data_dir).read("census_payloads"))
+    rows = census.raw_rows(Warehouse(spark, data_dir, warehouse_dir).read("census_payloads"))
     return rows.select(*census.LANDING_ORDER, *census.typed_cells(F.col("cells")))
 
 
-def tag_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_period(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The geography and data year under which each census row would be stored."""
-    rows = census.typed_rows(Warehouse(spark, data_dir).read("census_payloads"))
+    rows = census.typed_rows(Warehouse(spark, data_dir, warehouse_dir).read("census_payloads"))
     return rows.select(*census.LANDING_ORDER, "geo_id", "timeperiod")
 
 
 def stamp_load_time(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Every regional record in the shape of a history row, with one run's stamp and quarter."""
-    records = regional.records(Warehouse(spark, data_dir).read("regional_payloads"))
+    records = regional.records(Warehouse(spark, data_dir, warehouse_dir).read("regional_payloads"))
     return records.select(*regional.LANDING_ORDER, *regional.history_columns(load_stamp(run_time)))
 
 
-def load_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quarter(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each stored GDP row's quarter beside the one that its load stamp falls into."""
     stamp_quarter = utc_quarter(F.col("dblast_update")).alias("stamp_quarter")
-    history = Warehouse(spark, data_dir).read("gdp_history")
+    history = Warehouse(spark, data_dir, warehouse_dir).read("gdp_history")
     return history.select("geofips", "timeperiod", "dblast_update", "quarter", stamp_quarter)
 
 
-def decode_utf8_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_utf8_lossy(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each landed survey file as the text that the load sees."""
-    files = Warehouse(spark, data_dir).read("survey_files")
+    files = Warehouse(spark, data_dir, warehouse_dir).read("survey_files")
     return files.select("file_id", survey_files.file_text().alias("text"))
 
 
-def select_survey_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_survey_columns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The coded columns of every survey record, found by name in each file's own header."""
-    return survey_files.deliver(Warehouse(spark, data_dir).read("survey_files")).rows
+    return survey_files.deliver(Warehouse(spark, data_dir, warehouse_dir).read("survey_files")).rows
 
 
 def _newest_records(warehouse: Warehouse, series: str, run_time: datetime) -> DataFrame:

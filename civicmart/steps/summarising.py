@@ -9,57 +9,70 @@ from civicmart.operators.trust import trust_by_state_and_wave
 from civicmart.storage.warehouse import Warehouse
 
 
-def rename_coded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_coded_columns(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every survey row with the four codes behind the summary, under readable names."""
-    return _readable_rows(spark, data_dir, F.lit(True))
+    return _readable_rows(Warehouse(spark, data_dir, warehouse_dir), F.lit(True))
 
 
-def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_eligible(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The survey rows without an eligibility concern."""
-    return _readable_rows(spark, data_dir, survey.has_no_concern())
+    return _readable_rows(Warehouse(spark, data_dir, warehouse_dir), survey.has_no_concern())
 
 
-def filter_serious(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_serious(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The survey rows of people who didn't say that they answered carelessly."""
-    return _readable_rows(spark, data_dir, survey.is_serious())
+    return _readable_rows(Warehouse(spark, data_dir, warehouse_dir), survey.is_serious())
 
 
-def filter_valid_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_valid_scale(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The survey rows that answer the trust question."""
-    return _readable_rows(spark, data_dir, survey.is_on_scale(TRUST))
+    return _readable_rows(Warehouse(spark, data_dir, warehouse_dir), survey.is_on_scale(TRUST))
 
 
-def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def conditional_count(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The counts behind each state's figures: respondents, summed answers and the trusting."""
-    eligible = _responses(spark, data_dir).where(survey.is_eligible())
+    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    eligible = responses.where(survey.is_eligible())
     return eligible.groupBy("wave", survey.res_state()).agg(*survey.trust_tallies())
 
 
-def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_decimal(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each state's mean answer before and after it is rounded."""
     unrounded = F.col("trust_sum") / F.col("respondents")
-    return conditional_count(spark, data_dir).select(
+    return conditional_count(spark, data_dir, warehouse_dir).select(
         "wave", "res_state", unrounded.alias("unrounded"), survey.mean_trust().alias("rounded")
     )
 
 
-def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_mean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each state's mean trust answer."""
-    return trust_by_state_and_wave(_responses(spark, data_dir)).drop("perct_trust_in_gov")
+    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    return trust_by_state_and_wave(responses).drop("perct_trust_in_gov")
 
 
-def top_box_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_box_share(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each state's share of people who trust always or most of the time."""
-    return trust_by_state_and_wave(_responses(spark, data_dir)).drop("avg_trust_in_gov")
+    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    return trust_by_state_and_wave(responses).drop("avg_trust_in_gov")
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read("survey_responses")
-
-
-def _readable_rows(spark: SparkSession, data_dir: str, kept: Column) -> DataFrame:
+def _readable_rows(warehouse: Warehouse, kept: Column) -> DataFrame:
     return (
-        _responses(spark, data_dir)
+        warehouse.read("survey_responses")
         .where(kept)
         .select(
             "case_id",

@@ -40,11 +40,11 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether reading the table would scan anything. This needs no Spark job."""
-        return bool(_current(self._data_folders(self._finished_writes())))
+        return bool(_current(self._data_folders(self._writes_in_force())))
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        writes = self._finished_writes()
+        writes = self._writes_in_force()
         return self._scan(_current(self._data_folders(writes)), self._schema(writes))
 
     def create_if_absent(self, schema: StructType | str) -> None:
@@ -69,15 +69,22 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
-        folders = self._data_folders(self._finished_writes())
-        written = {name for names in folders.values() for name in names}
-        return [self._folder.path(name) for name in sorted(written - set(_current(folders)))]
-
-    def _finished_writes(self) -> list[str]:
+        first, *_ = writes = self._writes_in_force()
+        folders = self._data_folders(writes)
+        current = set(_current(folders))
+        superseded = [write for write in self._folder.finished_writes() if write < first]
+        for write, names in folders.items():
+            stale = [name for name in names if name not in current]
+            superseded += [write] if stale == names and write != first else stale
+        return list(map(self._folder.path, superseded))
+
+    def _writes_in_force(self) -> list[str]:
+        """The last finished replacement, which sets the schema, and the finished writes since."""
         writes = self._folder.finished_writes()
-        if not writes:
+        replacements = [at for at, write in enumerate(writes) if write.endswith(_REPLACE)]
+        if not replacements:
             raise NothingWrittenError(self.location)
-        return writes
+        return writes[replacements[-1] :]
 
     def _data_folders(self, writes: list[str]) -> dict[str, list[str]]:
         """The folders with each write's files: its partitions, or the write's own folder."""
@@ -90,11 +97,11 @@ class Table:
         return folders
 
     def _schema(self, writes: list[str]) -> StructType:
-        text = self._folder.read_text(f"{writes[-1]}/{_SCHEMA_FILE}")
+        text = self._folder.read_text(f"{writes[0]}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
     def _add(self, kind: str, rows: DataFrame) -> DataFrame:
-        schema = self._schema(self._finished_writes())
+        schema = self._schema(self._writes_in_force())
         write = self._write(kind, rows.select(*schema.names).to(schema))
         return self._scan(self._data_folders([write])[write], schema)
 
@@ -123,9 +130,7 @@ def _current(folders_by_write: dict[str, list[str]]) -> list[str]:
     """The data folders that no later write has superseded."""
     current: list[str] = []
     for write, folders in folders_by_write.items():
-        if write.endswith(_REPLACE):
-            current = []
-        elif write.endswith(_PARTITIONS):
+        if write.endswith(_PARTITIONS):
             delivered = set(map(basename, folders))
             current = [folder for folder in current if basename(folder) not in delivered]
         current += folders

@@ -74,6 +74,8 @@ def _geographies(random: Random) -> list[dict]:
 
 def _figures(random: Random, years: range) -> list[dict]:
     odd_values = (None, 0, -3.5, 100, 100, "0.000001", "999999999999999999")
+    short_series = [(7, years[0]), (9, years[0]), (9, years[-1])]
+    present = [pair for pair in product((0, *STATES, *COUNTIES), years) if random.random() < 0.8]
     return [
         building.stored_figure(
             place * 1000,
@@ -83,8 +85,7 @@ def _figures(random: Random, years: range) -> list[dict]:
             cl_unit=_usually(random, "Millions", None, ""),
             dblast_update=random.choice(STAMPS),
         )
-        for place, year in product((0, *STATES, *COUNTIES), years)
-        if random.random() < 0.8
+        for place, year in present + short_series
     ]
 
 

@@ -68,6 +68,20 @@ def test_overwriting_partitions_supersedes_only_those_delivered(table, rows):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["year=2023"]
 
 
+def test_a_wholly_superseded_write_is_listed_whole_unless_it_sets_the_schema(table, rows):
+    def superseded():
+        return [folder.removeprefix(f"{table.location}/") for folder in table.superseded_folders()]
+
+    for value in ("second", "third"):
+        table.overwrite_partitions(rows((1, 2022, value), (1, 2023, value)))
+    first_write = [f"write=00000001-replace/year={year}" for year in (2022, 2023)]
+    assert superseded() == [*first_write, "write=00000002-partitions"]
+
+    table.replace(rows(*STORED))
+    assert superseded()[0] == "write=00000001-replace"
+    assert len(superseded()) == 3
+
+
 @pytest.mark.parametrize("offender", [(1, 2023, "stored"), (2, 2023, "twice"), (None, 2023, "")])
 def test_one_bad_key_refuses_a_whole_strict_append(table, rows, offender):
     with pytest.raises(KeyViolationError):
