@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # With fewer stored bytes per core than this, a scan has too few row groups to occupy every core.
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -36,6 +37,11 @@ def single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimizer so, which drops it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a part's missing columns are null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

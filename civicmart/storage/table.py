@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civicmart.errors import NothingWrittenError
+from civicmart.operators.frames import no_rows
 from civicmart.runtime.folder import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 _SCHEMA_FILE = "_schema.json"
@@ -107,8 +108,7 @@ class Table:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*map(self._folder.path, folders)).select(*schema.names)
 

@@ -11,11 +11,19 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicmart.operators.frames import no_rows
 from civicmart.runtime.scratch import checkpoint
+from civicmart.runtime.session import is_local
 from civicmart.storage.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of keys, so it is kept on disk and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _settings_lock = Lock()
 
@@ -34,8 +42,10 @@ def run_stream(
     """
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        # A batch has one part per state partition, however few rows changed; files shouldn't.
-        apply_changes(checkpoint(batch.hint("rebalance")))
+        # The stream's own session has adaptive execution turned off. The union moves the batch to
+        # the caller's, where its many small state partitions are merged before they become files.
+        rows = no_rows(warehouse.spark, batch.schema).union(batch)
+        apply_changes(checkpoint(rows.hint("rebalance")))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -44,19 +54,24 @@ def run_stream(
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(**trigger)
     )
-    with _state_on_disk(warehouse.spark):
+    with _stream_defaults(warehouse.spark):
         query = writer.start()
     query.awaitTermination()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session has chosen: it can outgrow the heap."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session hasn't chosen, just while a query takes its copy."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Adaptive execution doesn't merge a stream's partitions, and each opens a state store.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE)
+            for name in missing:
+                spark.conf.unset(name)

@@ -70,3 +70,8 @@ def test_every_geography_has_a_row_before_any_response_lands(spark, land):
 def test_a_stream_on_a_missing_input_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(ConfigurationError, match="survey_responses"):
         streaming.stream_survey_summary(spark, str(tmp_path))
+
+
+def test_a_small_batch_is_written_as_one_file_per_partition(spark, awkward_dir):
+    summary = streaming.stream_survey_summary(spark, awkward_dir)
+    assert len(summary.inputFiles()) == summary.select("timeperiod").distinct().count()
