@@ -19,7 +19,7 @@ from civicmart.operators.indicators import (
     latest_metrics,
     with_county_income,
 )
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import lookup, lookup_hot_keys_apart
 from civicmart.operators.ranking import (
     average_rank,
     quantile_class,
@@ -96,20 +96,21 @@ def trust_indicator_correlation(
 
 
 def with_context(survey: DataFrame, geo: DataFrame, histories: Histories) -> DataFrame:
-    """Figures are worked out once per home and wave, so respondents pass through a single join."""
+    """Figures are worked out once per home and wave, and only then given to the respondents."""
     home = ["wave", "county_id", HOME_STATE]
     respondents = survey.where(is_eligible()).select("case_id", *home, TRUST)
 
     def area(column: str, name: str) -> DataFrame:
         return geo.select(F.col("geo_id").alias(column), F.struct("geo_id", "geo_fips").alias(name))
 
-    homes = respondents.select(*home).distinct()
+    homes = respondents.groupBy(*home).count()
     homes = lookup(homes, area("county_id", "county"), ["county_id"])
     homes = lookup(homes, area(HOME_STATE, "state"), [HOME_STATE])
     homes = homes.withColumn("area", F.coalesce("county", "state")).select(*home, "area.*")
     for source in ("gdp", "census", "rpp"):
         homes = attach_as_of(homes, source, getattr(histories, source), "wave")
-    return lookup(respondents, homes, home, match_nulls=True).select(
+    contexts = homes.select(*home, "count", "geo_id", *_CONTEXT_COLUMNS)
+    return lookup_hot_keys_apart(respondents, contexts, home, "count").select(
         "case_id", "wave", F.col(TRUST).alias("trust_in_gov"), "geo_id", *_CONTEXT_COLUMNS
     )
 

@@ -13,7 +13,7 @@ from civicmart.operators.indicators import (
     finalise,
     yearly_values,
 )
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.operators.picking import top_per_key
 from civicmart.operators.ranking import quantile_class, value_counts, with_running_totals
 from civicmart.plans.derived import combined_rows
@@ -42,7 +42,11 @@ def geography_rollup(
 def top_counties_per_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, places: int = 10
 ) -> DataFrame:
-    """Name each state's counties with the highest price-indexed GDP per person, year by year."""
+    """Name each state's counties with the highest price-indexed GDP per person, year by year.
+
+    A county competes only in years in which its GDP, price index and population are all above zero.
+    Ties go to the lower ``geo_id``.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     gdp, rpp, census = warehouse.histories()
     regional = yearly_values(gdp, "gdp").join(yearly_values(rpp, "rpp"), ["geo_fips", "timeperiod"])
@@ -99,7 +103,11 @@ def regional_inequality(
 def approx_income_quantiles(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the spread of county household incomes by year and state; a null state is all."""
+    """Estimate the spread of county household incomes by year and state; a null state is all.
+
+    Each quantile is an income that occurs in the group, taken from a sketch, so no group is sorted
+    whole. Counties weigh the same whatever their size.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     placed = counties(warehouse.read("dim_geo")).where(F.col("state_id").isNotNull())
     incomes = warehouse.read("census_history").where(all_positive("median_household_income"))
@@ -218,7 +226,7 @@ def colour_classes(final: DataFrame, classes: int) -> DataFrame:
         .agg(*(lowest_value(number).alias(f"from_{number}") for number in upper_classes))
     )
     reached = (F.when(F.col("value") >= F.col(f"from_{n}"), n) for n in upper_classes)
-    return lookup(values, breaks, layer, match_nulls=True).select(
+    return lookup(values, broadcast_if_few(breaks), layer, match_nulls=True).select(
         *values.columns, F.coalesce(*reached, F.lit(1)).alias("colour_class")
     )
 

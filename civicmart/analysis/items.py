@@ -16,7 +16,10 @@ _NEGLIGIBLE_CORRELATION = 1e-9
 def survey_item_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Extend the state summary to every item: the mean answer and the share answering 1 or 2."""
+    """Extend the state summary to every item: the mean answer and the share answering 1 or 2.
+
+    One row per wave, state and item. A missing answer leaves a person out for that item only.
+    """
     survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
     code, rows = F.col("code"), F.col("rows")
     top_box = F.sum(F.when(code.isin(*_TOP_BOX), rows).otherwise(0))
@@ -43,7 +46,11 @@ def survey_item_correlations(
 def trust_item_association(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Screen every item for association with trust, per wave: chi-square and Cramér's V."""
+    """Screen every item for association with trust, per wave: chi-square and Cramér's V.
+
+    Only codes that occur count toward ``degrees``. Both statistics are null if either side has a
+    single code.
+    """
     survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
     others = [item for item in ITEMS if item != TRUST]
     counts = code_counts(survey.where(is_eligible()), ["wave", TRUST], others)

@@ -45,7 +45,11 @@ def survey_wave_change(
 def weighted_trust_estimates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate trust by wave and state with survey weights, and say how precise each figure is."""
+    """Estimate trust by wave and state with survey weights, and say how precise each figure is.
+
+    Only rows with a finite weight above zero count. ``effective_n`` is Kish's effective sample
+    size, and ``std_error`` is the linearised standard error of ``weighted_mean``.
+    """
     return weighted_estimates(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
 
 

@@ -27,6 +27,7 @@ _OPTION_HELP = {
     "name": "name of the table",
     "query": "SQL that names the tables it reads in curly braces",
     "csv_path": "file, folder or pattern of CSV files that share one header",
+    "single_line_records": "no field holds a line break, so files can be split over tasks",
     "regional_api": "address of the regional economy API",
     "census_api": "address of the census API",
     "connections": "requests in flight at once",
@@ -84,15 +85,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    flag, meaning = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
+    if kind is bool:
+        command.add_argument(flag, action="store_true", help=meaning)
+        return
     # A scheduled run must never fall back on the library's fixed run time.
     required = parameter.default is parameter.empty or kind is datetime
     default = None if required else parameter.default
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=datetime.fromisoformat if kind is datetime else kind,
         required=required,
         default=default,
-        help=_OPTION_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)"),
+        help=meaning + ("" if default is None else " (default: %(default)s)"),
     )
 
 

@@ -42,7 +42,11 @@ _Z_95 = 1.96
 def county_trust_multilevel(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
 ) -> DataFrame:
-    """Estimate mean trust with a 95% interval for every county, also those without respondents."""
+    """Estimate mean trust with a 95% interval for every county, also those without respondents.
+
+    ``raw_mean`` is the county's own sample mean, and ``estimate`` the model's. The fewer
+    respondents a county has, the more it leans on its state and economy.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     # The list of states is fixed and short, whatever the size of the other tables.
     states = warehouse.read("dim_state").select("state_id").collect()

@@ -18,7 +18,7 @@ from civicmart.codebook import SEX
 from civicmart.defaults import SURVEY_WAVE
 from civicmart.functions.numbers import add_up
 from civicmart.functions.survey import age_band, has_weight, is_eligible, is_on_scale, res_state
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.operators.picking import latest_period
 from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.warehouse import Warehouse
@@ -80,7 +80,7 @@ def rake(survey: DataFrame, targets: DataFrame, local_states: int = LOCAL_STATES
     state_factors = _scale_states(states, at_last_state_step).select("res_state", "log_factor")
     cell_factor = F.coalesce(*map(F.when, in_cell, final.tolist()))
     return (
-        lookup(kept, state_factors, ["res_state"], "inner")
+        lookup(kept, broadcast_if_few(state_factors), ["res_state"], "inner")
         .select(*kept.columns, F.exp(F.col("log_factor") + cell_factor).alias("factor"))
         .withColumn("raked_weight", F.col("sample_weight") * F.col("factor"))
     )

@@ -44,7 +44,11 @@ def trust_linear_model(
 def gdp_trend_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, year: int = 2025
 ) -> DataFrame:
-    """Fit constant growth to every geography with three or more years of GDP, and project it."""
+    """Fit constant growth to every geography with three or more years of GDP, and project it.
+
+    ``growth_factor`` is the yearly multiple. ``error_factor`` is the typical multiple by which a
+    year misses the trend, so 1 for a perfect fit. Only values above zero count.
+    """
     return project_trends(Warehouse(spark, data_dir, warehouse_dir).read("gdp_history"), year)
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.logic import all_present
+from civicmart.runtime.scratch import checkpoint
+
+_FEW_ROWS = 50_000
+_HOT_KEYS = 5_000
 
 
 def lookup(
@@ -34,6 +38,30 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup_hot_keys_apart(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], frequency: str
+) -> DataFrame:
+    """A left ``lookup``, with equal null keys, in a table that knows each key's ``frequency``.
+
+    A fixed number of the most frequent keys are broadcast, so their rows are never shuffled. Only
+    the other rows are, and no key among them can hold more than a small share.
+    """
+    table = checkpoint(table)
+    hot = F.broadcast(table.sort(F.desc(frequency), *key).limit(_HOT_KEYS))
+    hot_rows = lookup(rows, hot, key, "inner", match_nulls=True)
+    other_rows = lookup(rows, hot, key, "anti", match_nulls=True)
+    return hot_rows.unionByName(lookup(other_rows, table, key, match_nulls=True))
+
+
+def broadcast_if_few(summary: DataFrame) -> DataFrame:
+    """Compute a narrow summary now, and mark it for broadcast if a count shows that it is short.
+
+    Spark would find out only after shuffling the large side of the join.
+    """
+    computed = checkpoint(summary)
+    return F.broadcast(computed) if computed.count() <= _FEW_ROWS else computed
+
+
 def lookup_as_of(
     rows: DataFrame, history: DataFrame, key: str, *, year: str, period: str, how: str = "left"
 ) -> DataFrame:

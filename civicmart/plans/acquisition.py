@@ -26,7 +26,11 @@ def plan_source_requests(
     regional_api: str = Endpoints.regional_api,
     census_api: str = Endpoints.census_api,
 ) -> DataFrame:
-    """List the requests that a run may make for every geography, source and candidate year."""
+    """List the requests that a run may make for every geography, source and candidate year.
+
+    No ``url`` holds an access key. It is null for a geography that lacks the code which the source
+    needs.
+    """
     geo = Warehouse(spark, data_dir, warehouse_dir).read("dim_geo")
     url = Endpoints(regional_api, census_api).url()
     return with_attempts(with_sources(geo), run_time).select(

@@ -10,7 +10,7 @@ from civicmart.defaults import RUN_TIME
 from civicmart.functions.dates import attempt_number, load_stamp
 from civicmart.functions.logic import all_present, first_label
 from civicmart.operators.frames import single_row, union_labelled
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.operators.versions import value_versions
 from civicmart.plans.loads import set_aside
@@ -84,7 +84,11 @@ def upsert_regional_revisions(
 def regional_value_versions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of every published version of each figure, and when it was current."""
+    """Rebuild the table of every published version of each figure, and when it was current.
+
+    Successive fetches with the same value form one version, and a value that returns later starts a
+    new one. ``revision`` is the change from the version before.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     figures = regional.figures(warehouse.read("regional_payloads"))
     return warehouse.rebuild("regional_versions", figure_versions(figures))
@@ -94,7 +98,7 @@ def replayed_rows(payloads: DataFrame) -> DataFrame:
     """The census rows that these payloads' runs add to an empty table, each stamped by its run."""
     attempt = attempt_number(F.col("request_year"), F.col("run_at"))
     screened = checkpoint(census.screen(payloads.where(attempt.isNotNull())))
-    settled = (
+    settled = broadcast_if_few(
         screened.where(F.col("rows").isNotNull())
         .groupBy("run_at")
         .agg(F.max("request_year").alias("request_year"))

@@ -29,14 +29,23 @@ def payload_health(
 def latest_available_period(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show the year on which each run settled for each source, and how many pages delivered it."""
+    """Show the year on which each run settled for each source, and how many pages delivered it.
+
+    ``attempts`` is how many years the run stepped back. Without any answer, ``settled_year`` is
+    null and all attempts count. Pages that answered only for an older year aren't
+    ``pages_answered``.
+    """
     return settled_years(_responses(Warehouse(spark, data_dir, warehouse_dir)))
 
 
 def strict_append_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each regional payload whether its history table's key would accept it."""
+    """Tell for each regional payload whether its history table's key would accept it.
+
+    A payload is ``accepted`` if none of its keys is unreadable, repeated inside it or already
+    stored. Each is judged alone, and no table changes.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stored = {name: warehouse.read(f"{name}_history").select(*REGIONAL_KEY) for name in SERIES}
     payloads = warehouse.read("regional_payloads").where(F.col("series").isin(*SERIES))
@@ -67,7 +76,11 @@ def rejected_inputs(
 def quarantine_regional_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of regional records that would stop a strict load, each with its reason."""
+    """Rebuild the table of regional records that would stop a strict load, each with its reason.
+
+    Each row names the payload, the record's position from 1, the first offending field and its text
+    as delivered.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     faulty = faulty_records(warehouse.read("regional_payloads"))
     return warehouse.rebuild("regional_quarantine", faulty.hint("rebalance"))
@@ -76,7 +89,11 @@ def quarantine_regional_records(
 def survey_file_audit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check each landed survey file's encoding, columns and record shape, and spot copies."""
+    """Check each landed survey file's encoding, columns and record shape, and spot copies.
+
+    ``ragged_records`` have more or fewer fields than the header, and ``copy_of`` names the first
+    file with the same bytes. The load takes both, so look here before trusting its counts.
+    """
     return audit_files(Warehouse(spark, data_dir, warehouse_dir).read("survey_files"))
 
 

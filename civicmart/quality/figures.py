@@ -25,7 +25,11 @@ _MILLIONS = 6
 def indicator_rule_violations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Flag stored figures that would break or distort the metrics: one row per row and rule."""
+    """Flag stored figures that would break or distort the metrics: one row per row and rule.
+
+    The rules catch missing, negative and impossible figures, GDP that isn't in millions, and GDP
+    rows that hold the price index instead.
+    """
     return broken_rules(Warehouse(spark, data_dir, warehouse_dir).histories())
 
 
@@ -59,7 +63,11 @@ def join_coverage_audit(
 def county_state_reconciliation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compare each state's published GDP, population and employment with its counties' sum."""
+    """Compare each state's published GDP, population and employment with its counties' sum.
+
+    The sources publish both levels separately, so a ``gap`` needn't be a fault. Read it beside
+    ``counties_reported``, the number of the state's ``counties`` with a figure that year.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return reconcile(warehouse.read("dim_geo"), warehouse.histories())
 
@@ -67,7 +75,11 @@ def county_state_reconciliation(
 def census_ignored_revisions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Find census figures that the source has revised but that the skipping load leaves stale."""
+    """Find census figures that the source has revised but that the skipping load leaves stale.
+
+    One row per geography, year and measure that differs from the most recently fetched readable
+    row, whose payload is named.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     delivered = census.readable_rows(warehouse.read("census_payloads"))
     return stale_measures(warehouse.read("census_history"), delivered)

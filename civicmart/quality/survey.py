@@ -28,7 +28,11 @@ _GRAINS = ["wave_state", "wave", "state", "all"]
 def survey_filter_funnel(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show how many rows each of the three eligibility filters leaves, by wave and state."""
+    """Show how many rows each of the three eligibility filters leaves, by wave and state.
+
+    Each count is part of the one before: ``records``, ``no_concern``, ``serious``, ``on_scale``
+    (the respondents of the summary) and, among those, ``trusting``.
+    """
     survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
     return survey.groupBy("wave", res_state()).agg(
         F.count("*").alias("records"),

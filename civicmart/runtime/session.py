@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole run compiles more classes than the default cache holds, and replans often.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

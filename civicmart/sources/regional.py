@@ -113,7 +113,7 @@ def deliver(payloads: DataFrame, series: str, run_time: datetime) -> Delivery:
     ``missing_field``, ``bad_number``, ``repeated_key``, and ``key_taken`` if it shares a geography
     with a sound payload that landed earlier.
     """
-    screened = _screen(newest_payloads(payloads, series, run_time))
+    screened = checkpoint(_screen(newest_payloads(payloads, series, run_time)))
     # Counting the geographies that a payload is first to deliver avoids joining on a hot one.
     firsts = (
         screened.where(F.col("reason").isNull())

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from civicmart.errors import KeyViolationError
 from civicmart.functions.logic import all_present
 from civicmart.operators.joins import lookup
+from civicmart.operators.picking import first_per_key
+from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.table import Table
 
 
@@ -58,6 +60,21 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return table.overwrite_partitions(kept.unionByName(rows))
 
 
+def keep_first(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    """Leave each key with its row that is first in ``order``, whether stored or among these rows.
+
+    Rows that arrive in order are only appended. Partitions are rewritten if a stored row loses.
+    """
+    place, stored_place = F.struct(*order), F.col("_stored_place")
+    stored = stored_beside(table, rows).select(*key, place.alias("_stored_place"))
+    contest = first_per_key(rows, key, order).join(stored, list(key), "left")
+    winners = checkpoint(contest.where(stored_place.isNull() | (place < stored_place)))
+    if winners.where(stored_place.isNotNull()).isEmpty():
+        table.append(winners)
+    else:
+        upsert(table, winners.drop("_stored_place"), key)
+
+
 def stored_beside(table: Table, rows: DataFrame) -> DataFrame:
     """The table's rows in the partitions that the given rows fall into."""
     stored = table.read()

@@ -12,11 +12,11 @@ from civicmart.functions.metrics import METRICS, metric_columns
 from civicmart.operators.frames import union_all
 from civicmart.operators.indicators import Histories, attach_histories
 from civicmart.operators.joins import lookup
-from civicmart.operators.picking import first_per_key, last_per_key
+from civicmart.operators.picking import last_per_key
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, SERIES
 from civicmart.sources import census, regional
 from civicmart.sources.responses import CENSUS
-from civicmart.storage.keyed import append_new, stored_beside, upsert
+from civicmart.storage.keyed import append_new, keep_first, upsert
 from civicmart.storage.warehouse import Warehouse
 from civicmart.streaming.runner import run_stream
 
@@ -85,8 +85,7 @@ def stream_census_load(
     def apply_changes(screened: DataFrame) -> None:
         rows, rejects = census.split(screened)
         arrived = rows.select(*census.history_columns(F.col("fetched_at")), *census.LANDING_ORDER)
-        rivals = stored_beside(table, arrived).unionByName(arrived)
-        table.overwrite_partitions(first_per_key(rivals, CENSUS_KEY, census.LANDING_ORDER))
+        keep_first(table, arrived, CENSUS_KEY, census.LANDING_ORDER)
         append_new(set_aside, rejects, ["payload_id"])
 
     screened = census.screen(warehouse.stream("census_payloads", files_per_batch))

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC, so that a job which leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
-    session = local_session(4, settings)
+    # Started elsewhere, the Python workers can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicmart import analysis, plans, quality, steps
-from civicmart.codebook import ITEMS
+from civicmart.analysis.context import with_context
+from civicmart.codebook import CODED_COLUMNS, ITEMS
 from civicmart.operators.frames import spread_if_small
+from civicmart.operators.indicators import latest_metrics
 from civicmart.operators.items import code_counts, pair_moments
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
 from civicmart.storage.warehouse import Warehouse
-from tests.building import record, regional_payload
+from tests.building import record, regional_payload, response
 from tests.comparing import rows_of
 
 # The JVM doesn't compile methods with more bytes than this.
@@ -30,7 +32,9 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, plan_of):
+@pytest.fixture
+def as_if_large(configure):
+    """Settings under which a few thousand rows are too many to broadcast or to give to one task."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -40,6 +44,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large, plan_of):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()
     result = lookup(rows, sizes, ["key"]).groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
@@ -47,6 +54,40 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
+def test_a_hot_county_is_split_even_without_adaptive_execution(
+    spark, awkward_dir, as_if_large, configure
+):
+    configure({"spark.sql.adaptive.enabled": False})
+    answers = [f"{code} AS {name}" for name, code in response().items() if name in CODED_COLUMNS]
+    survey = spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS case_id", "2020 AS wave", "if(id % 3 = 0, 101, -id) AS county_id", *answers
+    )
+    warehouse = Warehouse(spark, awkward_dir)
+    result = with_context(survey, warehouse.read("dim_geo"), warehouse.histories())
+    placed = result.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert placed.case_id.is_unique
+    assert placed.geo_id.value_counts().to_dict() == {1: 60_000, 101: 30_000}
+    assert placed.task.value_counts().max() < 5_000
+
+
+def test_geographies_that_share_one_code_are_split(spark, awkward_dir, as_if_large, plan_of):
+    geo = spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS geo_id", "if(id % 3 = 0, 1000, id) AS geo_fips"
+    )
+    result = latest_metrics(geo, Warehouse(spark, awkward_dir).histories())
+    assert result.toArrow().num_rows == 90_000
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(geo_fips", plan_of(result))
+
+
+def test_a_summary_is_broadcast_only_if_its_rows_are_few(spark, as_if_large, plan_of):
+    def joined(summary_rows):
+        return lookup(spark.range(10), broadcast_if_few(spark.range(summary_rows)), ["id"])
+
+    assert "BroadcastHashJoin" in plan_of(joined(50))
+    assert "SortMergeJoin" in plan_of(joined(200_000))
+
+
 def test_the_survey_scan_reads_five_columns_and_filters_in_the_reader(spark, small_dir, plan_of):
     plan = plan_of(steps.group_mean(spark, small_dir), "formatted")
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -7,8 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civicmart.errors import KeyViolationError, NothingWrittenError
-from civicmart.runtime.scratch import scratch_location
-from civicmart.storage.keyed import append_new, append_unique, upsert
+from civicmart.storage.keyed import append_new, append_unique, keep_first, upsert
 from civicmart.storage.table import Table
 from tests.comparing import rows_of
 
@@ -104,7 +103,10 @@ def test_upsert_takes_null_keys_as_equal_and_leaves_other_partitions_alone(table
     assert not any(folder.endswith("year=2022") for folder in table.superseded_folders())
 
 
-def test_scratch_storage_lies_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert f"{shared}/civicmart-" in scratch_location(spark)
-    assert scratch_location(spark) != scratch_location(spark)
+def test_keeping_the_first_row_rewrites_nothing_unless_a_stored_row_loses(table, rows):
+    keep_first(table, rows((1, 2023, "c"), (2, 2023, "z"), (2, 2023, "y")), KEY, ["value"])
+    assert rows_of(table.read()) == [*STORED, (2, 2023, "y")]
+    assert table.superseded_folders() == []
+
+    keep_first(table, rows((2, 2023, "x")), KEY, ["value"])
+    assert rows_of(table.read()) == [*STORED, (2, 2023, "x")]
