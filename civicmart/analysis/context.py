@@ -106,7 +106,7 @@ def with_context(survey: DataFrame, geo: DataFrame, histories: Histories) -> Dat
     homes = respondents.groupBy(*home).count()
     homes = lookup(homes, area("county_id", "county"), ["county_id"])
     homes = lookup(homes, area(HOME_STATE, "state"), [HOME_STATE])
-    homes = homes.withColumn("area", F.coalesce("county", "state")).select(*home, "area.*")
+    homes = homes.withColumn("area", F.coalesce("county", "state")).select("*", "area.*")
     for source in ("gdp", "census", "rpp"):
         homes = attach_as_of(homes, source, getattr(histories, source), "wave")
     contexts = homes.select(*home, "count", "geo_id", *_CONTEXT_COLUMNS)

@@ -47,7 +47,8 @@ def lookup_hot_keys_apart(
     the other rows are, and no key among them can hold more than a small share.
     """
     table = checkpoint(table)
-    hot = F.broadcast(table.sort(F.desc(frequency), *key).limit(_HOT_KEYS))
+    # Ties go by hash, because neighbouring keys tend to lie in the same input file.
+    hot = F.broadcast(table.sort(F.desc(frequency), F.xxhash64(*key), *key).limit(_HOT_KEYS))
     hot_rows = lookup(rows, hot, key, "inner", match_nulls=True)
     other_rows = lookup(rows, hot, key, "anti", match_nulls=True)
     return hot_rows.unionByName(lookup(other_rows, table, key, match_nulls=True))
