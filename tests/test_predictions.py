@@ -11,7 +11,7 @@ from civicmart.codebook import INCOME_BAND, PARTY, TRUST
 from civicmart.functions.survey import is_eligible
 from civicmart.models import classifier
 from civicmart.models.clustering import k_means
-from civicmart.models.features import ECONOMIC_FEATURES
+from civicmart.models.features import ECONOMIC_FEATURES, county_features
 from civicmart.models.imputation import impute
 from civicmart.models.multilevel import estimate_counties
 from civicmart.sql_definitions import expand
@@ -126,6 +126,13 @@ def test_county_clusters_are_settled_and_near_the_best(spark, request, tables):
     assert (found.distance**2).sum() <= 1.05 * least_cost(points, 5)
 
 
+def test_clusters_dont_depend_on_how_the_points_are_partitioned(spark):
+    coordinates = np.random.default_rng(4).standard_t(3, size=(2_000, 2))
+    points = spark.createDataFrame(pd.DataFrame(coordinates, columns=["x", "y"]).reset_index())
+    one_way, another = (k_means(points.repartition(n), "index", ["x", "y"], 5) for n in (1, 7))
+    assert_same_rows(one_way, another)
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
@@ -173,6 +180,23 @@ def test_county_estimates_recover_a_simulated_truth(spark, frame):
         assert 0.91 < part.truth.between(part.ci_low, part.ci_high).mean() < 0.99
 
 
+def test_county_estimates_predict_held_out_people_better_than_simple_means(spark, medium_dir):
+    warehouse = Warehouse(spark, medium_dir)
+    found = estimate_counties(
+        warehouse.read("survey_responses").where("wave = 2020 AND case_id % 2 = 0"),
+        county_features(warehouse.read("dim_geo"), warehouse.histories()),
+        sorted(read_pandas(medium_dir, "dim_state").state_id),
+    ).toPandas()
+    held_out = eligible_rows(medium_dir).query("wave == 2020 and case_id % 2 == 1")
+    people = held_out.merge(found, left_on="county_id", right_on="geo_id")
+
+    def error(estimates):
+        return ((people[TRUST] - estimates) ** 2).mean()
+
+    overall = people[TRUST].mean()
+    assert error(people.estimate) < min(error(overall), error(people.raw_mean.fillna(overall)))
+
+
 @pytest.mark.parametrize("wave", [2020, 1990], ids=["awkward answers", "no answers"])
 def test_every_county_gets_an_interval(spark, awkward_dir, wave):
     found = models.county_trust_multilevel(spark, awkward_dir, wave=wave).toPandas()
