@@ -28,11 +28,12 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Add one Parquet file to each named table in the folder."""
+    """Add one Parquet file to each named table. A running stream sees it only once it is whole."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), table / "_draft")
+        (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the batches, their order and the stops between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -10,7 +12,7 @@ from civicmart.errors import ConfigurationError
 from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.building import census_payload, geography, regional_payload
+from tests.building import census_payload, geography, regional_payload, response
 from tests.comparing import assert_as_defined, rows_of
 
 ARRIVING = ("regional_payloads", "census_payloads", "survey_responses")
@@ -75,3 +77,21 @@ def test_a_stream_on_a_missing_input_is_an_error_and_not_an_empty_table(spark, t
 def test_a_small_batch_is_written_as_one_file_per_partition(spark, awkward_dir):
     summary = streaming.stream_survey_summary(spark, awkward_dir)
     assert len(summary.inputFiles()) == summary.select("timeperiod").distinct().count()
+
+
+def test_with_an_interval_a_stream_keeps_taking_arrivals_until_it_is_stopped(spark, land):
+    data_dir = land(survey_responses=[response()])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_survey_summary, spark, data_dir, interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(survey_responses=[response(), response()])
+            # The first call may return on a look at the folder that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "respondents") == [(3,)]
