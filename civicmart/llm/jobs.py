@@ -10,7 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.errors import ConfigurationError
-from civicmart.llm import byte_bpe, divergence, packing, pivot_search, secret_ledger
+from civicmart.llm import (
+    byte_bpe,
+    divergence,
+    jaccard_join,
+    language,
+    packing,
+    pii,
+    pivot_search,
+    quote_threads,
+    secret_ledger,
+    toxicity,
+)
+from civicmart.llm.pii_examples import planted_examples
 
 # The files of the two vocabularies, and the id that ends a packed document.
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -83,6 +95,47 @@ def token_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every document as ``junk`` and as ``toxic``, with both probabilities."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_chain(spark, docs, data_dir))
+    return scored.select("doc_id", "toxic", "p_toxic", "junk", "p_junk")
+
+
+def toxicity_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Chain:
+    """A chain over the two things that ``labels`` says of a document: junk first, then toxic."""
+    labels = read_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
+    return toxicity.fit_chain(docs, labels, ["junk", "toxic"])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by a model of values planted among its own words."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_span_model(planted_examples(docs)))
+    certain = F.filter("personal_data", lambda span: span["certain"])
+    return _span_report(found, pii.KINDS, certain, F.col("personal_data"))
+
+
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat in reply order, without its quotations."""
+    messages = read_table(spark, data_dir, "conversations")
+    return quote_threads.format_chats(quote_threads.link_replies(messages))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by links of 85% similarity or more in their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_groups(docs, shingle_words=4, threshold=0.85)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, by a model that never saw the ``held_out`` quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in every document. With a ``ledger_dir``, later runs scan only what is new."""
     scanned = secret_ledger.scan_secrets(read_table(spark, data_dir, "documents"), ledger_dir)
