@@ -22,7 +22,7 @@ _CELLS_PER_DEVIATION = 3
 _OUTERMOST_CELL = 8
 
 _STARTS = 24
-_MAX_ITERATIONS = 100
+_PASSES_PER_START = 100
 # Refining stops once no more than this share of the points would change cluster.
 _SETTLED_SHARE = 0.008
 # Points closer than this, in squared deviations, differ only by rounding.
@@ -53,7 +53,8 @@ def k_means(points: DataFrame, key: str, features: Sequence[str], clusters: int)
         return points.select(key, F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
 
     centres, means, _ = _assign(points, key, features, centres, centres)
-    for _ in range(_MAX_ITERATIONS):
+    # Every pass lowers the sum of squared distances, so this ends.
+    while True:
         outlier = _farthest_point(points, key, features, means) if len(means) < clusters else []
         proposed = np.array([*means, *outlier])
         kept, next_means, moved = _assign(points, key, features, proposed, centres)
@@ -146,7 +147,7 @@ def _attempt(
         odds = weights * gaps(centres).min(axis=0)
 
     labels = None
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_PASSES_PER_START):
         earlier, labels = labels, gaps(centres).argmin(axis=0)
         if np.array_equal(earlier, labels):
             break

@@ -31,11 +31,10 @@ _ANSWERS = (*_TRAITS, TRUST)
 _PREDICTORS = ("intercept", *ECONOMIC_FEATURES)
 _PARTS = ("explained", "rest")
 
-# Features are held within this many deviations, so that a misfiled figure can't swing an estimate.
-_FEATURE_LIMIT = 3.0
-# Counties whose sizes differ by under a tenth are fitted as one class.
-_SIZE_CLASSES_PER_DOUBLING = 8
-_LEAST_NOISE = 1e-6
+# A weak prior, worth this many respondents, that answers spread by one point and traits explain a
+# little of it. It keeps thin data from giving a noise of zero.
+_PRIOR_RESPONDENTS = 4
+_PRIOR_NOISE = {"explained": 0.05, "rest": 0.95}
 _Z_95 = 1.96
 
 
@@ -61,7 +60,7 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
     """One row per county of ``features``. Those outside ``state_ids`` are pooled as one more state.
 
     The survey is read once, into sums per county. What leaves the cluster is one row of sums for
-    the slopes, and one for each state and size class.
+    the slopes, and one for each state and county size; n respondents allow under sqrt(2n) sizes.
     """
     state = F.array_position(F.lit(state_ids).cast("array<bigint>"), F.col("state_id"))
     county_rows = checkpoint(
@@ -80,12 +79,13 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
             "respondents",
             TRUST,
             F.lit(1.0).alias("intercept"),
-            *(clamp(F.col(n), -_FEATURE_LIMIT, _FEATURE_LIMIT).alias(n) for n in ECONOMIC_FEATURES),
+            # Linear near the mean and logarithmic far out, where misfiled figures lie.
+            *(F.asinh(name).alias(name) for name in ECONOMIC_FEATURES),
             explained.alias("explained"),
             (F.col(TRUST) - explained).alias("rest"),
         )
     )
-    sums = _class_sums(inputs, state_count=len(state_ids) + 1)
+    sums = _size_sums(inputs, state_count=len(state_ids) + 1)
     models = {part: fit_pooled(sums[part], noises[part]) for part in _PARTS}
 
     estimate, margin = _midpoint(TRUST) + F.col("fit.offset"), _Z_95 * F.col("fit.std_error")
@@ -134,32 +134,32 @@ def _fit_traits(county_rows: DataFrame) -> tuple[list[float], dict[str, float]]:
         for first in _ANSWERS
         for second in _ANSWERS
     ]
-    freedom, *sums = county_rows.selectExpr("sum(respondents - 1)", *within).first()
-    if (freedom or 0) <= 2 * len(_TRAITS):
-        # Too few people share a county to learn from, so answers are taken to spread by one point.
-        return [0.0] * len(_TRAITS), {"explained": _LEAST_NOISE, "rest": 1.0}
-
+    totals = county_rows.selectExpr("sum(respondents - 1)", *within).first()
+    freedom, *sums = (total or 0 for total in totals)
     scatter = np.reshape(sums, (len(_ANSWERS), -1))
-    slopes = np.linalg.solve(scatter[:-1, :-1] + np.eye(len(_TRAITS)), scatter[:-1, -1])
+    prior = [_PRIOR_RESPONDENTS * (np.ptp(SCALES[trait]) / 2) ** 2 for trait in _TRAITS]
+    slopes = np.linalg.solve(scatter[:-1, :-1] + np.diag(prior), scatter[:-1, -1])
     explained = slopes @ scatter[:-1, -1]
     squares = {"explained": explained, "rest": scatter[-1, -1] - explained}
-    return slopes.tolist(), {part: max(squares[part] / freedom, _LEAST_NOISE) for part in _PARTS}
+    return slopes.tolist(), {
+        part: (squares[part] + _PRIOR_RESPONDENTS * noise) / (freedom + _PRIOR_RESPONDENTS)
+        for part, noise in _PRIOR_NOISE.items()
+    }
 
 
-def _class_sums(inputs: DataFrame, state_count: int) -> dict[str, CountySums]:
-    """For each part, the product sums of the sampled counties by state and size class."""
-    size_class = F.rint(F.log2("respondents") * _SIZE_CLASSES_PER_DOUBLING)
+def _size_sums(inputs: DataFrame, state_count: int) -> dict[str, CountySums]:
+    """For each part, the product sums of the sampled counties by state and size."""
     classes = (
         inputs.where(F.col("respondents") > 0)
-        .groupBy("state", size_class)
-        .agg(F.avg("respondents").alias("size"), *product_sums((*_PREDICTORS, *_PARTS)))
+        .groupBy("state", "respondents")
+        .agg(*product_sums((*_PREDICTORS, *_PARTS)))
         .toArrow()
     )
 
     def sums_of(part: str) -> CountySums:
         names = (*_PREDICTORS, part)
         products = [[classes[product_name(a, b)].to_numpy() for a in names] for b in names]
-        states, sizes = classes["state"].to_numpy(), classes["size"].to_numpy()
+        states, sizes = classes["state"].to_numpy(), classes["respondents"].to_numpy()
         return CountySums(state_count, states, sizes, np.transpose(products))
 
     return {part: sums_of(part) for part in _PARTS}

@@ -7,7 +7,7 @@ the survey itself is read only to sum the starting weights and to apply the resu
 Factors are kept as logarithms, because they drift without bound if the targets can't all be met.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import product
 
 import numpy as np
@@ -29,14 +29,8 @@ AGE_SHARES = {"18-34": 0.3, "35-64": 0.5, "65+": 0.2}
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 200
 
-# Up to this many states, the fit iterates on a local copy of their sums; beyond, with Spark jobs.
-LOCAL_STATES = 10_000
-
 _CELLS = tuple(product(SEX_SHARES, AGE_SHARES))
 
-# From the log factor of each cell to the cells' totals once every state meets its target.
-StateStep = Callable[[np.ndarray], np.ndarray]
-
 
 def rake_survey_weights(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
@@ -62,7 +56,7 @@ def rake_survey_weights(
     )
 
 
-def rake(survey: DataFrame, targets: DataFrame, local_states: int = LOCAL_STATES) -> DataFrame:
+def rake(survey: DataFrame, targets: DataFrame) -> DataFrame:
     """Eligible rows with a weight, sex, adult age and state ``target``, and their final weight."""
     kept = (
         survey.where(is_eligible() & has_weight() & is_on_scale(SEX) & age_band().isNotNull())
@@ -75,7 +69,7 @@ def rake(survey: DataFrame, targets: DataFrame, local_states: int = LOCAL_STATES
     states = checkpoint(
         kept.groupBy("res_state").agg(log_weights.alias("log_weights")).join(targets, "res_state")
     )
-    at_last_state_step, final = _fit(_state_step(states, local_states))
+    at_last_state_step, final = _fit(states)
 
     state_factors = _scale_states(states, at_last_state_step).select("res_state", "log_factor")
     cell_factor = F.coalesce(*map(F.when, in_cell, final.tolist()))
@@ -86,12 +80,14 @@ def rake(survey: DataFrame, targets: DataFrame, local_states: int = LOCAL_STATES
     )
 
 
-def _fit(state_step: StateStep) -> tuple[np.ndarray, np.ndarray]:
+def _fit(states: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The cells' log factors before and after the last scaling to state, sex and age."""
     log_factors = np.zeros(len(_CELLS))
+    cell_totals = [f"sum(exp(log_cells[{at}] + log_factor))" for at in range(len(_CELLS))]
     for _ in range(MAX_ITERATIONS):
         before = log_factors
-        totals = state_step(before).reshape(len(SEX_SHARES), len(AGE_SHARES))
+        scaled = _scale_states(states, before).selectExpr(*cell_totals).fillna(0.0)
+        totals = np.reshape(scaled.first(), (len(SEX_SHARES), len(AGE_SHARES)))
         by_sex = _to_shares(totals.sum(axis=1), totals.sum(), SEX_SHARES.values())
         by_age = _to_shares(by_sex @ totals, totals.sum(), AGE_SHARES.values())
         change = np.outer(by_sex, by_age)
@@ -110,25 +106,9 @@ def _to_shares(totals: np.ndarray, population: float, shares: Iterable[float]) -
 
 def _scale_states(states: DataFrame, log_factors: np.ndarray) -> DataFrame:
     """Add each state's ``log_cells`` under these factors, and the ``log_factor`` to its target."""
-    log_cells = F.zip_with("log_weights", F.lit(log_factors.tolist()), lambda own, cell: own + cell)
+    log_cells = F.zip_with("log_weights", F.lit(log_factors), lambda own, cell: own + cell)
     largest = F.array_max("log_cells")
     relative_total = add_up(F.exp(F.col("log_cells")[at] - largest) for at in range(len(_CELLS)))
     return states.withColumn("log_cells", log_cells).withColumn(
         "log_factor", F.log(F.col("target") / relative_total) - largest
     )
-
-
-def _state_step(states: DataFrame, local_states: int) -> StateStep:
-    few = states.select("target", "log_weights").take(local_states + 1)
-    targets = np.array([state.target for state in few], dtype=float)
-    log_weights = np.reshape([state.log_weights for state in few], (-1, len(_CELLS)))
-
-    def locally(log_factors: np.ndarray) -> np.ndarray:
-        log_cells = log_weights + log_factors
-        return targets @ np.exp(log_cells - np.logaddexp.reduce(log_cells, axis=1, keepdims=True))
-
-    def on_cluster(log_factors: np.ndarray) -> np.ndarray:
-        sums = (f"sum(exp(log_cells[{at}] + log_factor))" for at in range(len(_CELLS)))
-        return np.array(_scale_states(states, log_factors).selectExpr(*sums).first())
-
-    return locally if len(few) <= local_states else on_cluster

@@ -7,9 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# With fewer stored bytes per core than this, a scan has too few row groups to occupy every core.
-_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as a parsed body, so that it is computed once per row.
@@ -20,18 +17,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Deal the rows of a few small files out to all cores before heavy work; others stay put."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
-    if stored_bytes < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, by)
-    return rows
-
-
 def single_row(spark: SparkSession) -> DataFrame:
     """One row to select constants from. Unlike ``createDataFrame``, it starts no Python worker."""
     return spark.range(1, numPartitions=1).select()

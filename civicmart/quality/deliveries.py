@@ -9,7 +9,7 @@ from civicmart.defaults import RUN_TIME
 from civicmart.functions.dates import ATTEMPTS, attempt_number
 from civicmart.functions.logic import all_present, first_label
 from civicmart.functions.strict_json import is_json
-from civicmart.operators.frames import spread_if_small, union_labelled, with_column_once
+from civicmart.operators.frames import union_labelled, with_column_once
 from civicmart.operators.joins import lookup
 from civicmart.schemas import REGIONAL_KEY, SERIES
 from civicmart.sources import regional, responses, survey_files
@@ -197,7 +197,7 @@ def faulty_records(payloads: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file. ``copy_of`` names the first earlier file with the same SHA-256."""
     content = F.col("content")
-    measured = spread_if_small(files, "file_id").withColumn("shape", survey_files.file_shape())
+    measured = files.withColumn("shape", survey_files.file_shape())
     shapes = measured.select(
         "file_id",
         F.is_valid_utf8(content.cast("string")).alias("valid_utf8"),

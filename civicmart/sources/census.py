@@ -9,7 +9,7 @@ from civicmart.functions.dates import load_stamp
 from civicmart.functions.logic import all_present, any_of, first_label
 from civicmart.functions.numbers import parse_decimal, parse_integer
 from civicmart.functions.strict_json import parse_json
-from civicmart.operators.frames import spread_if_small, with_column_once
+from civicmart.operators.frames import with_column_once
 from civicmart.operators.picking import first_per_key
 from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES
@@ -53,7 +53,7 @@ def typed_cells(cells: Column) -> list[Column]:
 def raw_rows(payloads: DataFrame) -> DataFrame:
     """The ``cells`` of each data row, with its payload's columns and its ``row_no`` from 1."""
     lists = F.posexplode(matrix(F.col("body"))).alias("row_no", "cells")
-    numbered = spread_if_small(payloads, "payload_id").select("*", lists).drop("body")
+    numbered = payloads.select("*", lists).drop("body")
     return numbered.where(F.col("row_no") > 0)
 
 
@@ -80,7 +80,7 @@ def screen(payloads: DataFrame) -> DataFrame:
     reason = first_label(
         {"no_answer": F.col("rows").isNull(), "bad_number": F.exists("rows", lacks_number)}
     )
-    parsed = with_column_once(spread_if_small(payloads, "payload_id"), "rows", typed)
+    parsed = with_column_once(payloads, "rows", typed)
     return parsed.withColumn("reason", reason).drop("body")
 
 
@@ -119,9 +119,7 @@ def variable_cells(payloads: DataFrame) -> DataFrame:
 
     ``value`` is null where the cell is absent, unreadable or negative, the mark of a missing one.
     """
-    parsed = with_column_once(
-        spread_if_small(payloads, "payload_id"), "matrix", matrix(F.col("body"))
-    )
+    parsed = with_column_once(payloads, "matrix", matrix(F.col("body")))
     header = F.transform(
         F.get("matrix", 0), lambda name, at: F.struct(name.alias("variable"), at.alias("position"))
     )

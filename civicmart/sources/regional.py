@@ -11,7 +11,7 @@ from civicmart.functions.dates import load_stamp, utc_quarter
 from civicmart.functions.logic import all_present, any_of, first_label
 from civicmart.functions.numbers import parse_decimal, parse_integer
 from civicmart.functions.strict_json import parse_json
-from civicmart.operators.frames import spread_if_small, with_column_once
+from civicmart.operators.frames import with_column_once
 from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import REGIONAL_KEY
 from civicmart.sources.delivery import Delivery, newest_published
@@ -60,19 +60,14 @@ def typed_fields(record: Column) -> list[Column]:
 
 def with_entries(payloads: DataFrame) -> DataFrame:
     """Replace each payload's body by its ``record_list``, as ``entries``."""
-    spread = spread_if_small(payloads, "payload_id")
-    return with_column_once(spread, "entries", record_list(F.col("body"))).drop("body")
+    return with_column_once(payloads, "entries", record_list(F.col("body"))).drop("body")
 
 
 def raw_records(payloads: DataFrame) -> DataFrame:
     """One row per ``record``, with its payload's columns and its ``record_no`` from 1."""
     entries = F.posexplode(record_list(F.col("body"))).alias("record_no", "record")
-    return (
-        spread_if_small(payloads, "payload_id")
-        .select("*", entries)
-        .withColumn("record_no", F.col("record_no") + 1)
-        .drop("body")
-    )
+    numbered = payloads.select("*", entries).drop("body")
+    return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
 def records(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.frames import spread_if_small
 from civicmart.runtime.concurrency import side_by_side
 from civicmart.schemas import SERIES
 from civicmart.sources import census, regional
@@ -17,10 +16,9 @@ CENSUS = "census"
 
 def all_responses(regional_payloads: DataFrame, census_payloads: DataFrame) -> DataFrame:
     """Both payload tables as one, with a ``source`` that is the series or ``census``."""
-    both = regional_payloads.withColumnRenamed("series", "source").unionByName(
+    return regional_payloads.withColumnRenamed("series", "source").unionByName(
         census_payloads.withColumn("source", F.lit(CENSUS))
     )
-    return spread_if_small(both, "payload_id")
 
 
 def entry_count(source: Column, body: Column) -> Column:

@@ -204,3 +204,14 @@ def test_every_county_gets_an_interval(spark, awkward_dir, wave):
     assert sorted(found.geo_id) == sorted(counties.geo_id)
     assert found.eval("1 <= ci_low < estimate < ci_high <= 5").all()
     assert found.raw_mean.isna().equals(found.respondents == 0)
+
+
+def test_one_more_respondent_never_makes_a_countys_error_jump(spark, frame):
+    county = pd.DataFrame({"geo_id": [1], "state_id": 1, **dict.fromkeys(ECONOMIC_FEATURES, 1.0)})
+    rows = [response(trust=1 + at % 5, county_id=1) for at in range(13)]
+
+    def error(people):
+        survey = frame("survey_responses", rows[:people])
+        return estimate_counties(survey, spark.createDataFrame(county), [1]).first().std_error
+
+    assert error(12) == pytest.approx(error(11), rel=0.15)

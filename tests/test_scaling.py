@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from civicmart import analysis, plans, quality, steps
 from civicmart.analysis.context import with_context
 from civicmart.codebook import CODED_COLUMNS, ITEMS
-from civicmart.operators.frames import spread_if_small
 from civicmart.operators.indicators import latest_metrics
 from civicmart.operators.items import code_counts, pair_moments
 from civicmart.operators.joins import broadcast_if_few, lookup
@@ -126,9 +125,8 @@ def test_a_body_is_parsed_once_however_its_result_is_filtered(spark, small_dir,
     assert plan_of(census.split(census.screen(payloads)).rows).count("from_json(") == 1
 
 
-def test_large_inputs_are_not_shuffled_just_to_spread_them(spark, plan_of):
-    assert "Exchange" in plan_of(spread_if_small(spark.range(10**3), "id"))
-    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12), "id"))
+def test_payloads_are_parsed_where_they_are_read(spark, small_dir, plan_of):
+    assert "Exchange" not in plan_of(steps.json_path_records(spark, small_dir))
 
 
 def test_a_delivery_is_compared_only_with_the_stored_years_that_it_has(spark, small_dir, plan_of):

@@ -190,10 +190,10 @@ def test_raked_weights(spark, data_dir, warehouse_dir):
     assert Warehouse(spark, data_dir, warehouse_dir).read("raked_weights").count() == len(rows)
 
 
-def test_raking_gives_the_same_weights_when_states_are_too_many_to_copy(spark, awkward_dir):
+def test_raking_gives_the_same_weights_however_the_rows_are_partitioned(spark, awkward_dir):
     survey = Warehouse(spark, awkward_dir).read("survey_responses")
     targets = spark.range(1, 7).selectExpr("id AS res_state", "id * 1000 AS target")
-    assert_same_rows(rake(survey, targets, local_states=2), rake(survey, targets))
+    assert_same_rows(rake(survey.repartition(7), targets), rake(survey, targets))
 
 
 def test_raking_stays_finite_when_the_targets_cant_all_be_met(spark, frame):
