@@ -109,8 +109,9 @@ def newest_payloads(payloads: DataFrame, run_time: datetime) -> DataFrame:
 
 def deliver(payloads: DataFrame, run_time: datetime) -> Delivery:
     """The newest published year, strictly, with each geography's first landed row."""
-    rows, rejects = split(checkpoint(screen(newest_payloads(payloads, run_time))))
-    first = first_per_key(rows, CENSUS_KEY, LANDING_ORDER)
+    newest = newest_payloads(payloads, run_time).select("payload_id", "request_year", "body")
+    rows, rejects = split(checkpoint(screen(newest)))
+    first = first_per_key(rows.drop("request_year"), CENSUS_KEY, LANDING_ORDER)
     return Delivery(first.select(*history_columns(load_stamp(run_time))), rejects)
 
 

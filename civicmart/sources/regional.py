@@ -12,6 +12,7 @@ from civicmart.functions.logic import all_present, any_of, first_label
 from civicmart.functions.numbers import parse_decimal, parse_integer
 from civicmart.functions.strict_json import parse_json
 from civicmart.operators.frames import with_column_once
+from civicmart.operators.joins import broadcast_if_few
 from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import REGIONAL_KEY
 from civicmart.sources.delivery import Delivery, newest_published
@@ -40,9 +41,13 @@ def record_list(body: Column) -> Column:
         envelope = f"struct<BEAAPI: struct<Results: struct<Data: array<{schema}>>>>"
         return parse_json(body, envelope)["BEAAPI"]["Results"]["Data"]
 
+    def as_record(text: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, _RECORD))
+
     # An entry that isn't an object spoils the first parse. The slower second one keeps its place
-    # in the list, as a record without fields.
-    one_by_one = F.transform(entries("string"), lambda entry: F.from_json(entry, _RECORD))
+    # in the list, as a record without fields, even if it is a string that spells out an object.
+    values = F.coalesce(entries("variant"), F.array())
+    one_by_one = F.zip_with(entries("string"), values, as_record)
     return F.coalesce(entries(_RECORD), one_by_one)
 
 
@@ -118,17 +123,14 @@ def deliver(payloads: DataFrame, series: str, run_time: datetime) -> Delivery:
         .groupBy("payload_id")
         .agg(F.count("*").alias("firsts"))
     )
-    key_taken = F.when(F.coalesce("firsts", F.lit(0)) < F.size("records"), "key_taken")
-    judged = checkpoint(
-        screened.join(firsts, "payload_id", "left").select(
-            "payload_id", "records", F.coalesce("reason", key_taken).alias("reason")
-        )
-    )
-    accepted = judged.where(F.col("reason").isNull()).select(F.inline("records"))
-    return Delivery(
-        rows=accepted.select(*history_columns(load_stamp(run_time))),
-        rejects=judged.where(F.col("reason").isNotNull()).select("payload_id", "reason"),
+    sizes = screened.select("payload_id", "reason", F.size("records").alias("size"))
+    key_taken = F.when(F.coalesce("firsts", F.lit(0)) < F.col("size"), "key_taken")
+    judged = sizes.join(firsts, "payload_id", "left")
+    rejects = broadcast_if_few(
+        judged.select("payload_id", F.coalesce("reason", key_taken).alias("reason")).dropna()
     )
+    accepted = screened.join(rejects, "payload_id", "left_anti").select(F.inline("records"))
+    return Delivery(accepted.select(*history_columns(load_stamp(run_time))), rejects)
 
 
 def _screen(payloads: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.errors import ConfigurationError
+from civicmart.runtime.folder import Folder
 from civicmart.storage.table import Table
 
 
@@ -20,7 +21,9 @@ class Layer:
 
     def create_if_absent(self) -> None:
         """Make sure that the catalog knows the layer."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}`")
+        location = Folder(self.spark, self.location).location
+        literal = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{literal}'")
 
     def qualified(self, name: str) -> str:
         """An object's name as SQL refers to it."""
