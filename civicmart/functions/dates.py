@@ -16,6 +16,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def run_name(run_time: datetime) -> str:
+    """A run's time as it stands in the names of folders and files."""
+    return f"{as_utc(run_time):%Y%m%dT%H%M%S}"
+
+
 def utc_date(timestamp: Column) -> Column:
     """The UTC calendar day, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

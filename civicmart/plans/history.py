@@ -34,11 +34,12 @@ def replay_scheduled_runs(
 ) -> DataFrame:
     """Rebuild the census table as the archived runs would have, each with its own years and stamp.
 
+    The replay has a table of its own, ``replayed_census``, so it starts empty on any warehouse.
     Runs are taken in time order, several to a pass, and noted in ``replayed_runs`` once their rows
     are stored. After a stop, the replay continues with the first run that isn't noted.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    table, replayed = warehouse.table("census_history"), warehouse.table("replayed_runs")
+    table, replayed = warehouse.table("replayed_census"), warehouse.table("replayed_runs")
     table.create_if_absent(CENSUS_HISTORY)
     replayed.create_if_absent("run_at timestamp")
     payloads = warehouse.read("census_payloads")

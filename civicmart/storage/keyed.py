@@ -18,24 +18,23 @@ from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.table import Table
 
 
-def append_unique(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def append_unique(
+    table: Table, rows: DataFrame, key: Sequence[str], label: str | None = None
+) -> DataFrame:
     """Append all rows, or none if any key is null, repeated among them or already stored."""
-    arriving = rows.select(*key, F.lit(True).alias("arriving"))
-    stored = table.read().select(*key, F.lit(False).alias("arriving"))
-    offender = (
-        arriving.unionByName(stored)
-        .groupBy(*key)
-        .agg(F.count("*").alias("copies"), F.bool_or("arriving").alias("arriving"))
-        .where(F.col("arriving") & ((F.col("copies") > 1) | ~all_present(*key)))
-        .select(*key)
-        .first()
-    )
+    arriving = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    unusable = arriving.where((F.col("copies") > 1) | ~all_present(*key))
+    offenders = unusable.select(*key)
+    if table.has_files():
+        stored = table.read().select(*key)
+        offenders = offenders.union(stored.join(arriving, list(key), "left_semi"))
+    offender = offenders.first()
     if offender is not None:
         raise KeyViolationError(
             f"Nothing was added to {table.location}: "
             f"the key {offender.asDict()} is missing, repeated or already stored."
         )
-    return table.append(rows)
+    return table.append(rows, label)
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:

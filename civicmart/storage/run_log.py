@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from civicmart.functions.dates import as_utc
+from civicmart.functions.dates import run_name
 from civicmart.runtime.folder import Folder
 from civicmart.storage.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ class RunLog:
     """
 
     def __init__(self, warehouse: Warehouse, job: str, run_time: datetime) -> None:
-        self.run_id = f"{job}-{as_utc(run_time):%Y%m%dT%H%M%S}"
+        self.run_id = f"{job}-{run_name(run_time)}"
         self._folder = Folder(warehouse.spark, warehouse.path(f"{_LOG}/{self.run_id}"))
 
     def record(self, step: str, status: str, detail: str | None = None) -> None:

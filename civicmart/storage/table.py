@@ -22,6 +22,7 @@ from civicmart.operators.frames import no_rows
 from civicmart.runtime.folder import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 _SCHEMA_FILE = "_schema.json"
+_LABEL_FILE = "_label-"
 
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 
@@ -58,9 +59,17 @@ class Table:
         """Make these the table's schema and rows. Returns the plain Parquet folder holding them."""
         return self._folder.path(self._write(_REPLACE, rows))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows to the existing table, taking its columns by name. Returns them as stored."""
-        return self._add(_APPEND, rows)
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows to the existing table, taking its columns by name. Returns them as stored.
+
+        A ``label`` takes effect together with the rows, so ``has_write`` can tell that they are in.
+        """
+        return self._add(_APPEND, rows, label)
+
+    def has_write(self, label: str) -> bool:
+        """Whether an append with this label has finished since the table was last replaced."""
+        labelled = map(dirname, self._folder.find(f"write=*/{_LABEL_FILE}{label}"))
+        return not set(labelled).isdisjoint(self._writes_in_force())
 
     def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
         """Like ``append``, but the rows take the place of the partitions that they fall into."""
@@ -101,9 +110,9 @@ class Table:
         text = self._folder.read_text(f"{writes[0]}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
-    def _add(self, kind: str, rows: DataFrame) -> DataFrame:
+    def _add(self, kind: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         schema = self._schema(self._writes_in_force())
-        write = self._write(kind, rows.select(*schema.names).to(schema))
+        write = self._write(kind, rows.select(*schema.names).to(schema), label)
         return self._scan(self._data_folders([write])[write], schema)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -117,8 +126,10 @@ class Table:
         self._folder.write_text(f"{write}/{_SCHEMA_FILE}", schema.toNullable().json())
         return write
 
-    def _write(self, kind: str, rows: DataFrame) -> str:
+    def _write(self, kind: str, rows: DataFrame, label: str | None = None) -> str:
         write = self._begin(kind, rows.schema)
+        if label is not None:
+            self._folder.write_text(f"{write}/{_LABEL_FILE}{label}", "")
         # Partition columns have few values, so each task writes its own rows where they belong.
         # Shuffling by the column first would give a hot year or wave to one task.
         writer = rows.write.options(**MARK_SUCCESS).mode("append")

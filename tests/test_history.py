@@ -69,3 +69,10 @@ def test_only_newer_and_different_revisions_are_merged_and_only_once(spark, land
     assert_same_rows(second, first.replace(["updated", "inserted"], "kept", "action"))
     stored = Warehouse(*places).read("gdp_history")
     assert rows_of(stored, "geofips", "code", "geoname")[0] == (1, "NEW", "Stored place")
+
+
+def test_a_replay_starts_empty_on_a_used_warehouse(spark, awkward_dir, warehouse_dir):
+    loaded = plans.load_census(spark, awkward_dir, warehouse_dir)
+    replayed = plans.replay_scheduled_runs(spark, awkward_dir, warehouse_dir)
+    assert_as_defined(replayed, "replay_scheduled_runs", awkward_dir)
+    assert_same_rows(Warehouse(spark, awkward_dir, warehouse_dir).read("census_history"), loaded)

@@ -8,11 +8,12 @@ import pytest
 
 from civicmart import plans
 from civicmart.errors import ConfigurationError
+from civicmart.plans.publishing import EXPORT_DECIMALS
 from civicmart.storage.catalog import Layer
 from civicmart.storage.csv_export import CsvExport, as_labelled_text
 from civicmart.storage.database import SETTINGS_PREFIX, Database, configured_or_embedded
 from tests.awkward import NAMES
-from tests.comparing import assert_as_defined, rows_of
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 
 
 def test_the_mart_can_be_published_again_and_queried_by_name(spark, awkward_dir, warehouse_dir):
@@ -66,3 +67,14 @@ def test_database_settings_come_from_the_session_and_are_never_shown(spark, conf
     with configured_or_embedded(spark) as database:
         assert database == Database(settings["url"], {"password": "made-up"}, 9)
         assert repr(database) == "Database(connections=9)"
+
+
+def test_an_export_holds_the_final_table_as_stored(spark, awkward_dir, warehouse_dir):
+    stored = plans.quarterly_refresh(spark, awkward_dir, warehouse_dir)
+    exported = plans.export_labelled_csv(spark, awkward_dir, warehouse_dir)
+    assert_same_rows(exported, as_labelled_text(stored, EXPORT_DECIMALS))
+
+
+def test_a_layer_lies_in_the_warehouse(spark, tmp_path):
+    Layer(spark, "placed", str(tmp_path / "it's")).create_if_absent()
+    assert spark.catalog.getDatabase("placed").locationUri.endswith(f"{tmp_path}/it's")
