@@ -35,6 +35,8 @@ _PARTS = ("explained", "rest")
 # little of it. It keeps thin data from giving a noise of zero.
 _PRIOR_RESPONDENTS = 4
 _PRIOR_NOISE = {"explained": 0.05, "rest": 0.95}
+# Features turn from linear to logarithmic at about this many deviations, where misfiled ones lie.
+_BEND = 3.0
 _Z_95 = 1.96
 
 
@@ -50,7 +52,7 @@ def county_trust_multilevel(
     # The list of states is fixed and short, whatever the size of the other tables.
     states = warehouse.read("dim_state").select("state_id").collect()
     return estimate_counties(
-        warehouse.read("survey_responses").where(F.col("wave") == wave),
+        warehouse.respondents().where(F.col("wave") == wave),
         county_features(warehouse.read("dim_geo"), warehouse.histories()),
         sorted(state.state_id for state in states),
     )
@@ -79,8 +81,7 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
             "respondents",
             TRUST,
             F.lit(1.0).alias("intercept"),
-            # Linear near the mean and logarithmic far out, where misfiled figures lie.
-            *(F.asinh(name).alias(name) for name in ECONOMIC_FEATURES),
+            *((F.asinh(F.col(n) / _BEND) * _BEND).alias(n) for n in ECONOMIC_FEATURES),
             explained.alias("explained"),
             (F.col(TRUST) - explained).alias("rest"),
         )
