@@ -92,9 +92,9 @@ def survey_file_audit(
     """Check each landed survey file's encoding, columns and record shape, and spot copies.
 
     ``ragged_records`` have more or fewer fields than the header, and ``copy_of`` names the first
-    file with the same bytes. The load takes both, so look here before trusting its counts.
+    file with the same bytes. The load takes ragged records, so look here before trusting it.
     """
-    return audit_files(Warehouse(spark, data_dir, warehouse_dir).read("survey_files"))
+    return survey_files.shapes(Warehouse(spark, data_dir, warehouse_dir).read("survey_files"))
 
 
 def count_outcomes(landed: DataFrame) -> DataFrame:
@@ -194,31 +194,6 @@ def faulty_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """One row per file. ``copy_of`` names the first earlier file with the same SHA-256."""
-    content = F.col("content")
-    measured = files.withColumn("shape", survey_files.file_shape())
-    shapes = measured.select(
-        "file_id",
-        F.is_valid_utf8(content.cast("string")).alias("valid_utf8"),
-        F.size("shape.header").alias("header_columns"),
-        survey_files.missing_columns(F.col("shape.header")).alias("missing_columns"),
-        "shape.records",
-        F.col("shape.ragged").alias("ragged_records"),
-        F.sha2(content, 256).alias("digest"),
-    )
-    originals = (
-        files.groupBy(F.sha2(content, 256).alias("digest"))
-        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    return (
-        lookup(shapes, originals, ["digest"])
-        .withColumn("copy_of", F.nullif("original", "file_id"))
-        .drop("digest", "original", "copies")
-    )
-
-
 def _responses(warehouse: Warehouse) -> DataFrame:
     return responses.all_responses(
         warehouse.read("regional_payloads"), warehouse.read("census_payloads")

@@ -151,8 +151,11 @@ def decode_utf8_lossy(
 def select_survey_columns(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The coded columns of every survey record, found by name in each file's own header."""
-    return survey_files.deliver(Warehouse(spark, data_dir, warehouse_dir).read("survey_files")).rows
+    """The coded columns of every survey record, found by name in each file's own header.
+
+    This includes the files that a load sets aside. ``missing_columns`` names what a file lacks.
+    """
+    return survey_files.all_records(Warehouse(spark, data_dir, warehouse_dir).read("survey_files"))
 
 
 def _newest_records(warehouse: Warehouse, series: str, run_time: datetime) -> DataFrame:
