@@ -6,6 +6,7 @@ from civicmart.models.clustering import county_clusters
 from civicmart.models.components import attitude_components
 from civicmart.models.imputation import impute_income_band
 from civicmart.models.multilevel import county_trust_multilevel
+from civicmart.models.panel import trust_change_model
 from civicmart.models.raking import rake_survey_weights
 from civicmart.models.regression import gdp_trend_forecast, trust_linear_model
 from civicmart.models.shrinkage import county_trust_shrinkage
@@ -19,6 +20,7 @@ __all__ = [
     "impute_income_band",
     "rake_survey_weights",
     "trust_bootstrap_intervals",
+    "trust_change_model",
     "trust_classifier",
     "trust_linear_model",
 ]
