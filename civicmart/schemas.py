@@ -33,6 +33,8 @@ _RESPONSE = (
     "http_status int, body string"
 )
 
+PAYLOAD_TABLES = ("regional_payloads", "census_payloads")
+
 INPUT_TABLES = {
     "dim_state": "state_id bigint, state_name string, division_name string, region_name string",
     "dim_geo": "geo_id bigint, geo_fips bigint, geo_name string, geo_level string, state_id bigint",

@@ -44,6 +44,11 @@ class Table:
         """Whether reading the table would scan anything. This needs no Spark job."""
         return bool(_current(self._data_folders(self._writes_in_force())))
 
+    def filled_writes(self) -> int:
+        """How many of the writes that a read covers have left a file."""
+        filled = {name.split("/")[0] for name in self._folder.find("write=*/[!_.]*")}
+        return len(filled.intersection(self._writes_in_force()))
+
     def read(self) -> DataFrame:
         """The rows as of now."""
         writes = self._writes_in_force()
@@ -77,6 +82,10 @@ class Table:
             raise ValueError(f"{self.location} is not partitioned.")
         return self._add(_PARTITIONS, rows)
 
+    def file_pattern(self) -> str:
+        """A pattern for the files of all writes, by which a stream can follow the appends."""
+        return self._folder.path("write=*/*.parquet")
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
         first, *_ = writes = self._writes_in_force()

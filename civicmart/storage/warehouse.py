@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.errors import ConfigurationError
+from civicmart.operators.frames import union_all
 from civicmart.operators.indicators import Histories
 from civicmart.runtime.folder import Folder
 from civicmart.runtime.scratch import scratch_location
-from civicmart.schemas import INPUT_TABLES
+from civicmart.schemas import INPUT_TABLES, PAYLOAD_TABLES
+from civicmart.storage.live_table import LiveTable
 from civicmart.storage.table import Table
 
 # The column by which each partitioned table is divided.
@@ -14,18 +16,26 @@ PARTITION_COLUMNS = {
     "gdp_history": "timeperiod",
     "rpp_history": "timeperiod",
     "census_history": "timeperiod",
+    "replayed_census": "timeperiod",
     "survey_answers": "wave",
     "census_variables": "timeperiod",
     "indicator_panel": "timeperiod",
     "respondent_context": "wave",
     "map_layers": "metric",
-    "live_regional": "timeperiod",
     "live_census": "timeperiod",
-    "live_figures": "source",
-    "live_summary": "timeperiod",
     "live_interviews": "interview_month",
-    "live_fieldwork": "interview_month",
-    "live_pages": "run_day",
+}
+
+# The key of each table that a stream changes row by row.
+LIVE_KEYS = {
+    "live_regional": ("series", "geofips", "timeperiod"),
+    "live_figures": ("source", "geo_key"),
+    "live_indicators": ("geo_id",),
+    "live_summary": ("res_state", "timeperiod"),
+    "live_interviews": ("case_id", "wave", "res_state", "interviewed_at", "batch"),
+    "live_fieldwork": ("wave", "res_state", "interview_day"),
+    "live_pages": ("series", "run_at", "page_id"),
+    "live_alerts": ("series", "run_at", "page_id"),
 }
 
 
@@ -52,9 +62,14 @@ class Warehouse:
         return Table(self.spark, self.path(name), PARTITION_COLUMNS.get(name))
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. Those of a payload table are the landed and the fetched."""
+        if name in PAYLOAD_TABLES and (fetched := self.fetched(name)).exists():
+            landed = [self.read_input(name)] if self.has_input(name) else []
+            return union_all([*landed, fetched.read()])
+        if name in LIVE_KEYS:
+            return self.live(name).read()
         table = self.table(name)
-        if name in INPUT_TABLES and not table.exists():
+        if name in PAYLOAD_TABLES or (name in INPUT_TABLES and not table.exists()):
             return self.read_input(name)
         return table.read()
 
@@ -62,21 +77,58 @@ class Warehouse:
         """A table of the input folder, whether or not the warehouse has one of its own."""
         if name not in INPUT_TABLES:
             raise ConfigurationError(f"'{name}' is none of the inputs: {', '.join(INPUT_TABLES)}.")
+        self._require_input(name)
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def live(self, name: str) -> LiveTable:
+        """One of the tables of ``LIVE_KEYS``, which need not exist yet."""
+        return LiveTable(self.table(name), LIVE_KEYS[name])
+
+    def fetched(self, name: str) -> Table:
+        """The part of a payload table that this warehouse has fetched itself."""
+        return Table(self.spark, self.path(f"fetched_{name}"))
+
+    def answers(self) -> DataFrame:
+        """The survey with ``wave`` and the coded columns: the loaded one, or else the responses.
+
+        Every job that needs no more reads this, so that all of them agree with the summary.
+        """
+        loaded = self.table("survey_answers")
+        return loaded.read() if loaded.exists() else self.read("survey_responses")
+
+    def has_respondents(self) -> bool:
+        """Whether there are ``respondents``."""
+        return self.has_input("survey_responses") or self.table("survey_responses").exists()
+
+    def respondents(self) -> DataFrame:
+        """The responses, for jobs that need a person's id, county, weight or times."""
+        if not self.has_respondents():
+            raise ConfigurationError(
+                f"This job needs survey_responses.parquet in {self.data_dir}: survey files don't "
+                "name a respondent's id, county, weight or times."
+            )
+        return self.read("survey_responses")
+
     def histories(self) -> Histories:
         """The stored GDP, price and census figures of all years."""
         return Histories(*(self.read(f"{source}_history") for source in Histories._fields))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of the Parquet files that land in it."""
-        if not self._has_input(name):
-            raise ConfigurationError(f"There is no {name}.parquet in {self.data_dir}.")
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """An input table as a stream of the Parquet files that land in it or are fetched for it."""
+
+        def files(pattern: str) -> DataFrame:
+            reader = self.spark.readStream.schema(INPUT_TABLES[name])
+            if files_per_batch is not None:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            return reader.parquet(pattern)
+
+        if name not in PAYLOAD_TABLES or not self.fetched(name).exists():
+            self._require_input(name)
         # A stream's path must be a folder or a pattern; the braces make one file a pattern.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        landed = files(f"{self.data_dir}/{{{name}.parquet}}")
+        if name not in PAYLOAD_TABLES:
+            return landed
+        return landed.union(files(self.fetched(name).file_pattern()).select(*landed.columns))
 
     def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return its rows as stored."""
@@ -87,10 +139,15 @@ class Warehouse:
     def take_over(self, name: str) -> Table:
         """A writable table that starts, on first use, with the input's rows or else with none."""
         table = self.table(name)
-        if not table.exists() and self._has_input(name):
+        if not table.exists() and self.has_input(name):
             table.replace(self.read_input(name))
         table.create_if_absent(INPUT_TABLES[name])
         return table
 
-    def _has_input(self, name: str) -> bool:
+    def has_input(self, name: str) -> bool:
+        """Whether the input folder holds this table."""
         return bool(Folder(self.spark, self.data_dir).find(f"{name}.parquet"))
+
+    def _require_input(self, name: str) -> None:
+        if not self.has_input(name):
+            raise ConfigurationError(f"There is no {name}.parquet in {self.data_dir}.")

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.defaults import RUN_TIME
-from civicmart.functions.dates import attempt_number, candidate_years, utc_date
+from civicmart.functions.dates import attempt_number, candidate_years
 from civicmart.functions.logic import all_present, first_label
 from civicmart.functions.metrics import METRICS, metric_columns
 from civicmart.operators.frames import union_all
 from civicmart.operators.indicators import Histories, attach_histories
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.operators.picking import last_per_key
+from civicmart.runtime.scratch import checkpoint
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, SERIES
 from civicmart.sources import census, regional
+from civicmart.sources.endpoints import with_sources
 from civicmart.sources.responses import CENSUS
-from civicmart.storage.keyed import append_new, keep_first, upsert
+from civicmart.storage.keyed import append_new, keep_first
 from civicmart.storage.warehouse import Warehouse
 from civicmart.streaming.runner import run_stream
 
@@ -51,13 +53,9 @@ def stream_regional_upsert(
             "sightings",
         )
     )
-    table = warehouse.table("live_regional")
+    table = warehouse.live("live_regional")
     table.create_if_absent(newest.schema)
-
-    def apply_changes(changed: DataFrame) -> None:
-        upsert(table, changed, regional.FIGURE_KEY)
-
-    run_stream(warehouse, "regional_upsert", newest, apply_changes, interval)
+    run_stream(warehouse, "regional_upsert", newest, lambda rows, _: table.put(rows), interval)
     return table.read()
 
 
@@ -82,7 +80,7 @@ def stream_census_load(
         no_origin = {"payload_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}
         table.replace(warehouse.read("census_history").withColumns(no_origin))
 
-    def apply_changes(screened: DataFrame) -> None:
+    def apply_changes(screened: DataFrame, _batch: int) -> None:
         rows, rejects = census.split(screened)
         arrived = rows.select(*census.history_columns(F.col("fetched_at")), *census.LANDING_ORDER)
         keep_first(table, arrived, CENSUS_KEY, census.LANDING_ORDER)
@@ -105,7 +103,8 @@ def stream_indicator_refresh(
     """Keep ``live_indicators``, every geography's metrics, current as responses of both APIs land.
 
     Unlike a run, this takes each geography's own newest year among the run's candidate years, and
-    every readable record whatever its neighbours hold.
+    every readable record whatever its neighbours hold. A batch recomputes only the geographies that
+    it touches, and each start also those that ``dim_geo`` has gained, lost or given another key.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     in_window = F.col("request_year").isin(candidate_years(run_time))
@@ -113,20 +112,26 @@ def stream_indicator_refresh(
         warehouse.stream("regional_payloads", files_per_batch).where(in_window),
         warehouse.stream("census_payloads", files_per_batch).where(in_window),
     )
-    figures, indicators = warehouse.table("live_figures"), warehouse.table("live_indicators")
+    figures, indicators = warehouse.live("live_figures"), warehouse.live("live_indicators")
+    geo = warehouse.read("dim_geo").select("geo_id", "geo_fips")
     figures.create_if_absent(newest.schema)
+    indicators.create_if_absent(live_metrics(geo, figures.read()).schema)
 
-    def rebuild_indicators() -> None:
-        indicators.replace(live_metrics(warehouse.read("dim_geo"), figures.read()))
+    def recomputed(places: DataFrame) -> DataFrame:
+        keys = _figure_keys(places).select("source", "geo_key").distinct()
+        return live_metrics(places, checkpoint(figures.read(keys)))
 
-    def apply_changes(changed: DataFrame) -> None:
-        upsert(figures, changed, ["source", "geo_key"])
-        rebuild_indicators()
+    def apply_changes(changed: DataFrame, _batch: int) -> None:
+        figures.put(changed)
+        touched = lookup(_figure_keys(geo), changed, ["source", "geo_key"], "semi")
+        indicators.put(recomputed(checkpoint(touched.select(*geo.columns).distinct())))
 
+    stored = indicators.read().select(*geo.columns)
+    gained, lost = checkpoint(geo.subtract(stored)), stored.join(geo, "geo_id", "left_anti")
+    if not (gained.isEmpty() and lost.isEmpty()):
+        indicators.put(recomputed(gained), removed=lost)
     run_stream(warehouse, "indicator_refresh", newest, apply_changes, interval)
-    if not indicators.exists():
-        rebuild_indicators()
-    return indicators.read()
+    return indicators.read().drop("geo_fips")
 
 
 def stream_fetch_alerts(
@@ -140,18 +145,19 @@ def stream_fetch_alerts(
     """Keep ``live_alerts``: regional pages that ``failed``, or ``fell_back`` behind their source.
 
     A late response can clear its page's alert or raise one for others, so each run that a batch
-    touches is judged again as a whole.
+    touches is judged again as a whole. Only the alerts that this changes are written.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     progress = page_progress(warehouse.stream("regional_payloads", files_per_batch))
-    pages, alerts = warehouse.table("live_pages"), warehouse.table("live_alerts")
+    pages, alerts = warehouse.live("live_pages"), warehouse.live("live_alerts")
     pages.create_if_absent(progress.schema)
     alerts.create_if_absent(open_alerts(pages.read()).schema)
 
-    def apply_changes(changed: DataFrame) -> None:
-        judged = upsert(pages, changed, _PAGE)
-        others = lookup(alerts.read(), judged.select("run_at").distinct(), ["run_at"], "anti")
-        alerts.replace(others.unionByName(open_alerts(judged)))
+    def apply_changes(changed: DataFrame, _batch: int) -> None:
+        pages.put(changed)
+        runs = broadcast_if_few(changed.select("series", "run_at").distinct())
+        before, after = alerts.read(runs), checkpoint(open_alerts(pages.read(runs)))
+        alerts.put(after.subtract(before), removed=before.join(after, list(_PAGE), "left_anti"))
 
     run_stream(warehouse, "fetch_alerts", progress, apply_changes, interval)
     return alerts.read()
@@ -184,7 +190,7 @@ def live_metrics(geo: DataFrame, figures: DataFrame) -> DataFrame:
     return (
         attach_histories(geo, histories)
         .withColumns(metric_columns())
-        .select("geo_id", "acs_timeperiod", "gdp_timeperiod", "rpp_timeperiod", *METRICS)
+        .select(*geo.columns, "acs_timeperiod", "gdp_timeperiod", "rpp_timeperiod", *METRICS)
     )
 
 
@@ -199,7 +205,6 @@ def page_progress(payloads: DataFrame) -> DataFrame:
         .select(*_PAGE, attempt.alias("attempt"), answered_year.alias("answered_year"))
         .groupBy(*_PAGE)
         .agg(F.max("answered_year").alias("page_year"), years_tried.alias("years_tried"))
-        .withColumn("run_day", utc_date(F.col("run_at")))
     )
 
 
@@ -213,3 +218,9 @@ def open_alerts(pages: DataFrame) -> DataFrame:
         .select(*_PAGE, alert.alias("alert"), "page_year", "source_year", "years_tried")
         .where(F.col("alert").isNotNull())
     )
+
+
+def _figure_keys(geo: DataFrame) -> DataFrame:
+    """Each geography once for every ``source``, with the ``geo_key`` that it has there."""
+    key = F.when(F.col("source") == CENSUS, F.col("geo_id")).otherwise(F.col("geo_fips"))
+    return with_sources(geo).withColumn("geo_key", key)

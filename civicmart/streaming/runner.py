@@ -32,20 +32,20 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     changes: DataFrame,
-    apply_changes: Callable[[DataFrame], object],
+    apply_changes: Callable[[DataFrame, int], object],
     interval: str | None = None,
 ) -> None:
-    """Pass each batch's new or changed rows to ``apply_changes``, from where the stream left off.
+    """Pass each batch's new or changed rows and its number on, from where the stream left off.
 
     The call returns when everything that has landed is processed. With an ``interval``, such as
     ``"5 minutes"``, it keeps looking for arrivals until the query is stopped.
     """
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
+    def sink(batch: DataFrame, number: int) -> None:
         # The stream's own session has adaptive execution turned off. The union moves the batch to
         # the caller's, where its many small state partitions are merged before they become files.
         rows = no_rows(warehouse.spark, batch.schema).union(batch)
-        apply_changes(checkpoint(rows.hint("rebalance")))
+        apply_changes(checkpoint(rows.hint("rebalance")), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.dates import utc_date
 from civicmart.functions.survey import res_state
+from civicmart.operators.joins import broadcast_if_few
 from civicmart.operators.trust import trust_by_state_and_wave
-from civicmart.storage.keyed import upsert
 from civicmart.storage.warehouse import Warehouse
 from civicmart.streaming.runner import run_stream
 
-_INTERVIEW = ("case_id", "wave", "res_state", "interviewed_at")
+_DAY = ("wave", "res_state", "interview_day")
+_INTERVIEW = (*_DAY, "case_id", "interviewed_at")
 _LATE_AFTER_MICROSECONDS = 24 * 3600 * 1_000_000
 
 
@@ -25,13 +26,9 @@ def stream_survey_summary(
     """Keep ``live_summary``, the trust figures by state and wave, current as records arrive."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     summary = trust_by_state_and_wave(warehouse.stream("survey_responses", files_per_batch))
-    table = warehouse.table("live_summary")
+    table = warehouse.live("live_summary")
     table.create_if_absent(summary.schema)
-
-    def apply_changes(changed: DataFrame) -> None:
-        upsert(table, changed, ["res_state", "timeperiod"])
-
-    run_stream(warehouse, "survey_summary", summary, apply_changes, interval)
+    run_stream(warehouse, "survey_summary", summary, lambda rows, _: table.put(rows), interval)
     return table.read()
 
 
@@ -46,37 +43,50 @@ def stream_fieldwork_daily(
     """Keep ``live_fieldwork`` current: interviews, records and late interviews by state and day.
 
     A resent record is the same interview. An interview is late if its first record took more than
-    a day. A batch recounts only the months in which it changed an interview.
+    a day. What each batch saw of an interview is kept in ``live_interviews``, so the stream needs no
+    state, and a batch recounts only the days that it touches.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    arrivals = interviews(warehouse.stream("survey_responses", files_per_batch))
-    known, daily = warehouse.table("live_interviews"), warehouse.table("live_fieldwork")
-    daily.create_if_absent(daily_counts(arrivals).schema)
+    arrivals = dated_records(warehouse.stream("survey_responses", files_per_batch))
+    known, daily = warehouse.live("live_interviews"), warehouse.live("live_fieldwork")
+    known.create_if_absent(interviews(arrivals).withColumn("batch", F.lit(0).cast("long")).schema)
+    daily.create_if_absent(daily_counts(known.read()).schema)
 
-    def apply_changes(changed: DataFrame) -> None:
-        changed_months = upsert(known, changed, _INTERVIEW)
-        daily.overwrite_partitions(daily_counts(changed_months))
+    def apply_changes(records: DataFrame, batch: int) -> None:
+        known.put(interviews(records).withColumn("batch", F.lit(batch)))
+        days = broadcast_if_few(records.select(*_DAY, "interview_month").distinct())
+        daily.put(daily_counts(interviews(known.read(days))))
 
     run_stream(warehouse, "fieldwork_daily", arrivals, apply_changes, interval)
-    return daily.read().drop("interview_month")
+    return daily.read()
+
+
+def dated_records(responses: DataFrame) -> DataFrame:
+    """The records that have an interview time, each as one sighting of its interview."""
+    day = utc_date(F.col("interviewed_at"))
+    return responses.where(F.col("interviewed_at").isNotNull()).select(
+        "case_id",
+        "wave",
+        res_state(),
+        "interviewed_at",
+        day.alias("interview_day"),
+        F.trunc(day, "month").alias("interview_month"),
+        F.lit(1).alias("records"),
+        F.col("received_at").alias("first_received_at"),
+    )
 
 
-def interviews(records: DataFrame) -> DataFrame:
-    """One row per dated interview, with how often and when first it was received."""
-    return (
-        records.where(F.col("interviewed_at").isNotNull())
-        .withColumn("res_state", res_state())
-        .groupBy(*_INTERVIEW)
-        .agg(F.count("*").alias("records"), F.min("received_at").alias("first_received_at"))
-        .withColumn("interview_month", F.trunc(utc_date(F.col("interviewed_at")), "month"))
+def interviews(sightings: DataFrame) -> DataFrame:
+    """Sightings merged into one per interview, with how often and when first it was received."""
+    return sightings.groupBy(*_INTERVIEW, "interview_month").agg(
+        F.sum("records").alias("records"), F.min("first_received_at").alias("first_received_at")
     )
 
 
 def daily_counts(known: DataFrame) -> DataFrame:
     """``interviews`` counted by wave, state and the UTC day on which they took place."""
     delay = F.unix_micros("first_received_at") - F.unix_micros("interviewed_at")
-    day = utc_date(F.col("interviewed_at")).alias("interview_day")
-    return known.groupBy("wave", "res_state", day, "interview_month").agg(
+    return known.groupBy(*_DAY).agg(
         F.count("*").alias("interviews"),
         F.sum("records").alias("records"),
         F.count_if(delay > _LATE_AFTER_MICROSECONDS).alias("late_interviews"),

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from civicmart import streaming
 from civicmart.errors import ConfigurationError
+from civicmart.storage import live_table
 from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.building import census_payload, geography, regional_payload, response
+from tests.building import at, census_payload, geography, record, regional_payload, response
 from tests.comparing import assert_as_defined, rows_of
 
 ARRIVING = ("regional_payloads", "census_payloads", "survey_responses")
@@ -28,16 +29,16 @@ def test_shuffled_arrivals_and_a_crash_after_a_write(spark, land, warehouse_dir,
     data_dir = land(**tables, **thirds[0])
     job(spark, data_dir, warehouse_dir)
 
-    overwrite_partitions = Table.overwrite_partitions
+    append = Table.append
 
     def write_and_crash(table, rows):
-        overwrite_partitions(table, rows)
+        append(table, rows)
         raise InterruptedError
 
     land(**thirds[1])
     land(**thirds[2])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Table, "overwrite_partitions", write_and_crash)
+        patched.setattr(Table, "append", write_and_crash)
         job(spark, data_dir, warehouse_dir, files_per_batch=1)
 
     assert_as_defined(job(spark, data_dir, warehouse_dir, files_per_batch=1), name, data_dir)
@@ -74,9 +75,56 @@ def test_a_stream_on_a_missing_input_is_an_error_and_not_an_empty_table(spark, t
         streaming.stream_survey_summary(spark, str(tmp_path))
 
 
-def test_a_small_batch_is_written_as_one_file_per_partition(spark, awkward_dir):
-    summary = streaming.stream_survey_summary(spark, awkward_dir)
-    assert len(summary.inputFiles()) == summary.select("timeperiod").distinct().count()
+def test_a_small_batch_is_written_as_one_file(spark, awkward_dir):
+    assert len(streaming.stream_survey_summary(spark, awkward_dir).inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streaming.stream_regional_upsert, ["live_regional"]),
+        (streaming.stream_indicator_refresh, ["live_figures", "live_indicators"]),
+        (streaming.stream_fetch_alerts, ["live_pages", "live_alerts"]),
+        (streaming.stream_fieldwork_daily, ["live_interviews", "live_fieldwork"]),
+    ],
+)
+def test_a_batch_of_three_records_writes_three_rows(spark, land, warehouse_dir, job, tables):
+    def rows_written_after(numbers, first_id, **others):
+        payloads = [regional_payload(first_id + n, [record(n * 1000)], page_id=first_id + n) for n in numbers]
+        answers = [response(n, interviewed_at=at("2020-09-01")) for n in numbers]
+        data_dir = land(regional_payloads=payloads, survey_responses=answers, **others)
+        job(spark, data_dir, warehouse_dir)
+        files = spark.read.option("recursiveFileLookup", True)
+        return [files.parquet(f"{warehouse_dir}/{name}").count() for name in tables]
+
+    land(regional_payloads=[regional_payload(-page, None, page_id=page) for page in range(100, 150)])
+    geo = [geography(number) for number in range(50)]
+    before = rows_written_after(range(50), 0, dim_geo=geo, census_payloads=[])
+    assert rows_written_after(range(3), 100) == [count + 3 for count in before]
+
+
+def test_the_indicators_follow_the_geographies_without_a_new_response(spark, land, frame, warehouse_dir):
+    payloads = [regional_payload(1, [record(1000), record(3000)])]
+    geo = [geography(1), geography(2), geography(4)]
+    places = (spark, land(dim_geo=geo, regional_payloads=payloads, census_payloads=[]), warehouse_dir)
+    streaming.stream_indicator_refresh(*places)
+    changed = [geography(2, geo_fips=1000), geography(3), geography(4)]
+    Warehouse(*places).rebuild("dim_geo", frame("dim_geo", changed))
+    found = rows_of(streaming.stream_indicator_refresh(*places), "geo_id", "gdp_timeperiod")
+    assert found == [(2, 2024), (3, 2024), (4, None)]
+
+
+def test_a_live_table_keeps_the_newest_rows_across_compactions(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(live_table, "COMPACT_AFTER", 2)
+    table, expected = live_table.LiveTable(Table(spark, warehouse_dir), ["key"]), {}
+    for step, (key, removed) in enumerate([(1, 9), (None, 9), (1, 9), (2, 1), (None, 9), (1, 2)]):
+        rows = spark.range(1).selectExpr(f"int({key or 'NULL'}) AS key", f"{step} AS step")
+        table.create_if_absent(rows.schema)
+        table.put(rows, removed=rows.selectExpr(f"{removed} AS key"))
+        expected[key] = step
+        expected.pop(removed, None)
+        assert dict(rows_of(table.read())) == expected
+    assert len(table.read().inputFiles()) <= 4
 
 
 def test_with_an_interval_a_stream_keeps_taking_arrivals_until_it_is_stopped(spark, land):
