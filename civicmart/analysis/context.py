@@ -53,7 +53,7 @@ def respondent_context(
     year after the wave.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    survey, geo = warehouse.read("survey_responses"), warehouse.read("dim_geo")
+    survey, geo = warehouse.respondents(), warehouse.read("dim_geo")
     return warehouse.rebuild("respondent_context", with_context(survey, geo, warehouse.histories()))
 
 
@@ -62,7 +62,7 @@ def trust_by_county_income(
 ) -> DataFrame:
     """Compare trust across tenths of each wave's respondents, by their county's median income."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return income_deciles(warehouse.read("survey_responses"), warehouse.read("census_history"))
+    return income_deciles(warehouse.respondents(), warehouse.read("census_history"))
 
 
 def trust_indicator_correlation(
@@ -71,14 +71,17 @@ def trust_indicator_correlation(
     """Measure how closely mean trust follows each metric, across states and across counties.
 
     A higher mean is less trust, so a negative correlation means more trust where a metric is high.
+    States have the summary's figures. Counties have none without the stored responses.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    survey = warehouse.read("survey_responses")
+    surveys = {"state": warehouse.answers()}
+    if warehouse.has_respondents():
+        surveys["county"] = warehouse.respondents()
     trust = {
-        level: trust_by_place(survey, wave, place).selectExpr(
-            f"{place} AS geo_id", "double(avg_trust_in_gov) AS trust"
+        level: trust_by_place(survey, wave, _PLACE_COLUMNS[level]).selectExpr(
+            f"{_PLACE_COLUMNS[level]} AS geo_id", "double(avg_trust_in_gov) AS trust"
         )
-        for level, place in _PLACE_COLUMNS.items()
+        for level, survey in surveys.items()
     }
     points = (
         latest_metrics(warehouse.read("dim_geo"), warehouse.histories())

@@ -20,7 +20,7 @@ def survey_item_summary(
 
     One row per wave, state and item. A missing answer leaves a person out for that item only.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     code, rows = F.col("code"), F.col("rows")
     top_box = F.sum(F.when(code.isin(*_TOP_BOX), rows).otherwise(0))
     return (
@@ -39,7 +39,7 @@ def survey_item_correlations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Correlate every pair of items over all waves, using all respondents who answered both."""
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     return correlations(pair_moments(survey.where(is_credible()), ITEMS))
 
 
@@ -51,7 +51,7 @@ def trust_item_association(
     Only codes that occur count toward ``degrees``. Both statistics are null if either side has a
     single code.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     others = [item for item in ITEMS if item != TRUST]
     counts = code_counts(survey.where(is_eligible()), ["wave", TRUST], others)
     return association(counts.where(is_answer(F.col("code"))))

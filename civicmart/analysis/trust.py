@@ -30,7 +30,7 @@ def survey_wave_change(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Summarise trust by state for every wave, with the change since the state's previous wave."""
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     by_wave = Window.partitionBy("res_state").orderBy("timeperiod")
     mean, share = F.col("avg_trust_in_gov"), F.col("perct_trust_in_gov")
     return trust_by_state_and_wave(survey).withColumns(
@@ -50,7 +50,7 @@ def weighted_trust_estimates(
     Only rows with a finite weight above zero count. ``effective_n`` is Kish's effective sample
     size, and ``std_error`` is the linearised standard error of ``weighted_mean``.
     """
-    return weighted_estimates(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
+    return weighted_estimates(Warehouse(spark, data_dir, warehouse_dir).respondents())
 
 
 def trust_demographic_cube(
@@ -60,7 +60,7 @@ def trust_demographic_cube(
 
     A trait shows ``unknown`` for people without an answer, and ``all`` where it isn't grouped by.
     """
-    return demographic_cube(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
+    return demographic_cube(Warehouse(spark, data_dir, warehouse_dir).answers())
 
 
 def panel_trust_transitions(
@@ -70,7 +70,7 @@ def panel_trust_transitions(
 
     A person's answer in a wave is their most recently received one, so corrections count.
     """
-    return transitions(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
+    return transitions(Warehouse(spark, data_dir, warehouse_dir).respondents())
 
 
 def weighted_estimates(survey: DataFrame) -> DataFrame:

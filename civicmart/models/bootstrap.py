@@ -18,7 +18,7 @@ def trust_bootstrap_intervals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, resamples: int = 2_000
 ) -> DataFrame:
     """Put a 95% resampling interval around mean trust in each wave and state."""
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     return bootstrap_means(survey, resamples)
 
 

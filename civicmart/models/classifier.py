@@ -33,7 +33,7 @@ def trust_classifier(
     The model is saved in the warehouse as ``trust_model``, and scoring uses the saved copy.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    eligible = warehouse.read("survey_responses").where(is_eligible())
+    eligible = warehouse.respondents().where(is_eligible())
     table = warehouse.table("trust_model")
     save_model(train(eligible.where(F.col("wave") < wave)), table)
     return score(load_model(table), eligible.where(F.col("wave") == wave))

@@ -20,7 +20,7 @@ def attitude_components(
 
     All waves count. A gap is filled with the item's mean, and items that don't vary are left out.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     scatter = item_scatter(survey.where(is_credible()), ITEMS)
     return spark.createDataFrame(principal_loadings(scatter, components))
 

@@ -20,7 +20,7 @@ def impute_income_band(
 
     Comparing ``predicted_band`` with ``reported_band`` on the ``held_out`` rows gives the error.
     """
-    return impute(Warehouse(spark, data_dir, warehouse_dir).read("survey_responses"))
+    return impute(Warehouse(spark, data_dir, warehouse_dir).respondents())
 
 
 def impute(survey: DataFrame) -> DataFrame:

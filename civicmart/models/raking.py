@@ -41,7 +41,7 @@ def rake_survey_weights(
     of each state, sex and age band.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    survey = warehouse.read("survey_responses").where(F.col("wave") == wave)
+    survey = warehouse.respondents().where(F.col("wave") == wave)
     adults = latest_period(warehouse.read("census_history")).selectExpr(
         "geo_id AS res_state", "over16_population AS target"
     )

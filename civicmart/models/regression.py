@@ -38,7 +38,7 @@ def trust_linear_model(
     A wave gives no rows if it has too few respondents, a single answer or collinear predictors.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return regress_trust(warehouse.read("survey_responses"), warehouse.read("census_history"))
+    return regress_trust(warehouse.respondents(), warehouse.read("census_history"))
 
 
 def gdp_trend_forecast(

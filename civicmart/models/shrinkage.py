@@ -27,7 +27,7 @@ def county_trust_shrinkage(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
 ) -> DataFrame:
     """Make county trust usable despite few respondents, by pulling it toward the state's mean."""
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).respondents()
     return shrink(survey.where(F.col("wave") == wave))
 
 

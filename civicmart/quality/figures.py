@@ -43,7 +43,7 @@ def join_coverage_audit(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     geo, (gdp, rpp, profile) = warehouse.read("dim_geo"), warehouse.histories()
-    eligible = warehouse.read("survey_responses").where(is_eligible())
+    eligible = warehouse.answers().where(is_eligible())
     by_fips = geo.selectExpr("geo_fips AS geo_key", "true AS expected")
     sides = {
         "gdp": (gdp.selectExpr("geofips AS geo_key", "timeperiod"), by_fips),

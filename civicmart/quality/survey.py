@@ -33,7 +33,7 @@ def survey_filter_funnel(
     Each count is part of the one before: ``records``, ``no_concern``, ``serious``, ``on_scale``
     (the respondents of the summary) and, among those, ``trusting``.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     return survey.groupBy("wave", res_state()).agg(
         F.count("*").alias("records"),
         F.count_if(has_no_concern()).alias("no_concern"),
@@ -50,7 +50,7 @@ def survey_column_profile(
 
     Here any code from 0 up is an answer. Of equally common answers the smallest is named.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).answers()
     code, rows = F.col("code"), F.col("rows")
     answer = F.when(code >= 0, code)
     kinds = {"null_cells": code.isNull(), "non_answers": code < 0, "answers": code >= 0}
@@ -75,7 +75,7 @@ def survey_resend_effect(
     The summary counts resent records each time. ``avg_trust_once`` takes only a person's most
     recently received eligible record of the wave, and so also applies corrections.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).respondents()
 
     def by_state(rows: DataFrame, count: str, mean: str) -> DataFrame:
         figures = [F.col("respondents").alias(count), mean_trust().alias(mean)]
@@ -94,7 +94,7 @@ def approx_survey_reach(
 
     The rows are sketched once per wave and state, and the coarser levels merge those sketches.
     """
-    survey = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    survey = Warehouse(spark, data_dir, warehouse_dir).respondents()
     counted = {"people": "case_id", "counties": "county_id"}
     sketches = survey.groupBy("wave", res_state()).agg(
         F.count("*").alias("records"),

@@ -19,7 +19,7 @@ def join_survey(
 ) -> DataFrame:
     """Every geography with its trust figures. Unknown state codes disappear here."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    summary = state_summary(warehouse.read("survey_responses"), wave)
+    summary = state_summary(warehouse.answers(), wave)
     return attach(warehouse.read("dim_geo"), "summary", summary)
 
 

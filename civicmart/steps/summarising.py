@@ -41,7 +41,7 @@ def conditional_count(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The counts behind each state's figures: respondents, summed answers and the trusting."""
-    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    responses = Warehouse(spark, data_dir, warehouse_dir).answers()
     eligible = responses.where(survey.is_eligible())
     return eligible.groupBy("wave", survey.res_state()).agg(*survey.trust_tallies())
 
@@ -58,7 +58,7 @@ def round_decimal(
 
 def group_mean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each state's mean trust answer."""
-    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    responses = Warehouse(spark, data_dir, warehouse_dir).answers()
     return trust_by_state_and_wave(responses).drop("perct_trust_in_gov")
 
 
@@ -66,20 +66,19 @@ def top_box_share(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each state's share of people who trust always or most of the time."""
-    responses = Warehouse(spark, data_dir, warehouse_dir).read("survey_responses")
+    responses = Warehouse(spark, data_dir, warehouse_dir).answers()
     return trust_by_state_and_wave(responses).drop("avg_trust_in_gov")
 
 
 def _readable_rows(warehouse: Warehouse, kept: Column) -> DataFrame:
-    return (
-        warehouse.read("survey_responses")
-        .where(kept)
-        .select(
-            "case_id",
-            "wave",
-            survey.res_state(),
-            F.col(CONCERN).alias("eligible_concern"),
-            F.col(SERIOUSNESS).alias("eligible_surv_seriousness"),
-            F.col(TRUST).alias("trust_in_gov"),
-        )
+    """Rows that were loaded from survey files have no ``case_id``."""
+    answers = warehouse.answers()
+    case_id = F.col("case_id") if "case_id" in answers.columns else F.lit(None).cast("bigint")
+    return answers.where(kept).select(
+        case_id.alias("case_id"),
+        "wave",
+        survey.res_state(),
+        F.col(CONCERN).alias("eligible_concern"),
+        F.col(SERIOUSNESS).alias("eligible_surv_seriousness"),
+        F.col(TRUST).alias("trust_in_gov"),
     )
