@@ -1,19 +1,25 @@
 """Tables in a relational database, read and written by executors over JDBC."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from civicmart.errors import ConfigurationError
+from civicmart.runtime.scratch import checkpoint
 from civicmart.runtime.session import is_local
 
 SETTINGS_PREFIX = "spark.civicmart.jdbc"
 
 _EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+_SAMPLED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -35,22 +41,75 @@ class Database:
         properties = {name: value for name, value in settings.items() if value is not None}
         return cls(url, properties, int(connections or cls.connections))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make these the table's schema and rows."""
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-        writer.jdbc(self.url, name, "overwrite", dict(self.properties))
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, a transaction for each connection.
 
-    def read(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
-        """The whole table, read in parallel.
+        They are computed first, or the few connections would also be all the tasks that do that.
+        """
+        writer = checkpoint(rows).write.options(numPartitions=self.connections, batchsize=10_000)
+        writer.jdbc(self.url, name, "append", dict(self.properties))
+
+    def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
+        """The whole table, read in parallel by ranges of an integer column if one is named.
 
-        Rows are shared out by the remainder of an integer column. Ranges of it would be uneven,
-        because ids come in blocks with wide gaps between them.
+        Ids come in blocks with wide gaps between them, so the ranges end at quantiles of a sample.
+        With an index on the column, each connection touches only its own rows.
         """
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        column = dialects.get(self.url).quoteIdentifier(split_by)
-        share = f"COALESCE(ABS(MOD({column}, {self.connections})), 0)"
-        shares = [f"{share} = {number}" for number in range(self.connections)]
-        return spark.read.jdbc(self.url, name, predicates=shares, properties=dict(self.properties))
+
+        def select(source: str, **options: list[str]) -> DataFrame:
+            return spark.read.jdbc(self.url, source, properties=dict(self.properties), **options)
+
+        if split_by is None or self.connections == 1:
+            return select(name)
+        column = self.dialect(spark).quoteIdentifier(split_by)
+        (count,) = select(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()
+        # A stride without the factors 2, 3 and 5 samples round numbers like any others.
+        stride = count // _SAMPLED_KEYS // 30 * 30 + 1
+        keys = select(f"(SELECT {column} FROM {name} WHERE MOD({column}, {stride}) = 0) sampled")
+        shares = [part / self.connections for part in range(1, self.connections)]
+        cuts = sorted(set(keys.select(F.percentile_approx(split_by, shares)).first()[0] or [0]))
+        between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
+        return select(name, predicates=ranges)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Whether the table exists."""
+        with self._connection(spark) as connection:
+            return _jdbc(spark, "JdbcUtils").tableExists(connection, self._options(spark, name))
+
+    def column_definitions(self, spark: SparkSession, schema: StructType) -> list[str]:
+        """Each column's quoted name and its type in this kind of database."""
+        dialect, utilities = self.dialect(spark), _jdbc(spark, "JdbcUtils")
+
+        def defined(column: StructField) -> str:
+            data_type = spark._jsparkSession.parseDataType(column.dataType.json())
+            stored_as = utilities.getJdbcType(data_type, dialect).databaseTypeDefinition()
+            return f"{dialect.quoteIdentifier(column.name)} {stored_as}"
+
+        return list(map(defined, schema))
+
+    def dialect(self, spark: SparkSession) -> JavaObject:
+        """What Spark knows of this kind of database's SQL."""
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _options(self, spark: SparkSession, name: str) -> JavaObject:
+        settings = {**self.properties, "url": self.url, "dbtable": name}
+        return _jdbc(spark, "JdbcOptionsInWrite")(spark._jvm.PythonUtils.toScalaMap(settings))
+
+    def _connection(self, spark: SparkSession) -> closing:
+        connect = self.dialect(spark).createConnectionFactory(self._options(spark, "any_table"))
+        return closing(connect.apply(-1))
 
 
 @contextmanager
@@ -80,3 +139,7 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def _jdbc(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
