@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from typing import get_args
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -30,6 +31,16 @@ _OPTION_HELP = {
     "single_line_records": "no field holds a line break, so files can be split over tasks",
     "regional_api": "address of the regional economy API",
     "census_api": "address of the census API",
+    "regional_dataset": "dataset of the regional API",
+    "census_dataset": "dataset of the census API",
+    "gdp_table": "the regional API's table of GDP",
+    "rpp_table": "the regional API's table of the price index",
+    "line_code": "line of the regional tables",
+    "tables": "tables of the regional API",
+    "variables": "variables of the census API",
+    "releases": "each wave's folder of CSV files, as WAVE=FOLDER",
+    "table_names": "other names for tables in the database, as TABLE=NAME",
+    "in_database": "use the database of the spark.civicmart.jdbc.* settings as the warehouse",
     "connections": "requests in flight at once",
     "pause_seconds": "wait before asking for an earlier year",
     "runs_per_commit": "archived runs replayed in one pass",
@@ -84,7 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        kind, _ = get_args(kind)
     flag, meaning = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
     if kind is bool:
         command.add_argument(flag, action="store_true", help=meaning)
@@ -94,13 +107,31 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     default = None if required else parameter.default
     command.add_argument(
         flag,
-        type=datetime.fromisoformat if kind is datetime else kind,
+        **_reading(kind),
         required=required,
         default=default,
         help=meaning + ("" if default is None else " (default: %(default)s)"),
     )
 
 
+def _reading(kind: type) -> dict:
+    """How argparse is to read one value, a list of them, or pairs of KEY=VALUE."""
+    if get_origin(kind) is Sequence:
+        return {"type": get_args(kind)[0], "nargs": "+"}
+    if get_origin(kind) is not Mapping:
+        return {"type": datetime.fromisoformat if kind is datetime else kind}
+
+    def pair(text: str) -> tuple:
+        return tuple(read(part) for read, part in zip(get_args(kind), _setting(text), strict=True))
+
+    return {"type": pair, "nargs": "+", "action": _StorePairs}
+
+
+class _StorePairs(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(values))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

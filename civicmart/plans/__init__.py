@@ -1,6 +1,6 @@
 """Batch jobs that fill, refresh and publish the warehouse."""
 
-from civicmart.plans.acquisition import fetch_sources, plan_source_requests
+from civicmart.plans.acquisition import fetch_chosen_indicators, fetch_sources, plan_source_requests
 from civicmart.plans.derived import (
     combine_indicators,
     county_indicators,
@@ -8,6 +8,7 @@ from civicmart.plans.derived import (
     indicator_year_panel,
     survey_state_summary,
 )
+from civicmart.plans.geography import extend_geography
 from civicmart.plans.history import (
     backfill_regional_history,
     regional_value_versions,
@@ -21,10 +22,18 @@ from civicmart.plans.loads import (
     load_rpp,
     load_survey_files,
     load_survey_release,
+    load_survey_wave,
     replace_survey_waves,
 )
 from civicmart.plans.publishing import database_round_trip, export_labelled_csv, publish_mart
-from civicmart.plans.runs import full_run, quarterly_refresh, resume_stopped_run, run_history
+from civicmart.plans.runs import (
+    database_refresh,
+    fetch_and_refresh,
+    full_run,
+    quarterly_refresh,
+    resume_stopped_run,
+    run_history,
+)
 from civicmart.plans.tables import (
     append_skip_existing,
     append_unique_gdp,
@@ -45,8 +54,12 @@ __all__ = [
     "combine_indicators",
     "county_indicators",
     "create_table_if_absent",
+    "database_refresh",
     "database_round_trip",
     "export_labelled_csv",
+    "extend_geography",
+    "fetch_and_refresh",
+    "fetch_chosen_indicators",
     "fetch_sources",
     "final_indicators",
     "full_run",
@@ -56,6 +69,7 @@ __all__ = [
     "load_rpp",
     "load_survey_files",
     "load_survey_release",
+    "load_survey_wave",
     "materialize_query",
     "plan_source_requests",
     "publish_mart",

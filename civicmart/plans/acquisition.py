@@ -1,21 +1,29 @@
 """Planning the API requests of a run, and fetching them."""
 
 import time
+from collections.abc import Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.defaults import RUN_TIME
-from civicmart.functions.dates import as_utc, candidate_years, load_stamp
+from civicmart.errors import ConfigurationError
+from civicmart.functions.dates import candidate_years, load_stamp, run_name
 from civicmart.operators.frames import union_all
-from civicmart.sources import responses
-from civicmart.sources.endpoints import Endpoints, with_attempts, with_sources
-from civicmart.sources.fetching import fetch
+from civicmart.operators.joins import lookup
+from civicmart.operators.picking import first_per_key
+from civicmart.schemas import INPUT_TABLES
+from civicmart.sources import census, regional, responses
+from civicmart.sources.endpoints import Endpoints, with_area, with_attempts, with_sources
+from civicmart.sources.fetching import REGIONAL, fetch
 from civicmart.storage.keyed import append_new
-from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 
+# Fetched payloads are numbered from here on, and landed ones must stay below.
+FIRST_FETCHED_ID = 1 << 62
+
 
 def plan_source_requests(
     spark: SparkSession,
@@ -46,27 +54,73 @@ def fetch_sources(
     regional_api: str,
     census_api: str,
     run_time: datetime = RUN_TIME,
+    gdp_table: str = Endpoints.gdp_table,
+    rpp_table: str = Endpoints.rpp_table,
+    line_code: int = Endpoints.line_code,
     connections: int = 8,
     pause_seconds: float = 10.0,
 ) -> DataFrame:
-    """Ask both APIs for every geography's newest figures, and land all answers in the warehouse.
+    """Ask both APIs for the newest figures of every area, and land all answers in the warehouse.
 
-    Each geography is one page. The answers join the warehouse's payload tables, where the loads
-    find them. Returns one row per attempt, like ``fetch_pages``.
+    The answers join the landed payloads, where loads and streams find both. Returns one row per
+    attempt, like ``fetch_pages``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    pages = with_sources(warehouse.read("dim_geo")).select(
-        "source", F.col("geo_id").alias("page_id"), "geo_id", "geo_fips", "geo_level"
-    )
-    url = Endpoints(regional_api, census_api).url()
-    attempts = fetch_pages(warehouse, pages, url, run_time, connections, pause_seconds)
-    is_census = F.col("source") == responses.CENSUS
-    _archive(warehouse.take_over("census_payloads"), attempts.where(is_census))
-    _archive(
-        warehouse.take_over("regional_payloads"),
-        attempts.where(~is_census).withColumnRenamed("source", "series"),
+    tables = {"gdp_table": gdp_table, "rpp_table": rpp_table, "line_code": line_code}
+    url = Endpoints(regional_api, census_api, **tables).area_url()
+    attempts = fetch_pages(warehouse, area_pages(warehouse), url, run_time, connections, pause_seconds)
+    archive(warehouse, attempts)
+    return attempts
+
+
+def fetch_chosen_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    regional_api: str,
+    census_api: str,
+    tables: Sequence[str] = (),
+    variables: Sequence[str] = (),
+    line_code: int = Endpoints.line_code,
+    regional_dataset: str = Endpoints.regional_dataset,
+    census_dataset: str = Endpoints.census_dataset,
+    run_time: datetime = RUN_TIME,
+    connections: int = 8,
+    pause_seconds: float = 10.0,
+) -> DataFrame:
+    """Fetch any regional tables and census variables, and rebuild one long table of them.
+
+    A request covers an area and either one table or all variables, and steps back on its own until
+    a year answers. ``chosen_indicators`` has a row for each geography and delivered figure.
+    """
+    if not tables and not variables:
+        raise ConfigurationError("Choose at least one regional table or census variable.")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    endpoints = Endpoints(
+        regional_api,
+        census_api,
+        regional_dataset,
+        line_code=line_code,
+        census_dataset=census_dataset,
+        census_variables=(census.NAME_HEADER, *variables),
     )
-    return attempts.drop("geo_id", "geo_fips", "geo_level")
+    geo = with_area(warehouse.read("dim_geo"))
+    # A null table stands for the census, which takes all variables in one request.
+    asked = F.lit([*dict.fromkeys(tables), *[None] * bool(variables)]).cast("array<string>")
+    pages = geo.select("area").distinct().withColumn("table", F.explode(asked))
+    pages = pages.withColumn("source", F.nvl2("table", F.lit(REGIONAL), F.lit(responses.CENSUS)))
+    url = endpoints.area_url(F.col("table"))
+    choice = sha256(repr((endpoints, list(tables))).encode()).hexdigest()[:12]
+    attempts = fetch_pages(warehouse, pages, url, run_time, connections, pause_seconds, choice)
+    figures = _chosen_figures(attempts.where("succeeded"), geo, variables)
+    return warehouse.rebuild("chosen_indicators", figures)
+
+
+def area_pages(warehouse: Warehouse) -> DataFrame:
+    """A page for each source and area, with a ``page_id`` that is the same in every run."""
+    areas = with_area(warehouse.read("dim_geo")).select("area").distinct()
+    return with_sources(areas.withColumn("page_id", F.xxhash64("area")))
 
 
 def fetch_pages(
@@ -76,6 +130,7 @@ def fetch_pages(
     run_time: datetime,
     connections: int = 8,
     pause_seconds: float = 0.0,
+    subject: str = "sources",
 ) -> DataFrame:
     """Fetch every page, stepping back one year after each failure, and land what came back.
 
@@ -83,12 +138,13 @@ def fetch_pages(
     without an address is skipped. The result has one row per attempt made, failed ones included.
 
     Each year's answers are written to a table before they are used, and the next year is asked
-    only for the failures. A restart reads finished years back instead of fetching them again.
+    only for the failures. A restart with the same run time and ``subject`` reads finished years back
+    instead of fetching them again.
     """
     landed: list[DataFrame] = []
     waiting = pages
     for attempt, year in enumerate(candidate_years(run_time), start=1):
-        table = warehouse.table(f"fetches/{as_utc(run_time):%Y%m%dT%H%M%S}/attempt_{attempt}")
+        table = warehouse.table(f"fetches/{run_name(run_time)}/{subject}/attempt_{attempt}")
         if not table.exists():
             if landed:
                 time.sleep(pause_seconds)
@@ -101,6 +157,27 @@ def fetch_pages(
     return union_all(landed)
 
 
+def archive(warehouse: Warehouse, attempts: DataFrame) -> None:
+    """Add the attempts to the fetched payloads once, with ids above all earlier ones."""
+    for name, payloads in as_payloads(attempts).items():
+        fetched = warehouse.fetched(name)
+        fetched.create_if_absent(INPUT_TABLES[name])
+        stored = fetched.read()
+        first_id = F.coalesce(stored.select(F.max("payload_id") + 1).scalar(), F.lit(FIRST_FETCHED_ID))
+        numbered = payloads.withColumn("payload_id", first_id + F.monotonically_increasing_id())
+        request = stored.drop("payload_id", "fetched_at", "http_status", "body").columns
+        append_new(fetched, numbered, request)
+
+
+def as_payloads(attempts: DataFrame) -> dict[str, DataFrame]:
+    """The attempts of the three sources by the payload table that they belong in."""
+    is_census = F.col("source") == responses.CENSUS
+    return {
+        "regional_payloads": attempts.where(~is_census).withColumnRenamed("source", "series"),
+        "census_payloads": attempts.where(is_census),
+    }
+
+
 def _attempt(requests: DataFrame, url: Column, run_time: datetime, connections: int) -> DataFrame:
     addressed = requests.withColumn("url", url).where(F.col("url").isNotNull())
     return fetch(addressed, connections).withColumns(
@@ -112,10 +189,31 @@ def _attempt(requests: DataFrame, url: Column, run_time: datetime, connections:
     )
 
 
-def _archive(payloads: Table, attempts: DataFrame) -> None:
-    """Add the attempts to a payload table once, with ids above all earlier ones."""
-    stored = payloads.read()
-    last_id = F.coalesce(stored.select(F.max("payload_id")).scalar(), F.lit(0))
-    numbered = attempts.withColumn("payload_id", last_id + 1 + F.monotonically_increasing_id())
-    request = stored.drop("payload_id", "fetched_at", "http_status", "body").columns
-    append_new(payloads, numbered, request)
+def _chosen_figures(answers: DataFrame, geo: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """What each answer says about the geographies of its own area; the first figure counts."""
+    of_tables = regional.records(answers.where(F.col("source") == REGIONAL)).selectExpr(
+        "geofips AS geo_fips",
+        "table AS indicator",
+        "area",
+        "request_year AS timeperiod",
+        "datavalue AS value",
+        "record_no AS place",
+    )
+    of_tables = first_per_key(of_tables.dropna(), ["area", "geo_fips", "indicator"], ["place"])
+    bodies = answers.where(F.col("source") == responses.CENSUS).withColumn("payload_id", F.col("area"))
+    of_variables = census.variable_cells(bodies).selectExpr(
+        "geo_id",
+        "variable AS indicator",
+        "payload_id AS area",
+        "timeperiod",
+        "value",
+        "struct(row_no, position) AS place",
+    )
+    of_variables = of_variables.dropna().where(F.col("indicator").isin(*variables))
+    of_variables = first_per_key(of_variables, ["area", "geo_id", "indicator"], ["place"])
+    placed = [
+        lookup(geo, of_tables, ["area", "geo_fips"], "inner"),
+        geo.join(of_variables, ["area", "geo_id"]),
+    ]
+    columns = ("geo_id", "indicator", "area", "timeperiod", "value")
+    return union_all(figures.select(*columns) for figures in placed)

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.defaults import RUN_TIME
+from civicmart.errors import ConfigurationError
 from civicmart.functions.dates import load_stamp
 from civicmart.operators.frames import union_labelled
 from civicmart.operators.indicators import Histories
 from civicmart.operators.picking import first_per_key
 from civicmart.runtime.concurrency import side_by_side
 from civicmart.runtime.scratch import checkpoint
-from civicmart.schemas import CENSUS_KEY, REGIONAL_HISTORY, REGIONAL_KEY
+from civicmart.schemas import CENSUS_KEY, PAYLOAD_TABLES, REGIONAL_HISTORY, REGIONAL_KEY
 from civicmart.sources import census
+from civicmart.storage.database import SETTINGS_PREFIX, Database
+from civicmart.storage.database_tables import DatabaseWarehouse
 from civicmart.storage.keyed import append_new, append_unique
 from civicmart.storage.warehouse import Warehouse
 
@@ -31,9 +34,10 @@ def scan_table(
     warehouse_dir: str | None = None,
     *,
     name: str = "gdp_history",
+    in_database: bool = False,
 ) -> DataFrame:
     """Read a whole table: the warehouse's own if it has one, else the input's."""
-    return Warehouse(spark, data_dir, warehouse_dir).read(name)
+    return _warehouse(spark, data_dir, warehouse_dir, in_database).read(name)
 
 
 def create_table_if_absent(
@@ -80,10 +84,17 @@ def append_skip_existing(
 
 
 def replace_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, name: str = "dim_geo"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    name: str = "dim_geo",
+    in_database: bool = False,
 ) -> DataFrame:
     """Replace the warehouse's copy of a table with the input's, such as new geographies."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    if name in PAYLOAD_TABLES:
+        raise ConfigurationError(f"'{name}' is read where it lands; a copy would never be used.")
+    warehouse = _warehouse(spark, data_dir, warehouse_dir, in_database)
     return warehouse.rebuild(name, warehouse.read_input(name))
 
 
@@ -109,6 +120,16 @@ def superseded_folders(
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
+def _warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, in_database: bool
+) -> Warehouse:
+    if not in_database:
+        return Warehouse(spark, data_dir, warehouse_dir)
+    if (database := Database.from_settings(spark)) is None:
+        raise ConfigurationError(f"Set {SETTINGS_PREFIX}.url to say which database is meant.")
+    return DatabaseWarehouse(spark, data_dir, database)
+
+
 def _import_history(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.table(name)
     table.create_if_absent(REGIONAL_HISTORY)

@@ -115,6 +115,12 @@ def deliver(payloads: DataFrame, run_time: datetime) -> Delivery:
     return Delivery(first.select(*history_columns(load_stamp(run_time))), rejects)
 
 
+def variables(payloads: DataFrame) -> DataFrame:
+    """One ``value`` per geography, year and variable: the first landed of ``variable_cells``."""
+    cells, order = variable_cells(payloads), [*LANDING_ORDER, "position"]
+    return first_per_key(cells, [*CENSUS_KEY, "variable"], order).drop("row_no", "position")
+
+
 def variable_cells(payloads: DataFrame) -> DataFrame:
     """One row per geography and variable of each payload, found by header name, not by position.
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ class Endpoints:
 
     regional_api: str = "https://regional.example/api/data/"
     census_api: str = "https://census.example/data"
+    regional_dataset: str = "Regional"
     gdp_table: str = "GDP"
     rpp_table: str = "SARPP"
     line_code: int = 1
@@ -28,37 +30,60 @@ class Endpoints:
 
     def url(self) -> Column:
         """The address for a ``dim_geo`` row, ``source`` and ``request_year``; null if one lacks."""
+        digits = F.col("geo_fips").cast("string")
+        fips = F.lpad(digits, F.greatest(F.length(digits), F.lit(_FIPS_WIDTH)), F.lit("0"))
+        place = F.concat("geo_level", F.lit(":"), F.col("geo_id").cast("string"))
+        return self._url(self._table_of_series(), fips, place)
+
+    def area_url(self, table: Column | None = None) -> Column:
+        """The address for all geographies of an ``area``, given ``source`` and ``request_year``.
+
+        The regional API is asked for ``table``, or else for that of the source's series.
+        """
+        whole = F.col("area")
+        within = F.concat(F.lit("county:*&in=state:"), F.substring_index(whole, ":", -1))
+        places = F.when(whole == "state", "state:*").otherwise(within)
+        return self._url(self._table_of_series() if table is None else table, F.upper(whole), places)
+
+    def _table_of_series(self) -> Column:
         source = F.col("source")
-        return (
-            F.when(source == "gdp", self._regional_url(self.gdp_table))
-            .when(source == "rpp", self._regional_url(self.rpp_table))
-            .when(source == CENSUS, self._census_url())
-        )
+        return F.when(source == "gdp", self.gdp_table).when(source == "rpp", self.rpp_table)
 
-    def _regional_url(self, table: str) -> Column:
-        digits = F.col("geo_fips").cast("string")
-        return F.concat(
-            F.lit(f"{self.regional_api}?method=GetData&datasetname=Regional&TableName={table}"),
+    def _url(self, table: Column, regional_places: Column, census_places: Column) -> Column:
+        year = F.col("request_year").cast("string")
+        variables = ",".join(map(quote_plus, self.census_variables))
+        of_census = F.concat(
+            F.lit(f"{self.census_api}/"),
+            year,
+            F.lit(f"/{self.census_dataset}?get={variables}&for="),
+            census_places,
+        )
+        of_regional = F.concat(
+            F.lit(f"{self.regional_api}?method=GetData"),
+            F.lit(f"&datasetname={quote_plus(self.regional_dataset)}&TableName="),
+            F.url_encode(table),
             F.lit(f"&LineCode={self.line_code}&Year="),
-            F.col("request_year").cast("string"),
+            year,
             F.lit("&GeoFips="),
-            F.lpad(digits, F.greatest(F.length(digits), F.lit(_FIPS_WIDTH)), F.lit("0")),
+            regional_places,
             F.lit("&ResultFormat=json"),
         )
+        return F.when(F.col("source") == CENSUS, of_census).otherwise(of_regional)
 
-    def _census_url(self) -> Column:
-        return F.concat(
-            F.lit(f"{self.census_api}/"),
-            F.col("request_year").cast("string"),
-            F.lit(f"/{self.census_dataset}?get={','.join(self.census_variables)}&for="),
-            F.col("geo_level"),
-            F.lit(":"),
-            F.col("geo_id").cast("string"),
-        )
+
+def with_area(geo: DataFrame) -> DataFrame:
+    """States and counties with the ``area`` whose one request covers them.
+
+    That is ``state`` for all states, and such as ``county:6`` or ``county:none`` for the counties
+    of one state or of none.
+    """
+    level, state = F.col("geo_level"), F.coalesce(F.col("state_id").cast("string"), F.lit("none"))
+    area = F.when(level == "state", "state").otherwise(F.concat(F.lit("county:"), state))
+    return geo.where(level.isin("state", "county")).withColumn("area", area)
 
 
 def with_sources(geo: DataFrame) -> DataFrame:
-    """Each geography once for every API ``source``."""
+    """Each geography or area once for every API ``source``."""
     return geo.withColumn("source", F.explode(F.lit([*SERIES, CENSUS])))
 
 

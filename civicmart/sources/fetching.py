@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
+from hashlib import sha256
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
@@ -16,11 +17,13 @@ from civicmart.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The source of a request for any other table of the regional API than the two series.
+REGIONAL = "regional"
+
 # For each source: the query parameter that carries its access key, and the environment variable
 # on the executors that holds it.
 ACCESS_KEYS = {
-    "gdp": ("UserID", "CIVICMART_REGIONAL_KEY"),
-    "rpp": ("UserID", "CIVICMART_REGIONAL_KEY"),
+    **dict.fromkeys(("gdp", "rpp", REGIONAL), ("UserID", "CIVICMART_REGIONAL_KEY")),
     "census": ("key", "CIVICMART_CENSUS_KEY"),
 }
 
@@ -75,7 +78,7 @@ def request(url: str, timeout_seconds: float) -> Answer:
         if urlsplit(url).scheme in ("http", "https"):
             with urlopen(url, timeout=timeout_seconds) as response:
                 return response.status, response.read().decode(errors="replace"), None
-        file_system, path = FileSystem.from_uri(url)
+        file_system, path = FileSystem.from_uri(mirror_file(url))
         with file_system.open_input_stream(path) as stream:
             return None, stream.read().decode(errors="replace"), None
     except HTTPError as refusal:
@@ -84,6 +87,12 @@ def request(url: str, timeout_seconds: float) -> Answer:
         return None, None, type(failure).__name__
 
 
+def mirror_file(url: str) -> str:
+    """Where a mirror in files keeps an answer: below the address's path, by its query's hash."""
+    path, _, query = url.partition("?")
+    return f"{path.rstrip('/')}/{sha256(query.encode()).hexdigest()}.json" if query else path
+
+
 def _error_page(refusal: HTTPError) -> str | None:
     try:
         return refusal.read().decode(errors="replace")

@@ -31,3 +31,11 @@ def test_an_expected_failure_is_one_line_and_a_failing_status(land, capsys):
         main(["load_gdp", "--data-dir", data_dir, "--run-time", "2040-03-28"])
     assert exited.value.code == 1
     assert capsys.readouterr().err == "civicmart: 'gdp' has no answer for 2034 to 2039.\n"
+
+
+def test_options_can_be_lists_and_pairs():
+    parse = build_parser().parse_args
+    shared = ["--data-dir", "inputs", "--run-time", "2025-12-28"]
+    hosts = ["--regional-api", "a", "--census-api", "b"]
+    assert parse(["load_survey_release", *shared, "--releases", "2020=a=b"]).releases == {2020: "a=b"}
+    assert parse(["fetch_chosen_indicators", *shared, *hosts, "--tables", "A", "B"]).tables == ["A", "B"]

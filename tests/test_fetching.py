@@ -1,6 +1,7 @@
 """Fetching from a mirror of the APIs in files, and from a faked web service."""
 
 import io
+import json
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -8,12 +9,24 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
-from civicmart import plans
+from civicmart import plans, streaming
 from civicmart.defaults import RUN_TIME
+from civicmart.errors import NoPublishedYearError
 from civicmart.plans.acquisition import fetch_pages
 from civicmart.sources import fetching
 from civicmart.storage.warehouse import Warehouse
-from tests.building import UNPUBLISHED, census_cells, census_payload, envelope, geography, record
+from tests.building import (
+    CENSUS_HEADER,
+    UNPUBLISHED,
+    census_cells,
+    envelope,
+    geography,
+    record,
+    regional_payload,
+    response,
+    survey_csv,
+    survey_file,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -24,6 +37,30 @@ def mirror(folder: Path, files: dict[str, str]) -> str:
     return folder.as_uri()
 
 
+@pytest.fixture
+def apis(tmp_path: Path) -> dict:
+    """The options of a fetch from a mirror with a few made-up answers."""
+
+    def regional(table: str, year: int, area: str) -> str:
+        query = f"TableName={table}&LineCode=1&Year={year}&GeoFips={area}&ResultFormat=json"
+        return f"regional?method=GetData&datasetname=Regional&{query}"
+
+    def census(variables: list[str], year: int, area: str) -> str:
+        return f"census/{year}/acs/acs1/profile?get={','.join(variables)}&for={area}"
+
+    chosen = [["B", "NAME", "county", "A", "C"], ["1.5", "One", "101", "2", "3"], ["-9", "Two", "102"]]
+    answers = {
+        regional("GDP", 2024, "STATE"): envelope([record(1000, 5)]),
+        regional("SARPP", 2022, "STATE"): envelope([record(1000, 90, 2022)]),
+        regional("JOBS", 2023, "COUNTY:6"): envelope([record(6001, 8), record(1000, 9)]),
+        census(CENSUS_HEADER[:-1], 2023, "state:*"): json.dumps([CENSUS_HEADER, census_cells(1)]),
+        census(["NAME", "A", "B"], 2021, "county:*&in=state:6"): json.dumps(chosen),
+    }
+    service = mirror(tmp_path / "service", {fetching.mirror_file(u): b for u, b in answers.items()})
+    hosts = {"regional_api": f"{service}/regional", "census_api": f"{service}/census"}
+    return {**hosts, "connections": 2, "pause_seconds": 0}
+
+
 def test_each_page_steps_back_until_it_answers_and_a_restart_asks_nothing(
     spark, tmp_path, warehouse_dir
 ):
@@ -46,22 +83,55 @@ def test_each_page_steps_back_until_it_answers_and_a_restart_asks_nothing(
     assert_same_rows(fetch_pages(warehouse, pages, url, RUN_TIME), attempts)
 
 
-def test_fetched_answers_are_archived_once_and_can_be_loaded(spark, land, tmp_path, warehouse_dir):
-    files = {
-        "regional": envelope([record(1000)]),
-        "census/2023/acs/acs1/profile": census_payload(1, [census_cells(1)])["body"],
-    }
-    service = mirror(tmp_path / "service", files)
-    places = (spark, land(dim_geo=[geography(1), geography(2, None, geo_fips=None)]), warehouse_dir)
-    apis = {"regional_api": f"{service}/regional", "census_api": f"{service}/census"}
+def test_fetched_and_landed_payloads_form_one_archive(spark, land, apis, warehouse_dir):
+    inputs = {"dim_geo": [geography(1), geography(2)], "survey_responses": []}
+    places = (spark, land(**inputs, regional_payloads=[]), warehouse_dir)
     for _ in range(2):
-        plans.fetch_sources(*places, **apis, connections=2, pause_seconds=0)
+        attempts = plans.fetch_sources(*places, **apis)
+    land(regional_payloads=[regional_payload(1, [record(2000, 7)], page_id=attempts.first().page_id)])
 
     archive = Warehouse(*places).read("census_payloads")
-    assert rows_of(archive, "page_id", "request_year") == [(1, 2023), (1, 2024)]
+    assert rows_of(archive, "request_year") == [(2023,), (2024,)]
     assert archive.select("payload_id").distinct().count() == 2
-    assert rows_of(plans.load_census(*places), "geo_id", "timeperiod") == [(1, 2023)]
-    assert rows_of(plans.load_rpp(*places), "geofips", "timeperiod") == [(1000, 2024)]
+    final = plans.quarterly_refresh(*places)
+    assert rows_of(final, "geo_id", "gdp_value", "acs_timeperiod") == [(1, 5, 2023), (2, 7, None)]
+    live = streaming.stream_regional_upsert(*places).where("series = 'gdp'")
+    assert rows_of(live, "geofips", "datavalue", "sightings") == [(1000, 5, 1), (2000, 7, 1)]
+
+
+def test_a_run_fetches_loads_and_rebuilds_once(spark, land, apis, warehouse_dir):
+    survey = [survey_file(1, survey_csv([response()]))]
+    places = (spark, land(dim_geo=[geography(1), geography(2)], survey_files=survey), warehouse_dir)
+    final = plans.fetch_and_refresh(*places, **apis)
+
+    columns = ("geo_id", "avg_trust_in_gov", "gdp_per_capita", "rpp_timeperiod")
+    assert rows_of(final, *columns) == [(1, 3, 5_000, 2022), (2, None, None, None)]
+    assert plans.fetch_and_refresh(*places, **apis).inputFiles() == final.inputFiles()
+    events = plans.run_history(*places).select("step", "status").collect()
+    assert (events[1], events[-1]) == (("fetch", "completed"), ("run", "completed"))
+
+
+def test_a_source_without_any_answer_fails_the_run(spark, land, apis, warehouse_dir):
+    places = (spark, land(dim_geo=[geography(1)], survey_files=[]), warehouse_dir)
+    with pytest.raises(NoPublishedYearError, match="rpp"):
+        plans.fetch_and_refresh(*places, **apis, rpp_table="UNKNOWN")
+    assert plans.run_history(*places).tail(1)[0].status == "failed"
+    assert Warehouse(*places).read("regional_payloads").where("series = 'rpp'").count() == 6
+
+
+def test_any_table_and_variable_can_be_fetched_by_area(spark, land, apis, warehouse_dir):
+    counties = [geography(at, "county", geo_fips=6001, state_id=6) for at in (101, 102)]
+    places = (spark, land(dim_geo=[geography(1), *counties, geography(9, None)]), warehouse_dir)
+    chosen = plans.fetch_chosen_indicators(*places, **apis, tables=["GDP", "JOBS"], variables=["A", "B"])
+    assert rows_of(chosen) == [
+        (1, "GDP", "state", 2024, 5),
+        (101, "A", "county:6", 2021, 2),
+        (101, "B", "county:6", 2021, 1.5),
+        (101, "JOBS", "county:6", 2023, 8),
+        (102, "JOBS", "county:6", 2023, 8),
+    ]
+    other_choice = plans.fetch_chosen_indicators(*places, **apis, tables=["SARPP"])
+    assert rows_of(other_choice) == [(1, "SARPP", "state", 2022, 90)]
 
 
 def test_an_access_key_goes_only_to_its_own_source_and_only_encrypted():

@@ -5,6 +5,8 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from civicmart import plans
 from civicmart.errors import ConfigurationError
@@ -12,6 +14,8 @@ from civicmart.plans.publishing import EXPORT_DECIMALS
 from civicmart.storage.catalog import Layer
 from civicmart.storage.csv_export import CsvExport, as_labelled_text
 from civicmart.storage.database import SETTINGS_PREFIX, Database, configured_or_embedded
+from civicmart.storage.database_tables import DatabaseTable
+from civicmart.storage.warehouse import Warehouse
 from tests.awkward import NAMES
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 
@@ -50,14 +54,56 @@ def test_an_export_replaces_the_earlier_one_and_any_csv_reader_gets_its_text(spa
     assert rows_of(export.read(rows.columns)) == expected
 
 
-def test_a_database_table_is_replaced_and_read_whole_in_parallel(spark):
-    ids = [(None,), (-(2**63),), (-3,), (0,), (5,), (2**63 - 1,)]
-    with configured_or_embedded(spark) as database:
-        database.replace("places", spark.createDataFrame([("earlier",)], "name string"))
-        database.replace("places", spark.createDataFrame(ids, "geo_id bigint"))
-        stored = database.read(spark, "places", "geo_id")
-        assert rows_of(stored) == ids
-        assert stored.rdd.getNumPartitions() == database.connections
+@pytest.fixture
+def database(spark, configure):
+    """An embedded database that the session's settings name."""
+    with configured_or_embedded(spark) as embedded:
+        settings = {"url": embedded.url, **embedded.properties}
+        configure({f"{SETTINGS_PREFIX}.{name}": value for name, value in settings.items()})
+        yield embedded
+
+
+def test_a_database_table_is_replaced_and_read_whole_by_even_ranges(spark, database):
+    blocks = [*range(-1_000, 0), *range(10**12, 10**12 + 3_000_000, 1_000)]
+    ids = [(number,) for number in (None, -(2**63), *blocks, 2**63 - 1)]
+    table = DatabaseTable(spark, database, "places")
+    table.replace(spark.createDataFrame([("earlier",)], "name string"))
+    table.replace(spark.createDataFrame(ids, "geo_id bigint"))
+
+    assert rows_of(table.read()) == ids
+    ranges = table.read().groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("geo_id"), F.max("geo_id"))
+    _, sizes, lowest, highest = zip(*rows_of(ranges))
+    assert sizes == pytest.approx([1_000] * database.connections, abs=5)
+    assert all(end < start for end, start in zip(highest, lowest[1:]))
+
+
+def test_an_append_to_a_database_takes_effect_wholly_or_not_at_all(spark, database):
+    table = DatabaseTable(spark, database, "keyed", ["geo_id"])
+    table.create_if_absent("geo_id bigint")
+    table.append(spark.range(99, 100).toDF("geo_id"))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.append(spark.range(100).toDF("geo_id"))
+    assert rows_of(table.read()) == [(99,)]
+
+
+def test_a_table_can_be_replaced_in_the_database_and_scanned_there(spark, awkward_dir, database):
+    plans.replace_table(spark, awkward_dir, name="gdp_history", in_database=True)
+    scanned = plans.scan_table(spark, "no inputs", name="gdp_history", in_database=True)
+    assert_same_rows(scanned, plans.scan_table(spark, awkward_dir, name="gdp_history"))
+
+
+def test_a_refresh_in_the_database_equals_one_in_files(spark, awkward_dir, warehouse_dir, database):
+    names = {"final_table": "published"}
+    first, second = (plans.database_refresh(spark, awkward_dir, table_names=names) for _ in range(2))
+    plans.load_survey_files(spark, awkward_dir, warehouse_dir)
+    in_files = plans.quarterly_refresh(spark, awkward_dir, warehouse_dir)
+
+    assert_same_rows(second, first)
+    assert_same_rows(DatabaseTable(spark, database, "published").read(), in_files)
+    warehouse = Warehouse(spark, awkward_dir, warehouse_dir)
+    stamped = dict(rows_of(first, "table_name", "stamped_rows"))
+    added = warehouse.read("gdp_history").count() - warehouse.read_input("gdp_history").count()
+    assert (len(stamped), stamped["gdp"], stamped["final"]) == (8, added, None)
 
 
 def test_database_settings_come_from_the_session_and_are_never_shown(spark, configure):

@@ -1,29 +1,43 @@
 """Reading survey releases. The broken bytes and cells are made up for the tests."""
 
+import csv
+import io
+import re
+from decimal import Decimal
+
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from civicmart import plans, steps
+from civicmart import analysis, plans, steps
 from civicmart.codebook import CODED_COLUMNS, HEADER_NAMES, HOME_STATE, TRUST
-from civicmart.sources.survey_files import deliver, read_release, split_csv
+from civicmart.errors import ConfigurationError
+from civicmart.sources.csv_text import integers, record_lines
+from civicmart.sources.survey_files import deliver, read_release
 from civicmart.storage.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.building import response, survey_csv, survey_file
 from tests.comparing import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize(
-    ("text", "expected"),
-    [
-        ("", [[]]),
-        ("\N{BYTE ORDER MARK}\r\na,b\r\n\r\n1,\r\n", [["a", "b"], ["1", ""]]),
-        ('a\n"x, ""y""\n\nz\\"\n""\n \n', [["a"], ['x, "y"\n\nz\\'], [""], [" "]]),
-        ('a\nsix" nail,1\n"never closed\n2', [["a"], ['six" nail', "1"], ["never closed\n2"]]),
-        ("a\n1\r2", [["a"], ["1\N{REPLACEMENT CHARACTER}2"]]),
-    ],
-)
-def test_text_is_split_into_records(text, expected):
-    header, records = split_csv(text)
-    assert [header, *records] == expected
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "1", " ", "a\\"])).map("".join))
+@example("\N{BYTE ORDER MARK}\r\n7,b\r\n\r\n1,\r\n")
+@example('a\n"x, ""y""\n\nz\\"\n""\n \n')
+@example('a\nsix" nail,1\n"never closed\n2')
+def test_texts_give_the_records_and_numbers_that_pythons_reader_finds(text):
+    reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+    expected = [[int(f) if re.fullmatch(r" *\d{1,18} *", f) else None for f in row] for row in reader]
+    lines, _ = record_lines(pa.array([text]))
+    found = [integers(pa.array(line.split(","))).to_pylist() for line in lines.to_pylist()]
+    assert found == list(filter(None, expected))
+
+
+def test_a_stray_carriage_return_ends_no_record_and_a_quote_ends_with_its_text():
+    lines, owners = record_lines(pa.array(['1\r2\n"open', "", "3"]))
+    assert (lines.to_pylist(), owners.to_pylist()) == (["1\r2", '"open', "3"], [0, 0, 2])
 
 
 def test_every_code_is_found_by_name_in_files_of_any_order_and_size(spark, land):
@@ -36,7 +50,7 @@ def test_every_code_is_found_by_name_in_files_of_any_order_and_size(spark, land)
         survey_file(2, survey_csv([answers(case) for case in range(1, 5_001)])),
     ]
     places = [(1, 1), *((2, number) for number in range(1, 5_001))]
-    expected = [(2020, file, number, *answers(number).values()) for file, number in places]
+    expected = [(2020, file, number, *answers(number).values(), []) for file, number in places]
     assert rows_of(steps.select_survey_columns(spark, land(survey_files=files))) == expected
 
 
@@ -54,16 +68,69 @@ def test_invalid_bytes_are_replaced(spark, land):
     assert rows_of(decoded) == [(1, "a\N{REPLACEMENT CHARACTER}b")]
 
 
-def test_files_without_all_columns_are_set_aside(spark, land, warehouse_dir):
-    contents = [survey_csv([response()]), "", survey_csv([response()], HEADER_NAMES[1:])]
-    data_dir = land(survey_files=[survey_file(*each) for each in enumerate(contents)])
+def test_incomplete_and_repeated_files_are_set_aside_but_can_be_traced(spark, land, warehouse_dir):
+    whole = survey_csv([response()])
+    contents = [whole, "", survey_csv([response()], HEADER_NAMES[1:]), whole]
+    files = [*(survey_file(*each) for each in enumerate(contents)), survey_file(4, whole, 2024)]
+    data_dir = land(survey_files=files)
 
-    assert rows_of(plans.load_survey_files(spark, data_dir, warehouse_dir), "file_id") == [(0,)]
+    assert rows_of(plans.load_survey_files(spark, data_dir, warehouse_dir), "file_id") == [(0,), (4,)]
     rejects = Warehouse(spark, data_dir, warehouse_dir).read("survey_rejects")
     assert rows_of(rejects, "file_id", "reason", "missing_columns") == [
         (1, "empty_file", sorted(HEADER_NAMES)),
         (2, "missing_columns", ["V200005"]),
+        (3, "repeated_file", []),
     ]
+    traced = rows_of(steps.select_survey_columns(spark, data_dir), "file_id", TRUST, "missing_columns")
+    assert traced == [(0, 3, []), (2, 3, ["V200005"]), (3, 3, []), (4, 3, [])]
+
+
+def test_raw_files_start_an_empty_warehouse_and_can_be_loaded_again(spark, tmp_path, warehouse_dir):
+    first, other = survey_csv([response(trust=1), response(trust=4)]), survey_csv([response(trust=-9)])
+    files = {"a/1.csv": first, "a/copy of 1%.csv": first, "a/empty.csv": "", "b/1.csv": other}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    places = (spark, str(tmp_path / "no inputs"), warehouse_dir)
+    releases = {2020: str(tmp_path / "a"), 2024: str(tmp_path / "b")}
+
+    for _ in range(2):
+        assert rows_of(plans.load_survey_release(*places, releases=releases)) == [
+            (2020, 1, 2, 2 * 87, 2, Decimal("2.5"), Decimal("0.5")),
+            (2024, 1, 1, 87, 0, None, None),
+        ]
+    rejects = Warehouse(*places).read("survey_rejects")
+    assert rows_of(rejects, "reason") == [("empty_file",), ("repeated_file",)]
+
+
+@pytest.mark.parametrize("load", [plans.replace_survey_waves, plans.full_run])
+def test_after_a_load_every_job_agrees_with_the_summary(spark, land, warehouse_dir, load):
+    tables = awkward_tables()
+    if load is plans.full_run:
+        del tables["survey_responses"]
+    places = (spark, land(**tables), warehouse_dir)
+    load(*places)
+
+    summary = rows_of(plans.survey_state_summary(*places), "res_state", "avg_trust_in_gov")
+    by_wave = analysis.survey_wave_change(*places).where("timeperiod = 2020")
+    by_item = analysis.survey_item_summary(*places).where(f"wave = 2020 AND item = '{TRUST}'")
+    joined = rows_of(steps.join_survey(*places).select("geo_id", "avg_trust_in_gov").dropna())
+    assert rows_of(by_wave, "res_state", "avg_trust_in_gov") == summary
+    assert rows_of(by_item, "res_state", "mean_answer") == summary
+    assert joined and set(joined) <= set(summary)
+    assert analysis.trust_indicator_correlation(*places).count() == 10
+
+
+def test_the_responses_are_published_unchanged_after_a_load(spark, awkward_dir, warehouse_dir):
+    plans.load_survey_files(spark, awkward_dir, warehouse_dir)
+    plans.publish_mart(spark, awkward_dir, warehouse_dir, staging_name="loaded", mart_name="served")
+    responses = Warehouse(spark, awkward_dir).read("survey_responses")
+    assert_same_rows(spark.table("loaded.survey_responses"), responses)
+
+
+def test_a_job_that_needs_weights_says_that_files_have_none(spark, land):
+    with pytest.raises(ConfigurationError, match="weight"):
+        analysis.weighted_trust_estimates(spark, land(survey_files=[]))
 
 
 def test_a_release_replaces_only_its_waves_and_can_be_repeated(spark, land, warehouse_dir):
@@ -83,7 +150,7 @@ def test_a_release_in_storage_reads_like_a_landed_one(spark, land, frame, tmp_pa
     (tmp_path / "release.csv").write_bytes(content)
     data_dir = land(survey_responses=[response(wave=2020), response(wave=2024)])
 
-    loaded = plans.load_survey_release(
+    loaded = plans.load_survey_wave(
         spark, data_dir, warehouse_dir, csv_path=str(tmp_path / "release.csv"), wave=2024
     )
     landed = deliver(frame("survey_files", [survey_file(1, content, 2024)])).rows
