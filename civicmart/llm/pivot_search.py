@@ -65,7 +65,7 @@ def build_index(
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("radius")
         matrix = _matrix(table["vector"].combine_chunks(), width)
-        members = _records(table["id"].to_numpy(), table["radius"].to_numpy(), matrix)
+        members = records(table["id"].to_numpy(), table["radius"].to_numpy(), matrix)
         return table.select(["cell", "shard"])[:1].append_column("members", [[members.tobytes()]])
 
     schema = "pivot int, cell int, radius double, norm double"
@@ -164,7 +164,7 @@ def _route(queries: DataFrame, pivots: np.ndarray, cells: pd.DataFrame, home: bo
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in (block.values for batch in batches for block in batch["queries"]):
             ids, floors, vectors = block.flatten()
-            asking = _records(ids.to_numpy(), floors.to_numpy(), _matrix(vectors, pivots.shape[1]))
+            asking = records(ids.to_numpy(), floors.to_numpy(), _matrix(vectors, pivots.shape[1]))
             distances, norms = _distances(asking["vector"], pivots), _norms(asking["vector"])
             nearest = distances.argmin(axis=1)
             for cell in cells.itertuples():
@@ -219,11 +219,11 @@ def _fit_pivots(sample: np.ndarray, n_pivots: int, n_bands: int) -> tuple[np.nda
 
 
 def _layout(width: int) -> np.dtype:
-    """A packed vector. Its key is the radius of an indexed vector, and the floor of a query."""
     return np.dtype([("id", "<i8"), ("key", "<f8"), ("vector", "<f8", (width,))])
 
 
-def _records(ids: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def records(ids: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Packed vectors. The key is the radius of an indexed vector, and the floor of a query."""
     return np.asarray(np.rec.fromarrays([ids, keys, vectors], dtype=_layout(vectors.shape[1])))
 
 

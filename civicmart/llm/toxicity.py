@@ -75,7 +75,7 @@ def fit_chain(
     fold_of = table["draw"].to_numpy() % folds
     links = []
     for category, marks in zip(categories, truth):
-        link, out_of_fold = _fit_link(category, features, len(terms), marks, fold_of)
+        link, out_of_fold = fit_link(category, features, len(terms), marks, fold_of)
         features = features.beside(out_of_fold[:, np.newaxis])
         links.append(link)
     return Chain(terms, links)
@@ -102,7 +102,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, *, text_column: str = "text")
     return with_computed(docs, whole_text(text_column), schema, kernel)
 
 
-def _fit_link(
+def fit_link(
     category: str, features: SparseRows, n_terms: int, marks: np.ndarray, fold_of: np.ndarray
 ) -> tuple[Link, np.ndarray]:
     """A category's link, and each example's probability by a model of the other folds."""
