@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicmart.codebook import AGE, EDUCATION, INCOME_BAND, PARTY, SCALES, SEX, TRUST
 from civicmart.defaults import SURVEY_WAVE
 from civicmart.functions.numbers import add_up, clamp
-from civicmart.functions.survey import is_eligible, scale_answer
+from civicmart.functions.survey import age_band, is_eligible, scale_answer
 from civicmart.models.features import (
     ECONOMIC_FEATURES,
     county_features,
@@ -27,7 +27,6 @@ from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.warehouse import Warehouse
 
 _TRAITS = (PARTY, AGE, EDUCATION, SEX, INCOME_BAND)
-_ANSWERS = (*_TRAITS, TRUST)
 _PREDICTORS = ("intercept", *ECONOMIC_FEATURES)
 _PARTS = ("explained", "rest")
 
@@ -48,32 +47,41 @@ def county_trust_multilevel(
     ``raw_mean`` is the county's own sample mean, and ``estimate`` the model's. The fewer
     respondents a county has, the more it leans on its state and economy.
     """
+    return _estimate(Warehouse(spark, data_dir, warehouse_dir), wave)
+
+
+def county_trust_poststratified(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, wave: int = SURVEY_WAVE
+) -> DataFrame:
+    """Estimate the trust of every county's adults, weighting sex, age and education by the census.
+
+    This corrects for who answers the survey. The columns are those of ``county_trust_multilevel``.
+    A county without a usable count in ``county_adults`` has its mix estimated from the sample.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    # The list of states is fixed and short, whatever the size of the other tables.
-    states = warehouse.read("dim_state").select("state_id").collect()
-    return estimate_counties(
-        warehouse.respondents().where(F.col("wave") == wave),
-        county_features(warehouse.read("dim_geo"), warehouse.histories()),
-        sorted(state.state_id for state in states),
-    )
+    return _estimate(warehouse, wave, warehouse.read("county_adults"))
 
 
-def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[int]) -> DataFrame:
+def estimate_counties(
+    survey: DataFrame, features: DataFrame, state_ids: list[int], adults: DataFrame | None = None
+) -> DataFrame:
     """One row per county of ``features``. Those outside ``state_ids`` are pooled as one more state.
 
     The survey is read once, into sums per county. What leaves the cluster is one row of sums for
     the slopes, and one for each state and county size; n respondents allow under sqrt(2n) sizes.
+    With ``adults``, the traits are those that the census counts, and their mix is taken from it.
     """
+    traits = _scale_traits() if adults is None else _census_traits(F.col(SEX), age_band(), F.col(EDUCATION))
     state = F.array_position(F.lit(state_ids).cast("array<bigint>"), F.col("state_id"))
     county_rows = checkpoint(
-        features.join(_answer_sums(survey), "geo_id", "left").withColumn("state", state)
+        features.join(_answer_sums(survey, traits), "geo_id", "left").withColumn("state", state)
     )
-    slopes, noises = _fit_traits(county_rows)
+    slopes, noises = _fit_traits(county_rows, list(traits))
 
-    explained = add_up(F.col(trait) * slope for trait, slope in zip(_TRAITS, slopes, strict=True))
+    explained = add_up(F.col(trait) * slope for trait, slope in zip(traits, slopes, strict=True))
     inputs = (
         standardise(county_rows, ECONOMIC_FEATURES)
-        .fillna(0, ["state", "respondents", *_ANSWERS])
+        .fillna(0, ["state", "respondents", *traits, TRUST])
         .select(
             "geo_id",
             "state_id",
@@ -89,6 +97,11 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
     sums = _size_sums(inputs, state_count=len(state_ids) + 1)
     models = {part: fit_pooled(sums[part], noises[part]) for part in _PARTS}
 
+    if adults is None:
+        inputs = inputs.withColumn("counted", F.lit(None).cast("double"))
+    else:
+        counted = _census_mix(adults).select("geo_id", explained.alias("counted"))
+        inputs = inputs.join(counted, "geo_id", "left")
     estimate, margin = _midpoint(TRUST) + F.col("fit.offset"), _Z_95 * F.col("fit.std_error")
     raw_mean = _midpoint(TRUST) + F.col(TRUST)
     return inputs.withColumn("fit", _prediction(models)).select(
@@ -103,43 +116,80 @@ def estimate_counties(survey: DataFrame, features: DataFrame, state_ids: list[in
     )
 
 
+def _estimate(warehouse: Warehouse, wave: int, adults: DataFrame | None = None) -> DataFrame:
+    # The list of states is fixed and short, whatever the size of the other tables.
+    states = warehouse.read("dim_state").select("state_id").collect()
+    return estimate_counties(
+        warehouse.respondents().where(F.col("wave") == wave),
+        county_features(warehouse.read("dim_geo"), warehouse.histories()),
+        sorted(state.state_id for state in states),
+        adults,
+    )
+
+
 def _midpoint(name: str) -> float:
     return sum(SCALES[name]) / 2
 
 
-def _answer_sums(survey: DataFrame) -> DataFrame:
-    """Per county: means and product sums of the answers around their scale's midpoint.
+def _scale_traits() -> dict[str, Column]:
+    """Each trait from -1 to 1 along its scale, and null without an answer."""
+    return {n: (scale_answer(n) - _midpoint(n)) / (SCALES[n][1] - _midpoint(n)) for n in _TRAITS}
 
-    A missing trait is put at the midpoint.
-    """
 
-    def centred(name: str) -> Column:
-        return F.coalesce(scale_answer(name) - _midpoint(name), F.lit(0.0)).alias(name)
+def _census_traits(sex: Column, band: Column, education: Column) -> dict[str, Column]:
+    """Each category of the census as 1, or -1 for its trait's first, which the others imply."""
+    categories = {
+        "sex": (sex, (1, 2)),
+        "age": (band, ("18-34", "35-64", "65+")),
+        "education": (education, (1, 2, 3, 4, 5)),
+    }
+    return {
+        f"{name}_{at}": F.when(trait == value, 1.0).when(trait == first, -1.0).otherwise(0.0)
+        for name, (trait, (first, *others)) in categories.items()
+        for at, value in enumerate(others)
+    }
+
+
+def _census_mix(adults: DataFrame) -> DataFrame:
+    """The mean of each census trait over a county's adults. Missing counts are left out."""
+    traits = _census_traits(F.col("sex"), F.col("age_band"), F.col("education"))
+    count = F.col("adults").cast("double")
+    means = ((F.sum(trait * count) / F.sum(count)).alias(name) for name, trait in traits.items())
+    return adults.where(count > 0).groupBy("geo_id").agg(*means)
 
+
+def _answer_sums(survey: DataFrame, traits: dict[str, Column]) -> DataFrame:
+    """Per county: means and product sums of the traits and of trust around its scale's midpoint.
+
+    A missing trait is put in the middle.
+    """
+    answers = {**traits, TRUST: F.col(TRUST) - _midpoint(TRUST)}
+    filled = (F.coalesce(answer, F.lit(0.0)).alias(name) for name, answer in answers.items())
     return (
         survey.where(is_eligible())
-        .select(F.col("county_id").alias("geo_id"), *map(centred, _ANSWERS))
+        .select(F.col("county_id").alias("geo_id"), *filled)
         .groupBy("geo_id")
         .agg(
             F.count("*").alias("respondents"),
-            *(F.avg(name).alias(name) for name in _ANSWERS),
-            *product_sums(_ANSWERS),
+            *(F.avg(name).alias(name) for name in answers),
+            *product_sums(list(answers)),
         )
     )
 
 
-def _fit_traits(county_rows: DataFrame) -> tuple[list[float], dict[str, float]]:
+def _fit_traits(county_rows: DataFrame, traits: list[str]) -> tuple[list[float], dict[str, float]]:
     """The slopes of trust on traits inside counties, and each part's variance there."""
+    answers = [*traits, TRUST]
     within = [
         f"sum({product_name(first, second)} - respondents * {first} * {second})"
-        for first in _ANSWERS
-        for second in _ANSWERS
+        for first in answers
+        for second in answers
     ]
     totals = county_rows.selectExpr("sum(respondents - 1)", *within).first()
     freedom, *sums = (total or 0 for total in totals)
-    scatter = np.reshape(sums, (len(_ANSWERS), -1))
-    prior = [_PRIOR_RESPONDENTS * (np.ptp(SCALES[trait]) / 2) ** 2 for trait in _TRAITS]
-    slopes = np.linalg.solve(scatter[:-1, :-1] + np.diag(prior), scatter[:-1, -1])
+    scatter = np.reshape(sums, (len(answers), -1))
+    prior = _PRIOR_RESPONDENTS * np.eye(len(traits))
+    slopes = np.linalg.solve(scatter[:-1, :-1] + prior, scatter[:-1, -1])
     explained = slopes @ scatter[:-1, -1]
     squares = {"explained": explained, "rest": scatter[-1, -1] - explained}
     return slopes.tolist(), {
@@ -172,8 +222,10 @@ def _prediction(models: dict[str, PooledModel]) -> Column:
     @F.pandas_udf("offset double, std_error double")
     def predict(batch: pd.DataFrame) -> pd.DataFrame:
         known = [batch[names].to_numpy() for names in ("state", list(_PREDICTORS), "respondents")]
-        parts = [model.predict(*known, batch[part].to_numpy()) for part, model in models.items()]
-        offset, variance = np.sum(parts, axis=0)
+        explained, rest = (models[part].predict(*known, batch[part].to_numpy()) for part in _PARTS)
+        # What the census has counted needs no estimate, and adds no error.
+        counted = [batch["counted"], np.zeros(len(batch))]
+        offset, variance = np.where(batch["counted"].isna(), explained, counted) + rest
         return pd.DataFrame({"offset": offset, "std_error": np.sqrt(variance)})
 
-    return predict(F.struct("state", "respondents", *_PREDICTORS, *_PARTS))
+    return predict(F.struct("state", "respondents", "counted", *_PREDICTORS, *_PARTS))

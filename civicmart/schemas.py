@@ -51,4 +51,5 @@ INPUT_TABLES = {
     "gdp_history": REGIONAL_HISTORY,
     "rpp_history": REGIONAL_HISTORY,
     "census_history": CENSUS_HISTORY,
+    "county_adults": "geo_id bigint, sex bigint, age_band string, education bigint, adults bigint",
 }

@@ -51,6 +51,10 @@ def awkward_tables() -> dict[str, list[dict]]:
         "census_payloads": _census_payloads(random),
         "survey_responses": _responses(random),
         "survey_files": _survey_files(random),
+        "county_adults": [
+            {"geo_id": county, "sex": sex, "age_band": "65+", "education": 2, "adults": adults}
+            for county, sex, adults in ((101, 1, 30), (101, 2, None), (102, 1, 0), (-5, 9, 1))
+        ],
     }
 
 

@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from civicmart import models
-from civicmart.codebook import INCOME_BAND, PARTY, TRUST
+from civicmart.codebook import EDUCATION, INCOME_BAND, PARTY, TRUST
 from civicmart.functions.survey import is_eligible
 from civicmart.models import classifier
 from civicmart.models.clustering import k_means
@@ -198,8 +198,9 @@ def test_county_estimates_predict_held_out_people_better_than_simple_means(spark
 
 
 @pytest.mark.parametrize("wave", [2020, 1990], ids=["awkward answers", "no answers"])
-def test_every_county_gets_an_interval(spark, awkward_dir, wave):
-    found = models.county_trust_multilevel(spark, awkward_dir, wave=wave).toPandas()
+@pytest.mark.parametrize("job", [models.county_trust_multilevel, models.county_trust_poststratified])
+def test_every_county_gets_an_interval(spark, awkward_dir, wave, job):
+    found = job(spark, awkward_dir, wave=wave).toPandas()
     counties = read_pandas(awkward_dir, "dim_geo").query("geo_level == 'county'")
     assert sorted(found.geo_id) == sorted(counties.geo_id)
     assert found.eval("1 <= ci_low < estimate < ci_high <= 5").all()
@@ -215,3 +216,17 @@ def test_one_more_respondent_never_makes_a_countys_error_jump(spark, frame):
         return estimate_counties(survey, spark.createDataFrame(county), [1]).first().std_error
 
     assert error(12) == pytest.approx(error(11), rel=0.15)
+
+
+def test_the_census_mix_corrects_a_sample_with_too_many_graduates(spark, frame):
+    # Graduates answer 2 and the others 4. They are four fifths of the sample and a fifth of adults.
+    people = [(5, 1), (5, 3)] * 16 + [(1, 3), (1, 5)] * 4
+    rows = [response(trust=t, county_id=c, **{EDUCATION: e}) for c in range(12) for e, t in people]
+    cells = {1: 800, 3: -999_999_999, 4: None, 5: 200}
+    adults = [{"geo_id": c, "education": e, "adults": n} for c in (0, 12) for e, n in cells.items()]
+    counties = pd.DataFrame({"geo_id": range(13), "state_id": 1, **dict.fromkeys(ECONOMIC_FEATURES, 1.0)})
+    found = estimate_counties(
+        frame("survey_responses", rows), spark.createDataFrame(counties), [1], frame("county_adults", adults)
+    )
+    estimates = found.toPandas().set_index("geo_id").estimate
+    assert estimates[[0, 12, 1]].values == pytest.approx([3.6, 3.6, 2.4], abs=0.05)
