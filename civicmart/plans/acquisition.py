@@ -19,10 +19,12 @@ from civicmart.sources import census, regional, responses
 from civicmart.sources.endpoints import Endpoints, with_area, with_attempts, with_sources
 from civicmart.sources.fetching import REGIONAL, fetch
 from civicmart.storage.keyed import append_new
+from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 
 # Fetched payloads are numbered from here on, and landed ones must stay below.
 FIRST_FETCHED_ID = 1 << 62
+_FIRST_CHOSEN_ID = FIRST_FETCHED_ID + (1 << 61)
 
 
 def plan_source_requests(
@@ -92,7 +94,8 @@ def fetch_chosen_indicators(
     """Fetch any regional tables and census variables, and rebuild one long table of them.
 
     A request covers an area and either one table or all variables, and steps back on its own until
-    a year answers. ``chosen_indicators`` has a row for each geography and delivered figure.
+    a year answers. ``chosen_indicators`` has a row for each geography and delivered figure, and the
+    variables are from then on also part of ``census_variables_long``.
     """
     if not tables and not variables:
         raise ConfigurationError("Choose at least one regional table or census variable.")
@@ -113,6 +116,10 @@ def fetch_chosen_indicators(
     url = endpoints.area_url(F.col("table"))
     choice = sha256(repr((endpoints, list(tables))).encode()).hexdigest()[:12]
     attempts = fetch_pages(warehouse, pages, url, run_time, connections, pause_seconds, choice)
+    # These answers stay out of the archive, whose loads read the six measures by position.
+    numbered = attempts.withColumn("page_id", F.xxhash64("area", F.lit(choice)))
+    schema, payloads = INPUT_TABLES["census_payloads"], as_payloads(numbered)["census_payloads"]
+    _add_payloads(warehouse.table("variable_payloads"), schema, payloads, _FIRST_CHOSEN_ID)
     figures = _chosen_figures(attempts.where("succeeded"), geo, variables)
     return warehouse.rebuild("chosen_indicators", figures)
 
@@ -160,13 +167,7 @@ def fetch_pages(
 def archive(warehouse: Warehouse, attempts: DataFrame) -> None:
     """Add the attempts to the fetched payloads once, with ids above all earlier ones."""
     for name, payloads in as_payloads(attempts).items():
-        fetched = warehouse.fetched(name)
-        fetched.create_if_absent(INPUT_TABLES[name])
-        stored = fetched.read()
-        first_id = F.coalesce(stored.select(F.max("payload_id") + 1).scalar(), F.lit(FIRST_FETCHED_ID))
-        numbered = payloads.withColumn("payload_id", first_id + F.monotonically_increasing_id())
-        request = stored.drop("payload_id", "fetched_at", "http_status", "body").columns
-        append_new(fetched, numbered, request)
+        _add_payloads(warehouse.fetched(name), INPUT_TABLES[name], payloads, FIRST_FETCHED_ID)
 
 
 def as_payloads(attempts: DataFrame) -> dict[str, DataFrame]:
@@ -178,6 +179,15 @@ def as_payloads(attempts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _add_payloads(table: Table, schema: str, payloads: DataFrame, first_id: int) -> None:
+    table.create_if_absent(schema)
+    stored = table.read()
+    next_id = F.coalesce(stored.select(F.max("payload_id") + 1).scalar(), F.lit(first_id))
+    numbered = payloads.withColumn("payload_id", next_id + F.monotonically_increasing_id())
+    request = stored.drop("payload_id", "fetched_at", "http_status", "body").columns
+    append_new(table, numbered, request)
+
+
 def _attempt(requests: DataFrame, url: Column, run_time: datetime, connections: int) -> DataFrame:
     addressed = requests.withColumn("url", url).where(F.col("url").isNotNull())
     return fetch(addressed, connections).withColumns(

@@ -130,6 +130,9 @@ def test_any_table_and_variable_can_be_fetched_by_area(spark, land, apis, wareho
         (101, "JOBS", "county:6", 2023, 8),
         (102, "JOBS", "county:6", 2023, 8),
     ]
+    land(census_payloads=[])
+    long_table = plans.census_variables_long(*places).where("variable = 'A' AND value > 0")
+    assert rows_of(long_table, "geo_id", "timeperiod", "value") == [(101, 2021, 2)]
     other_choice = plans.fetch_chosen_indicators(*places, **apis, tables=["SARPP"])
     assert rows_of(other_choice) == [(1, "SARPP", "state", 2022, 90)]
 
