@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.operators.ranking import SLICE, with_slices
+from civicmart.runtime.scratch import checkpoint
 
 
 def value_versions(sightings: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
@@ -19,7 +20,7 @@ def value_versions(sightings: DataFrame, key: Sequence[str], time: str, value: s
     and a run that crosses a cut is mended from one summary row per slice.
     """
     in_slice = Window.partitionBy(*key, SLICE).orderBy("valid_from")
-    runs = (
+    runs = checkpoint(
         with_slices(sightings.select(*key, value, time), key, time)
         .withColumnRenamed(time, "valid_from")
         .withColumn("previous_value", F.lag(value).over(in_slice))
