@@ -14,11 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.llm.execution import unused_name, whole_text
+from civicmart.llm.execution import settle, unused_name, whole_text
 from civicmart.operators.joins import lookup
 from civicmart.runtime.scratch import scratch_location
 from civicmart.storage.table import Table
 
+_FEW_BLOBS = 200_000
 _LEDGER_SCHEMA = """
     blob_id binary,
     rule_versions array<string>,
@@ -98,15 +99,24 @@ def update_ledger(
 ) -> DataFrame:
     """Scan the pairs of blob and rule version that the ledger lacks; returns its new rows.
 
-    They are added in one write, so after a failure the same call scans the same pairs.
+    They are added in one write, so after a failure the same call scans the same pairs. Texts are
+    shuffled once, to scan copies once; if a count shows that few blobs are due, only those are.
     """
     ledger.create_if_absent(_LEDGER_SCHEMA)
     text = whole_text(text_column)
-    blobs = versions.select(_blob_id(text), text).toDF("blob_id", "text").dropDuplicates(["blob_id"])
-    done = ledger.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
-    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("done", F.array()))
-    unseen = blobs.join(done, "blob_id", "left").withColumn("rule_versions", due)
-    return ledger.append(_scan(unseen.where(F.size("rule_versions") > 0), rules))
+    blobs = versions.select(_blob_id(text), text).toDF("blob_id", "text")
+    wanted = F.lit([rule.version for rule in rules])
+    if not ledger.filled_writes():
+        unseen = blobs.dropDuplicates(["blob_id"]).withColumn("rule_versions", wanted)
+        return ledger.append(_scan(unseen, rules))
+
+    done = F.flatten(F.collect_list("rule_versions")).alias("done")
+    known = blobs.select("blob_id").distinct().join(ledger.read().groupBy("blob_id").agg(done), "blob_id", "left")
+    lacking = F.array_except(wanted, F.coalesce("done", F.array())).alias("rule_versions")
+    due = settle(known.select("blob_id", lacking).where(F.size("rule_versions") > 0))
+    if due.count() <= _FEW_BLOBS:
+        blobs = blobs.join(F.broadcast(due.select("blob_id")), "blob_id", "left_semi")
+    return ledger.append(_scan(blobs.dropDuplicates(["blob_id"]).join(due, "blob_id"), rules))
 
 
 def redact_secrets(
