@@ -71,7 +71,8 @@ def estimate_counties(
     the slopes, and one for each state and county size; n respondents allow under sqrt(2n) sizes.
     With ``adults``, the traits are those that the census counts, and their mix is taken from it.
     """
-    traits = _scale_traits() if adults is None else _census_traits(F.col(SEX), age_band(), F.col(EDUCATION))
+    counted_traits = _census_traits(F.col(SEX), age_band(), F.col(EDUCATION))
+    traits = _scale_traits() if adults is None else counted_traits
     state = F.array_position(F.lit(state_ids).cast("array<bigint>"), F.col("state_id"))
     county_rows = checkpoint(
         features.join(_answer_sums(survey, traits), "geo_id", "left").withColumn("state", state)

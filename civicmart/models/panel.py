@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,7 @@ def trust_change_model(
 def with_terms(survey: DataFrame, geo: DataFrame, histories: Histories) -> DataFrame:
     """The eligible rows of known counties, with the ``TERMS`` as they stood in the wave."""
     rows = survey.where(is_eligible()).selectExpr("case_id", "wave", "county_id AS geo_id", TRUST)
-    homes = rows.select("geo_id", "wave").distinct().join(geo.select("geo_id", "geo_fips"), "geo_id")
+    homes = rows.select("geo_id", "wave").distinct().join(geo, "geo_id")
     for source in ("gdp", "census", "rpp"):
         homes = attach_as_of(homes, source, getattr(histories, source), "wave")
     output = F.col("gdp_value").cast("double") / F.col("total_population")
@@ -63,7 +63,9 @@ def fit_changes(panel: DataFrame) -> DataFrame:
     """The model's table, from rows with ``case_id``, ``wave``, ``geo_id``, trust and the terms."""
     spark, panel = panel.sparkSession, checkpoint(panel)
     waves = sorted(wave for (wave,) in panel.select("wave").distinct().collect())
-    effects = {f"wave_{at}": (F.col("wave") == wave).cast("double") for at, wave in enumerate(waves)}
+    effects = {
+        f"wave_{at}": (F.col("wave") == wave).cast("double") for at, wave in enumerate(waves)
+    }
     columns = [*TERMS, TRUST, *effects]
     within = checkpoint(_within_people(panel.withColumns(effects), columns))
     sums = within.agg(
@@ -86,7 +88,8 @@ def fit_changes(panel: DataFrame) -> DataFrame:
     residual = _mix(columns, net @ np.append(-coefficients, 1))
     influence = (_mix(columns, weights) * residual for weights in (net[:, :-1] @ bread).T)
     by_county = within.groupBy("geo_id").agg(*(F.sum(i).alias(t) for i, t in zip(influence, TERMS)))
-    counties, *variances = by_county.agg(F.count("*"), *(F.sum(F.col(t) ** 2) for t in TERMS)).first()
+    squares = (F.sum(F.col(term) ** 2) for term in TERMS)
+    counties, *variances = by_county.agg(F.count("*"), *squares).first()
     if counties < 2:
         return no_rows(spark, StructType.fromDDL(_RESULT))
     sizes = ([size] * len(TERMS) for size in (sums.observations, sums.people, counties))
@@ -104,7 +107,7 @@ def _within_people(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _matrix(sums, columns: Sequence[str]) -> np.ndarray:
+def _matrix(sums: Row, columns: Sequence[str]) -> np.ndarray:
     return np.array([[sums[product_name(a, b)] or 0.0 for a in columns] for b in columns])
 
 

@@ -70,7 +70,8 @@ def fetch_sources(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     tables = {"gdp_table": gdp_table, "rpp_table": rpp_table, "line_code": line_code}
     url = Endpoints(regional_api, census_api, **tables).area_url()
-    attempts = fetch_pages(warehouse, area_pages(warehouse), url, run_time, connections, pause_seconds)
+    pages = area_pages(warehouse)
+    attempts = fetch_pages(warehouse, pages, url, run_time, connections, pause_seconds)
     archive(warehouse, attempts)
     return attempts
 
@@ -145,8 +146,8 @@ def fetch_pages(
     without an address is skipped. The result has one row per attempt made, failed ones included.
 
     Each year's answers are written to a table before they are used, and the next year is asked
-    only for the failures. A restart with the same run time and ``subject`` reads finished years back
-    instead of fetching them again.
+    only for the failures. A restart with the same run time and ``subject`` reads finished years
+    back instead of fetching them again.
     """
     landed: list[DataFrame] = []
     waiting = pages
@@ -210,7 +211,7 @@ def _chosen_figures(answers: DataFrame, geo: DataFrame, variables: Sequence[str]
         "record_no AS place",
     )
     of_tables = first_per_key(of_tables.dropna(), ["area", "geo_fips", "indicator"], ["place"])
-    bodies = answers.where(F.col("source") == responses.CENSUS).withColumn("payload_id", F.col("area"))
+    bodies = as_payloads(answers)["census_payloads"].withColumn("payload_id", F.col("area"))
     of_variables = census.variable_cells(bodies).selectExpr(
         "geo_id",
         "variable AS indicator",

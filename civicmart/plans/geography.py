@@ -1,6 +1,6 @@
 """Keeping the geography dimension up with the places that the sources deliver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.functions.logic import first_label
@@ -53,7 +53,8 @@ def _open_places(geo: DataFrame, histories: Histories) -> DataFrame:
 
     def named(history: DataFrame, key: str, recency: list[str], linked: DataFrame) -> DataFrame:
         latest = F.max_by("geoname", F.when(F.col("geoname").isNotNull(), F.struct(*recency)))
-        names = history.groupBy(F.col(key).alias("place")).agg(F.rtrim(latest, F.lit(" *")).alias("name"))
+        name = F.rtrim(latest, F.lit(" *")).alias("name")
+        names = history.groupBy(F.col(key).alias("place")).agg(name)
         return names.join(linked.distinct().toDF("place"), "place", "left_anti")
 
     # Of the same year, the name that came with GDP is the later.
@@ -68,11 +69,12 @@ def _open_places(geo: DataFrame, histories: Histories) -> DataFrame:
 
 def _matched(places: DataFrame) -> DataFrame:
     """Add each place's ``match`` in the other source, or else the ``reason`` why it has none."""
-    sides = [
-        F.struct(F.count(place).alias("places"), F.min(place).alias("place")).alias(source)
-        for source in ("census", "regional")
-        for place in [F.when(F.col("source") == source, F.col("place"))]
-    ]
+
+    def namesakes(source: str) -> Column:
+        place = F.when(F.col("source") == source, F.col("place"))
+        return F.struct(F.count(place).alias("places"), F.min(place).alias("place")).alias(source)
+
+    sides = namesakes("census"), namesakes("regional")
     counts = "census.places", "regional.places"
     reason = first_label(
         {
@@ -81,7 +83,7 @@ def _matched(places: DataFrame) -> DataFrame:
             "ambiguous_name": F.greatest(*counts) > 1,
         }
     )
-    other = F.when(F.col("source") == "census", F.col("regional.place")).otherwise(F.col("census.place"))
+    other = F.expr("if(source = 'census', regional.place, census.place)")
     return lookup(places, places.groupBy("name").agg(*sides), ["name"]).select(
         *places.columns, F.when(reason.isNull(), other).alias("match"), reason.alias("reason")
     )

@@ -43,7 +43,8 @@ class Endpoints:
         whole = F.col("area")
         within = F.concat(F.lit("county:*&in=state:"), F.substring_index(whole, ":", -1))
         places = F.when(whole == "state", "state:*").otherwise(within)
-        return self._url(self._table_of_series() if table is None else table, F.upper(whole), places)
+        table = self._table_of_series() if table is None else table
+        return self._url(table, F.upper(whole), places)
 
     def _table_of_series(self) -> Column:
         source = F.col("source")

@@ -46,7 +46,7 @@ class LiveTable:
         return changes.where(F.col("_removed").isNull()).drop("_change", "_removed")
 
     def put(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """In one write, put rows in place of their keys' and remove other keys. Repeats are safe."""
+        """In one write, put rows in place by key and remove other keys. Repeats are safe."""
         if removed is not None:
             rows = union_all([rows, removed.select(*self._key, F.lit(True).alias("_removed"))])
         else:

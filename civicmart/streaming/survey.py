@@ -43,8 +43,8 @@ def stream_fieldwork_daily(
     """Keep ``live_fieldwork`` current: interviews, records and late interviews by state and day.
 
     A resent record is the same interview. An interview is late if its first record took more than
-    a day. What each batch saw of an interview is kept in ``live_interviews``, so the stream needs no
-    state, and a batch recounts only the days that it touches.
+    a day. What each batch saw of an interview is kept in ``live_interviews``, so the stream needs
+    no state, and a batch recounts only the days that it touches.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     arrivals = dated_records(warehouse.stream("survey_responses", files_per_batch))

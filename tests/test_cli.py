@@ -37,5 +37,6 @@ def test_options_can_be_lists_and_pairs():
     parse = build_parser().parse_args
     shared = ["--data-dir", "inputs", "--run-time", "2025-12-28"]
     hosts = ["--regional-api", "a", "--census-api", "b"]
-    assert parse(["load_survey_release", *shared, "--releases", "2020=a=b"]).releases == {2020: "a=b"}
-    assert parse(["fetch_chosen_indicators", *shared, *hosts, "--tables", "A", "B"]).tables == ["A", "B"]
+    load = parse(["load_survey_release", *shared, "--releases", "2020=a=b"])
+    fetch = parse(["fetch_chosen_indicators", *shared, *hosts, "--tables", "A", "B"])
+    assert (load.releases, fetch.tables) == ({2020: "a=b"}, ["A", "B"])

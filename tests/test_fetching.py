@@ -48,7 +48,9 @@ def apis(tmp_path: Path) -> dict:
     def census(variables: list[str], year: int, area: str) -> str:
         return f"census/{year}/acs/acs1/profile?get={','.join(variables)}&for={area}"
 
-    chosen = [["B", "NAME", "county", "A", "C"], ["1.5", "One", "101", "2", "3"], ["-9", "Two", "102"]]
+    chosen = [
+        ["B", "NAME", "county", "A", "C"], ["1.5", "One", "101", "2", "3"], ["-9", "Two", "102"]
+    ]
     answers = {
         regional("GDP", 2024, "STATE"): envelope([record(1000, 5)]),
         regional("SARPP", 2022, "STATE"): envelope([record(1000, 90, 2022)]),
@@ -88,7 +90,9 @@ def test_fetched_and_landed_payloads_form_one_archive(spark, land, apis, warehou
     places = (spark, land(**inputs, regional_payloads=[]), warehouse_dir)
     for _ in range(2):
         attempts = plans.fetch_sources(*places, **apis)
-    land(regional_payloads=[regional_payload(1, [record(2000, 7)], page_id=attempts.first().page_id)])
+    land(
+        regional_payloads=[regional_payload(1, [record(2000, 7)], page_id=attempts.first().page_id)]
+    )
 
     archive = Warehouse(*places).read("census_payloads")
     assert rows_of(archive, "request_year") == [(2023,), (2024,)]
@@ -122,7 +126,9 @@ def test_a_source_without_any_answer_fails_the_run(spark, land, apis, warehouse_
 def test_any_table_and_variable_can_be_fetched_by_area(spark, land, apis, warehouse_dir):
     counties = [geography(at, "county", geo_fips=6001, state_id=6) for at in (101, 102)]
     places = (spark, land(dim_geo=[geography(1), *counties, geography(9, None)]), warehouse_dir)
-    chosen = plans.fetch_chosen_indicators(*places, **apis, tables=["GDP", "JOBS"], variables=["A", "B"])
+    chosen = plans.fetch_chosen_indicators(
+        *places, **apis, tables=["GDP", "JOBS"], variables=["A", "B"]
+    )
     assert rows_of(chosen) == [
         (1, "GDP", "state", 2024, 5),
         (101, "A", "county:6", 2021, 2),

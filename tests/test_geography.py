@@ -8,9 +8,13 @@ from tests.comparing import rows_of
 
 def test_places_are_linked_only_where_their_names_leave_no_doubt(spark, land, warehouse_dir):
     states = {1: "Ash", 2: "Twin", 3: "Twin"}
-    census = {10: "Kept, Ash", 11: "Bare, Ash", 20: "New, Upper, Ash *", 21: "Lone, Ash", 22: "Far, Twin"}
+    census = {
+        10: "Kept, Ash", 11: "Bare, Ash", 20: "New, Upper, Ash *", 21: "Lone, Ash", 22: "Far, Twin"
+    }
     census |= {23: "Same, Ash", 24: "Same, Ash", 25: None, 26: "Ash"}
-    regional = {10_000: "Lone, Ash", 1: "Bare, Ash*", 2: "New, Upper, Ash", 3: "Far, Twin", 4: "Same, Ash"}
+    regional = {
+        10_000: "Lone, Ash", 1: "Bare, Ash*", 2: "New, Upper, Ash", 3: "Far, Twin", 4: "Same, Ash"
+    }
     data_dir = land(
         dim_state=[{"state_id": key, "state_name": name} for key, name in states.items()],
         dim_geo=[geography(10, "county"), geography(11, "county", geo_fips=None)],

@@ -22,7 +22,8 @@ def test_coefficients_and_errors_equal_those_with_explicit_effects(spark, small_
     influence = solver[:3] * (rows.trust_in_gov.values - design @ coefficients)
     errors = np.sqrt((pd.DataFrame(influence.T).groupby(rows.geo_id.values).sum() ** 2).sum())
 
-    found = models.trust_change_model(spark, small_dir).toPandas().set_index("term").loc[list(TERMS)]
+    found = models.trust_change_model(spark, small_dir).toPandas()
+    found = found.set_index("term").loc[list(TERMS)]
     assert found.coefficient.values == pytest.approx(coefficients[:3], rel=1e-6)
     assert found.std_error.values == pytest.approx(errors, rel=1e-6)
     assert found.iloc[0, 2:].tolist() == [len(rows), rows.case_id.nunique(), rows.geo_id.nunique()]

@@ -198,7 +198,9 @@ def test_county_estimates_predict_held_out_people_better_than_simple_means(spark
 
 
 @pytest.mark.parametrize("wave", [2020, 1990], ids=["awkward answers", "no answers"])
-@pytest.mark.parametrize("job", [models.county_trust_multilevel, models.county_trust_poststratified])
+@pytest.mark.parametrize(
+    "job", [models.county_trust_multilevel, models.county_trust_poststratified]
+)
 def test_every_county_gets_an_interval(spark, awkward_dir, wave, job):
     found = job(spark, awkward_dir, wave=wave).toPandas()
     counties = read_pandas(awkward_dir, "dim_geo").query("geo_level == 'county'")
@@ -224,9 +226,14 @@ def test_the_census_mix_corrects_a_sample_with_too_many_graduates(spark, frame):
     rows = [response(trust=t, county_id=c, **{EDUCATION: e}) for c in range(12) for e, t in people]
     cells = {1: 800, 3: -999_999_999, 4: None, 5: 200}
     adults = [{"geo_id": c, "education": e, "adults": n} for c in (0, 12) for e, n in cells.items()]
-    counties = pd.DataFrame({"geo_id": range(13), "state_id": 1, **dict.fromkeys(ECONOMIC_FEATURES, 1.0)})
+    counties = pd.DataFrame(
+        {"geo_id": range(13), "state_id": 1, **dict.fromkeys(ECONOMIC_FEATURES, 1.0)}
+    )
     found = estimate_counties(
-        frame("survey_responses", rows), spark.createDataFrame(counties), [1], frame("county_adults", adults)
+        frame("survey_responses", rows),
+        spark.createDataFrame(counties),
+        [1],
+        frame("county_adults", adults),
     )
     estimates = found.toPandas().set_index("geo_id").estimate
     assert estimates[[0, 12, 1]].values == pytest.approx([3.6, 3.6, 2.4], abs=0.05)

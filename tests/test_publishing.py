@@ -71,7 +71,9 @@ def test_a_database_table_is_replaced_and_read_whole_by_even_ranges(spark, datab
     table.replace(spark.createDataFrame(ids, "geo_id bigint"))
 
     assert rows_of(table.read()) == ids
-    ranges = table.read().groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("geo_id"), F.max("geo_id"))
+    ranges = table.read().groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.min("geo_id"), F.max("geo_id")
+    )
     _, sizes, lowest, highest = zip(*rows_of(ranges))
     assert sizes == pytest.approx([1_000] * database.connections, abs=5)
     assert all(end < start for end, start in zip(highest, lowest[1:]))
@@ -94,7 +96,9 @@ def test_a_table_can_be_replaced_in_the_database_and_scanned_there(spark, awkwar
 
 def test_a_refresh_in_the_database_equals_one_in_files(spark, awkward_dir, warehouse_dir, database):
     names = {"final_table": "published"}
-    first, second = (plans.database_refresh(spark, awkward_dir, table_names=names) for _ in range(2))
+    first, second = (
+        plans.database_refresh(spark, awkward_dir, table_names=names) for _ in range(2)
+    )
     plans.load_survey_files(spark, awkward_dir, warehouse_dir)
     in_files = plans.quarterly_refresh(spark, awkward_dir, warehouse_dir)
 

@@ -90,23 +90,32 @@ def test_a_small_batch_is_written_as_one_file(spark, awkward_dir):
 )
 def test_a_batch_of_three_records_writes_three_rows(spark, land, warehouse_dir, job, tables):
     def rows_written_after(numbers, first_id, **others):
-        payloads = [regional_payload(first_id + n, [record(n * 1000)], page_id=first_id + n) for n in numbers]
+        payloads = [
+            regional_payload(first_id + n, [record(n * 1000)], page_id=first_id + n)
+            for n in numbers
+        ]
         answers = [response(n, interviewed_at=at("2020-09-01")) for n in numbers]
         data_dir = land(regional_payloads=payloads, survey_responses=answers, **others)
         job(spark, data_dir, warehouse_dir)
         files = spark.read.option("recursiveFileLookup", True)
         return [files.parquet(f"{warehouse_dir}/{name}").count() for name in tables]
 
-    land(regional_payloads=[regional_payload(-page, None, page_id=page) for page in range(100, 150)])
+    land(
+        regional_payloads=[regional_payload(-page, None, page_id=page) for page in range(100, 150)]
+    )
     geo = [geography(number) for number in range(50)]
     before = rows_written_after(range(50), 0, dim_geo=geo, census_payloads=[])
     assert rows_written_after(range(3), 100) == [count + 3 for count in before]
 
 
-def test_the_indicators_follow_the_geographies_without_a_new_response(spark, land, frame, warehouse_dir):
+def test_the_indicators_follow_the_geographies_without_a_new_response(
+    spark, land, frame, warehouse_dir
+):
     payloads = [regional_payload(1, [record(1000), record(3000)])]
     geo = [geography(1), geography(2), geography(4)]
-    places = (spark, land(dim_geo=geo, regional_payloads=payloads, census_payloads=[]), warehouse_dir)
+    places = (
+        spark, land(dim_geo=geo, regional_payloads=payloads, census_payloads=[]), warehouse_dir
+    )
     streaming.stream_indicator_refresh(*places)
     changed = [geography(2, geo_fips=1000), geography(3), geography(4)]
     Warehouse(*places).rebuild("dim_geo", frame("dim_geo", changed))

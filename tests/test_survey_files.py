@@ -29,7 +29,9 @@ from tests.comparing import assert_same_rows, rows_of
 @example('a\nsix" nail,1\n"never closed\n2')
 def test_texts_give_the_records_and_numbers_that_pythons_reader_finds(text):
     reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
-    expected = [[int(f) if re.fullmatch(r" *\d{1,18} *", f) else None for f in row] for row in reader]
+    expected = [
+        [int(f) if re.fullmatch(r" *\d{1,18} *", f) else None for f in row] for row in reader
+    ]
     lines, _ = record_lines(pa.array([text]))
     found = [integers(pa.array(line.split(","))).to_pylist() for line in lines.to_pylist()]
     assert found == list(filter(None, expected))
@@ -74,19 +76,23 @@ def test_incomplete_and_repeated_files_are_set_aside_but_can_be_traced(spark, la
     files = [*(survey_file(*each) for each in enumerate(contents)), survey_file(4, whole, 2024)]
     data_dir = land(survey_files=files)
 
-    assert rows_of(plans.load_survey_files(spark, data_dir, warehouse_dir), "file_id") == [(0,), (4,)]
+    loaded = plans.load_survey_files(spark, data_dir, warehouse_dir)
+    assert rows_of(loaded, "file_id") == [(0,), (4,)]
     rejects = Warehouse(spark, data_dir, warehouse_dir).read("survey_rejects")
     assert rows_of(rejects, "file_id", "reason", "missing_columns") == [
         (1, "empty_file", sorted(HEADER_NAMES)),
         (2, "missing_columns", ["V200005"]),
         (3, "repeated_file", []),
     ]
-    traced = rows_of(steps.select_survey_columns(spark, data_dir), "file_id", TRUST, "missing_columns")
+    traced = rows_of(
+        steps.select_survey_columns(spark, data_dir), "file_id", TRUST, "missing_columns"
+    )
     assert traced == [(0, 3, []), (2, 3, ["V200005"]), (3, 3, []), (4, 3, [])]
 
 
 def test_raw_files_start_an_empty_warehouse_and_can_be_loaded_again(spark, tmp_path, warehouse_dir):
-    first, other = survey_csv([response(trust=1), response(trust=4)]), survey_csv([response(trust=-9)])
+    first = survey_csv([response(trust=1), response(trust=4)])
+    other = survey_csv([response(trust=-9)])
     files = {"a/1.csv": first, "a/copy of 1%.csv": first, "a/empty.csv": "", "b/1.csv": other}
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -24,8 +24,12 @@ def test_inequality_of_two_counties(spark, land):
     # Three quarters of the people have 1,000 each and the others 5,000, so the mean is 2,000.
     data_dir = land(
         dim_geo=[geography(place, "county", state_id=6) for place in (1, 2, 3)],
-        gdp_history=[stored_figure(1000 * place, 2022, gdp) for place, gdp in ((1, 3), (2, 5), (3, 0))],
-        census_history=[stored_census(p, 2022, total_population=n) for p, n in ((1, 3000), (2, 1000))],
+        gdp_history=[
+            stored_figure(1000 * place, 2022, gdp) for place, gdp in ((1, 3), (2, 5), (3, 0))
+        ],
+        census_history=[
+            stored_census(p, 2022, total_population=n) for p, n in ((1, 3000), (2, 1000))
+        ],
     )
     gini, theil = 2 * 0.75 * 0.25 * 4_000 / 4_000, 0.375 * log(0.5) + 0.625 * log(2.5)
     figures = (2, approx(2_000), approx(gini), approx(theil))
@@ -39,16 +43,22 @@ def test_correlation_of_trust_and_income_with_a_tie(spark, land):
     data_dir = land(
         dim_geo=list(map(geography, states)),
         survey_responses=[response(state, trust) for state, (trust, _) in states.items()],
-        census_history=[stored_census(s, 2022, median_household_income=i) for s, (_, i) in states.items()],
+        census_history=[
+            stored_census(s, 2022, median_household_income=i) for s, (_, i) in states.items()
+        ],
         gdp_history=[],
         rpp_history=[],
     )
-    found = {row[:2]: row[2:] for row in rows_of(analysis.trust_indicator_correlation(spark, data_dir))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(analysis.trust_indicator_correlation(spark, data_dir))
+    }
     assert found["state", "employment_rate"] == (5, None, None)
     assert found["county", "employment_rate"] == found["state", "gdp_at_rpp"] == (0, None, None)
 
     data_dir = land(rpp_history=[stored_figure(1000 * state, 2022, 100) for state in states])
-    found = {row[:2]: row[2:] for row in rows_of(analysis.trust_indicator_correlation(spark, data_dir))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(analysis.trust_indicator_correlation(spark, data_dir))
+    }
     expected = (4, approx(60 / sqrt(9 * 500)), approx(4.5 / sqrt(4.5 * 5)))
     assert found["state", "median_household_income_at_rpp"] == expected
 
@@ -108,7 +118,9 @@ def test_health_gives_each_response_its_first_fitting_outcome(spark, land):
     bodies = [None, " \n", "<p>é</p>", '{"BEAAPI": ', UNPUBLISHED, [], [record(1), record(2)]]
     data_dir = land(
         regional_payloads=[regional_payload(*each) for each in enumerate(bodies)],
-        census_payloads=[census_payload(1, [census_cells(1)], http_status=None), census_payload(2, [])],
+        census_payloads=[
+            census_payload(1, [census_cells(1)], http_status=None), census_payload(2, [])
+        ],
     )
     health = quality.payload_health(spark, data_dir)
     assert rows_of(health, "source", "outcome", "payloads", "records", "bad_status") == [
