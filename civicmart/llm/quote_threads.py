@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmart.llm.execution import settle, whole_text
 from civicmart.llm.tree_order import depth_first, with_previous
+from civicmart.operators.frames import with_column_once
 from civicmart.operators.joins import lookup
 
 # A fenced block of code counts as one line, since a ``>`` in it is a prompt and no quotation.
@@ -19,8 +20,7 @@ _MARKS = r"^[ \t]*+>[ \t>]*"
 _ATTRIBUTION = (
     r"(?md)^(?=[^\n]*:[ \t]*+\n\s*+>)(?=[^\n]*? (?:wrote|writes|schrieb|a écrit|escribió)[ :])[^\n]*\n"
 )
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
-_NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
+_SENTENCE_ENDS = ".!?。！？"
 
 
 def link_replies(
@@ -132,13 +132,13 @@ def _passages(messages: DataFrame) -> DataFrame:
 
     Lines find a quoted item of a list, and sentences find text that was wrapped anew.
     """
-    text = F.col("text")
-    pieces = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_END))
-    words = F.regexp_replace("piece", _NOT_IN_WORDS, "")
+    lowered = F.lower(_at_level(F.col("lines"), F.col("level")))
+    bare = F.regexp_replace(lowered, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")
+    lines = F.split(F.regexp_replace("bare", f"[{_SENTENCE_ENDS}]", ""), "\n")
+    sentences = F.split(F.replace("bare", F.lit("\n")), f"[{_SENTENCE_ENDS}]")
     return (
-        messages.select("key", "level", F.lower(_at_level(F.col("lines"), F.col("level"))).alias("text"))
-        .select("key", "level", F.explode(pieces).alias("piece"))
-        .select("key", "level", F.explode(F.array_remove(F.array(words), "")).alias("words"))
+        with_column_once(messages, "bare", bare)
+        .withColumn("words", F.explode(F.array_remove(F.array_union(lines, sentences), "")))
         .select("key", "key.conv_id", "level", F.xxhash64("words"), F.length("words"))
         .toDF("key", "conv_id", "level", "passage", "size")
     )
@@ -152,8 +152,11 @@ def _with_lines(messages: DataFrame) -> DataFrame:
         return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("body"))
 
     text = F.col("text")
-    plain = F.when(text.contains(">"), F.regexp_replace(text, _ATTRIBUTION, "")).otherwise(text)
-    return messages.withColumn("lines", F.transform(F.regexp_extract_all(plain, F.lit(_LINE), 0), parsed))
+    lines = F.regexp_extract_all(F.regexp_replace(text, _ATTRIBUTION, ""), F.lit(_LINE), 0)
+    # A text that can't quote needn't be taken apart.
+    whole = F.array(F.struct(F.lit(0).alias("level"), text.alias("body")))
+    quoting = F.when(text.contains(">"), F.transform(lines, parsed))
+    return messages.withColumn("lines", quoting.otherwise(whole))
 
 
 def _at_level(lines: Column, level: Column) -> Column:

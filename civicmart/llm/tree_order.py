@@ -5,11 +5,14 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from civicmart.llm.execution import settle
 
 # Spark's increasing ids have the partition above this many bits, and the row's number below.
 _ROW_BITS = 33
+# A block has two to the power of this many steps.
+_BLOCK_BITS = 9
 
 
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -27,16 +30,22 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def depth_first(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a forest with its ``position`` from 0 in its tree, and its ``depth``.
 
-    Nodes are numbers from 0, and a root's ``parent`` is null. A node comes before its children,
-    which follow in ascending order, each with all that hangs on it.
+    Nodes are consecutive numbers from 0, and a root's ``parent`` is null. A node comes before its
+    children, which follow in ascending order, each with all that hangs on it.
 
     A walk around a tree enters and leaves every node once. Each of these steps knows the one
-    before it, and pointer jumping adds up the steps back to the start. That takes a logarithmic
-    number of joins, in which no key occurs twice, however deep or wide a tree is.
+    before it, and pointer jumping adds up the steps back to the start. That is first done inside
+    blocks of neighbouring nodes, which finishes the trees that lie in one. Only the others take
+    joins, and a logarithmic number of them, however deep or wide they are.
     """
-    steps = settle(_walk(nodes))
-    while not steps.where(F.col("before").isNotNull()).isEmpty():
-        steps = settle(_jump(_jump(steps)))
+    waits = F.col("before").isNotNull()
+    steps = settle(_jump_in_blocks(_walk(nodes)))
+    finished, waiting = steps.where(~waits), steps.where(waits)
+    awaited = finished.join(waiting.select(F.col("before").alias("step")), "step", "left_semi")
+    crossing = settle(waiting.unionByName(awaited))
+    while not crossing.where(waits).isEmpty():
+        crossing = settle(_jump(_jump(crossing)))
+    steps = finished.unionByName(crossing.join(waiting, "step", "left_semi"))
     return steps.where(F.col("step") % 2 == 0).select(
         F.shiftright("step", 1).alias("node"),
         (F.col("entered") - 1).alias("position"),
@@ -62,13 +71,32 @@ def _walk(nodes: DataFrame) -> DataFrame:
     return related.select(F.inline(F.array(enter, leave)))
 
 
+def _jump_in_blocks(steps: DataFrame) -> DataFrame:
+    """Let each step cover those before it until they leave its block, which is held as one array."""
+
+    def jump_all(block: Column, _: Column) -> Column:
+        def onward(step: Column) -> Column:
+            inside = F.shiftright(step["before"], _BLOCK_BITS) == F.col("block")
+            place = (step["before"] % (1 << _BLOCK_BITS)).cast("int")
+            return F.when(inside, _joined(step, F.get(block, place))).otherwise(step)
+
+        return F.transform(block, onward)
+
+    in_order = F.sort_array(F.collect_list(F.struct(*steps.columns))).alias("steps")
+    blocks = steps.groupBy(F.shiftright("step", _BLOCK_BITS).alias("block")).agg(in_order)
+    start = F.col("steps").cast(ArrayType(steps.schema.toNullable()))
+    return blocks.select(F.inline(F.aggregate(F.sequence(F.lit(1), F.lit(_BLOCK_BITS)), start, jump_all)))
+
+
 def _jump(steps: DataFrame) -> DataFrame:
     """Let each step cover what the step before it covers, too."""
-    earlier = steps.toDF(*(f"earlier_{name}" for name in steps.columns))
+    own, earlier = (steps.select(F.struct(*steps.columns).alias(name)) for name in ("own", "earlier"))
     # A step that has reached the start looks for one that doesn't exist; nulls would share a task.
-    wanted = F.coalesce("before", -1 - F.col("step"))
-    return steps.join(earlier, wanted == F.col("earlier_step"), "left").select(
-        "step",
-        F.col("earlier_before").alias("before"),
-        *((F.col(n) + F.coalesce(f"earlier_{n}", F.lit(0))).alias(n) for n in ("entered", "left")),
-    )
+    wanted = F.coalesce("own.before", -1 - F.col("own.step"))
+    onward = F.nvl2("earlier", _joined(F.col("own"), F.col("earlier")), "own").alias("own")
+    return own.join(earlier, wanted == F.col("earlier.step"), "left").select(onward).select("own.*")
+
+
+def _joined(step: Column, earlier: Column) -> Column:
+    sums = ((step[name] + earlier[name]).alias(name) for name in ("entered", "left"))
+    return F.struct(step["step"].alias("step"), earlier["before"].alias("before"), *sums)
