@@ -32,7 +32,13 @@ WITH regional AS (
         END
     FROM {{census_lists}} WHERE request_year = {{newest_census_year}}
     UNION ALL
-    SELECT 'survey', file_id, if(header_columns = 0, 'empty_file', 'missing_columns')
-    FROM {{survey_file_audit}} WHERE len(missing_columns) > 0
+    SELECT
+        'survey', file_id,
+        CASE
+            WHEN header_columns = 0 THEN 'empty_file'
+            WHEN len(missing_columns) > 0 THEN 'missing_columns'
+            WHEN file_id > min(file_id) OVER (PARTITION BY wave, content) THEN 'repeated_file'
+        END
+    FROM {{survey_file_audit}} JOIN survey_files USING (file_id)
 )
 FROM judged WHERE reason IS NOT NULL
