@@ -5,21 +5,17 @@ import heapq
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.arrays import as_numpy, binaries, flat_bytes, lists, offsets_of
+from civicmart.llm.arrays import binaries, flat_bytes, lists, offsets_of
 from civicmart.llm.execution import whole_text, with_computed
+from civicmart.llm.merging import LONGEST_IN_STEP, MergeTable
 from civicmart.llm.piece_cache import TOKEN, PieceCache
 from civicmart.llm.pretokenise import Splitter
 
-_NO_MERGE = (1 << 30) - 1
-# Merging in step takes one array pass per byte of the longest piece; a heap suits longer ones.
-_LONGEST_IN_STEP = 64
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary with a line for each token: its bytes in Base64, then its rank and id."""
@@ -81,49 +77,21 @@ class PairMerger:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+        merges = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self._pairs = pd.Index(list(merges), dtype=np.int64)
-        self._merged = np.array([*merges.values(), _NO_MERGE], np.int32)
+        ]
+        self._table = MergeTable(merges)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each piece."""
-        short = [p for p in pieces if len(p) <= _LONGEST_IN_STEP and p not in self._ranks]
-        merged = dict(zip(short, self._merge_in_step(short))) if short else {}
+        short = [p for p in pieces if len(p) <= LONGEST_IN_STEP and p not in self._ranks]
+        data, offsets = flat_bytes(pa.array(short, pa.large_binary()))
+        merged = dict(zip(short, self._table.merge(self._byte_ids.take(data), np.diff(offsets))))
         return [merged.get(piece) or self._merge_by_heap(piece) for piece in pieces]
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merged[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
-
-    def _merge_in_step(self, pieces: list[bytes]) -> np.ndarray:
-        """Each pass makes the best merge of every piece, and sets the finished pieces aside."""
-        data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))
-        ids, sizes, numbers = self._byte_ids.take(data), np.diff(offsets), np.arange(len(pieces))
-        ranks = self._rank(ids, np.roll(ids, -1))
-        finished, order = [], []
-        while len(ids):
-            offsets = offsets_of(sizes)
-            ranks[offsets[1:] - 1] = _NO_MERGE
-            places = ranks.astype(np.int64) << 32 | np.arange(len(ids))
-            best = np.minimum.reduceat(places, offsets[:-1]) & 0xFFFFFFFF
-            merging = ranks[best] != _NO_MERGE
-            stays = np.repeat(merging, sizes)
-            packed = offsets_of(sizes[~merging]) * TOKEN.itemsize
-            finished.append(binaries(ids[~stays].astype(TOKEN), packed))
-            order.append(numbers[~merging])
-
-            at = best[merging]
-            ids[at] = ranks[at]
-            ranks[at] = self._rank(ids[at], ids.take(at + 2, mode="wrap"))
-            ranks[at - 1] = self._rank(ids[at - 1], ids[at])
-            stays[at + 1] = False
-            ids, ranks, sizes, numbers = ids[stays], ranks[stays], sizes[merging] - 1, numbers[merging]
-        return as_numpy(pa.concat_arrays(finished).take(np.argsort(np.concatenate(order))))
-
     def _merge_by_heap(self, piece: bytes) -> bytes:
         if piece in self._ranks:
             return self._ranks[piece].to_bytes(TOKEN.itemsize, "little")

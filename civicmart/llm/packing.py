@@ -7,7 +7,6 @@ gaps of many sizes on offer, so that most documents find one that they fit witho
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -16,16 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from civicmart.errors import ConfigurationError
-from civicmart.llm.arrays import as_numpy, binaries, bounded_slices, split_words
+from civicmart.llm.arrays import bounded_slices
 from civicmart.llm.execution import SLICE_BYTES, map_batches, whole_text
-from civicmart.llm.piece_cache import TOKEN, PieceCache
+from civicmart.llm.piece_cache import TOKEN
+from civicmart.llm.word_tokenizer import WordTokenizer
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-# Stands between words that are tokenised in one call, to tell their ids apart again.
-_DIVIDER = "\x01"
 
 
 class Piece(NamedTuple):
@@ -67,10 +63,10 @@ def pack_documents(
 
     A null or empty text is just ``end_id``. Every row is packed, also with a null or repeated id.
     Other columns are left out. Each partition is packed on its own, in sorted order, so nothing is
-    shuffled and a task that is run again gives the same pieces. The tokenizer must be of a kind
-    that drops white space, because each distinct word is tokenised only once.
+    shuffled and a task that is run again gives the same pieces. The tokenizer must be one that
+    ``WordTokenizer`` takes.
     """
-    tokenizer = _word_tokenizer(tokenizer_path)
+    tokenizer = WordTokenizer(tokenizer_path)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         if (first := next(batches, None)) is None:
@@ -122,22 +118,27 @@ def fill_windows(
     """The windows of one stream of documents, each as soon as it is closed."""
     counts = np.zeros(capacity + 1, np.int64)
     at_level: dict[int, list[list[Piece]]] = defaultdict(list)
+
+    def close_if_full(window: list[Piece], level: int) -> Iterator[list[Piece]]:
+        if level == capacity:
+            yield window
+        else:
+            at_level[level].append(window)
+            counts[level] += 1
+
     for document in documents:
         for start in range(0, document.length, capacity):
             piece = document.part(start, start + capacity)
             level = best_level(counts, piece.length)
             window = at_level[level].pop() if level else []
             counts[level] -= bool(level)
-            window.append(piece)
-            if (level := level + piece.length) == capacity:
-                yield window
-            else:
-                at_level[level].append(window)
-                counts[level] += 1
+            yield from close_if_full([*window, piece], level + piece.length)
         if counts.sum() >= max_open:
-            yield from _topped_up(at_level, capacity, min_cut)
+            *filled, last = _topped_up(at_level, capacity, min_cut)
             at_level.clear()
             counts[:] = 0
+            yield from filled
+            yield from close_if_full(last, sum(piece.length for piece in last))
     yield from _topped_up(at_level, capacity, min_cut)
 
 
@@ -170,44 +171,11 @@ def _rows(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
 
 
 def _tokenised(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: WordTokenizer, end_id: int
 ) -> Iterator[Piece]:
-    cache = PieceCache(partial(_word_ids, tokenizer))
     end = end_id.to_bytes(TOKEN.itemsize, "little")
     for batch in batches:
         for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), 4 * SLICE_BYTES):
-            doc_ids = batch["doc_id"][part].to_pylist()
-            words = split_words(batch["text"][part])
-            ids, word_offsets = cache.encode(words.distinct, words.codes)
-            offsets = word_offsets[np.searchsorted(words.owners, range(len(doc_ids) + 1))].tolist()
-            for doc_id, start, stop in zip(doc_ids, offsets, offsets[1:]):
-                yield Piece(doc_id, 0, stop - start + 1, ids[start:stop].tobytes() + end)
-
-
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """Each word's packed ids. A call costs as much as a word does, so many words share one."""
-    divider = _ids(tokenizer, _DIVIDER)
-    for group in batched(words, 256):
-        ids = _ids(tokenizer, f" {_DIVIDER} ".join(group))
-        divides = np.isin(ids, divider)
-        if len(divider) == 1 and divides.sum() == len(group) - 1:
-            ends = np.append(np.flatnonzero(divides), len(ids)) - np.arange(len(group))
-            yield from as_numpy(binaries(ids[~divides], np.append(0, ends) * TOKEN.itemsize))
-        else:
-            yield from (_ids(tokenizer, word).tobytes() for word in group)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
-
-
-def _word_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer without its special tokens, whose spellings in a text are ordinary text."""
-    loaded = Tokenizer.from_file(path)
-    tokenizer = Tokenizer(loaded.model)
-    tokenizer.normalizer, tokenizer.pre_tokenizer = loaded.normalizer, loaded.pre_tokenizer
-    text = "One,  two\nthree"
-    by_word = np.concatenate([_ids(tokenizer, word) for word in text.split()])
-    if not np.array_equal(_ids(tokenizer, text), by_word):
-        raise ConfigurationError(f"{path} has tokens for white space, so words can't go one by one.")
-    return tokenizer
+            ids, offsets = tokenizer.encode(batch["text"][part])
+            for doc_id, own in zip(batch["doc_id"][part].to_pylist(), np.split(ids, offsets[1:-1])):
+                yield Piece(doc_id, 0, len(own) + 1, own.tobytes() + end)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from civicmart.llm.arrays import as_numpy, flat_bytes
 
@@ -28,11 +29,12 @@ class PieceCache:
         """The ids of the pieces ``distinct[codes]`` in a row, and each piece's offset in them."""
         if self._held > self._max_bytes:
             self._known, self._held = {}, 0
-        pieces = as_numpy(distinct).tolist()
-        if unseen := [piece for piece in pieces if piece not in self._known]:
+        pieces = as_numpy(distinct)
+        ids = pa.array(list(map(self._known.get, pieces)), pa.large_binary())
+        if unseen := pieces[as_numpy(ids.is_null())].tolist():
             encoded = list(self._tokenise(unseen))
             self._known.update(zip(unseen, encoded, strict=True))
             self._held += self._ENTRY_BYTES * len(unseen) + sum(map(len, unseen + encoded))
-        ids = pa.array(list(map(self._known.__getitem__, pieces)), pa.large_binary())
+            ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(encoded, ids.type))
         data, offsets = flat_bytes(ids.take(codes))
         return data.view(TOKEN), offsets // TOKEN.itemsize
