@@ -81,6 +81,16 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def hash_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """At most ``size`` rows, one for each drawn value of a column, whatever the partitioning.
+
+    A plain top-n would gather n rows from every partition in one place. Here a count sets a rate
+    first, so that only about twice the sample ever leaves the scan.
+    """
+    rated = rows.where(F.pmod(F.xxhash64(by), F.lit(rows.count() + 1)) <= 2 * size)
+    return rated.dropDuplicates([by]).sort(F.xxhash64(by), by).limit(size)
+
+
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.execution import whole_text, with_computed
+from civicmart.llm.execution import hash_sample, whole_text, with_computed
 from civicmart.llm.pii_spans import CLUE, CUES, Span, passes_luhn
 
 # In a format, # is a digit, N a digit from 2, X a hexadecimal group, O an octet, W a word, D a
@@ -94,13 +94,11 @@ def planted_examples(
     def kernel(texts: pa.Array) -> zip:
         return zip(*(_plant(text, per_example) for text in texts.to_pylist()))
 
-    texts = docs.select(whole_text(text_column).alias("text"), F.lit(False).alias("spare"))
-    spare = docs.sparkSession.range(n_examples).select(F.col("id").cast("string"), F.lit(True))
-    drawn = texts.union(spare).sort("spare", F.xxhash64("text")).limit(n_examples)
-    # The number seeds each example differently, even among copies of one document.
-    seeded = F.concat_ws(" ", F.monotonically_increasing_id(), "text").alias("text")
+    drawn = hash_sample(docs.select(whole_text(text_column).alias("text")), "text", n_examples)
+    spare = docs.sparkSession.range(n_examples, numPartitions=1).selectExpr("string(id)", "true")
+    enough = drawn.withColumn("spare", F.lit(False)).union(spare).sort("spare", "text")
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return with_computed(drawn.select(seeded), F.col("text"), schema, kernel)
+    return with_computed(enough.limit(n_examples).select("text"), F.col("text"), schema, kernel)
 
 
 def _plant(source: str, n_values: int) -> tuple[str, list[Span]]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.llm.arrays import offsets_of, owners_of
-from civicmart.llm.execution import map_batches, settle, with_computed
+from civicmart.llm.execution import hash_sample, map_batches, settle, with_computed
 
 _ANNULUS_ROWS = 128
 # Ceilings are raised by this share of the squared norms, far more than rounding can take away.
@@ -53,7 +53,7 @@ def build_index(
     """
     rows = _usable(vectors, id_column, vector_column)
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = rows.sort(F.xxhash64("id"), "id").limit(sample_rows).toArrow()["vector"]
+    sample = hash_sample(rows, "id", sample_rows).toArrow()["vector"]
     pivots, edges = _fit_pivots(_matrix(sample.combine_chunks(), width), n_pivots, n_bands)
 
     def key(values: pa.Array) -> tuple[np.ndarray, ...]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm import arrays
-from civicmart.llm.execution import settle, whole_text, with_computed
+from civicmart.llm.execution import hash_sample, settle, whole_text, with_computed
 from civicmart.llm.logistic import SparseRows, best_cutoff, fit_logistic, sigmoid
 
 # A word also counts under its first letters, so that inflections of a known insult are caught.
@@ -63,9 +63,9 @@ def fit_chain(
     marks = [F.max(F.col(name).cast("int")).alias(f"y{at}") for at, name in enumerate(categories)]
     marked = labels.groupBy(F.col(id_column).alias("id")).agg(*marks)
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    drawn = marked.join(texts.select("id").distinct(), "id").sort(F.xxhash64("id"), "id")
+    drawn = hash_sample(settle(marked.join(texts.select("id").distinct(), "id")), "id", max_examples)
     names = marked.columns[1:]
-    sample = texts.join(F.broadcast(settle(drawn.limit(max_examples))), "id")
+    sample = texts.join(F.broadcast(drawn), "id")
     sample = sample.groupBy("id", *names).agg(F.max("text").alias("text"))
     sample = settle(sample.groupBy("text").agg(*(F.max(name).alias(name) for name in names)))
 
