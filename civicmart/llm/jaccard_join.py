@@ -27,6 +27,7 @@ from civicmart.llm.components import connected_components
 from civicmart.llm.divide_skip import InvertedLists
 from civicmart.llm.execution import map_batches, settle, unused_name, whole_text, with_computed
 from civicmart.llm.shingles import shingle_sets
+from civicmart.operators.frames import union_all
 from civicmart.operators.joins import lookup
 
 # The counted slice is this many times the share of its shingles that a linked set may have alone.
@@ -53,9 +54,13 @@ def similarity_groups(
     shingle. Null texts and those without words link to nothing. Every row is a document, so
     repeated rows link to each other. A null id links too, but never names a component that has
     another. Texts are taken whole; one longer than ``block_shingles`` just makes a larger block.
+
+    Exact copies cost nothing. To count the links of n different near copies takes time in n squared,
+    though spread over blocks; ``drop_near_duplicates`` needs no counts and avoids that.
     """
-    keyed = docs.select(_row_key(id_column, text_column), whole_text(text_column))
-    members = _members(keyed.toDF("key", "text"), shingle_words, threshold, block_shingles)
+    key = _row_key(id_column, text_column)
+    keyed = docs.select(key, whole_text(text_column)).toDF("key", "text")
+    members = _members(keyed, shingle_words, threshold, block_shingles, count_links=True)
     return members.select(
         F.col("key.id").alias("doc_id"),
         "n_shingles",
@@ -79,7 +84,7 @@ def drop_near_duplicates(
     """
     key = _row_key(id_column, text_column)
     keyed = docs.select(key, whole_text(text_column)).toDF("key", "text")
-    members = _members(keyed, shingle_words, threshold, block_shingles)
+    members = _members(keyed, shingle_words, threshold, block_shingles, count_links=False)
     return _one_row_each(docs, key, members.where(F.col("key") == F.col("leader")).select("key"))
 
 
@@ -96,16 +101,22 @@ def _one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return distinct.join(wanted.dropDuplicates(["key"]).withColumnRenamed("key", name), name).drop(name)
 
 
-def _members(texts: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Each row's ``key``, ``n_shingles`` and ``n_links``, and the key of its group's ``leader``."""
+def _members(
+    texts: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each row's ``key`` and ``n_shingles``, its group's ``leader``, and ``n_links`` if counted."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     least = Fraction(threshold).limit_denominator(10**6)
     sketches = settle(_sketches(texts, width, least))
     sets = settle(_distinct_sets(texts, settle(_suspects(sketches, least)), width))
-    found = settle(_search(settle(_blocks(sets, least, block_shingles)), least))
+    anchored, searches = settle(_anchored(sets, least)), []
+    if not count_links:
+        anchored, *searches = _unite_crowds(anchored, least, block_shingles)
+    dealt = settle(_dealt(anchored, block_shingles))
+    found = _search(dealt, _meetings(dealt), least)
 
-    roots = connected_components(found.select("set_id", "joins")).toDF("set_id", "root")
+    roots = _roots(union_all([found, *searches]))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = sets.drop("shingles").join(roots, "set_id", "left").join(links, "set_id", "left")
     linked = settle(linked.withColumn("root", F.coalesce("root", "set_id")))
@@ -159,11 +170,11 @@ def _distinct_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFra
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _blocks(sets: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
-    """A row for each block: its ``sets``, and all the shingles that are ``rare`` in one of them.
+def _anchored(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each ``set`` that can still link, with its ``rare`` shingles and its ``anchor``.
 
-    A set's rare shingles are all but its T - 1 most frequent. It goes with the lowest set that has
-    any of them, its anchor, and the sets of a crowded anchor are dealt over many blocks.
+    A set's rare shingles are all but its T - 1 most frequent, and its anchor is the lowest set that
+    has any of them.
     """
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("low"))
@@ -172,41 +183,77 @@ def _blocks(sets: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
     ordered = shared.groupBy("set_id").agg(rarest_first).join(sets.drop("shingles"), "set_id")
     n_rare = F.size("shared") - _needed(least) + 1
     rare = F.slice("shared", 1, n_rare.cast("int"))
-    anchored = settle(
-        ordered.where(n_rare > 0).select(
-            F.struct("set_id", "n_shingles", "copies", F.col("shared.shingle")).alias("set"),
-            rare["shingle"].alias("rare"),
-            F.array_min(rare["low"]).alias("anchor"),
-        )
+    return ordered.where(n_rare > 0).select(
+        "set_id",
+        F.struct("set_id", "n_shingles", "copies", F.col("shared.shingle")).alias("set"),
+        rare["shingle"].alias("rare"),
+        F.array_min(rare["low"]).alias("anchor"),
+        F.lit(False).alias("united"),
     )
 
+
+def _dealt(anchored: DataFrame, block_shingles: int) -> DataFrame:
+    """Add each set's ``pile``, those alike in ``anchor`` and ``united``, and its ``block`` there."""
     room = F.sum(F.col("set.n_shingles") + _SET_OVERHEAD)
-    n_blocks = anchored.groupBy("anchor").agg(F.ceil(room / block_shingles).alias("n_blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set.set_id"), "n_blocks")).alias("block")
-    return (
-        lookup(anchored, n_blocks, ["anchor"], "inner")
-        .groupBy(block)
-        .agg(
-            F.sort_array(F.collect_list("set")).alias("sets"),
-            F.array_distinct(F.flatten(F.collect_list("rare"))).alias("rare"),
-        )
-    )
+    piles = anchored.groupBy("anchor", "united").agg(F.ceil(room / block_shingles).alias("n_blocks"))
+    pile = F.struct("anchor", "united", "n_blocks")
+    block = F.xxhash64(pile, F.pmod(F.xxhash64("set_id"), "n_blocks"))
+    sized = lookup(anchored, piles, ["anchor", "united"], "inner")
+    return sized.withColumns({"pile": pile, "block": block})
+
+
+def _meetings(dealt: DataFrame) -> DataFrame:
+    """The pairs of blocks whose piles share a rare shingle. A united pile doesn't meet itself."""
+
+    def blocks_of(pile: str) -> Column:
+        parts = F.sequence(F.lit(0), F.col(pile)["n_blocks"] - 1)
+        return F.explode(F.transform(parts, lambda part: F.xxhash64(pile, part)))
+
+    listed = dealt.select("pile", F.explode("rare").alias("shingle")).distinct()
+    pile, second = F.col("pile"), F.col("second")
+    pairs = listed.join(listed.withColumnRenamed("pile", "second"), "shingle")
+    pairs = pairs.where((pile < second) | ((pile == second) & ~pile["united"]))
+    halves = pairs.select(pile, second).distinct().withColumn("block", blocks_of("pile"))
+    meetings = halves.hint("rebalance").withColumn("other", blocks_of("second"))
+    return meetings.where((pile < second) | (F.col("block") <= F.col("other"))).select("block", "other")
+
+
+def _unite_crowds(
+    anchored: DataFrame, least: Fraction, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sets with ``united`` marked, and what the search that marked them found.
+
+    Each block of a crowded pile meets just the pile's first. The largest component that this gives
+    is united, and needs no search within itself. So a crowd of near copies takes linear time.
+    """
+    crowded = settle(_dealt(anchored, block_shingles).where(F.col("n_blocks") > 1))
+    meetings = crowded.select(F.xxhash64("pile", F.lit(0).cast("long")), "block").distinct()
+    found = _search(crowded, meetings.toDF("block", "other"), least)
+    rooted = crowded.select("set_id", "anchor").join(_roots(found), "set_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
+    sizes = rooted.groupBy("anchor", "root").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    united = lookup(rooted, largest, ["anchor", "root"], "semi").selectExpr("set_id", "true AS united")
+    return settle(anchored.drop("united").join(united, "set_id", "left").fillna(False)), found
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("set_id", "joins")).toDF("set_id", "root")
 
 
-def _search(blocks: DataFrame, least: Fraction) -> DataFrame:
+def _search(dealt: DataFrame, meetings: DataFrame, least: Fraction) -> DataFrame:
     """For the sets of blocks that meet, their ``links`` there and a set that each ``joins``."""
-    listed = blocks.select("block", F.explode("rare").alias("shingle"))
-    meetings = listed.join(listed.withColumnRenamed("block", "other"), "shingle")
-    meetings = meetings.where(F.col("block") <= F.col("other")).select("block", "other").distinct()
-    indexed = lookup(meetings, blocks.select("block", "sets"), ["block"], "inner")
-    both = lookup(indexed, blocks.select("block", "sets").toDF("other", "probes"), ["other"], "inner")
+    blocks = dealt.groupBy("block").agg(F.sort_array(F.collect_list("set")).alias("sets"))
+    indexed = lookup(meetings, blocks, ["block"], "inner")
+    both = lookup(indexed, blocks.toDF("other", "probes"), ["other"], "inner")
     probes = F.when(F.col("block") != F.col("other"), F.col("probes")).alias("probes")
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             yield np.hstack([_links(a.values, b.values, least) for a, b in zip(*batch.columns)])
 
-    return map_batches(both.select("sets", probes), "set_id long, joins long, links long", kernel)
+    schema = "set_id long, joins long, links long"
+    return settle(map_batches(both.select("sets", probes), schema, kernel))
 
 
 def _links(indexed: pa.Array, probes: pa.Array | None, least: Fraction) -> np.ndarray:

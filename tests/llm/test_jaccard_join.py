@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from civicmart.llm import jaccard_join
 from civicmart.llm.components import connected_components
 from civicmart.llm.divide_skip import InvertedLists
 from civicmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -81,6 +82,20 @@ def test_dropping_keeps_the_first_of_each_group_of_brute_force(spark):
     assert rows_of(kept, "doc_id") == sorted({row[2:3] for row in brute_force(texts, 5, 0.8)})
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_all_its_blocks_meeting(spark, monkeypatch):
+    search, meetings = jaccard_join._search, []
+
+    def counting(dealt, pairs, least):
+        meetings.append(pairs.count())
+        return search(dealt, pairs, least)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting)
+    texts = [f"{prose(1, 100)} {number}" for number in range(600)]
+    kept = drop_near_duplicates(documents(spark, texts), block_shingles=7_100)
+    assert rows_of(kept, "doc_id") == [(0,)]
+    assert meetings == [30, 0]
+
+
 def test_a_similarity_equal_to_the_threshold_links_and_long_texts_count_to_their_end(spark):
     def numbers(*span):
         return " ".join(map(str, range(*span)))
