@@ -1,9 +1,9 @@
 """Preparing a text corpus for training language models.
 
-Operators take and return DataFrames; ``jobs`` applies each of them to a folder of tables. Those that
-annotate documents return every input row, repeated ones too, with all of its columns. An input
-column named like one that the operator adds is replaced, and no other name is reserved. An empty
-input gives an empty result with the same columns.
+Operators take and return DataFrames; ``jobs`` applies each of them to a folder of tables. Those
+that annotate documents return every input row, repeated ones too, with all of its columns. An
+input column named like one that the operator adds is replaced, and no other name is reserved. An
+empty input gives an empty result with the same columns.
 
 Nothing else in the library depends on this package.
 """

@@ -42,7 +42,9 @@ def fit_trees(
         slope, curvature = labels - chances, chances * (1 - chances)
         leaves, splits = np.zeros(len(rows), np.int64), []
         for level in range(depth):
-            gains = [_gains(leaves * _BINS + column, slope, curvature, 1 << level) for column in bins]
+            gains = [
+                _gains(leaves * _BINS + column, slope, curvature, 1 << level) for column in bins
+            ]
             feature, cut = np.unravel_index(np.argmax(gains), (len(bins), _BINS - 1))
             leaves |= (bins[feature] > cut) << level
             splits.append((feature, cut))
@@ -57,7 +59,9 @@ def _cuts(column: np.ndarray) -> np.ndarray:
     return np.quantile(np.unique(column), np.linspace(0, 1, _BINS - 1), method="nearest")
 
 
-def _gains(cells: np.ndarray, slope: np.ndarray, curvature: np.ndarray, n_leaves: int) -> np.ndarray:
+def _gains(
+    cells: np.ndarray, slope: np.ndarray, curvature: np.ndarray, n_leaves: int
+) -> np.ndarray:
     """For each cut of one feature, how far splitting every leaf there would lower the loss."""
     pull, weight = (
         np.bincount(cells, part, n_leaves * _BINS).reshape(n_leaves, _BINS).cumsum(axis=1)

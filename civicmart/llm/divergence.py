@@ -139,8 +139,12 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _compare(
-    by_class: np.ndarray, words: Words, references: Sequence[LanguageReference], limits: QualityLimits
+    by_class: np.ndarray,
+    words: Words,
+    references: Sequence[LanguageReference],
+    limits: QualityLimits,
 ) -> list:
+    """Each text's nearest language, its two distances from that, and whether it diverges."""
     n_texts = len(by_class)
     bare = _bare(words.distinct)
     nearest = np.full(n_texts, None)
@@ -153,15 +157,18 @@ def _compare(
         nearer = np.hypot(*found) < np.hypot(*distances)
         nearest[nearer], distances[:, nearer] = reference.lang, found[:, nearer]
 
-    def beyond(distance: np.ndarray, limit: float, length: np.ndarray, guard: int, bins: int):
+    def beyond(distance: np.ndarray, limit: float, length: np.ndarray, bins: int) -> np.ndarray:
         by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(length, 1))
-        return (length >= guard) & (distance**2 > limit**2 + limits.noise_margin * by_chance)
+        return distance**2 > limit**2 + limits.noise_margin * by_chance
 
     n_chars, n_words = by_class.sum(axis=1), np.bincount(words.owners, minlength=n_texts)
-    diverges = beyond(distances[0], limits.max_char_distance, n_chars, limits.guard_chars, _CLASSES)
-    diverges |= beyond(distances[1], limits.max_word_distance, n_words, limits.guard_words, _WORD_BINS)
+    odd_chars = beyond(distances[0], limits.max_char_distance, n_chars, _CLASSES)
+    odd_words = beyond(distances[1], limits.max_word_distance, n_words, _WORD_BINS)
+    diverges = odd_chars & (n_chars >= limits.guard_chars)
+    diverges |= odd_words & (n_words >= limits.guard_words)
     unjudged = (n_words == 0) | np.isinf(distances[0])
-    return [*(pa.array(found, mask=unjudged) for found in (nearest, *distances)), diverges & ~unjudged]
+    measures = (pa.array(found, mask=unjudged) for found in (nearest, *distances))
+    return [*measures, diverges & ~unjudged]
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[list]:

@@ -31,12 +31,13 @@ class InvertedLists:
         breaks = np.diff(positions) != 1
         starts, ends = positions[np.append(True, breaks)], positions[np.append(breaks, True)] + 1
         self._bounds = np.column_stack([starts, ends]).ravel()
-        self._first_bound = self._bounds.searchsorted(np.arange(len(self._lengths) + 1) * self._stride)
+        list_starts = np.arange(len(self._lengths) + 1) * self._stride
+        self._first_bound = self._bounds.searchsorted(list_starts)
         # For the heap, a bound is twice its set's number, plus one if it ends a run.
         self._events = (self._bounds % self._stride * 2 + np.arange(len(self._bounds)) % 2).tolist()
 
     def search(self, probe: np.ndarray, needed: int, below: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets numbered under ``below`` with ``needed`` of the probe's elements, and overlaps."""
+        """The sets under number ``below`` that have ``needed`` of the probe, and the overlaps."""
         places = self._elements.searchsorted(probe)
         lists = places[self._elements.take(places, mode="clip") == probe]
         if len(lists) < needed or not below:

@@ -60,10 +60,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields the columns of ``schema`` as arrays or lists."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_record_batch(columns, arrow_schema) for columns in kernel(batches))
+
     _keep_batches_small(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, arrow_schema) for columns in kernel(batches)), schema
-    )
+    return rows.mapInArrow(compute, schema)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def similarity_groups(
     repeated rows link to each other. A null id links too, but never names a component that has
     another. Texts are taken whole; one longer than ``block_shingles`` just makes a larger block.
 
-    Exact copies cost nothing. To count the links of n different near copies takes time in n squared,
-    though spread over blocks; ``drop_near_duplicates`` needs no counts and avoids that.
+    Exact copies collapse at once. To count the links of n different near copies takes time in n
+    squared, though spread over blocks; ``drop_near_duplicates`` needs no counts and avoids that.
     """
     key = _row_key(id_column, text_column)
     keyed = docs.select(key, whole_text(text_column)).toDF("key", "text")
@@ -98,7 +98,8 @@ def _one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One document for each wanted ``key``, with the other columns that come with the key."""
     name = unused_name()
     distinct = docs.withColumn(name, key).dropDuplicates([name])
-    return distinct.join(wanted.dropDuplicates(["key"]).withColumnRenamed("key", name), name).drop(name)
+    keys = wanted.dropDuplicates(["key"]).withColumnRenamed("key", name)
+    return distinct.join(keys, name).drop(name)
 
 
 def _members(
@@ -130,7 +131,8 @@ def _members(
 
 def _needed(least: Fraction) -> Column:
     """The fewest shingles that a set shares with any that it links to."""
-    return F.expr(f"(n_shingles * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
+    part, whole = least.as_integer_ratio()
+    return F.expr(f"(n_shingles * {part} + {whole - 1}) div {whole}")
 
 
 def _sketches(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -154,7 +156,8 @@ def _suspects(sketches: DataFrame, least: Fraction) -> DataFrame:
     holders = postings.groupBy("shingle").agg(F.min("row").alias("row"), F.count("*").alias("n"))
     alone = holders.where(F.col("n") == 1).groupBy("row").agg(F.count("*").alias("alone"))
     sharable = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
-    open_cases = sketches.join(alone, "row", "left").where((sharable >= _needed(least)) & (sharable > 0))
+    can_link = (sharable >= _needed(least)) & (sharable > 0)
+    open_cases = sketches.join(alone, "row", "left").where(can_link)
     return open_cases.groupBy("digest", "n_shingles").agg(
         F.min("key").alias("first"), F.count("*").alias("copies")
     )
@@ -193,9 +196,10 @@ def _anchored(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _dealt(anchored: DataFrame, block_shingles: int) -> DataFrame:
-    """Add each set's ``pile``, those alike in ``anchor`` and ``united``, and its ``block`` there."""
+    """Add each set's ``pile``, of those alike in ``anchor`` and ``united``, and its ``block``."""
     room = F.sum(F.col("set.n_shingles") + _SET_OVERHEAD)
-    piles = anchored.groupBy("anchor", "united").agg(F.ceil(room / block_shingles).alias("n_blocks"))
+    n_blocks = F.ceil(room / block_shingles).alias("n_blocks")
+    piles = anchored.groupBy("anchor", "united").agg(n_blocks)
     pile = F.struct("anchor", "united", "n_blocks")
     block = F.xxhash64(pile, F.pmod(F.xxhash64("set_id"), "n_blocks"))
     sized = lookup(anchored, piles, ["anchor", "united"], "inner")
@@ -215,7 +219,8 @@ def _meetings(dealt: DataFrame) -> DataFrame:
     pairs = pairs.where((pile < second) | ((pile == second) & ~pile["united"]))
     halves = pairs.select(pile, second).distinct().withColumn("block", blocks_of("pile"))
     meetings = halves.hint("rebalance").withColumn("other", blocks_of("second"))
-    return meetings.where((pile < second) | (F.col("block") <= F.col("other"))).select("block", "other")
+    once = (pile < second) | (F.col("block") <= F.col("other"))
+    return meetings.where(once).select("block", "other")
 
 
 def _unite_crowds(
@@ -233,8 +238,9 @@ def _unite_crowds(
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     sizes = rooted.groupBy("anchor", "root").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    united = lookup(rooted, largest, ["anchor", "root"], "semi").selectExpr("set_id", "true AS united")
-    return settle(anchored.drop("united").join(united, "set_id", "left").fillna(False)), found
+    united = lookup(rooted, largest, ["anchor", "root"], "semi")
+    marks = united.selectExpr("set_id", "true AS united")
+    return settle(anchored.drop("united").join(marks, "set_id", "left").fillna(False)), found
 
 
 def _roots(found: DataFrame) -> DataFrame:

@@ -67,8 +67,8 @@ def fit_languages(
 
     languages, counts = _count_grams(sample, bucket_bits)
     codewords = choose_codewords(len(languages))
-    no_intercepts = np.zeros(codewords.shape[1])
-    model = LanguageModel(languages, codewords, codewords**2, _log_odds(counts, codewords), no_intercepts)
+    classifiers = _log_odds(counts, codewords), np.zeros(codewords.shape[1])
+    model = LanguageModel(languages, codewords, np.ones_like(codewords), *classifiers)
     return _calibrated(model, sample) if len(languages) > 1 else model
 
 
@@ -86,7 +86,7 @@ def identify_languages(
 
     def kernel(texts: pa.Array) -> tuple[np.ndarray, ...]:
         if not model.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts), bool)
+            return tuple(np.full(len(texts), value) for value in (UNDETERMINED, 0.0, False))
         margins, letters = _margins(texts, model, fold)
         losses = codeword_losses(margins * (letters / (letters + _NEUTRAL_LETTERS))[:, None], model)
         closeness = losses.min(axis=1, keepdims=True) / losses
@@ -179,7 +179,9 @@ def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     )
 
 
-def _margins(texts: pa.Array, model: LanguageModel, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _margins(
+    texts: pa.Array, model: LanguageModel, fold: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's margin for each bit, from its weights per letter, and its number of letters."""
     letters, offsets = _letters(texts, fold)
     sums = np.zeros((len(texts), len(model.intercepts)))
@@ -187,7 +189,8 @@ def _margins(texts: pa.Array, model: LanguageModel, fold: np.ndarray) -> tuple[n
         first = offsets.searchsorted(start, "right") - 1
         inside = slice(first, offsets.searchsorted(start + buckets.shape[1]))
         weights = model.gram_weights.take(buckets, axis=0).sum(axis=0)
-        sums[inside] += np.add.reduceat(weights, np.maximum(offsets[inside] - start, 0), dtype=float)
+        text_starts = np.maximum(offsets[inside] - start, 0)
+        sums[inside] += np.add.reduceat(weights, text_starts, dtype=float)
     n_letters = np.add.reduceat(letters > 0, offsets[:-1], dtype=np.int64)
     return sums / np.maximum(n_letters, 1)[:, np.newaxis] + model.intercepts, n_letters
 

@@ -1,5 +1,6 @@
 """Logistic regression on a bounded sample, and cut-offs for its probabilities."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -77,7 +78,7 @@ def fit_logistic(
 
 
 def best_cutoff(chances: np.ndarray, labels: np.ndarray) -> float:
-    """The probability from which to flag for the best F1; of equally good ones, that nearest 0.5."""
+    """The probability from which to flag for the best F1. Ties go to the one nearest 0.5."""
 
     def f1(cutoff: float) -> float:
         flagged = chances >= cutoff
@@ -86,7 +87,7 @@ def best_cutoff(chances: np.ndarray, labels: np.ndarray) -> float:
     return float(max(np.arange(1, 20) / 20, key=lambda cutoff: (f1(cutoff), -abs(cutoff - 0.5))))
 
 
-def _solve(product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _solve(product: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """Roughly, the vector that a positive definite ``product`` maps to the target."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal

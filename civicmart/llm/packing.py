@@ -21,7 +21,7 @@ from civicmart.llm.execution import SLICE_BYTES, map_batches, whole_text
 from civicmart.llm.piece_cache import TOKEN
 from civicmart.llm.word_tokenizer import WordTokenizer
 
-_PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Piece(NamedTuple):
@@ -78,7 +78,7 @@ def pack_documents(
 
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_COLUMNS}"
     return map_batches(ordered.withColumn("partition", F.spark_partition_id()), schema, kernel)
 
 

@@ -63,21 +63,28 @@ def fit_span_model(
     texts = examples.select(whole_text("text"), F.array_compact("spans"), F.xxhash64("text"))
     schema = "draw long, kind string, features array<double>, label boolean"
     candidates = map_batches(texts.toDF("text", "spans", "draw"), schema, kernel)
-    table = candidates.sort(F.xxhash64(*candidates.columns)).limit(max_candidates).toArrow().to_pandas()
+    drawn = candidates.sort(F.xxhash64(*candidates.columns)).limit(max_candidates)
+    table = drawn.toArrow().to_pandas()
     held, fitted = table[table["draw"] % 4 == 0], table[table["draw"] % 4 != 0]
     if held.empty or fitted.empty:
         return SpanModel([], np.zeros(2), dict.fromkeys(KINDS, np.inf))
 
-    trees = fit_trees(np.stack(fitted["features"]), fitted["label"].values, n_trees=n_trees, depth=depth)
+    trees = fit_trees(
+        np.stack(fitted["features"]), fitted["label"].values, n_trees=n_trees, depth=depth
+    )
     features, labels, kinds = np.stack(held["features"]), held["label"].values, held["kind"].values
     scores = np.column_stack([boosted_scores(trees, features), np.ones(len(held))])
     model = SpanModel(trees, fit_logistic(SparseRows.of(scores), labels, np.full(2, 0.1)), {})
     chances = model.probabilities(features)
-    lowest = {k: _lowest_threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS}
+    lowest = {
+        k: _lowest_threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS
+    }
     return model._replace(thresholds=lowest)
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, *, text_column: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, model: SpanModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``personal_data`` and the ``redacted`` text, in which ``[KIND]`` stands for each span.
 
     The spans are (kind, start, end, probability, certain) in code points, end exclusive, in the
@@ -125,7 +132,9 @@ def _accepted(texts: dict[int, str], model: SpanModel) -> dict[int, list[tuple[S
 
 
 def _chosen(text: str, accepted: list[tuple[Span, float]]) -> list[tuple]:
-    ranked = sorted(accepted, key=lambda pair: (-pair[1], pair[0].start - pair[0].end, pair[0].start))
+    ranked = sorted(
+        accepted, key=lambda pair: (-pair[1], pair[0].start - pair[0].end, pair[0].start)
+    )
     offers = [(*span, 1.0, True) for span in certain_spans(text)]
     offers += [(*span, chance, False) for span, chance in ranked]
     taken, chosen = np.zeros(len(text), bool), []

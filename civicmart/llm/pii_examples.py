@@ -17,8 +17,12 @@ from civicmart.llm.pii_spans import CLUE, CUES, Span, passes_luhn
 # In a format, # is a digit, N a digit from 2, X a hexadecimal group, O an octet, W a word, D a
 # domain, Y a year, M a number up to 12, and C the digit that completes Luhn's check.
 FORMATS = {
-    "email": ("W.W@D", "W##@W.D", "Wé.W@D", "W'W@D", "W [at] D", "W(at)W(dot)D", "W.W @ D", "W{at}D"),
-    "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "2###:X:X:X:X:X:X:X", "2###:X::X:X", "fe80::X:X:X:X"),
+    "email": (
+        "W.W@D", "W##@W.D", "Wé.W@D", "W'W@D", "W [at] D", "W(at)W(dot)D", "W.W @ D", "W{at}D"
+    ),
+    "ip": (
+        "O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "2###:X:X:X:X:X:X:X", "2###:X::X:X", "fe80::X:X:X:X"
+    ),
     "card": (
         "4##############C",
         "N##############C",

@@ -25,7 +25,9 @@ _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?)"
 _ANY_AT = re.compile(r"@|[\[({]at[\])}]", re.I)
 _LOOSE_EMAIL = re.compile(rf"(?<![\w.%+'-])[\w.%+'-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+", re.I)
 _LOOSE_IP = re.compile(r"[0-9](?<!\w.)[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}\b")
-_COLON_GROUPS = re.compile(r"(?<![\w:])(?=[a-f:]{0,40}[0-9])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}\b", re.I)
+_COLON_GROUPS = re.compile(
+    r"(?<![\w:])(?=[a-f:]{0,40}[0-9])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}\b", re.I
+)
 _DIGIT_GROUP = re.compile(r"[+(0-9][0-9]*+(?<=[0-9])")
 _GROUP_GAP = re.compile(r"\)?[ ./-]?")
 _MAX_GROUPS = 7
@@ -38,7 +40,9 @@ CUES = {
     "phone": ("tel", "tél", "phone", "call", "fax", "mobil", "móvil", "cell"),
     "other": ("isbn", "version", "order", "invoice", "serial", "total", "date", "ref", "item"),
 }
-_CUE_PATTERNS = {kind: re.compile(rf"\b(?:{'|'.join(words)})", re.I) for kind, words in CUES.items()}
+_CUE_PATTERNS = {
+    kind: re.compile(rf"\b(?:{'|'.join(words)})", re.I) for kind, words in CUES.items()
+}
 _CONTEXT = 32
 _YEAR = re.compile(r"(?:19|20)[0-9]{2}")
 _DIGITS = re.compile(r"[0-9]+")
@@ -81,7 +85,9 @@ def candidate_spans(text: str) -> Iterator[Span]:
     # Numbers that stand side by side run together, so any few neighbouring groups may be one.
     run: list[re.Match] = []
     for group in _DIGIT_GROUP.finditer(text):
-        joined = run and group[0][0] != "+" and _GROUP_GAP.fullmatch(text, run[-1].end(), group.start())
+        joined = run and group[0][0] != "+" and _GROUP_GAP.fullmatch(
+            text, run[-1].end(), group.start()
+        )
         run = [*run[1 - _MAX_GROUPS :], group] if joined else [group]
         n_digits = 0
         for first in reversed(run):
@@ -142,7 +148,7 @@ def _are_octets(address: str) -> bool:
 
 
 def _attachment(beyond: str) -> int:
-    """How tightly the text goes on: not at all, with a number after a blank or a sign, or at once."""
+    """How the text goes on: apart, with a number after a blank or after a sign, or at once."""
     if beyond[:1].isalnum():
         return 3
     number = _GOES_ON.match(beyond)

@@ -80,7 +80,8 @@ def build_index(
     n_shards = np.ones(n_pivots * n_bands, np.int64)
     n_shards[cells["cell"]] = cells["n_shards"]
     dealt = keyed.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)[F.col("cell")]))
-    shards = dealt.groupBy("cell", "shard").applyInArrow(pack, "cell int, shard long, members binary")
+    packed = "cell int, shard long, members binary"
+    shards = dealt.groupBy("cell", "shard").applyInArrow(pack, packed)
     return PivotIndex(pivots, cells, settle(shards))
 
 
@@ -168,7 +169,8 @@ def _route(queries: DataFrame, pivots: np.ndarray, cells: pd.DataFrame, home: bo
             distances, norms = _distances(asking["vector"], pivots), _norms(asking["vector"])
             nearest = distances.argmin(axis=1)
             for cell in cells.itertuples():
-                ceiling = _ceiling(norms + cell.norm, distances[:, cell.pivot], cell.inner, cell.outer)
+                distance = distances[:, cell.pivot]
+                ceiling = _ceiling(norms + cell.norm, distance, cell.inner, cell.outer)
                 going = asking[((nearest == cell.pivot) == home) & (ceiling >= asking["key"])]
                 if len(going):
                     yield [cell.cell], [cell.pivot], [cell.n_shards], [going.tobytes()]

@@ -71,7 +71,9 @@ class Splitter:
             [[number[_then(first, then)] for then in functions] for first in functions], np.uint16
         )
         self._state_after = np.array([function[_BETWEEN] for function in functions], np.uint8)
-        self._starts = np.array([_step(state, symbol)[1] for state in _STATES for symbol in _SYMBOLS])
+        self._starts = np.array(
+            [_step(state, symbol)[1] for state in _STATES for symbol in _SYMBOLS]
+        )
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pieces as slices of the texts' bytes, and the offsets of each text among them."""

@@ -16,9 +16,10 @@ from civicmart.operators.joins import lookup
 # A fenced block of code counts as one line, since a ``>`` in it is a prompt and no quotation.
 _LINE = r"(?msd)^```.*?^```[^\n]*|^[^\n]*"
 _MARKS = r"^[ \t]*+>[ \t>]*"
-# The line that introduces a quotation, as English, German, French and Spanish mail programs write it.
+# The line before a quotation, as English, German, French and Spanish mail programs write it.
 _ATTRIBUTION = (
-    r"(?md)^(?=[^\n]*:[ \t]*+\n\s*+>)(?=[^\n]*? (?:wrote|writes|schrieb|a écrit|escribió)[ :])[^\n]*\n"
+    r"(?md)^(?=[^\n]*:[ \t]*+\n\s*+>)"
+    r"(?=[^\n]*? (?:wrote|writes|schrieb|a écrit|escribió)[ :])[^\n]*\n"
 )
 _SENTENCE_ENDS = ".!?。！？"
 
@@ -120,7 +121,8 @@ def _quoted_messages(keyed: DataFrame) -> DataFrame:
 
     quoting = _with_lines(keyed.where(F.col("text").contains(">")))
     levels = F.explode(F.array_remove(F.array_distinct("lines.level"), 0))
-    found = lookup(_passages(quoting.withColumn("level", levels)), firsts, ["conv_id", "passage"], "inner")
+    quoted = _passages(quoting.withColumn("level", levels))
+    found = lookup(quoted, firsts, ["conv_id", "passage"], "inner")
     earlier = found.where(F.col("original") < F.col("key"))
     votes = earlier.groupBy("key", "original", "level").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "original"))

@@ -111,7 +111,8 @@ def update_ledger(
         return ledger.append(_scan(unseen, rules))
 
     done = F.flatten(F.collect_list("rule_versions")).alias("done")
-    known = blobs.select("blob_id").distinct().join(ledger.read().groupBy("blob_id").agg(done), "blob_id", "left")
+    entries = ledger.read().groupBy("blob_id").agg(done)
+    known = blobs.select("blob_id").distinct().join(entries, "blob_id", "left")
     lacking = F.array_except(wanted, F.coalesce("done", F.array())).alias("rule_versions")
     due = settle(known.select("blob_id", lacking).where(F.size("rule_versions") > 0))
     if due.count() <= _FEW_BLOBS:

@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 
 from civicmart.llm.arrays import Words, as_numpy, flat_bytes, owners_of
 
-COUNT_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNT_COLUMNS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+)
 # Characters that are common in markup and spam and rare in prose.
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5

@@ -63,7 +63,8 @@ def fit_chain(
     marks = [F.max(F.col(name).cast("int")).alias(f"y{at}") for at, name in enumerate(categories)]
     marked = labels.groupBy(F.col(id_column).alias("id")).agg(*marks)
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    drawn = hash_sample(settle(marked.join(texts.select("id").distinct(), "id")), "id", max_examples)
+    present = settle(marked.join(texts.select("id").distinct(), "id"))
+    drawn = hash_sample(present, "id", max_examples)
     names = marked.columns[1:]
     sample = texts.join(F.broadcast(drawn), "id")
     sample = sample.groupBy("id", *names).agg(F.max("text").alias("text"))
@@ -111,7 +112,10 @@ def fit_link(
 
     def fit(rows: np.ndarray) -> np.ndarray:
         # A term's weight is the freer the more its own odds speak for the category.
-        rates = [(holders.times(rows & side) + 1) / (side[rows].sum() + 2) for side in (positive, ~positive)]
+        rates = [
+            (holders.times(rows & side) + 1) / (side[rows].sum() + 2)
+            for side in (positive, ~positive)
+        ]
         odds = np.log(rates[0] / rates[1])
         odds[n_terms:] = 5
         penalties = _PENALTY * (5 / np.maximum(odds, 0.1)) ** 4
@@ -137,17 +141,21 @@ def _telling_terms(sample: DataFrame, names: list[str], per_category: int) -> pa
         offsets = np.searchsorted(pairs[0], np.arange(len(texts) + 1))
         return [arrays.lists(spellings.dictionary.take(pairs[1]), offsets)]
 
-    tallies = [F.count_if(F.col(name) == mark).alias(f"{name}_{mark}") for name in names for mark in (0, 1)]
+    tallies = [
+        F.count_if(F.col(name) == mark).alias(f"{name}_{mark}") for name in names for mark in (0, 1)
+    ]
     totals = sample.agg(*tallies).first()
     with_terms = with_computed(sample, F.col("text"), "terms array<string>", kernel)
-    counts = settle(with_terms.select(F.explode("terms").alias("term"), *names).groupBy("term").agg(*tallies))
+    postings = with_terms.select(F.explode("terms").alias("term"), *names)
+    counts = settle(postings.groupBy("term").agg(*tallies))
 
     chosen: set[str] = set()
     for name in names:
         if all(sizes := [totals[f"{name}_{mark}"] for mark in (0, 1)]):
             others, hits = F.col(f"{name}_0"), F.col(f"{name}_1")
             evidence = _g_statistic([others, hits], sizes)
-            telling = counts.where((hits / sizes[1] >= 2 * others / sizes[0]) & (evidence >= _MIN_EVIDENCE))
+            doubles = hits / sizes[1] >= 2 * others / sizes[0]
+            telling = counts.where(doubles & (evidence >= _MIN_EVIDENCE))
             chosen |= {row.term for row in telling.sort(evidence.desc(), "term").take(per_category)}
     return pa.array(sorted(chosen), pa.string())
 
@@ -180,8 +188,10 @@ def _collect_features(sample: DataFrame, terms: pa.Array) -> tuple[SparseRows, p
     return SparseRows(*(part.to_numpy() for part in entries), shape), table
 
 
-def _features(texts: pa.Array, terms: pa.Array, letters: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """Each text's damped counts of the terms with its style beside them, and its number of words."""
+def _features(
+    texts: pa.Array, terms: pa.Array, letters: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
+    """Each text's damped counts of the terms and then its style, and its number of words."""
     words = _words(texts, letters)
     found = pc.index_in(_terms_of(words.distinct), terms).fill_null(-1).to_numpy()
     found = found.reshape(2, -1)[:, words.codes].ravel()
@@ -220,7 +230,9 @@ def _terms_of(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([small, stems])
 
 
-def _distinct_pairs(owners: np.ndarray, terms: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+def _distinct_pairs(
+    owners: np.ndarray, terms: np.ndarray
+) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """The distinct pairs in order, as two arrays, and how often each occurs."""
     pairs, counts = np.unique(owners << 32 | terms, return_counts=True)
     return np.divmod(pairs, 1 << 32), counts

@@ -22,9 +22,10 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     partition = F.shiftright("number", _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     firsts = np.cumsum([0, *(sizes.get(at, 0) for at in range(max(sizes, default=0)))])
-    numbered = ranged.withColumn("number", F.lit(firsts)[partition] + F.col("number") % (1 << _ROW_BITS))
-    earlier = numbered.select(F.col("number") + 1, F.struct(*rows.columns)).toDF("number", "previous")
-    return numbered.join(earlier, "number", "left")
+    in_partition = F.col("number") % (1 << _ROW_BITS)
+    numbered = ranged.withColumn("number", F.lit(firsts)[partition] + in_partition)
+    earlier = numbered.select(F.col("number") + 1, F.struct(*rows.columns))
+    return numbered.join(earlier.toDF("number", "previous"), "number", "left")
 
 
 def depth_first(nodes: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _walk(nodes: DataFrame) -> DataFrame:
 
 
 def _jump_in_blocks(steps: DataFrame) -> DataFrame:
-    """Let each step cover those before it until they leave its block, which is held as one array."""
+    """Let each step cover those before it until they leave its block, which is one array."""
 
     def jump_all(block: Column, _: Column) -> Column:
         def onward(step: Column) -> Column:
@@ -85,12 +86,13 @@ def _jump_in_blocks(steps: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*steps.columns))).alias("steps")
     blocks = steps.groupBy(F.shiftright("step", _BLOCK_BITS).alias("block")).agg(in_order)
     start = F.col("steps").cast(ArrayType(steps.schema.toNullable()))
-    return blocks.select(F.inline(F.aggregate(F.sequence(F.lit(1), F.lit(_BLOCK_BITS)), start, jump_all)))
+    doublings = F.sequence(F.lit(1), F.lit(_BLOCK_BITS))
+    return blocks.select(F.inline(F.aggregate(doublings, start, jump_all)))
 
 
 def _jump(steps: DataFrame) -> DataFrame:
     """Let each step cover what the step before it covers, too."""
-    own, earlier = (steps.select(F.struct(*steps.columns).alias(name)) for name in ("own", "earlier"))
+    own, earlier = (steps.select(F.struct("*").alias(name)) for name in ("own", "earlier"))
     # A step that has reached the start looks for one that doesn't exist; nulls would share a task.
     wanted = F.coalesce("own.before", -1 - F.col("own.step"))
     onward = F.nvl2("earlier", _joined(F.col("own"), F.col("earlier")), "own").alias("own")

@@ -31,11 +31,12 @@ class WordTokenizer:
         settings = json.loads(Tokenizer.from_file(path).to_str())
         bare = {"added_tokens": [], "truncation": None, "padding": None}
         self._library = Tokenizer.from_str(json.dumps(settings | bare))
-        vocabulary, word_end = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix")
+        vocabulary = settings["model"]["vocab"]
+        endings = "", settings["model"].get("end_of_word_suffix") or " "
         unsuitable = ValueError(f"{path} is no lower-casing BPE over bytes with word ends.")
         try:
             self._byte_ids = np.array(
-                [[vocabulary[sign + end] for sign in _byte_signs()] for end in ("", word_end or " ")]
+                [[vocabulary[sign + end] for sign in _byte_signs()] for end in endings]
             )
         except KeyError:
             raise unsuitable from None

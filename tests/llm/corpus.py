@@ -26,7 +26,9 @@ def prose(seed: int, n_words: int, lang: str = "aa") -> str:
         return "".join(random.choices(syllables, k=random.randint(3, 5)))
 
     words = [word() for _ in range(n_words)]
-    return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    return " ".join(
+        " ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12)
+    )
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], **columns: Sequence) -> DataFrame:

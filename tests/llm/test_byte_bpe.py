@@ -38,7 +38,8 @@ def test_pieces_of_any_length_merge_as_in_the_library(ranks, library):
     random = np.random.default_rng(1)
     words = ["".join(random.choice(list("aaaeinst"), size)) for size in [*range(1, 150)] * 5]
     merged = byte_bpe.PairMerger(ranks).merge([word.encode() for word in words])
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == library.encode_ordinary_batch(words)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in merged]
+    assert found == library.encode_ordinary_batch(words)
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, ranks, library):

@@ -14,6 +14,8 @@ from civicmart.llm.arrays import split_words
 from civicmart.llm.text_counts import text_counts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
+PARTS = ["a ", "a\n", "é#\t", "\n", "\r", "\xa0\x1c"]
+
 
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -34,7 +36,7 @@ def references(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a\n", "é#\t", "\n", "\r", "\xa0\x1c"]), max_size=30), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30), min_size=1))
 def test_counts_equal_those_of_a_plain_loop(parts):
     texts = pa.array(map("".join, parts), pa.string())
     counts = np.transpose(text_counts(texts, split_words(texts)))

@@ -20,7 +20,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 def brute_force(texts, width, threshold):
     def shingles(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+        }
 
     sets, least = list(map(shingles, texts)), Fraction(str(threshold))
     links = [
@@ -59,7 +61,9 @@ def made_up_corpus():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=14), st.integers(1, 8))
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=14), st.integers(1, 8)
+)
 def test_divide_skip_finds_the_sets_that_reach_the_overlap(sets, needed):
     probe, *indexed = sets
     owners, elements = np.transpose([(at, e) for at, own in enumerate(indexed) for e in own])
@@ -108,12 +112,15 @@ def test_a_similarity_equal_to_the_threshold_links_and_long_texts_count_to_their
 
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
-    rows = [(2, "a"), (2, "a"), (None, "a"), (2, "b"), (None, "c"), (None, "c"), (5, None), (6, None)]
+    rows = [
+        (2, "a"), (2, "a"), (None, "a"), (2, "b"), (None, "c"), (None, "c"), (5, None), (6, None)
+    ]
     docs = documents(spark, [text for _, text in rows], doc_id=[at for at, _ in rows])
     docs = with_clashes(docs, "leader", "digest", "first")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, "c"), (2, "a"), (2, "b"), (5, None), (6, None)]
+    found = rows_of(kept, "doc_id", "text")
+    assert found == [(None, "c"), (2, "a"), (2, "b"), (5, None), (6, None)]
 
 
 def test_no_documents_give_no_rows(spark):

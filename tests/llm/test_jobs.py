@@ -8,7 +8,13 @@ import pytest
 
 from civicmart.llm import jobs, toxicity
 from tests.comparing import rows_of
-from tests.llm import test_divergence, test_jaccard_join, test_pii, test_pivot_search, test_secret_ledger
+from tests.llm import (
+    test_divergence,
+    test_jaccard_join,
+    test_pii,
+    test_pivot_search,
+    test_secret_ledger,
+)
 from tests.llm.corpus import by_id
 
 
@@ -61,7 +67,10 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("job", "plain"),
-    [(jobs.personal_data_spans, test_pii.plain_spans), (jobs.secret_findings, test_secret_ledger.plain_scan)],
+    [
+        (jobs.personal_data_spans, test_pii.plain_spans),
+        (jobs.secret_findings, test_secret_ledger.plain_scan),
+    ],
 )
 def test_span_reports(spark, small_dir, texts, job, plain):
     for row, text in zip(by_id(job(spark, small_dir)), texts, strict=True):
@@ -71,7 +80,8 @@ def test_span_reports(spark, small_dir, texts, job, plain):
 
 
 def test_chats_without_quotations_keep_their_order(spark, small_dir):
-    turns = pd.read_parquet(f"{small_dir}/conversations.parquet").groupby("conv_id").turn.agg(sorted)
+    messages = pd.read_parquet(f"{small_dir}/conversations.parquet")
+    turns = messages.groupby("conv_id").turn.agg(sorted)
     assert rows_of(jobs.threaded_chats(spark, small_dir), "conv_id", "turns") == list(turns.items())
 
 

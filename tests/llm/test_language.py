@@ -16,7 +16,9 @@ def predictions(spark, texts, model):
 def model(spark):
     langs = [*SYLLABLES] * 10 + ["aa"] * 100
     texts = [prose(seed, 80, lang) for seed, lang in enumerate(langs)]
-    docs = documents(spark, [*texts, texts[0], None, "12", "word"], lang=[*langs, "aa", "aa", "zz", None])
+    docs = documents(
+        spark, [*texts, texts[0], None, "12", "word"], lang=[*langs, "aa", "aa", "zz", None]
+    )
     return language.fit_languages(with_clashes(docs, "margins"), examples_per_language=30)
 
 

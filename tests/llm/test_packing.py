@@ -99,7 +99,8 @@ def test_repeated_rows_and_null_ids_are_all_packed_whatever_their_order(spark, p
         docs = documents(spark, [text for _, text in ordered], doc_id=[at for at, _ in ordered])
         return packing.pack_documents(docs.coalesce(1), path, end_id=1, capacity=6)
 
-    assert rows_of(packed(rows), "doc_id", "length") == [(None, 1), (None, 2), (3, 4), (7, 3), (7, 3)]
+    lengths = rows_of(packed(rows), "doc_id", "length")
+    assert lengths == [(None, 1), (None, 2), (3, 4), (7, 3), (7, 3)]
     assert rows_of(packed(rows)) == rows_of(packed(rows[::-1]))
 
 

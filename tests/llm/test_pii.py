@@ -1,4 +1,4 @@
-"""Personal data is found and look-alikes are not. All addresses and numbers are made up for the tests."""
+"""Personal data is found, look-alikes are not. All of it is made up for the tests."""
 
 import re
 
@@ -13,7 +13,24 @@ from civicmart.llm.pii_examples import planted_examples
 from civicmart.llm.pii_spans import certain_spans, passes_luhn
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
-PARTS = ["a", "é", "@", "x.y", ".", "-", "_", " ", "+", "(", ")", "1", "25", "300", "1.2", "4111111111111111"]
+PARTS = [
+    "a",
+    "é",
+    "@",
+    "x.y",
+    ".",
+    "-",
+    "_",
+    " ",
+    "+",
+    "(",
+    ")",
+    "1",
+    "25",
+    "300",
+    "1.2",
+    "4111111111111111",
+]
 
 
 def plain_spans(text):
@@ -23,7 +40,9 @@ def plain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= digits(found) <= 19 and passes_luhn(found)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda found: 13 <= digits(found) <= 19 and passes_luhn(found)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= digits(found) <= 15),
     }
     found = ((kind, m, ok) for kind, (rule, ok) in rules.items() for m in re.finditer(rule, text))
@@ -95,7 +114,8 @@ def test_without_documents_or_examples(spark):
     assert examples.count() == 3
     assert pii.find_personal_data(nothing, model).collect() == []
     assert "Exchange" not in plan_of(pii.find_personal_data(documents(spark, ["a"]), model))
-    assert redacted(spark, ["jo@example.com (202) 555-0143"] * 2, model) == ["[EMAIL] (202) 555-0143"] * 2
+    repeated = ["jo@example.com (202) 555-0143"] * 2
+    assert redacted(spark, repeated, model) == ["[EMAIL] (202) 555-0143"] * 2
 
 
 def test_trees_learn_an_interaction():

@@ -15,11 +15,15 @@ NO_LETTERS, NEAR_COPY, WITH_SECRET, UNLABELLED_TOXIC, LONG = [60, 61, 62], 63, 6
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     langs = ["aa", "bb", "cc"] * 20
-    texts = [prose(at, 150, lang) + " Grobnik!" * 2 * (at in TOXIC) for at, lang in enumerate(langs)]
+    texts = [
+        prose(at, 150, lang) + " Grobnik!" * 2 * (at in TOXIC) for at, lang in enumerate(langs)
+    ]
     texts += [None, "", "12 34", texts[1] + " ein", f"{prose(64, 50)} token=made-up-value"]
     texts += [f"grobnik {prose(65, 90)} grobnik", prose(66, 50_000)]
     docs = documents(spark, texts, lang=[*langs, "aa", *[None] * 6])
-    docs = docs.withColumns({"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    docs = docs.withColumns(
+        {"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    )
     folder = str(tmp_path_factory.mktemp("corpus"))
     docs.union(docs.where("doc_id = 2")).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     labels = spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "int(id % 4 = 0) AS toxic")
@@ -29,7 +33,9 @@ def data_dir(spark, tmp_path_factory):
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, warehouse_dir, monkeypatch):
     pieces = corpus_pipeline.run(spark, data_dir, warehouse_dir)
-    stored = {name: Table(spark, f"{warehouse_dir}/{name}").read() for name, _ in corpus_pipeline.STAGES}
+    stored = {
+        name: Table(spark, f"{warehouse_dir}/{name}").read() for name, _ in corpus_pipeline.STAGES
+    }
 
     def ids(name):
         return [doc_id for (doc_id,) in rows_of(stored[name], "doc_id")]

@@ -43,7 +43,8 @@ def test_hits_equal_those_of_brute_force(spark, kind):
 
 def test_the_bounds_stop_the_search_before_most_annuli():
     angles = np.linspace(0, np.pi, 8_000)
-    circle, pivot = 1000 * np.column_stack([np.cos(angles), np.sin(angles)]), np.array([1000.0, 0.0])
+    circle = 1000 * np.column_stack([np.cos(angles), np.sin(angles)])
+    pivot = circle[0]
     members = pivot_search.records(np.arange(8_000), np.linalg.norm(circle - pivot, axis=1), circle)
     queries = members[500::1000].copy()
     queries["key"] = -np.inf

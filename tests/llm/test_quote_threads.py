@@ -26,7 +26,9 @@ THREAD = [
 def test_replies_follow_what_they_quote_and_lose_the_quotation(spark):
     rows = [(1, 10 * turn, "user", text) for turn, text in enumerate(THREAD)]
     elsewhere = [(2, 0, "user", "Nobody here said this."), (2, 1, "assistant", "> Yes.\nNo.")]
-    messages = with_clashes(spark.createDataFrame(rows + elsewhere, SCHEMA), "lines", "node", "level")
+    messages = with_clashes(
+        spark.createDataFrame(rows + elsewhere, SCHEMA), "lines", "node", "level"
+    )
     replies = link_replies(messages)
     columns = ("position", "turn", "reply_to", "depth", "quote_levels", "linked", "text")
 
@@ -47,7 +49,8 @@ def test_replies_follow_what_they_quote_and_lose_the_quotation(spark):
         (1, 1, [50, 60, 70, 80], 3, 2),
         (2, 0, [0, 1], 1, 0),
     ]
-    assert chats.where("conv_id = 2").first().text == "<|user|>\nNobody here said this.\n<|assistant|>\nNo."
+    other = chats.where("conv_id = 2").first()
+    assert other.text == "<|user|>\nNobody here said this.\n<|assistant|>\nNo."
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(chats))
 
 
@@ -64,7 +67,8 @@ def test_nulls_repeats_and_long_texts(spark):
     nameless, named = rows_of(format_chats(link_replies(spark.createDataFrame(rows, SCHEMA))))
     assert nameless == (None, 0, [None, 1], [None, None], 0, 0, "<|unknown|>\n\n<|user|>\n")
     assert named[:-1] == (1, 0, [0, 1, 1, 2], [None, 0, 1, 0], 1, 1)
-    assert named[-1].startswith(f"<|user|>\n{long_text}\n") and named[-1].endswith("<|assistant|>\n")
+    assert named[-1].startswith(f"<|user|>\n{long_text}\n")
+    assert named[-1].endswith("<|assistant|>\n")
 
 
 def test_no_messages_give_no_chats(spark):

@@ -1,20 +1,31 @@
-"""Findings equal a plain scan's, and nothing is scanned twice. All secrets are made up for the tests."""
+"""Findings equal a plain scan's, and none is made twice. The secrets are made up for the tests."""
 
 import re
 from random import Random
 
-from civicmart.llm.secret_ledger import GENERIC_RULES, Rule, redact_secrets, scan_secrets, update_ledger
+from civicmart.llm.secret_ledger import (
+    GENERIC_RULES,
+    Rule,
+    redact_secrets,
+    scan_secrets,
+    update_ledger,
+)
 from civicmart.storage.table import Table
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
 HEX = "0123456789abcdef"
-PARTS = ["token", "API_Key", "paſſword", "secret=", "=", " : ", '"', " ", "😀\n", "AKIA", "XY12", HEX]
+PARTS = [
+    "token", "API_Key", "paſſword", "secret=", "=", " : ", '"', " ", "😀\n", "AKIA", "XY12", HEX
+]
 
 
 def plain_scan(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -59,8 +70,9 @@ def test_redaction_covers_overlapping_spans_and_known_formats(spark):
     cases = {
         f'😀 token = "{HEX * 2}" and AKIA{"X" * 16}': '😀 [SECRET]" and [SECRET]',
         f"{block}\nghp_{'x' * 36} xoxb-{'1-' * 12}x": "[SECRET]\n[SECRET] [SECRET]",
-        f"eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 20} ftp://me:made-up@host.example": "[SECRET] ftp://[SECRET]@host.example",
-        "a token: short, at https://host.example:8080/": "a token: short, at https://host.example:8080/",
+        f"eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 20}": "[SECRET]",
+        "ftp://me:made-up@host.example": "ftp://[SECRET]@host.example",
+        "token: short, https://host.example:8080/": "token: short, https://host.example:8080/",
         None: None,
     }
     result = redact_secrets(scan_secrets(documents(spark, list(cases))))

@@ -1,4 +1,4 @@
-"""Held-out texts get their categories. The insults and threats are nonsense, made up for the tests."""
+"""Held-out texts get their categories. The insults and threats are made up for the tests."""
 
 from random import Random
 
@@ -79,4 +79,5 @@ def test_logistic_regression_recovers_known_weights():
     random, weights = np.random.default_rng(1), np.array([2.0, -1.0, 0.0])
     rows = random.normal(size=(20_000, 3))
     labels = random.random(len(rows)) < sigmoid(rows @ weights)
-    assert fit_logistic(SparseRows.of(rows), labels, np.full(3, 0.01)) == pytest.approx(weights, abs=0.08)
+    fitted = fit_logistic(SparseRows.of(rows), labels, np.full(3, 0.01))
+    assert fitted == pytest.approx(weights, abs=0.08)
