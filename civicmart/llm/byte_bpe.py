@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,27 +24,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], *, text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], *, and_decode: bool = False, text_column: str = "text"
+) -> DataFrame:
     """Add ``token_ids`` and ``token_ends``, the offset in the text's bytes after each token.
 
     Any run of ids decodes to the bytes between two such offsets. Null and empty texts have no
     tokens, texts of any length are encoded whole, and special tokens are ordinary text. Of equal
     pairs the leftmost is merged first. Nothing is shuffled.
+
+    With ``and_decode``, the ids also go through ``decode`` without a second Python worker.
     """
     splitter = Splitter()
     cache = PieceCache(PairMerger(ranks).merge)
-    token_bytes = pc.binary_length(_tokens_by_id(ranks)).to_numpy()
+    tokens = _tokens_by_id(ranks)
+    token_bytes = pc.binary_length(tokens).to_numpy()
 
-    def kernel(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def kernel(texts: pa.Array) -> list[pa.Array]:
         pieces, first_pieces = splitter.split(texts)
         coded = pieces.dictionary_encode()
         ids, piece_offsets = cache.encode(coded.dictionary, coded.indices.to_numpy())
         offsets = piece_offsets[first_pieces]
         passed = offsets_of(token_bytes.take(ids))
         ends = passed[1:] - np.repeat(passed[offsets[:-1]], np.diff(offsets))
-        return lists(ids.view(np.int32), offsets), lists(ends.astype(np.int32), offsets)
+        encoded = [lists(ids.view(np.int32), offsets), lists(ends.astype(np.int32), offsets)]
+        return [*encoded, *_decoded(tokens, encoded[0])] if and_decode else encoded
 
-    schema = "token_ids array<int>, token_ends array<int>"
+    schema = "token_ids array<int>, token_ends array<int>" + ", decoded binary" * and_decode
     return with_computed(docs, whole_text(text_column), schema, kernel)
 
 
@@ -53,16 +60,16 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], *, ids_column: str = "token
     They are valid UTF-8 only if the ids begin and end at whole characters. A null list, a null id
     and an id outside the vocabulary, such as a special token's, stand for no bytes.
     """
-    tokens = _tokens_by_id(ranks)
-    unknown = len(tokens) - 1
+    kernel = partial(_decoded, _tokens_by_id(ranks))
+    return with_computed(rows, F.coalesce(F.col(ids_column), F.array()), "decoded binary", kernel)
 
-    def kernel(id_lists: pa.Array) -> tuple[pa.Array]:
-        ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        data, passed = flat_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        offsets = id_lists.offsets.to_numpy()
-        return (binaries(data, passed[offsets - offsets[0]]),)
 
-    return with_computed(rows, F.coalesce(F.col(ids_column), F.array()), "decoded binary", kernel)
+def _decoded(tokens: pa.Array, id_lists: pa.Array) -> list[pa.Array]:
+    unknown = len(tokens) - 1
+    ids = id_lists.flatten().fill_null(unknown).to_numpy()
+    data, passed = flat_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    offsets = id_lists.offsets.to_numpy()
+    return [binaries(data, passed[offsets - offsets[0]])]
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:

@@ -85,9 +85,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded bytes."""
     ranks = byte_bpe.read_ranks(vocabulary_path(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks, and_decode=True)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return byte_bpe.decode(encoded, ranks).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
