@@ -53,8 +53,10 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against language references drawn from the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
-    references = divergence.fit_references(docs)
-    return divergence.judge_quality(docs.select("doc_id", "text"), references).drop("text")
+    judged = divergence.judge_quality(docs, divergence.fit_references(docs))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    grounds = ("nearest_lang", "char_distance", "word_distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *grounds)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +73,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.withColumn("score", F.col("score").try_cast("long"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     path = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.pack_documents(docs, path, end_id=END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_round_trip(
