@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.llm.execution import settle, whole_text
-from civicmart.llm.tree_order import depth_first, with_previous
+from civicmart.llm.tree_order import depth_first, with_numbers
 from civicmart.operators.frames import with_column_once
 from civicmart.operators.joins import lookup
 
@@ -52,24 +52,21 @@ def link_replies(
         F.col(turn_column).alias("turn"),
         F.xxhash64(role_column, F.lit(0), text).alias("variant"),
     )
-    keyed = messages.select(key, role_column, text).toDF("key", "role", "text")
+    parsed = _with_lines(messages.select(key, role_column, text).toDF("key", "role", "text"))
 
-    nodes = settle(_with_parents(keyed))
+    nodes = settle(_with_parents(_digests(parsed)))
     placed = nodes.join(depth_first(nodes.select("node", "parent")), "node")
-    own = F.regexp_replace(_at_level(F.col("lines"), F.lit(0)), r"\n{3,}", "\n\n")
-    return (
-        _with_lines(keyed.dropDuplicates(["key"]).join(placed, "key"))
-        .select(
-            "key.conv_id",
-            "key.turn",
-            "role",
-            F.btrim(own, F.lit("\n")).alias("text"),
-            "reply_to",
-            "position",
-            "depth",
-            F.coalesce(F.array_max("lines.level"), F.lit(0)).alias("quote_levels"),
-            "linked",
-        )
+    own = F.regexp_replace(_at_level(F.lit(0)), r"\n{3,}", "\n\n")
+    unquoted = parsed.select(
+        "key",
+        "role",
+        F.btrim(own, F.lit("\n")).alias("text"),
+        F.coalesce(F.array_max("lines.level"), F.lit(0)).alias("quote_levels"),
+    )
+    replies = unquoted.dropDuplicates(["key"]).join(placed, "key")
+    place = ("reply_to", "position", "depth")
+    return replies.select(
+        "key.conv_id", "key.turn", "role", "text", *place, "quote_levels", "linked"
     )
 
 
@@ -98,52 +95,68 @@ def format_chats(replies: DataFrame, *, part_messages: int = 64) -> DataFrame:
     )
 
 
-def _with_parents(keyed: DataFrame) -> DataFrame:
+def _digests(parsed: DataFrame) -> DataFrame:
+    """All that linking needs of each message: the passages that it ``said`` and ``quoted``."""
+
+    def quoted_at(level: Column) -> Column:
+        def measured(words: Column) -> Column:
+            passage, size = F.xxhash64(words).alias("passage"), F.length(words).alias("size")
+            return F.struct(level.alias("level"), passage, size)
+
+        return F.transform(_passages(level), measured)
+
+    levels = F.array_remove(F.array_distinct("lines.level"), 0)
+    return parsed.select(
+        "key",
+        F.transform(_passages(F.lit(0)), lambda words: F.xxhash64(words)).alias("said"),
+        F.flatten(F.transform(levels, quoted_at)).alias("quoted"),
+    ).dropDuplicates(["key"])
+
+
+def _with_parents(digests: DataFrame) -> DataFrame:
     """Each message's ``key``, its number as a ``node``, and the ``parent`` that it answers."""
-    numbered = with_previous(settle(keyed.select("key").distinct()), ["key"])
-    numbered = settle(numbered.withColumnRenamed("number", "node"))
-    originals = numbered.select("key", "node").toDF("original", "quoted_node")
-    quoted = lookup(_quoted_messages(keyed), originals, ["original"], "inner")
-
-    linked = F.col("quoted_node").isNotNull()
-    goes_on = (F.col("node") > 0) & F.col("previous.key.conv_id").eqNullSafe(F.col("key.conv_id"))
-    parent = F.when(linked, F.col("quoted_node")).when(goes_on, F.col("node") - 1)
-    reply_to = F.when(linked, F.col("original.turn")).when(goes_on, F.col("previous.key.turn"))
-    return numbered.join(quoted, "key", "left").select(
-        "key", "node", parent.alias("parent"), reply_to.alias("reply_to"), linked.alias("linked")
+    numbered = with_numbers(digests, ["key"]).withColumnRenamed("number", "node")
+    keys = numbered.select("node", "key")
+    nodes = keys.join(_quoted_messages(numbered), "node", "left")
+    nodes = nodes.withColumn("parent", F.coalesce("original", F.col("node") - 1))
+    goes_on = (F.col("node") > 0) & F.col("answered.conv_id").eqNullSafe(F.col("key.conv_id"))
+    return lookup(nodes, keys.toDF("parent", "answered"), ["parent"]).select(
+        "key",
+        "node",
+        F.when(goes_on, F.col("parent")).alias("parent"),
+        F.when(goes_on, F.col("answered.turn")).alias("reply_to"),
+        F.col("original").isNotNull().alias("linked"),
     )
 
 
-def _quoted_messages(keyed: DataFrame) -> DataFrame:
-    """The ``key`` of each message that quotes an earlier one, and that of the ``original``."""
-    said = _passages(_with_lines(keyed).withColumn("level", F.lit(0)))
-    firsts = said.groupBy("conv_id", "passage").agg(F.min("key").alias("original"))
-
-    quoting = _with_lines(keyed.where(F.col("text").contains(">")))
-    levels = F.explode(F.array_remove(F.array_distinct("lines.level"), 0))
-    quoted = _passages(quoting.withColumn("level", levels))
-    found = lookup(quoted, firsts, ["conv_id", "passage"], "inner")
-    earlier = found.where(F.col("original") < F.col("key"))
-    votes = earlier.groupBy("key", "original", "level").agg(F.sum("size").alias("size"))
+def _quoted_messages(digests: DataFrame) -> DataFrame:
+    """The ``node`` of each message that quotes an earlier one, and that of the ``original``."""
+    passage = ["conv_id", "passage"]
+    said = digests.select("key.conv_id", "node", F.explode("said").alias("passage"))
+    quoted = digests.select("key.conv_id", "node", F.inline("quoted"))
+    firsts = said.groupBy(passage).agg(F.min("node").alias("original"))
+    # Most passages are never quoted, and end here instead of being shuffled once more.
+    firsts = firsts.join(quoted.select(passage).distinct(), passage, "left_semi")
+    earlier = lookup(quoted, firsts, passage, "inner").where(F.col("original") < F.col("node"))
+    votes = earlier.groupBy("node", "original", "level").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "original"))
-    return votes.groupBy("key").agg(best["original"].alias("original"))
+    return votes.groupBy("node").agg(best["original"].alias("original"))
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The hash and size of each line and sentence at a row's ``level``.
+def _passages(level: Column) -> Column:
+    """A message's distinct lines and sentences at a level, as small letters and digits alone.
 
     Lines find a quoted item of a list, and sentences find text that was wrapped anew.
     """
-    lowered = F.lower(_at_level(F.col("lines"), F.col("level")))
-    bare = F.regexp_replace(lowered, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")
-    lines = F.split(F.regexp_replace("bare", f"[{_SENTENCE_ENDS}]", ""), "\n")
-    sentences = F.split(F.replace("bare", F.lit("\n")), f"[{_SENTENCE_ENDS}]")
-    return (
-        with_column_once(messages, "bare", bare)
-        .withColumn("words", F.explode(F.array_remove(F.array_union(lines, sentences), "")))
-        .select("key", "key.conv_id", "level", F.xxhash64("words"), F.length("words"))
-        .toDF("key", "conv_id", "level", "passage", "size")
-    )
+
+    def parts(bare: Column) -> Column:
+        lines = F.split(F.regexp_replace(bare, f"[{_SENTENCE_ENDS}]", ""), "\n")
+        sentences = F.split(F.replace(bare, F.lit("\n")), f"[{_SENTENCE_ENDS}]")
+        return F.array_remove(F.array_union(lines, sentences), "")
+
+    others = rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+"
+    # As the one element of an array, the text is normalised once for both ways of cutting it.
+    return F.transform(F.array(F.regexp_replace(F.lower(_at_level(level)), others, "")), parts)[0]
 
 
 def _with_lines(messages: DataFrame) -> DataFrame:
@@ -158,8 +171,8 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     # A text that can't quote needn't be taken apart.
     whole = F.array(F.struct(F.lit(0).alias("level"), text.alias("body")))
     quoting = F.when(text.contains(">"), F.transform(lines, parsed))
-    return messages.withColumn("lines", quoting.otherwise(whole))
+    return with_column_once(messages, "lines", quoting.otherwise(whole))
 
 
-def _at_level(lines: Column, level: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line["level"] == level)["body"], "\n")
+def _at_level(level: Column) -> Column:
+    return F.array_join(F.filter("lines", lambda line: line["level"] == level)["body"], "\n")

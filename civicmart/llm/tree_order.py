@@ -15,17 +15,15 @@ _ROW_BITS = 33
 _BLOCK_BITS = 9
 
 
-def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``number`` from 0 in a total order, and the ``previous`` row as a struct."""
+def with_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Settle the rows, and add each one's ``number`` from 0 in a total order."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = settle(ranged.withColumn("number", F.monotonically_increasing_id()))
     partition = F.shiftright("number", _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     firsts = np.cumsum([0, *(sizes.get(at, 0) for at in range(max(sizes, default=0)))])
     in_partition = F.col("number") % (1 << _ROW_BITS)
-    numbered = ranged.withColumn("number", F.lit(firsts)[partition] + in_partition)
-    earlier = numbered.select(F.col("number") + 1, F.struct(*rows.columns))
-    return numbered.join(earlier.toDF("number", "previous"), "number", "left")
+    return ranged.withColumn("number", F.lit(firsts)[partition] + in_partition)
 
 
 def depth_first(nodes: DataFrame) -> DataFrame:
@@ -63,8 +61,9 @@ def _walk(nodes: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     last_children = nodes.groupBy("parent").agg(F.max("node")).toDF("node", "last_child")
-    related = with_previous(nodes.select("parent", "node"), ["parent", "node"])
-    related = related.join(last_children, "node", "left")
+    by_parent = with_numbers(nodes.select("parent", "node"), ["parent", "node"])
+    earlier = by_parent.selectExpr("number + 1 AS number", "struct(parent, node) AS previous")
+    related = by_parent.join(earlier, "number", "left").join(last_children, "node", "left")
     node, parent = F.col("node"), F.col("parent")
     sibling = F.when(F.col("previous.parent") == parent, F.col("previous.node"))
     enter = step(2 * node, F.coalesce(2 * sibling + 1, 2 * parent), 1)
