@@ -6,6 +6,7 @@ So copies, renames and reverts cost no scan, and editing one rule rescans with t
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.llm.execution import settle, unused_name, whole_text
+from civicmart.llm.execution import settle, whole_text
 from civicmart.operators.joins import lookup
 from civicmart.runtime.scratch import scratch_location
 from civicmart.storage.table import Table
@@ -123,18 +124,27 @@ def update_ledger(
 def redact_secrets(
     scanned: DataFrame, *, text_column: str = "text", placeholder: str = "[SECRET]"
 ) -> DataFrame:
-    """Put the placeholder for each stretch of text that ``secrets`` covers. Null stays null."""
-    text, clear = whole_text(text_column), unused_name()
+    """Put the placeholder for each stretch of text that ``secrets`` covers. Null stays null.
+
+    The time is linear in a text's length, however many secrets it has: it is cut as UTF-32, where
+    a code point's place is known without counting from the start.
+    """
+    text = whole_text(text_column)
     # With starts and ends sorted apart, text is uncovered just where a start follows an end.
     since = F.array_prepend(F.array_sort("secrets.end"), 0)
     until = F.array_append(F.array_sort("secrets.start"), F.length(text))
-    gaps = F.zip_with(since, until, lambda a, b: F.struct(a.alias("at"), (b - a).alias("size")))
-    parts = F.transform(clear, lambda gap: F.substring(text, gap["at"] + 1, gap["size"]))
-    redacted = F.when(F.size("secrets") > 0, F.array_join(parts, placeholder))
-    return (
-        scanned.withColumn(clear, F.filter(gaps, lambda gap: gap["size"] >= 0))
-        .withColumn(text_column, F.coalesce(redacted, text_column))
-        .drop(clear)
+
+    def without_secrets(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.when(start <= end, F.decode(marked, "UTF-32"))
+
+        return F.array_join(F.zip_with(since, until, gap), placeholder)
+
+    redacted = F.transform(F.array(F.encode(text, "UTF-32")), without_secrets)[0]
+    return scanned.withColumn(
+        text_column, F.when(F.size("secrets") > 0, redacted).otherwise(F.col(text_column))
     )
 
 

@@ -73,11 +73,20 @@ def test_redaction_covers_overlapping_spans_and_known_formats(spark):
         f"eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 20}": "[SECRET]",
         "ftp://me:made-up@host.example": "ftp://[SECRET]@host.example",
         "token: short, https://host.example:8080/": "token: short, https://host.example:8080/",
+        f"\ufeff{HEX * 2}\ufeff\ufffe{HEX * 2}\ufffe": "\ufeff[SECRET]\ufeff\ufffe[SECRET]\ufffe",
         None: None,
     }
     result = redact_secrets(scan_secrets(documents(spark, list(cases))))
     assert [row.text for row in by_id(result)] == list(cases.values())
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    # Counting from the start of the text for each secret would take hours here.
+    lines = [f"é😀 package {number} " for number in range(100_000)]
+    docs = documents(spark, ["".join(f"{line}{HEX * 2}\n" for line in lines)])
+    (row,) = redact_secrets(scan_secrets(docs)).select("text").collect()
+    assert row.text.splitlines() == [f"{line}[SECRET]" for line in lines]
+
+
 def test_no_documents_give_no_rows(spark):
     assert redact_secrets(scan_secrets(documents(spark, []))).collect() == []
