@@ -19,7 +19,8 @@ from civicmart.llm.arrays import as_numpy
 from civicmart.llm.boosting import Tree, boosted_scores, fit_trees
 from civicmart.llm.execution import map_batches, unused_name, whole_text, with_computed
 from civicmart.llm.logistic import SparseRows, fit_logistic, sigmoid
-from civicmart.llm.pii_spans import CLUE, KINDS, Span, candidate_spans, certain_spans, span_features
+from civicmart.llm.pii_features import span_features
+from civicmart.llm.pii_spans import CLUE, KINDS, Span, candidate_spans, certain_spans
 
 _SPANS = "array<struct<kind: string, start: int, end: int, probability: double, certain: boolean>>"
 
@@ -53,12 +54,16 @@ def fit_span_model(
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for text, spans, draw in zip(*batch.to_pydict().values()):
-                true = {Span(span["kind"], span["start"], span["end"]) for span in spans or ()}
-                for found in batched(candidate_spans(text), 4096):
-                    features = [list(map(float, span_features(text, span))) for span in found]
-                    kinds = [span.kind for span in found]
-                    yield [draw] * len(found), kinds, features, [span in true for span in found]
+            texts, labelled, draws = batch.to_pydict().values()
+            true = {
+                (at, Span(span["kind"], span["start"], span["end"]))
+                for at, spans in enumerate(labelled)
+                for span in spans or ()
+            }
+            for owners, spans, features in _described(dict(enumerate(texts))):
+                labels = [candidate in true for candidate in zip(owners, spans)]
+                kinds = [span.kind for span in spans]
+                yield [draws[at] for at in owners], kinds, features.tolist(), labels
 
     texts = examples.select(whole_text("text"), F.array_compact("spans"), F.xxhash64("text"))
     schema = "draw long, kind string, features array<double>, label boolean"
@@ -119,13 +124,19 @@ def _lowest_threshold(chances: np.ndarray, labels: np.ndarray, precision: float)
     return np.inf
 
 
-def _accepted(texts: dict[int, str], model: SpanModel) -> dict[int, list[tuple[Span, float]]]:
-    """Each text's candidates that reach their threshold. Many texts' are scored in one go."""
-    accepted: dict[int, list] = {at: [] for at in texts}
+def _described(texts: dict[int, str]) -> Iterator[tuple[tuple, tuple, np.ndarray]]:
+    """The candidates of many texts, some thousands at a time: texts' keys, spans and features."""
     proposed = ((at, span) for at, text in texts.items() for span in candidate_spans(text))
     for some in batched(proposed, 4096):
-        features = np.array([span_features(texts[at], span) for at, span in some], float)
-        for (at, span), chance in zip(some, model.probabilities(features).tolist()):
+        owners, spans = zip(*some)
+        yield owners, spans, span_features([texts[at] for at in owners], spans)
+
+
+def _accepted(texts: dict[int, str], model: SpanModel) -> dict[int, list[tuple[Span, float]]]:
+    """Each text's candidates that reach their threshold."""
+    accepted: dict[int, list] = {at: [] for at in texts}
+    for owners, spans, features in _described(texts):
+        for at, span, chance in zip(owners, spans, model.probabilities(features).tolist()):
             if chance >= model.thresholds[span.kind]:
                 accepted[at].append((span, chance))
     return accepted

@@ -1,4 +1,4 @@
-"""Where personal data is or may be: strict patterns, loose candidates, and their features."""
+"""Where personal data is or may be: strict patterns and loose candidates."""
 
 import re
 from collections.abc import Iterator
@@ -31,6 +31,7 @@ _COLON_GROUPS = re.compile(
 _DIGIT_GROUP = re.compile(r"[+(0-9][0-9]*+(?<=[0-9])")
 _GROUP_GAP = re.compile(r"\)?[ ./-]?")
 _MAX_GROUPS = 7
+_DIGITS = re.compile(r"[0-9]+")
 
 # Words that announce each kind, and words that announce some other number.
 CUES = {
@@ -40,13 +41,6 @@ CUES = {
     "phone": ("tel", "tél", "phone", "call", "fax", "mobil", "móvil", "cell"),
     "other": ("isbn", "version", "order", "invoice", "serial", "total", "date", "ref", "item"),
 }
-_CUE_PATTERNS = {
-    kind: re.compile(rf"\b(?:{'|'.join(words)})", re.I) for kind, words in CUES.items()
-}
-_CONTEXT = 32
-_YEAR = re.compile(r"(?:19|20)[0-9]{2}")
-_DIGITS = re.compile(r"[0-9]+")
-_GOES_ON = re.compile(r"\)?([ .,:/-]?)\(?[0-9]")
 
 
 class Span(NamedTuple):
@@ -98,40 +92,6 @@ def candidate_spans(text: str) -> Iterator[Span]:
                 yield Span("card", first.start(), group.end())
 
 
-def span_features(text: str, span: Span) -> list[float]:
-    """What a candidate looks like, and then what stands around it."""
-    found = text[span.start : span.end]
-    before = text[max(0, span.start - _CONTEXT) : span.start]
-    after = text[span.end : span.end + _CONTEXT]
-    groups = _DIGITS.findall(found) or [""]
-    sizes = list(map(len, groups))
-    return [
-        *(span.kind == kind for kind in KINDS),
-        sum(sizes),
-        len(sizes),
-        sizes[0],
-        sizes[-2:][0],
-        sizes[-1],
-        min(sizes),
-        max(sizes),
-        int(groups[0][:1] or -1),
-        passes_luhn(found),
-        len(sizes) == 4 and _are_octets(found),
-        sum(bool(_YEAR.fullmatch(group)) for group in groups),
-        found[0] == "+",
-        found.count("(") - found.count(")"),
-        *map(found.count, ("(", " ", "-", ".", "/", ":", "::", "@")),
-        len(set(found) & set(" -./")),
-        len(found) - len(found.rstrip("abcdefghijklmnopqrstuvwxyz")),
-        bool(_CUE_PATTERNS[span.kind].search(before)),
-        bool(_CUE_PATTERNS["other"].search(before)),
-        _attachment(before[::-1].replace(")", "(")),
-        _attachment(after),
-        len(_digits(before)),
-        len(_digits(after)),
-    ]
-
-
 def passes_luhn(number: str) -> bool:
     """Whether the digits in a text carry the check digit of card numbers."""
     digits = list(map(int, reversed(_digits(number))))
@@ -145,11 +105,3 @@ def _digits(text: str) -> str:
 def _are_octets(address: str) -> bool:
     parts = [part.lstrip("0") for part in _DIGITS.findall(address)]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
-
-
-def _attachment(beyond: str) -> int:
-    """How the text goes on: apart, with a number after a blank or after a sign, or at once."""
-    if beyond[:1].isalnum():
-        return 3
-    number = _GOES_ON.match(beyond)
-    return 0 if not number else 1 if number[1] == " " else 2

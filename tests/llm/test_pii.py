@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from civicmart.llm import pii
 from civicmart.llm.boosting import boosted_scores, fit_trees
 from civicmart.llm.pii_examples import planted_examples
-from civicmart.llm.pii_spans import certain_spans, passes_luhn
+from civicmart.llm.pii_features import span_features
+from civicmart.llm.pii_spans import Span, candidate_spans, certain_spans, passes_luhn
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
 PARTS = [
@@ -70,6 +71,24 @@ def test_the_check_digit_of_card_numbers():
     assert [passes_luhn(f"7992 7398 71{digit}") for digit in (2, 3, 4)] == [False, True, False]
 
 
+def test_the_features_of_one_candidate_worked_by_hand():
+    (row,) = span_features(["Tél. 7 (202) 555-2018x 44"], [Span("phone", 7, 21)]).tolist()
+    kind, numbers, signs, context = row[:4], row[4:15], row[15:27], row[27:]
+    assert kind == [0, 0, 0, 1]
+    assert numbers == [10, 3, 3, 3, 4, 3, 4, 2, 0, 0, 1]
+    assert signs == [0, 0, 1, 1, 1, 0, 0, 0, 0, 0, 2, 0]
+    assert context == [1, 0, 1, 3, 1, 2]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
+def test_a_candidate_has_the_same_features_alone_and_among_others(text):
+    text += " jo@example.com"
+    spans = list(candidate_spans(text))
+    alone = np.vstack([span_features([text], [span]) for span in spans])
+    assert (span_features([text] * len(spans), spans) == alone).all()
+
+
 def test_the_model_adds_what_the_strict_patterns_miss(spark, model):
     cases = {
         "😀 jo@example.com, 192.0.2.1": "😀 [EMAIL], [IP]",
