@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+from array import array
 from functools import partial
 from pathlib import Path
 
@@ -100,27 +101,30 @@ class PairMerger:
         return [merged.get(piece) or self._merge_by_heap(piece) for piece in pieces]
 
     def _merge_by_heap(self, piece: bytes) -> bytes:
+        """For one piece of any length, such as a genome, in flat arrays and a heap of numbers."""
         if piece in self._ranks:
             return self._ranks[piece].to_bytes(TOKEN.itemsize, "little")
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        offers: list[tuple[int, int, int]] = []
-
-        def offer(cut: int) -> None:
-            if cut in start_of and cut in end_of:
-                start, end = start_of[cut], end_of[cut]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(offers, (rank, start, end))
-
-        for cut in range(1, len(piece)):
-            offer(cut)
+        # The end of the token that starts at each byte, or 0, and the start of that ending there.
+        end_of, start_of = array("i", range(1, len(piece) + 1)), array("i", range(-1, len(piece)))
+        offers: list[int] = []
+
+        def rank_with_next(start: int) -> int | None:
+            cut = end_of[start]
+            return self._ranks.get(piece[start : end_of[cut]]) if 0 < cut < len(piece) else None
+
+        def offer(start: int) -> None:
+            if start >= 0 and (rank := rank_with_next(start)) is not None:
+                heapq.heappush(offers, rank << 32 | start)
+
+        for start in range(len(piece)):
+            offer(start)
         while offers:
-            _, start, end = heapq.heappop(offers)
-            cut = end_of.get(start)
-            if end_of.get(cut) == end:
-                del end_of[cut], start_of[cut]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(offers), 1 << 32)
+            if rank_with_next(start) == rank:
+                cut = end_of[start]
+                end = end_of[cut]
+                end_of[start], end_of[cut], start_of[end] = end, 0, start
+                offer(start_of[start])
                 offer(start)
-                offer(end)
-        ids = [self._ranks[piece[start:end]] for start, end in end_of.items()]
-        return np.array(ids, TOKEN).tobytes()
+        ids = (self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end)
+        return np.fromiter(ids, TOKEN).tobytes()
