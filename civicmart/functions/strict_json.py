@@ -3,9 +3,11 @@
 On its own, ``from_json`` stops after the first value and salvages what it can from a broken one,
 so a cut-off or garbled response could pass for a short answer. Here the text is placed inside a
 frame, and counts only if the parser reaches the end of that frame without any error. The frame's
-last key is the text's own hash, so no text can close the frame early by spelling that key out.
+last key is drawn at random for each application, so no text can close the frame early with it.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_LAST_KEY = uuid4().hex
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -27,12 +30,11 @@ def is_json(text: Column) -> Column:
 
 
 def _intact_frame(text: Column, schema: str) -> Column:
-    last_key = F.sha2(text, 256)
-    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(',"'), last_key, F.lit('":null}}'))
+    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_LAST_KEY}":null}}}}'))
     parsed = F.from_json(framed, f"frame map<string,{schema}>, error string", _OPTIONS)
 
     def intact(result: Column) -> Column:
-        reached_end = F.map_keys(result["frame"]) == F.array(F.lit("value"), last_key)
+        reached_end = F.map_keys(result["frame"]) == F.lit(["value", _LAST_KEY])
         return result["error"].isNull() & reached_end
 
     # Filtering a one-element array tests the result and returns it without parsing twice.
