@@ -1,10 +1,13 @@
 """The two locations of a job: a read-only folder of inputs, and the warehouse that it writes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.errors import ConfigurationError
 from civicmart.operators.frames import union_all
 from civicmart.operators.indicators import Histories
+from civicmart.runtime.concurrency import side_by_side
 from civicmart.runtime.folder import Folder
 from civicmart.runtime.scratch import scratch_location
 from civicmart.schemas import INPUT_TABLES, PAYLOAD_TABLES
@@ -144,6 +147,10 @@ class Warehouse:
         table.create_if_absent(INPUT_TABLES[name])
         return table
 
+    def together(self, *actions: Callable) -> list:
+        """The results of actions that write different tables and needn't wait for each other."""
+        return side_by_side(self.spark, actions)
+
     def has_input(self, name: str) -> bool:
         """Whether the input folder holds this table."""
         return bool(Folder(self.spark, self.data_dir).find(f"{name}.parquet"))
