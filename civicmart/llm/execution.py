@@ -48,6 +48,7 @@ def with_computed(
             measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
             for part in bounded_slices(measure(batch).to_numpy(), SLICE_BYTES):
                 yield _record_batch(kernel(batch[part]), arrow_schema).to_struct_array()
+            _release_memory()
 
     _keep_batches_small(rows.sparkSession)
     name = unused_name()
@@ -62,7 +63,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in kernel(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in kernel(batches))
+        _release_memory()
 
     _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
@@ -101,6 +103,12 @@ def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _keep_batches_small(spark: SparkSession) -> None:
     """Arrow batches lie outside the heap, twice over. A size that the user has chosen stands."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
