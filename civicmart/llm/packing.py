@@ -175,7 +175,7 @@ def _tokenised(
 ) -> Iterator[Piece]:
     end = end_id.to_bytes(TOKEN.itemsize, "little")
     for batch in batches:
-        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), 4 * SLICE_BYTES):
+        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             ids, offsets = tokenizer.encode(batch["text"][part])
             for doc_id, own in zip(batch["doc_id"][part].to_pylist(), np.split(ids, offsets[1:-1])):
                 yield Piece(doc_id, 0, len(own) + 1, own.tobytes() + end)

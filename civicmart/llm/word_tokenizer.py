@@ -44,7 +44,7 @@ class WordTokenizer:
         self._table = MergeTable(
             [(vocabulary[a], vocabulary[b], rank, vocabulary[a + b]) for rank, (a, b) in merges]
         )
-        self._cache = PieceCache(self._tokenise)
+        self._cache = PieceCache(self._tokenise, max_bytes=32 << 20)
         if self.encode(pa.array([_PROBE]))[0].tobytes() != next(self._by_library([_PROBE])):
             raise unsuitable
 
