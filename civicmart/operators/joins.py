@@ -63,6 +63,20 @@ def broadcast_if_few(summary: DataFrame) -> DataFrame:
     return F.broadcast(computed) if computed.count() <= _FEW_ROWS else computed
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the data, so that their next join shuffles, sorts and can spill.
+
+    Spark judges a scan by the size of its files. Keys and figures compress so well that millions
+    of them pass for a small table, which every process would then hold whole.
+    """
+    return rows.hint("merge")
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the stored ones, however many those are."""
+    return rows.join(never_broadcast(stored.select(*key)), list(key), "left_anti")
+
+
 def lookup_as_of(
     rows: DataFrame, history: DataFrame, key: str, *, year: str, period: str, how: str = "left"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from civicmart.defaults import RUN_TIME
 from civicmart.functions.dates import attempt_number, load_stamp
 from civicmart.functions.logic import all_present, first_label
 from civicmart.operators.frames import single_row, union_labelled
-from civicmart.operators.joins import broadcast_if_few, lookup
+from civicmart.operators.joins import broadcast_if_few, lookup, never_broadcast
 from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.operators.versions import value_versions
 from civicmart.plans.loads import set_aside
@@ -121,7 +121,7 @@ def revised_rows(stored: DataFrame, figures: DataFrame) -> DataFrame:
     differs = ~F.col("datavalue").eqNullSafe(F.col("stored.datavalue"))
     action = first_label({"inserted": F.col("stored").isNull(), "updated": is_newer & differs})
     return (
-        newest.join(before, list(REGIONAL_KEY), "left")
+        newest.join(never_broadcast(before), list(REGIONAL_KEY), "left")
         .withColumns({name: F.coalesce(name, f"stored.{name}") for name in _DESCRIPTIONS})
         .select(*regional.history_columns(F.col("fetched_at")), action.alias("action"))
         .where(F.col("action").isNotNull())

@@ -10,7 +10,7 @@ from civicmart.functions.dates import ATTEMPTS, attempt_number
 from civicmart.functions.logic import all_present, first_label
 from civicmart.functions.strict_json import is_json
 from civicmart.operators.frames import union_labelled, with_column_once
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import lookup, never_broadcast
 from civicmart.schemas import REGIONAL_KEY, SERIES
 from civicmart.sources import regional, responses, survey_files
 from civicmart.storage.warehouse import Warehouse
@@ -157,8 +157,9 @@ def key_conflicts(payloads: DataFrame, stored_keys: DataFrame) -> DataFrame:
     )
     readable = all_present(*REGIONAL_KEY)
     conflicts = F.col("null_keys") + F.col("repeated_keys") + F.col("stored_keys")
+    stored = never_broadcast(stored_keys.withColumn("stored", F.lit(True)))
     return (
-        lookup(keys, stored_keys.withColumn("stored", F.lit(True)), regional.FIGURE_KEY)
+        lookup(keys, stored, regional.FIGURE_KEY)
         .groupBy("payload_id", "series")
         .agg(
             F.sum("copies").alias("records"),

@@ -13,7 +13,7 @@ from civicmart.functions.metrics import METRICS
 from civicmart.functions.survey import is_eligible
 from civicmart.operators.frames import union_labelled
 from civicmart.operators.indicators import Histories, counties, latest_metrics, yearly_values
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import lookup, not_yet_stored
 from civicmart.operators.picking import last_per_key
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, FIGURE_TYPE, REGIONAL_KEY, SERIES
 from civicmart.sources import census, regional, responses
@@ -117,7 +117,7 @@ def refresh_change_report(
 
     def extended(source: str, stored: DataFrame) -> DataFrame:
         key = REGIONAL_KEY if source in SERIES else CENSUS_KEY
-        return stored.unionByName(deliveries[source].rows.join(stored, list(key), "left_anti"))
+        return stored.unionByName(not_yet_stored(deliveries[source].rows, stored, key))
 
     before = warehouse.histories()
     after = Histories(*map(extended, Histories._fields, before))

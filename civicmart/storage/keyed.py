@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmart.errors import KeyViolationError
 from civicmart.functions.logic import all_present
-from civicmart.operators.joins import lookup
+from civicmart.operators.joins import lookup, not_yet_stored
 from civicmart.operators.picking import first_per_key
 from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.table import Table
@@ -45,7 +45,7 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if not table.exists():
         table.replace(rows)
         return table.read()
-    return table.append(rows.join(stored_beside(table, rows).select(*key), list(key), "left_anti"))
+    return table.append(not_yet_stored(rows, stored_beside(table, rows), key))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -120,6 +120,15 @@ def test_nothing_is_paired_broadcast_by_force_or_sent_to_python(
     assert not re.search("Cartesian|Broadcast|Python|InArrow", plan_of(job(spark, small_dir)))
 
 
+def test_a_change_report_never_broadcasts_the_stored_keys(spark, small_dir, plan_of):
+    plan = plan_of(quality.refresh_change_report(spark, small_dir))
+    assert set(re.findall(r"(\w+Join) .*timeperiod.*LeftAnti", plan)) == {"SortMergeJoin"}
+
+
+def test_an_append_check_never_broadcasts_the_stored_keys(spark, small_dir, plan_of):
+    assert "Broadcast" not in plan_of(quality.strict_append_check(spark, small_dir))
+
+
 def test_a_body_is_parsed_once_however_its_result_is_filtered(spark, small_dir, plan_of):
     payloads = Warehouse(spark, small_dir).read("census_payloads")
     assert plan_of(census.split(census.screen(payloads)).rows).count("from_json(") == 1
