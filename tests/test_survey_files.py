@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from civicmart import analysis, plans, steps
 from civicmart.codebook import CODED_COLUMNS, HEADER_NAMES, HOME_STATE, TRUST
 from civicmart.errors import ConfigurationError
-from civicmart.sources.csv_text import integers, record_lines
-from civicmart.sources.survey_files import deliver, read_release
+from civicmart.sources.csv_text import integers, record_lines, record_lines_in_parts
+from civicmart.sources.survey_files import _parse_batches, deliver, read_release, shapes
 from civicmart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import response, survey_csv, survey_file
@@ -42,6 +42,43 @@ def test_a_stray_carriage_return_ends_no_record_and_a_quote_ends_with_its_text()
     assert (lines.to_pylist(), owners.to_pylist()) == (["1\r2", '"open', "3"], [0, 0, 2])
 
 
+_CSV_PIECES = ['"', '""', ",", "\n", "\r\n", "\r", "1", "é", "\N{BYTE ORDER MARK}"]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(_CSV_PIECES)).map("".join)), st.integers(1, 12)
+)
+@example(['\N{BYTE ORDER MARK}"a\nb"\n\N{BYTE ORDER MARK}"c\n"d""\n",1\n2'], 1)
+def test_texts_give_the_same_records_wherever_they_are_cut(texts, part_bytes):
+    texts = pa.array(texts, pa.string())
+    parts = record_lines_in_parts(texts, part_bytes)
+    found = [pair for lines, owners in parts for pair in zip(lines.to_pylist(), owners)]
+    assert found == list(zip(*(column.to_pylist() for column in record_lines(texts))))
+
+
+@pytest.mark.parametrize("n_files", [1, 300])
+def test_parsing_holds_only_a_part_of_many_files_or_of_a_long_one(n_files):
+    header, record = survey_csv([response()]).splitlines(keepends=True)
+    texts, ids = [header + record * (300_000 // n_files)] * n_files, range(n_files)
+    files = pa.record_batch({"wave": [2020] * n_files, "file_id": ids, "text": texts})
+    before, answers = pa.total_allocated_bytes(), 0
+    for batch in _parse_batches(pa.schema({TRUST: pa.int64()}), True, iter([files])):
+        answers += len(batch.drop_null())
+        assert pa.total_allocated_bytes() - before < files.nbytes / 3
+    assert answers == 300_000
+
+
+def test_a_long_file_is_numbered_and_counted_across_its_parts(frame):
+    note = '"' + "line\n" * 200 + '"'
+    answers = [response(trust=number, note=note) for number in range(1, 3_001)]
+    text = survey_csv(answers, ("Note", *HEADER_NAMES)) + "short\n"
+    files = frame("survey_files", [survey_file(1, text)])
+    expected = [*((number, number) for number in range(1, 3_001)), (3_001, None)]
+    assert rows_of(deliver(files).rows, "record_no", TRUST) == expected
+    assert rows_of(shapes(files), "records", "ragged_records") == [(3_001, 1)]
+
+
 def test_every_code_is_found_by_name_in_files_of_any_order_and_size(spark, land):
     def answers(case):
         return {name: case * 100 + at for at, name in enumerate(CODED_COLUMNS)}
