@@ -13,7 +13,7 @@ from civicmart.functions.metrics import METRICS
 from civicmart.functions.survey import is_eligible
 from civicmart.operators.frames import union_labelled
 from civicmart.operators.indicators import Histories, counties, latest_metrics, yearly_values
-from civicmart.operators.joins import lookup, not_yet_stored
+from civicmart.operators.joins import lookup, never_broadcast, not_yet_stored
 from civicmart.operators.picking import last_per_key
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES, FIGURE_TYPE, REGIONAL_KEY, SERIES
 from civicmart.sources import census, regional, responses
@@ -177,7 +177,7 @@ def broken_rules(histories: Histories) -> DataFrame:
         return rows.select(F.col(key).alias("geo_key"), "timeperiod", rule)
 
     prices = histories.rpp.select(*REGIONAL_KEY, value.alias("price_index"))
-    gdp = histories.gdp.join(prices, list(REGIONAL_KEY), "left")
+    gdp = histories.gdp.join(never_broadcast(prices), list(REGIONAL_KEY), "left")
     return union_labelled(
         "source",
         {

@@ -129,6 +129,10 @@ def test_an_append_check_never_broadcasts_the_stored_keys(spark, small_dir, plan
     assert "Broadcast" not in plan_of(quality.strict_append_check(spark, small_dir))
 
 
+def test_the_rule_check_never_broadcasts_the_price_history(spark, small_dir, plan_of):
+    assert "Broadcast" not in plan_of(quality.indicator_rule_violations(spark, small_dir))
+
+
 def test_a_body_is_parsed_once_however_its_result_is_filtered(spark, small_dir, plan_of):
     payloads = Warehouse(spark, small_dir).read("census_payloads")
     assert plan_of(census.split(census.screen(payloads)).rows).count("from_json(") == 1
