@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from civicmart.functions.metrics import metric_columns
-from civicmart.operators.joins import lookup, lookup_as_of
+from civicmart.operators.joins import lookup, lookup_as_of, never_broadcast
 from civicmart.operators.picking import latest_period
 from civicmart.schemas import CENSUS_MEASURES, SERIES
 
@@ -118,12 +118,14 @@ def latest_metrics(geo: DataFrame, histories: Histories) -> DataFrame:
 
 
 def yearly_values(history: DataFrame, series: str) -> DataFrame:
-    """A regional table as ``geo_fips``, ``timeperiod`` and ``<series>_value``."""
-    return history.selectExpr("geofips AS geo_fips", "timeperiod", f"datavalue AS {series}_value")
+    """A regional table as ``geo_fips``, ``timeperiod`` and ``<series>_value``, for a join."""
+    columns = "geofips AS geo_fips", "timeperiod", f"datavalue AS {series}_value"
+    return never_broadcast(history.selectExpr(*columns))
 
 
 def county_years(geo: DataFrame, census: DataFrame, regional: DataFrame) -> DataFrame:
     """Counties of a known state, in each year with both census figures and ``yearly_values``."""
     placed = counties(geo).where(F.col("state_id").isNotNull())
-    with_census = placed.join(census.select("geo_id", "timeperiod", *CENSUS_MEASURES), "geo_id")
-    return lookup(with_census, regional, ["geo_fips", "timeperiod"], "inner")
+    measures = census.select("geo_id", "timeperiod", *CENSUS_MEASURES)
+    with_census = placed.join(never_broadcast(measures), "geo_id")
+    return lookup(with_census, never_broadcast(regional), ["geo_fips", "timeperiod"], "inner")

@@ -133,6 +133,12 @@ def test_the_rule_check_never_broadcasts_the_price_history(spark, small_dir, pla
     assert "Broadcast" not in plan_of(quality.indicator_rule_violations(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [analysis.top_counties_per_state, analysis.geography_rollup])
+def test_counties_get_their_yearly_figures_without_a_broadcast(spark, small_dir, plan_of, job):
+    plan = plan_of(job(spark, small_dir))
+    assert set(re.findall(r"(\w+Join) .*geo_(?:id|fips)", plan)) == {"SortMergeJoin"}
+
+
 def test_a_body_is_parsed_once_however_its_result_is_filtered(spark, small_dir, plan_of):
     payloads = Warehouse(spark, small_dir).read("census_payloads")
     assert plan_of(census.split(census.screen(payloads)).rows).count("from_json(") == 1
