@@ -20,12 +20,16 @@ from pyspark.sql.types import StructType
 from civicmart.errors import NothingWrittenError
 from civicmart.operators.frames import no_rows
 from civicmart.runtime.folder import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from civicmart.runtime.session import set_unless_chosen
 
 _SCHEMA_FILE = "_schema.json"
 _LABEL_FILE = "_label-"
 
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 
+# A task fills this many partitions' files at once. With more, Spark sorts the rest of its rows.
+_OPEN_FILES = 16
+
 
 class Table:
     """A table in a folder, optionally divided by the values of one column."""
@@ -140,7 +144,11 @@ class Table:
         if label is not None:
             self._folder.write_text(f"{write}/{_LABEL_FILE}{label}", "")
         # Partition columns have few values, so each task writes its own rows where they belong.
-        # Shuffling by the column first would give a hot year or wave to one task.
+        # Shuffling by the column first would give a hot year or wave to one task, and sorting
+        # by it, as Spark does with one file open at a time, would spill every wide row.
+        if self.partition_by is not None:
+            setting = "spark.sql.maxConcurrentOutputFileWriters"
+            set_unless_chosen(self.spark, setting, str(_OPEN_FILES))
         writer = rows.write.options(**MARK_SUCCESS).mode("append")
         writer.parquet(self._folder.path(write), partitionBy=self.partition_by)
         return write

@@ -13,6 +13,7 @@ from civicmart.operators.items import code_counts, pair_moments
 from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
+from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
 from tests.building import record, regional_payload, response
 from tests.comparing import rows_of
@@ -154,6 +155,24 @@ def test_a_delivery_is_compared_only_with_the_stored_years_that_it_has(spark, sm
     assert re.search(r"PartitionFilters: .*2023", plan_of(stored_beside(table, delivery)))
 
 
+def test_mixed_waves_are_written_without_sorting_them(spark, warehouse_dir):
+    session = spark.newSession()
+    table = Table(session, warehouse_dir, "wave")
+    table.replace(session.range(9, numPartitions=1).selectExpr("id", "id % 3 AS wave"))
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(table.read()) == [(number, number % 3) for number in range(9)]
+
+
+def test_a_task_can_write_more_partitions_than_it_keeps_open(spark, warehouse_dir):
+    table = Table(spark, warehouse_dir, "wave")
+    table.replace(spark.range(90, numPartitions=1).selectExpr("id", "id % 30 AS wave"))
+    assert rows_of(table.read()) == [(number, number % 30) for number in range(90)]
+
+
 def test_passes_over_all_items_are_short_enough_to_compile(spark, small_dir, configure, plan_of):
     configure({"spark.sql.adaptive.enabled": False})
     survey = Warehouse(spark, small_dir).read("survey_responses")
