@@ -67,6 +67,7 @@ def pack_documents(
     ``WordTokenizer`` takes.
     """
     tokenizer = WordTokenizer(tokenizer_path)
+    tokenizer.share(docs.sparkSession.sparkContext)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         if (first := next(batches, None)) is None:

@@ -8,12 +8,12 @@ which no normaliser changes and no pre-tokeniser cuts, and those are merged in s
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -48,6 +48,13 @@ class WordTokenizer:
         if self.encode(pa.array([_PROBE]))[0].tobytes() != next(self._by_library([_PROBE])):
             raise unsuitable
 
+    def share(self, context: SparkContext) -> None:
+        """Have each worker load the library's model once, instead of once for every task.
+
+        The library doesn't hand the memory of a dropped model back to the system.
+        """
+        self._library = context.broadcast(self._library)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
         words = split_words(_fewer_spellings(texts))
@@ -69,9 +76,10 @@ class WordTokenizer:
         return packed
 
     def _by_library(self, texts: list[str]) -> Iterator[bytes]:
-        for some in batched(texts, 1024):
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN).tobytes()
+        """One by one: for a batch the library starts a thread, with its own memory, per core."""
+        library = self._library.value if isinstance(self._library, Broadcast) else self._library
+        for text in texts:
+            yield np.array(library.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
 
 def _byte_signs() -> list[str]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from civicmart.llm import jobs, packing
@@ -40,6 +41,18 @@ def test_words_tokenised_one_by_one_give_the_librarys_ids(tokenizer, ids_of, tex
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_tasks_carry_no_copy_of_a_shared_model(spark, path, ids_of):
+    tokenizer = WordTokenizer(path)
+    assert b'"merges":' in cloudpickle.dumps(tokenizer)
+    tokenizer.share(spark.sparkContext)
+    assert b'"merges":' not in cloudpickle.dumps(tokenizer)
+
+    texts = [f"Room {number}'s door" for number in range(8)]
+    tasks = spark.sparkContext.parallelize(texts, len(texts))
+    found = tasks.map(lambda text: tokenizer.encode(pa.array([text]))[0].tolist()).collect()
+    assert found == list(map(ids_of, texts))
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         WordTokenizer(jobs.vocabulary_path("byte_bpe_50k.json"))
