regional_value_versions: shuffle ordinary figures once

Symptom: Building the version table from 17 MB of responses wrote 111 MB to shuffles and read 142 MB back.
Evidence: Every figure took the seven exchanges that only a hot one needs: 31 MB to settle ties (read twice, for the range sample), 17 MB to cut time slices, 20 MB for the runs and 43 MB to mend the cuts.
Fix: A count by hash bucket sets hot figures apart, and they are sliced as before. All others are partitioned by figure once, and one sort serves their ties and their runs. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 526 -> 419 s, shuffle 1.26 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1696 -> 1156 s, shuffle 7.64 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.49 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 533 -> 401 s, shuffle 1.26 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -5,30 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmart.functions.logic import all_present
+from civicmart.operators.picking import last_per_key
 from civicmart.operators.ranking import SLICE, with_slices
+from civicmart.operators.skew import split_hot_keys
 from civicmart.runtime.scratch import checkpoint
 
 
-def value_versions(sightings: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def value_versions(
+    sightings: DataFrame, key: Sequence[str], time: str, value: str, tie_order: Sequence[str] = ()
+) -> DataFrame:
     """One row for each unbroken run of equal values of a key.
 
-    Sightings must be unique on the key and ``time``, and hold no nulls. The result has the key,
-    ``version`` from 1, the value, ``previous_value``, ``valid_from`` and ``valid_to``, which is
-    null for the current version.
+    Of sightings with the same key and ``time``, the last in ``tie_order`` counts; without that
+    order there must be only one. Sightings with a null key are left out, and values must not be
+    null. The result has the key, ``version`` from 1, the value, ``previous_value``, ``valid_from``
+    and ``valid_to``, which is null for the current version.
 
-    A key with very many sightings is cut into slices of time. Runs are found inside each slice,
-    and a run that crosses a cut is mended from one summary row per slice.
+    An ordinary key is shuffled and sorted once, for its ties and its runs together. A key with
+    very many sightings has its ties settled before a shuffle, and is cut into slices of time.
     """
-    in_slice = Window.partitionBy(*key, SLICE).orderBy("valid_from")
-    runs = checkpoint(
-        with_slices(sightings.select(*key, value, time), key, time)
-        .withColumnRenamed(time, "valid_from")
-        .withColumn("previous_value", F.lag(value).over(in_slice))
+
+    def timeline(rows: DataFrame) -> DataFrame:
+        counted = last_per_key(rows, [*key, time], tie_order) if tie_order else rows
+        return counted.select(*key, value, F.col(time).alias("valid_from"))
+
+    keyed = sightings.select(*key, value, time, *tie_order).where(all_present(*key))
+    ordinary, hot = split_hot_keys(checkpoint(keyed), key)
+    whole = _runs(timeline(ordinary.repartition(*key)), key, value)
+    sliced = _sliced_versions(timeline(hot), key, value)
+    return sliced.unionByName(whole.withColumnRenamed("run", "version"))
+
+
+def _runs(timeline: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's sightings that change its value, numbered as ``run``, with their spans."""
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    return (
+        timeline.withColumn("previous_value", F.lag(value).over(in_time))
         .where(~F.col(value).eqNullSafe(F.col("previous_value")))
         .withColumns(
-            {"run": F.row_number().over(in_slice), "valid_to": F.lead("valid_from").over(in_slice)}
+            {"run": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
         )
     )
+
+
+def _sliced_versions(timeline: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Find runs inside each slice, and mend those that cross a cut from one summary per slice."""
+    runs = checkpoint(_runs(with_slices(timeline, key, "valid_from"), [*key, SLICE], value))
     return (
         runs.join(_seams(runs, key, value), [*key, SLICE])
         .where(F.col("run") > F.col("continued_runs"))

@@ -130,16 +130,11 @@ def revised_rows(stored: DataFrame, figures: DataFrame) -> DataFrame:
 
 def figure_versions(figures: DataFrame) -> DataFrame:
     """The versions of each figure in order of fetching, with the size of each ``revision``."""
-    sightings = last_per_key(
-        figures.select(*regional.FIGURE_KEY, "datavalue", *regional.FETCH_ORDER),
-        [*regional.FIGURE_KEY, "fetched_at"],
-        regional.LANDING_ORDER,
-    )
-    return (
-        value_versions(sightings, regional.FIGURE_KEY, "fetched_at", "datavalue")
-        .withColumn("revision", F.col("datavalue") - F.col("previous_value"))
-        .drop("previous_value")
+    versions = value_versions(
+        figures, regional.FIGURE_KEY, "fetched_at", "datavalue", regional.LANDING_ORDER
     )
+    revision = F.col("datavalue") - F.col("previous_value")
+    return versions.withColumn("revision", revision).drop("previous_value")
 
 
 def _next_runs(payloads: DataFrame, replayed: DataFrame, count: int) -> list[int]:

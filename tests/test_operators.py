@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicmart.operators.joins import lookup, lookup_as_of
 from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.operators.ranking import SLICE, average_rank, value_counts, with_slices
+from civicmart.operators.skew import split_hot_keys
 from civicmart.operators.versions import value_versions
 from tests.comparing import rows_of
 
@@ -87,3 +88,35 @@ def test_versions_are_mended_where_a_run_crosses_slices(spark, many_slices):
 
     rows = spark.createDataFrame(sightings, "key string, time int, value int")
     assert rows_of(value_versions(rows, ["key"], "time", "value")) == sorted(expected)
+
+
+@pytest.mark.parametrize("other_keys", [0, 5_000], ids=["hot", "ordinary"])
+def test_versions_of_tied_repeated_and_keyless_sightings(spark, many_slices, other_keys):
+    seen = [(None, 4, 0), (1, 9, 1), (1, 5, 2), (2, 5, 3), (3, 6, 4), (3, 6, 4), (4, 5, None)]
+    rows = spark.createDataFrame(
+        [(key, *sighting) for key in (-1, None) for sighting in seen],
+        "key bigint, time int, value int, place int",
+    )
+    others = spark.range(other_keys).selectExpr("id", "1", "1", "1")
+    versions = value_versions(rows.union(others), ["key"], "time", "value", ["place"])
+    assert rows_of(versions) == [
+        (-1, 1, 4, None, None, 1),
+        (-1, 2, 5, 4, 1, 3),
+        (-1, 3, 6, 5, 3, 4),
+        (-1, 4, 5, 6, 4, None),
+        *((key, 1, 1, None, 1, None) for key in range(other_keys)),
+    ]
+
+
+def test_no_sightings_have_no_versions(spark):
+    rows = spark.createDataFrame([], "key string, time int, value int")
+    assert rows_of(value_versions(rows, ["key"], "time", "value")) == []
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_set_apart_whole_and_no_row_is_lost(spark, many_slices, hot_key):
+    rows = spark.range(50_000).selectExpr(f"if(id % 5 = 0, {hot_key}, id) AS key", "id")
+    ordinary, hot = (part.toPandas().id.tolist() for part in split_hot_keys(rows, ["key"]))
+    assert sorted(ordinary + hot) == list(range(50_000))
+    assert set(hot) >= set(range(0, 50_000, 5))
+    assert len(hot) < 10_500

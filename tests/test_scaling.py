@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether jobs hold up on large and skewed data."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from civicmart.codebook import CODED_COLUMNS, ITEMS
 from civicmart.operators.indicators import latest_metrics
 from civicmart.operators.items import code_counts, pair_moments
 from civicmart.operators.joins import broadcast_if_few, lookup
+from civicmart.plans.history import figure_versions
 from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
 from civicmart.storage.table import Table
@@ -46,6 +48,27 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def rows_shuffled(spark):
+    """Run an action, and count the rows that all of its stages write to shuffles."""
+    context = spark._jsc.sc()
+
+    def counted(action):
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "counting shuffled rows")
+        try:
+            action()
+        finally:
+            context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return counted
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, as_if_large, plan_of):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     sizes = rows.groupBy("key").count()
@@ -149,6 +172,36 @@ def test_payloads_are_parsed_where_they_are_read(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(steps.json_path_records(spark, small_dir))
 
 
+def fetched_figures(spark, geofips, second):
+    return spark.range(60_000, numPartitions=4).selectExpr(
+        "'gdp' AS series",
+        f"{geofips} AS geofips",
+        "2024 AS timeperiod",
+        "CAST(id AS decimal(24,6)) AS datavalue",
+        f"timestamp_seconds({second}) AS fetched_at",
+        "id AS payload_id",
+        "1 AS record_no",
+    )
+
+
+def test_ordinary_figures_are_shuffled_once_for_their_versions(spark, as_if_large, rows_shuffled):
+    figures = fetched_figures(spark, geofips="id % 20000", second="id")
+    assert 60_000 <= rows_shuffled(lambda: figure_versions(figures).toArrow()) < 66_000
+
+
+def test_the_versions_of_a_hot_figure_are_found_by_many_tasks(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    figures = fetched_figures(spark, geofips="if(id % 3 = 0, 0, id)", second="id")
+    placed = figure_versions(figures).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.query("geofips == 0").version) == list(range(1, 20_001))
+    assert placed.task.value_counts().max() < 10_000
+
+
+def test_repeats_of_a_hot_figure_in_one_fetch_are_not_shuffled(spark, as_if_large, rows_shuffled):
+    figures = fetched_figures(spark, geofips="1", second="0")
+    assert rows_shuffled(lambda: figure_versions(figures).toArrow()) < 100
+
+
 def test_a_delivery_is_compared_only_with_the_stored_years_that_it_has(spark, small_dir, plan_of):
     table = Warehouse(spark, small_dir).take_over("gdp_history")
     delivery = spark.range(1).select(F.lit(2023).alias("timeperiod"))
