census_variables_long: shuffle whole rows instead of single cells

Symptom: Loading the long table from 16 MB of responses wrote 104 MB to a shuffle and read all of it back.
Evidence: Rows were split into cells before the only exchange, so 2,865,075 cells crossed it, each with its own key, variable name and two copies of its landing order.
Fix: The 519,026 parsed rows are partitioned by geography and year, without place names, and split afterwards, so choosing the first cell needs no exchange of its own. A hot geography loses its repeats before that. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 391 -> 447 s, shuffle 1.11 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 470 -> 38 MB; at 6 GB of input CPU 1486 -> 1213 s, shuffle 6.67 -> 2.36 GB, spill 2.56 -> 0.00 GB, read 2.12 -> 1.74 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 940 -> 134 MB; with hot keys, at 1 GB of input CPU 386 -> 494 s, shuffle 1.11 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.28 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 470 -> 38 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.runtime.session import shuffle_partitions
+
 _BUCKETS_PER_PARTITION = 16
 # A bucket is crowded if it holds more than this part of an average shuffle partition's rows.
 _CROWDED = 0.25
@@ -17,7 +19,7 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     there are. So the second part also has the keys that share a bucket with a hot one. The count
     and each part read the rows anew; checkpoint them first if they are costly.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*key), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     limit = sizes.select(F.sum("count") / partitions * _CROWDED).scalar()

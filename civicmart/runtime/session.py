@@ -50,6 +50,11 @@ def keep_batches_small(spark: SparkSession) -> None:
     set_unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether tasks run in the application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -11,7 +11,9 @@ from civicmart.functions.numbers import parse_decimal, parse_integer
 from civicmart.functions.strict_json import parse_json
 from civicmart.operators.frames import with_column_once
 from civicmart.operators.picking import first_per_key
+from civicmart.operators.skew import split_hot_keys
 from civicmart.runtime.scratch import checkpoint
+from civicmart.runtime.session import shuffle_partitions
 from civicmart.schemas import CENSUS_KEY, CENSUS_MEASURES
 from civicmart.sources.delivery import Delivery, newest_published
 
@@ -117,37 +119,58 @@ def deliver(payloads: DataFrame, run_time: datetime) -> Delivery:
 
 def variables(payloads: DataFrame) -> DataFrame:
     """One ``value`` per geography, year and variable: the first landed of ``variable_cells``."""
-    cells, order = variable_cells(payloads), [*LANDING_ORDER, "position"]
+    cells, order = variable_cells(payloads, gathered=True), [*LANDING_ORDER, "position"]
     return first_per_key(cells, [*CENSUS_KEY, "variable"], order).drop("row_no", "position")
 
 
-def variable_cells(payloads: DataFrame) -> DataFrame:
+def variable_cells(payloads: DataFrame, *, gathered: bool = False) -> DataFrame:
     """One row per geography and variable of each payload, found by header name, not by position.
 
     ``value`` is null where the cell is absent, unreadable or negative, the mark of a missing one.
+    If ``gathered``, the cells of a geography and year lie in one partition, so choosing the first
+    landed needs no further shuffle; cells that can't be the first may then be left out.
     """
     parsed = with_column_once(payloads, "matrix", matrix(F.col("body")))
-    header = F.transform(
-        F.get("matrix", 0), lambda name, at: F.struct(name.alias("variable"), at.alias("position"))
+    columns = F.transform(
+        "header", lambda name, at: F.struct(name.alias("variable"), at.alias("position"))
     )
-    geography = F.filter(header, lambda column: column["variable"].isin(*GEOGRAPHY_HEADERS))
-    variables = F.filter(
-        header, lambda column: ~column["variable"].isin(NAME_HEADER, *GEOGRAPHY_HEADERS)
-    )
-    figure = parse_decimal(F.get("cells", F.col("position")))
-    return (
-        parsed.withColumn("geo_position", F.get(geography, 0)["position"])
-        .withColumn("variables", variables)
+    geography = F.filter(columns, lambda column: column["variable"].isin(*GEOGRAPHY_HEADERS))
+    year = F.col("request_year").alias("timeperiod")
+    rows = (
+        parsed.withColumn("header", F.get("matrix", 0))
+        .withColumn("geo_position", F.get(geography, 0)["position"])
         .select("*", F.posexplode(without_header(F.col("matrix"))).alias("row_no", "cells"))
         .withColumn("geo_id", parse_integer(F.get("cells", F.col("geo_position"))))
         .where(F.col("geo_id").isNotNull())
-        .select("*", F.inline("variables"))
+        .select("geo_id", year, *LANDING_ORDER, "header", "cells")
+    )
+    if gathered:
+        rows = _gather(rows)
+    figure = parse_decimal(F.get("cells", F.col("position")))
+    return (
+        rows.select("*", F.posexplode("header").alias("position", "variable"))
+        .where(_is_variable(F.col("variable")))
         .select(
-            "geo_id",
-            F.col("request_year").alias("timeperiod"),
+            *CENSUS_KEY,
             "variable",
             F.when(figure >= 0, figure).alias("value"),
             *LANDING_ORDER,
             "position",
         )
     )
+
+
+def _is_variable(name: Column) -> Column:
+    return ~name.isin(NAME_HEADER, *GEOGRAPHY_HEADERS)
+
+
+def _gather(rows: DataFrame) -> DataFrame:
+    """Partition whole rows by geography and year, which moves far less than their cells would."""
+    # Place names are the longest cells, and aren't needed from here on.
+    needed = F.transform("header", lambda name, at: F.when(_is_variable(name), F.get("cells", at)))
+    ordinary, hot = split_hot_keys(checkpoint(rows.withColumn("cells", needed)), CENSUS_KEY)
+    # A hot geography loses its repeats before its rows meet in one task. A later row under the
+    # same header can win no variable, because even an absent cell counts.
+    hot = first_per_key(hot, [*CENSUS_KEY, "header"], LANDING_ORDER)
+    # Each row is about to become many, so partitions that look small must not be merged.
+    return ordinary.unionByName(hot).repartition(shuffle_partitions(rows.sparkSession), *CENSUS_KEY)

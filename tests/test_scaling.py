@@ -17,7 +17,7 @@ from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
 from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
-from tests.building import record, regional_payload, response
+from tests.building import census_cells, census_payload, record, regional_payload, response
 from tests.comparing import rows_of
 
 # The JVM doesn't compile methods with more bytes than this.
@@ -202,6 +202,18 @@ def test_repeats_of_a_hot_figure_in_one_fetch_are_not_shuffled(spark, as_if_larg
     assert rows_shuffled(lambda: figure_versions(figures).toArrow()) < 100
 
 
+def test_census_rows_are_shuffled_once_and_not_cell_by_cell(frame, rows_shuffled):
+    pages = [census_payload(page, [*map(census_cells, range(2_500))]) for page in range(4)]
+    payloads = frame("census_payloads", pages)
+    assert 2_500 <= rows_shuffled(lambda: census.variables(payloads).toArrow()) < 11_000
+
+
+def test_repeats_of_a_hot_geography_are_not_shuffled(frame, rows_shuffled):
+    pages = [census_payload(page, [census_cells(1)] * 2_500) for page in range(4)]
+    payloads = frame("census_payloads", pages)
+    assert rows_shuffled(lambda: census.variables(payloads).toArrow()) < 100
+
+
 def test_a_delivery_is_compared_only_with_the_stored_years_that_it_has(spark, small_dir, plan_of):
     table = Warehouse(spark, small_dir).take_over("gdp_history")
     delivery = spark.range(1).select(F.lit(2023).alias("timeperiod"))
