trust_change_model: stop shuffling a wide summary for each person

Symptom: Fitting the model on 0.06 GB of input wrote 166 MB to shuffles and read all of it back.
Evidence: Exchanges by person took 73 MB: 27 MB for the rows, 33 MB for their means, and 13 MB because counting distinct people carried every sum of products along with each person.
Fix: A window takes the means in the shuffle that the rows need anyway, and people are counted from their ids alone. A hot id keeps the aggregate and the join that can be split. No broadcast is added.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 472 -> 398 s, shuffle 1.80 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1236 -> 939 s, shuffle 10.90 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.79 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 440 -> 386 s, shuffle 1.68 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -20,6 +20,7 @@ from civicmart.models.features import product_name, product_sums
 from civicmart.operators.frames import no_rows
 from civicmart.operators.indicators import Histories, attach_as_of
 from civicmart.operators.joins import lookup
+from civicmart.operators.skew import with_aggregates
 from civicmart.runtime.scratch import checkpoint
 from civicmart.storage.warehouse import Warehouse
 
@@ -68,11 +69,7 @@ def fit_changes(panel: DataFrame) -> DataFrame:
     }
     columns = [*TERMS, TRUST, *effects]
     within = checkpoint(_within_people(panel.withColumns(effects), columns))
-    sums = within.agg(
-        F.count("*").alias("observations"),
-        F.count_distinct("case_id").alias("people"),
-        *product_sums(columns),
-    ).first()
+    sums = within.agg(F.count("*").alias("observations"), *product_sums(columns)).first()
 
     # Each column of this matrix mixes the columns above into a term, or trust, net of the waves.
     products, own = _matrix(sums, columns), len(TERMS) + 1
@@ -92,7 +89,9 @@ def fit_changes(panel: DataFrame) -> DataFrame:
     counties, *variances = by_county.agg(F.count("*"), *squares).first()
     if counties < 2:
         return no_rows(spark, StructType.fromDDL(_RESULT))
-    sizes = ([size] * len(TERMS) for size in (sums.observations, sums.people, counties))
+    # Counted beside the sums, people would each carry all of them through a shuffle.
+    people = within.select("case_id").distinct().count()
+    sizes = ([size] * len(TERMS) for size in (sums.observations, people, counties))
     schema = StructType.fromDDL(_RESULT)
     table = pa.table([list(TERMS), coefficients, np.sqrt(variances), *sizes], names=schema.names)
     return spark.createDataFrame(table, schema)
@@ -100,11 +99,16 @@ def fit_changes(panel: DataFrame) -> DataFrame:
 
 def _within_people(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of people with two waves or more, each column less the person's mean."""
-    means = F.struct(*(F.avg(name).alias(name) for name in columns)).alias("mean")
-    people = panel.groupBy("case_id").agg(means, (F.min("wave") < F.max("wave")).alias("returns"))
-    return lookup(panel, people.where("returns"), ["case_id"], "inner").select(
-        "case_id", "geo_id", *((F.col(name) - F.col("mean")[name]).alias(name) for name in columns)
-    )
+    means = {f"mean_{name}": F.avg(name) for name in columns}
+    deviations = ((F.col(name) - F.col(f"mean_{name}")).alias(name) for name in columns)
+    return _returning(panel, **means).select("case_id", "geo_id", *deviations)
+
+
+def _returning(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """The rows of people with two waves or more, with these aggregates of each person's rows."""
+    span = {"first_wave": F.min("wave"), "last_wave": F.max("wave")}
+    with_span = with_aggregates(rows, ["case_id"], {**span, **aggregates})
+    return with_span.where(F.col("first_wave") < F.col("last_wave")).drop(*span)
 
 
 def _matrix(sums: Row, columns: Sequence[str]) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Setting hot keys apart, so that only their rows pay for a plan that spreads a key over tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmart.functions.logic import all_present
+from civicmart.operators.joins import lookup
 from civicmart.runtime.session import shuffle_partitions
 
 _BUCKETS_PER_PARTITION = 16
@@ -25,3 +27,18 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     limit = sizes.select(F.sum("count") / partitions * _CROWDED).scalar()
     is_hot = bucket.isin([row.bucket for row in sizes.where(F.col("count") > limit).collect()])
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def with_aggregates(
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Give each row the named aggregates over its key's rows. Rows with a null key are left out.
+
+    A window does this in one shuffle, but holds a key in one task. So hot keys are aggregated
+    before their shuffle instead, and get the result by a ``lookup``, which can be split.
+    """
+    ordinary, hot = split_hot_keys(rows.where(all_present(*key)), key)
+    of_key = Window.partitionBy(*key)
+    whole = ordinary.withColumns({name: value.over(of_key) for name, value in aggregates.items()})
+    summary = hot.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return whole.unionByName(lookup(hot, summary, key, "inner"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicmart.operators.joins import lookup, lookup_as_of
 from civicmart.operators.picking import first_per_key, last_per_key
 from civicmart.operators.ranking import SLICE, average_rank, value_counts, with_slices
-from civicmart.operators.skew import split_hot_keys
+from civicmart.operators.skew import split_hot_keys, with_aggregates
 from civicmart.operators.versions import value_versions
 from tests.comparing import rows_of
 
@@ -120,3 +120,14 @@ def test_a_hot_key_is_set_apart_whole_and_no_row_is_lost(spark, many_slices, hot
     assert sorted(ordinary + hot) == list(range(50_000))
     assert set(hot) >= set(range(0, 50_000, 5))
     assert len(hot) < 10_500
+
+
+def test_hot_and_ordinary_keys_get_their_aggregates_and_null_keys_none(spark, many_slices):
+    keys = [0] * 500 + [None] * 3 + [*range(1, 1_001)] * 2
+    rows = table(spark, key=keys, value=range(len(keys)))
+    found = with_aggregates(rows, ["key"], {"rows": F.count("*"), "least": F.min("value")})
+    assert rows_of(found) == sorted(
+        (key, value, keys.count(key), keys.index(key))
+        for value, key in enumerate(keys)
+        if key is not None
+    )

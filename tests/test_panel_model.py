@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from civicmart import analysis, models
 from civicmart.codebook import TRUST
 from civicmart.models.panel import TERMS, fit_changes
+from tests.comparing import assert_same_rows, rows_of
 
 
 def test_coefficients_and_errors_equal_those_with_explicit_effects(spark, small_dir):
@@ -38,3 +40,15 @@ def test_a_model_that_cant_be_estimated_has_no_rows(spark, change):
     panel = pd.DataFrame(random.normal(5, 1, (60, 4)), columns=[*TERMS, TRUST])
     panel = panel.assign(case_id=panel.index // 3, wave=panel.index % 3, geo_id=panel.index // 12)
     assert fit_changes(spark.createDataFrame(panel.eval(change))).collect() == []
+
+
+def test_repeated_rows_count_but_not_those_without_a_person_or_a_second_wave(spark):
+    random = np.random.default_rng(0)
+    panel = pd.DataFrame(random.normal(5, 1, (60, 4)), columns=[*TERMS, TRUST])
+    panel = panel.assign(case_id=panel.index // 3, wave=panel.index % 3, geo_id=panel.index // 12)
+    rows = spark.createDataFrame(panel)
+    nameless = rows.withColumn("case_id", F.lit(None))
+    one_wave = rows.withColumns({"case_id": F.col("case_id") + 100, "wave": F.lit(7)})
+    found = fit_changes(rows.union(rows).union(nameless).union(one_wave))
+    assert rows_of(found, "observations", "people", "counties") == [(120, 20, 5)] * 3
+    assert_same_rows(found.drop("observations"), fit_changes(rows).drop("observations"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from civicmart import analysis, plans, quality, steps
 from civicmart.analysis.context import with_context
-from civicmart.codebook import CODED_COLUMNS, ITEMS
+from civicmart.codebook import CODED_COLUMNS, ITEMS, TRUST
+from civicmart.models.panel import TERMS, fit_changes
 from civicmart.operators.indicators import latest_metrics
 from civicmart.operators.items import code_counts, pair_moments
 from civicmart.operators.joins import broadcast_if_few, lookup
+from civicmart.operators.skew import with_aggregates
 from civicmart.plans.history import figure_versions
 from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
@@ -214,6 +216,23 @@ def test_repeats_of_a_hot_geography_are_not_shuffled(frame, rows_shuffled):
     assert rows_shuffled(lambda: census.variables(payloads).toArrow()) < 100
 
 
+def test_a_panel_is_shuffled_once_for_its_peoples_means(spark, configure, rows_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    figures = [f"rand({10 * at}) AS {name}" for at, name in enumerate([*TERMS, TRUST])]
+    panel = spark.range(30_000, numPartitions=3).selectExpr(
+        "id % 10000 AS case_id", "id div 10000 AS wave", "id % 10 AS geo_id", *figures
+    )
+    # Each row for the means, and each person's id for counting people.
+    assert 30_000 + 10_000 <= rows_shuffled(lambda: fit_changes(panel)) < 41_000
+
+
+def test_a_hot_key_gets_its_aggregates_in_many_tasks(spark, as_if_large, plan_of):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    result = with_aggregates(rows, ["key"], {"mean": F.avg("id")})
+    assert result.toArrow().num_rows == 90_000
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_a_delivery_is_compared_only_with_the_stored_years_that_it_has(spark, small_dir, plan_of):
     table = Warehouse(spark, small_dir).take_over("gdp_history")
     delivery = spark.range(1).select(F.lit(2023).alias("timeperiod"))
