trust_change_model: leave out one-time respondents before the joins

Symptom: Every eligible response was joined to its county's figures and shuffled again with them, though only people with two waves enter the model.
Evidence: 1,053,785 rows crossed the exchange by county and wave, and 879,180 wider ones the exchange by person, together 43 of 122 MB. Figures were also worked out for homes that no returning person has.
Fix: People with a single eligible wave are dropped while their rows are still narrow. The test for two usable waves still follows the joins. If nearly everyone returns, the filter costs one narrow shuffle and saves little.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 472 -> 398 s, shuffle 1.80 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1236 -> 939 s, shuffle 10.90 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.79 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 440 -> 386 s, shuffle 1.68 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -48,8 +48,12 @@ def trust_change_model(
 
 
 def with_terms(survey: DataFrame, geo: DataFrame, histories: Histories) -> DataFrame:
-    """The eligible rows of known counties, with the ``TERMS`` as they stood in the wave."""
+    """The eligible rows of known counties, with the ``TERMS`` as they stood in the wave.
+
+    People with a single eligible wave can't enter the model, so they go before the joins.
+    """
     rows = survey.where(is_eligible()).selectExpr("case_id", "wave", "county_id AS geo_id", TRUST)
+    rows = checkpoint(_returning(rows))
     homes = rows.select("geo_id", "wave").distinct().join(geo, "geo_id")
     for source in ("gdp", "census", "rpp"):
         homes = attach_as_of(homes, source, getattr(histories, source), "wave")

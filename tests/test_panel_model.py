@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from civicmart import analysis, models
 from civicmart.codebook import TRUST
-from civicmart.models.panel import TERMS, fit_changes
+from civicmart.models.panel import TERMS, fit_changes, with_terms
+from civicmart.storage.warehouse import Warehouse
+from tests.building import geography, response, stored_census, stored_figure
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -52,3 +54,34 @@ def test_repeated_rows_count_but_not_those_without_a_person_or_a_second_wave(spa
     found = fit_changes(rows.union(rows).union(nameless).union(one_wave))
     assert rows_of(found, "observations", "people", "counties") == [(120, 20, 5)] * 3
     assert_same_rows(found.drop("observations"), fit_changes(rows).drop("observations"))
+
+
+def land_visits(land, visits):
+    """Inputs with a response for each person, wave and county. Only county 101 has figures."""
+    return land(
+        dim_geo=[geography(101, "county"), geography(102, "county")],
+        gdp_history=[stored_figure(101_000, 2015, 5)],
+        rpp_history=[stored_figure(101_000, 2015, 99)],
+        census_history=[stored_census(101, 2015)],
+        survey_responses=[
+            response(case_id=person, wave=wave, county_id=county) for person, wave, county in visits
+        ],
+    )
+
+
+def test_only_people_who_return_are_joined_to_their_counties(spark, land):
+    returning = [(1, 2016, 101), (1, 2020, 101), (1, 2020, 101)]
+    unplaced = [(1, 2024, None), (1, None, 101)]
+    others = [(2, 2020, 101), (2, 2020, 101), (2, None, 101), (None, 2016, 101), (None, 2020, 101)]
+    warehouse = Warehouse(spark, land_visits(land, [*returning, *unplaced, *others]))
+    panel = with_terms(warehouse.respondents(), warehouse.read("dim_geo"), warehouse.histories())
+    assert rows_of(panel, "case_id", "wave", "geo_id") == returning
+
+
+@pytest.mark.parametrize(
+    "visits",
+    [[], [(1, 2016, 101), (2, 2020, 101)], [(1, 2016, 101), (1, 2020, 102)]],
+    ids=["no responses", "nobody returns", "one wave has figures"],
+)
+def test_without_two_usable_waves_of_a_person_there_are_no_rows(spark, land, visits):
+    assert models.trust_change_model(spark, land_visits(land, visits)).collect() == []
