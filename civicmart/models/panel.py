trust_change_model: join only the history years that a wave uses

Symptom: Each stored year of GDP, prices and census figures was shuffled a second time for the as-of joins, though a wave matches only one year per geography.
Evidence: 1,996,960 history rows crossed the three join exchanges, 30 of 101 MB; only 697,404 of them are in force in any wave.
Fix: The as-of lookup now takes the years that will be asked for, and drops spans that hold in none of them before its join. The model reads its waves from the responses. Other callers keep their plans.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 472 -> 398 s, shuffle 1.80 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1236 -> 939 s, shuffle 10.90 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.79 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 440 -> 386 s, shuffle 1.68 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -54,9 +54,10 @@ def with_terms(survey: DataFrame, geo: DataFrame, histories: Histories) -> DataF
     """
     rows = survey.where(is_eligible()).selectExpr("case_id", "wave", "county_id AS geo_id", TRUST)
     rows = checkpoint(_returning(rows))
+    waves = _waves(rows)
     homes = rows.select("geo_id", "wave").distinct().join(geo, "geo_id")
     for source in ("gdp", "census", "rpp"):
-        homes = attach_as_of(homes, source, getattr(histories, source), "wave")
+        homes = attach_as_of(homes, source, getattr(histories, source), "wave", waves)
     output = F.col("gdp_value").cast("double") / F.col("total_population")
     logs = map(F.log, (output, "median_household_income", "rpp_value"))
     usable = all_positive("gdp_value", "total_population", "median_household_income", "rpp_value")
@@ -67,7 +68,7 @@ def with_terms(survey: DataFrame, geo: DataFrame, histories: Histories) -> DataF
 def fit_changes(panel: DataFrame) -> DataFrame:
     """The model's table, from rows with ``case_id``, ``wave``, ``geo_id``, trust and the terms."""
     spark, panel = panel.sparkSession, checkpoint(panel)
-    waves = sorted(wave for (wave,) in panel.select("wave").distinct().collect())
+    waves = _waves(panel)
     effects = {
         f"wave_{at}": (F.col("wave") == wave).cast("double") for at, wave in enumerate(waves)
     }
@@ -101,6 +102,10 @@ def fit_changes(panel: DataFrame) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def _waves(rows: DataFrame) -> list[int]:
+    return sorted(wave for (wave,) in rows.select("wave").dropna().distinct().collect())
+
+
 def _within_people(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of people with two waves or more, each column less the person's mean."""
     means = {f"mean_{name}": F.avg(name) for name in columns}

@@ -5,6 +5,7 @@ Census and survey figures are keyed by ``geo_id``, GDP and prices by ``geo_fips`
 on it go through ``lookup``.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -77,11 +78,17 @@ def attach(geo: DataFrame, source: str, table: DataFrame) -> DataFrame:
     return lookup(geo, figures_of(source, table), [geo_key])
 
 
-def attach_as_of(places: DataFrame, source: str, history: DataFrame, year: str) -> DataFrame:
-    """Every row with one source's figures of the newest year not after the row's ``year``."""
+def attach_as_of(
+    places: DataFrame, source: str, history: DataFrame, year: str, years: Sequence[int] = ()
+) -> DataFrame:
+    """Every row with one source's figures of the newest year not after the row's ``year``.
+
+    Naming all the ``years`` that the rows have makes the join cheaper.
+    """
     _, geo_key = SOURCE_KEYS[source]
     period = {origin: name for name, origin in COMBINED_COLUMNS.items()}[source, "timeperiod"]
-    return lookup_as_of(places, figures_of(source, history), geo_key, year=year, period=period)
+    figures = figures_of(source, history)
+    return lookup_as_of(places, figures, geo_key, year=year, period=period, years=years)
 
 
 def with_county_income(rows: DataFrame, census: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.functions.logic import all_present
+from civicmart.functions.logic import all_present, any_of
 from civicmart.runtime.scratch import checkpoint
 
 _FEW_ROWS = 50_000
@@ -78,14 +78,27 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
 
 def lookup_as_of(
-    rows: DataFrame, history: DataFrame, key: str, *, year: str, period: str, how: str = "left"
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    *,
+    year: str,
+    period: str,
+    how: str = "left",
+    years: Sequence[int] = (),
 ) -> DataFrame:
     """Give each row its key's history row with the greatest ``period`` not after its ``year``.
 
-    The history has one row per key and period, and each holds until the key's next one.
+    The history has one row per key and period, and each holds until the key's next one. Given all
+    the ``years`` that the rows have, history rows that hold in none of them stay out of the join.
     """
     next_period = F.lead(period).over(Window.partitionBy(key).orderBy(period))
     until = F.col("_until")
-    in_force = (F.col(period) <= F.col(year)) & (until.isNull() | (F.col(year) < until))
+
+    def in_force(when: Column) -> Column:
+        return (F.col(period) <= when) & (until.isNull() | (when < until))
+
     spans = history.withColumn("_until", next_period)
-    return lookup(rows, spans, [key], how, condition=in_force).drop("_until")
+    if years:
+        spans = spans.where(any_of(in_force(F.lit(asked)) for asked in years))
+    return lookup(rows, spans, [key], how, condition=in_force(F.col(year))).drop("_until")

@@ -40,6 +40,18 @@ def test_lookup_as_of_never_looks_ahead(spark):
     assert [period for *_, period in rows_of(matched)] == [None, 2016, 2019, 2021, None]
 
 
+def test_naming_the_years_changes_no_match_of_lookup_as_of(spark):
+    rows = table(spark, key=[1, 1, 1, 1, 2, None], wave=[2010, 2016, 2020, None, 2020, 2020])
+    history = table(
+        spark,
+        key=[1, 1, 1, 1, 1, 1, 1, 2, None],
+        period=[None, 2015, 2016, 2017, 2018, 2018, 2021, 1990, 2019],
+    )
+    years = [2010, 2016, 2020]
+    matched = lookup_as_of(rows, history, "key", year="wave", period="period", years=years)
+    assert [period for *_, period in rows_of(matched)] == [None, None, None, 2016, 2018, 1990]
+
+
 def test_a_picked_row_stays_whole_even_with_null_values(spark):
     rows = table(spark, value=[None, "b", "c"], key=[1, 1, 1], place=[1, 2, 3])
     assert rows_of(first_per_key(rows, ["key"], ["place"])) == [(None, 1, 1)]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from civicmart import analysis, plans, quality, steps
 from civicmart.analysis.context import with_context
 from civicmart.codebook import CODED_COLUMNS, ITEMS, TRUST
-from civicmart.models.panel import TERMS, fit_changes
-from civicmart.operators.indicators import latest_metrics
+from civicmart.models.panel import TERMS, fit_changes, with_terms
+from civicmart.operators.indicators import Histories, latest_metrics
 from civicmart.operators.items import code_counts, pair_moments
 from civicmart.operators.joins import broadcast_if_few, lookup
 from civicmart.operators.skew import with_aggregates
@@ -19,7 +19,16 @@ from civicmart.sources import census
 from civicmart.storage.keyed import stored_beside
 from civicmart.storage.table import Table
 from civicmart.storage.warehouse import Warehouse
-from tests.building import census_cells, census_payload, record, regional_payload, response
+from tests.building import (
+    census_cells,
+    census_payload,
+    geography,
+    record,
+    regional_payload,
+    response,
+    stored_census,
+    stored_figure,
+)
 from tests.comparing import rows_of
 
 # The JVM doesn't compile methods with more bytes than this.
@@ -226,6 +235,20 @@ def test_a_panel_is_shuffled_once_for_its_peoples_means(spark, configure, rows_s
     assert 30_000 + 10_000 <= rows_shuffled(lambda: fit_changes(panel)) < 41_000
 
 
+def test_years_that_no_wave_uses_are_not_shuffled_for_the_join(frame, configure, rows_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [(place, year) for place in range(100) for year in range(1990, 2020)]
+    histories = Histories(
+        frame("gdp_history", [stored_figure(place * 1000, year, 5) for place, year in keys]),
+        frame("rpp_history", [stored_figure(place * 1000, year, 99) for place, year in keys]),
+        frame("census_history", [stored_census(*key) for key in keys]),
+    )
+    survey = frame("survey_responses", [response(county_id=1, wave=w) for w in (2016, 2020)])
+    panel = with_terms(survey, frame("dim_geo", [geography(1, "county")]), histories)
+    # Each of the 9,000 stored rows once for its span, and then two years in thirty.
+    assert 9_000 <= rows_shuffled(panel.collect) < 10_000
+
+
 def test_a_hot_key_gets_its_aggregates_in_many_tasks(spark, as_if_large, plan_of):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     result = with_aggregates(rows, ["key"], {"mean": F.avg("id")})
